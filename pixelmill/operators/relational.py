@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pixelmill.session import parallelism
 
 MAX_LOOKUP_ROWS = 10_000
+SALTS_PER_CORE = 4
 
 
 def latest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
@@ -20,8 +21,9 @@ def latest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
 
 
 def with_salt(rows: DataFrame, spread_by: Column) -> DataFrame:
-    """Add a ``salt`` that can cut a hot group into as many pieces as the cluster runs tasks."""
-    return rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), parallelism(rows.sparkSession)))
+    """Add a ``salt`` that cuts a hot group into enough pieces to fall evenly on all cores."""
+    salts = SALTS_PER_CORE * parallelism(rows.sparkSession)
+    return rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), salts))
 
 
 def with_group_extremes(
