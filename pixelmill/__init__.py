@@ -1,10 +1,3 @@
 """Prepare, score, train on and evaluate large tables of labelled images with Spark."""
 
-import sys
-
-from pyspark import cloudpickle
-
 __version__ = "0.1.0"
-
-# Task functions travel with their code, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

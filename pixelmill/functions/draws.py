@@ -24,4 +24,6 @@ def _leading_bits(parts, bits):
     # As strings, seed and epoch stay out of the generated code, which is then compiled only once.
     texts = [part if isinstance(part, Column) else F.lit(str(part)) for part in parts]
     digest = F.md5(F.concat_ws(":", *texts))
-    return F.conv(F.substring(digest, 1, bits // 4), 16, 10).cast("bigint")
+    number = F.conv(F.substring(digest, 1, bits // 4), 16, 10).cast("bigint")
+    # Known not to be null, a draw is spared the null filter that joins add and that hashes again.
+    return F.coalesce(number, F.lit(0))

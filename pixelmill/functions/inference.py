@@ -8,11 +8,11 @@ so nothing is shuffled and the expressions work on streams too. The weights are
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 
 from pixelmill.kernels import arrow, color, layers, network
 from pixelmill.model import Model
 from pixelmill.schemas import TENSOR
+from pixelmill.tasks import arrow_udf
 
 
 def logits(
@@ -59,7 +59,7 @@ def convolution(image: Column, model: Model, branch: int, padding: int) -> Colum
 
     def output(weights, pixels):
         filters = weights[f"{layer}.weight"].transpose(2, 3, 1, 0)
-        maps = layers.convolve(network.to_maps(pixels, filters.dtype), filters, padding)
+        maps, _ = layers.convolve(network.to_maps(pixels, filters.dtype), filters, padding)
         return (maps + weights[f"{layer}.bias"]).transpose(2, 3, 0, 1)
 
     return _apply(output, image, model, gives_maps=True)
@@ -69,7 +69,7 @@ def _apply(function, image, model, gives_maps=False, draws=None, precision="floa
     shared = SparkSession.active().sparkContext.broadcast(model.weights_as(precision))
     assemble = arrow.map_column if gives_maps else arrow.vector_column
 
-    @F.arrow_udf(TENSOR if gives_maps else "ARRAY<DOUBLE>")
+    @arrow_udf(TENSOR if gives_maps else "ARRAY<DOUBLE>")
     def run_model(column: pa.Array, *optional_draws: pa.Array) -> pa.Array:
         def result(rows, pixels):
             for row_draws in optional_draws:

@@ -1,7 +1,8 @@
 """Expressions over picture structs (channels, height, width, data in 0..255).
 
-The changes expect valid pictures and pass nulls on. Spark chains consecutive colour changes
-inside one Python call, so the pixels leave the JVM once however many are applied.
+The changes expect valid pictures and pass nulls on. They run as NumPy over Arrow batches: Spark
+interprets array lambdas value by value, which is several times slower for whole pictures. Spark
+chains consecutive changes inside one Python call, so the pixels leave the JVM only once.
 """
 
 from collections.abc import Callable
@@ -15,6 +16,7 @@ from pixelmill.functions import tensors
 from pixelmill.functions.numeric import all_between
 from pixelmill.kernels import arrow, color
 from pixelmill.schemas import CHANNELS, EXAMPLE_SIDE, IMAGE, MIN_SIDE, TENSOR
+from pixelmill.tasks import arrow_udf
 
 MAX_PIXEL = 255
 
@@ -23,7 +25,7 @@ Transform = Callable[[Column], Column]
 
 def has_valid_shape(image: Column) -> Column:
     """True for three channels, sides that the network accepts and data of the matching length."""
-    large_enough = (image["height"] >= MIN_SIDE) & (image["width"] >= MIN_SIDE)
+    large_enough = tensors.sizes_reach(image, ["height", "width"], MIN_SIDE)
     return (image["channels"] == CHANNELS) & large_enough & tensors.is_complete(image)
 
 
@@ -52,36 +54,46 @@ def to_tensor(image: Column) -> Column:
     return tensors.with_data(image, scaled(image["data"]))
 
 
+def channel_totals(image: Column) -> Column:
+    """The sum of each colour channel's values."""
+
+    @arrow_udf("ARRAY<BIGINT>")
+    def add_pixels(column: pa.Array) -> pa.Array:
+        results = ((rows, stack.sum(axis=(2, 3))) for rows, stack in arrow.stacks(column))
+        return arrow.vector_column(results, len(column), "int64")
+
+    return add_pixels(image)
+
+
 def channel_means(image: Column) -> Column:
     """The mean of each colour channel, in 0..1."""
-    return tensors.channel_means(image, unit=MAX_PIXEL)
+    white = image["height"] * image["width"] * float(MAX_PIXEL)
+    return F.transform(channel_totals(image), lambda total: total / white)
 
 
 def mirror(image: Column) -> Column:
     """The picture with left and right swapped."""
-    starts = F.sequence(F.lit(1), F.array_size(image["data"]), image["width"])
-    rows = F.transform(starts, lambda start: F.reverse(F.slice(image["data"], start, image["width"])))
-    return tensors.with_data(image, F.flatten(rows))
+    return _changed(image, color.mirror)
 
 
 def brightness(image: Column, factor: float | Fraction) -> Column:
     """Scale every value's distance from black. A ``Fraction`` is applied exactly."""
-    return _recolor(image, color.brightness, _checked(factor))
+    return _changed(image, color.brightness, _checked(factor))
 
 
 def contrast(image: Column, factor: float | Fraction) -> Column:
     """Scale every value's distance from the picture's mean grey level."""
-    return _recolor(image, color.contrast, _checked(factor))
+    return _changed(image, color.contrast, _checked(factor))
 
 
 def saturation(image: Column, factor: float | Fraction) -> Column:
     """Scale every value's distance from its pixel's grey level."""
-    return _recolor(image, color.saturation, _checked(factor))
+    return _changed(image, color.saturation, _checked(factor))
 
 
 def hue(image: Column, shift: float | Fraction) -> Column:
     """Turn every pixel's hue by a share of the colour circle."""
-    return _recolor(image, color.hue, shift)
+    return _changed(image, color.hue, shift)
 
 
 def augmented(image: Column, draws: Column, as_tensor: bool = False) -> Column:
@@ -90,7 +102,7 @@ def augmented(image: Column, draws: Column, as_tensor: bool = False) -> Column:
     ``as_tensor`` also scales it to 0..1, which saves a pass over the values.
     """
 
-    @F.arrow_udf(TENSOR if as_tensor else IMAGE)
+    @arrow_udf(TENSOR if as_tensor else IMAGE)
     def augment_pictures(column: pa.Array, row_draws: pa.Array) -> pa.Array:
         def changed(rows, stack):
             pixels = color.augment(stack, *arrow.augmentation_draws(row_draws.take(rows)))
@@ -105,7 +117,7 @@ def augmented(image: Column, draws: Column, as_tensor: bool = False) -> Column:
 def pack(image: Column) -> Column:
     """An example's pixels as bytes: a quarter of the size, and far cheaper to store and send."""
 
-    @F.arrow_udf("BINARY")
+    @arrow_udf("BINARY")
     def pack_pixels(data: pa.Array) -> pa.Array:
         return arrow.pack(data)
 
@@ -115,7 +127,7 @@ def pack(image: Column) -> Column:
 def unpack(pixels: Column) -> Column:
     """The picture struct of a packed example."""
 
-    @F.arrow_udf(IMAGE)
+    @arrow_udf(IMAGE)
     def unpack_pixels(column: pa.Array) -> pa.Array:
         return arrow.map_column(arrow.stacks(column), len(column), "int32")
 
@@ -128,10 +140,10 @@ def _checked(factor):
     return factor
 
 
-def _recolor(image, change, amount):
-    @F.arrow_udf(IMAGE)
-    def recolor_pictures(column: pa.Array) -> pa.Array:
-        results = ((rows, change(stack, amount)) for rows, stack in arrow.stacks(column))
+def _changed(image, change, *amount):
+    @arrow_udf(IMAGE)
+    def change_pictures(column: pa.Array) -> pa.Array:
+        results = ((rows, change(stack, *amount)) for rows, stack in arrow.stacks(column))
         return arrow.map_column(results, len(column), "int32")
 
-    return recolor_pictures(image)
+    return change_pictures(image)

@@ -11,6 +11,17 @@ from pixelmill.functions.numeric import all_finite, array_literal, let
 from pixelmill.kernels import arrow, layers
 from pixelmill.kernels.network import NORM_EPSILON
 from pixelmill.schemas import TENSOR
+from pixelmill.tasks import arrow_udf
+
+
+def sizes_reach(tensor: Column, sizes: Sequence[str], least: int) -> Column:
+    """Whether each of the named sizes is at least ``least``.
+
+    The lambda also keeps the surrounding filter out of whole-stage code generation. Its loops over
+    the values then get small methods of their own, which the JVM compiles at once; inside one huge
+    method they would run unoptimised for seconds in every new query.
+    """
+    return F.forall(F.array(*(tensor[name] for name in sizes)), lambda size: size >= least)
 
 
 def is_complete(tensor: Column) -> Column:
@@ -21,7 +32,7 @@ def is_complete(tensor: Column) -> Column:
 
 def is_valid(tensor: Column) -> Column:
     """True for a map with three positive sizes and complete, finite data."""
-    positive = (tensor["channels"] > 0) & (tensor["height"] > 0) & (tensor["width"] > 0)
+    positive = sizes_reach(tensor, arrow.SIZE_FIELDS, 1)
     return positive & is_complete(tensor) & all_finite(tensor["data"])
 
 
@@ -46,12 +57,10 @@ def channel_numbers(tensor: Column) -> Column:
     return F.sequence(F.lit(0), tensor["channels"] - 1)
 
 
-def channel_means(tensor: Column, unit: float = 1.0) -> Column:
-    """One mean per channel, as a multiple of ``unit``."""
-    divisor = tensor["height"] * tensor["width"] * float(unit)
-    return F.transform(
-        channel_numbers(tensor), lambda channel: _total(plane(tensor, channel)) / divisor
-    )
+def channel_means(tensor: Column) -> Column:
+    """One mean per channel."""
+    area = tensor["height"] * tensor["width"]
+    return F.transform(channel_numbers(tensor), lambda at: _total(plane(tensor, at)) / area)
 
 
 def linear(vector: Column, weight: np.ndarray, bias: np.ndarray) -> Column:
@@ -123,10 +132,10 @@ def max_pool(tensor: Column, size: int, stride: int, padding: int) -> Column:
     if stride < 1 or not 0 <= 2 * padding <= size:
         raise ValueError("pooling needs a positive stride and at most half a window of padding")
 
-    @F.arrow_udf(TENSOR)
+    @arrow_udf(TENSOR)
     def pool_maps(column: pa.Array) -> pa.Array:
         def pooled(stack):
-            maps = layers.max_pool(stack.transpose(2, 3, 0, 1), size, stride, padding)
+            maps, _ = layers.max_pool(stack.transpose(2, 3, 0, 1), size, stride, padding)
             return maps.transpose(2, 3, 0, 1)
 
         results = ((rows, pooled(stack)) for rows, stack in arrow.stacks(column))

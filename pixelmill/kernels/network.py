@@ -9,19 +9,14 @@ from typing import NamedTuple
 
 import numpy as np
 
-from pixelmill.kernels.layers import (
-    convolve,
-    filter_gradient,
-    input_gradient,
-    max_pool,
-    max_pool_with_gradient,
-)
+from pixelmill.kernels import layers
 
 Weights = dict[str, np.ndarray]
 
 CONV_PADDING = 2
 POOL_WINDOW = (3, 2, 1)  # size, stride, padding
 NORM_EPSILON = 1e-5
+CACHE_BYTES = 2**20
 
 
 class BatchPass(NamedTuple):
@@ -78,19 +73,23 @@ def train_pass(
     backward: bool = True,
 ) -> BatchPass:
     """Run one batch in train mode, normalised by its own statistics."""
-    maps, blocks = to_maps(pixels, weights["head.bias"].dtype), []
-    statistics, gradients = {}, {}
+    maps = to_maps(pixels, weights["head.bias"].dtype)
+    blocks, statistics = [], {}
     for number in range(block_count(weights)):
-        blocks.append(_Block(weights, number + 1, maps))
-        maps = blocks[-1].train(dropout, random, statistics)
+        blocks.append(_TrainingBlock(weights, number + 1, maps, dropout, random))
+        maps = blocks[-1].output
+        statistics |= blocks[-1].statistics
     features = maps.mean(axis=(0, 1))
     loss, errors = cross_entropy(features @ weights["head.weight"].T + weights["head.bias"], labels)
-    if backward:
-        gradients = {"head.weight": errors.T @ features, "head.bias": errors.sum(axis=0)}
-        by_cell = errors @ weights["head.weight"] / (maps.shape[0] * maps.shape[1])
-        upstream = np.broadcast_to(by_cell, maps.shape)
-        while blocks:
-            upstream = blocks.pop().backward(upstream, gradients, to_input=bool(blocks))
+    if not backward:
+        return BatchPass(loss, {}, statistics)
+    gradients = {"head.weight": errors.T @ features, "head.bias": errors.sum(axis=0)}
+    by_cell = errors @ weights["head.weight"] / (maps.shape[0] * maps.shape[1])
+    upstream = np.broadcast_to(by_cell, maps.shape)
+    while blocks:
+        block = blocks.pop()
+        block_gradients, upstream = block.backward(upstream, to_input=bool(blocks))
+        gradients |= block_gradients
     return BatchPass(loss, gradients, statistics)
 
 
@@ -103,97 +102,121 @@ class _Block:
         scores = self.means @ weights[f"{self.name}.gate.weight"].T
         self.gates = np.exp(-np.logaddexp(0, -scores - weights[f"{self.name}.gate.bias"]))
         self.branches = [f"{self.name}.branch{i}" for i in range(self.gates.shape[1])]
-        self.filters = np.ascontiguousarray(self._joined("conv.weight").transpose(2, 3, 1, 0))
-        self.channel_gates = self.gates.repeat(self.filters.shape[-1] // len(self.branches), axis=1)
+        self.filters = np.ascontiguousarray(self.joined("conv.weight").transpose(2, 3, 1, 0))
+        self.bias = self.joined("conv.bias")
+        self.channel_gates = self.gates.repeat(len(self.bias) // len(self.branches), axis=1)
         self.enhanced = f"{self.branches[0]}.norm.gamma" in weights
-        self.bias = self._joined("conv.bias")
-        self.gamma = self._joined("norm.gamma") if self.enhanced else np.ones_like(self.bias)
-        self.beta = self._joined("norm.beta") if self.enhanced else self.bias
+        self.gamma = self.joined("norm.gamma") if self.enhanced else np.ones_like(self.bias)
+        self.beta = self.joined("norm.beta") if self.enhanced else self.bias
 
     def evaluate(self):
         """The bias commutes with pooling and a gate with rectifying: one affine map does all."""
-        values = convolve(self.maps, self.filters, CONV_PADDING)
-        scale, shift = self.gamma, self.beta
+        scale, shift, outputs = self.gamma, self.beta, []
         if self.enhanced:
-            values = max_pool(values, *POOL_WINDOW)
-            scale = scale / np.sqrt(self._joined("norm.var") + NORM_EPSILON)
-            shift = shift + scale * (self.bias - self._joined("norm.mean"))
-        values *= self.channel_gates * scale
-        values += self.channel_gates * shift
-        return self._add_branches(np.maximum(values, 0, out=values))
-
-    def train(self, dropout, random, statistics):
-        values = convolve(self.maps, self.filters, CONV_PADDING)
-        if self.enhanced:
-            pooled, self.unpool = max_pool_with_gradient(values, *POOL_WINDOW)
-            values = self._standardize(pooled, statistics)
-        self.values = values
+            scale = scale / np.sqrt(self.joined("norm.var") + NORM_EPSILON)
+            shift = shift + scale * (self.bias - self.joined("norm.mean"))
+        for images in self.portions():
+            values, _ = self.filtered(images)
+            values *= self.channel_gates[images] * scale
+            values += self.channel_gates[images] * shift
+            outputs.append(self.add_branches(np.maximum(values, 0, out=values)))
+        return np.concatenate(outputs, axis=2)
+
+    def portions(self):
+        """Slices of as many images as the processor's cache holds once they are convolved."""
+        height, width, count, _ = self.maps.shape
+        fitting = max(2, CACHE_BYTES // (height * width * self.bias.nbytes))
+        step = count if layers.is_spectral(self.maps) else fitting
+        return [slice(start, start + step) for start in range(0, count, step)]
+
+    def filtered(self, images):
+        """Some images convolved, without bias, and pooled; and the way back through both."""
+        values, unconvolve = layers.convolve(self.maps[:, :, images], self.filters, CONV_PADDING)
         if not self.enhanced:
-            dropout = 0.0
+            return values, unconvolve
+        values, unpool = layers.max_pool(values, *POOL_WINDOW)
+        return values, lambda upstream, to_input: unconvolve(unpool(upstream), to_input)
+
+    def add_branches(self, values):
+        first, *others = np.split(values, len(self.branches), axis=-1)
+        return sum(others, first)
+
+    def joined(self, tensor):
+        return np.concatenate([self.weights[f"{branch}.{tensor}"] for branch in self.branches])
+
+    def by_branch(self, tensor, joined):
+        parts = np.split(joined, len(self.branches))
+        return {f"{branch}.{tensor}": part for branch, part in zip(self.branches, parts)}
+
+
+class _TrainingBlock(_Block):
+    """A block in train mode, which keeps what its backward pass needs."""
+
+    def __init__(self, weights, number, maps, dropout, random):
+        super().__init__(weights, number, maps)
+        parts, self.ways_back = zip(*map(self.filtered, self.portions()))
+        self.values = np.concatenate(parts, axis=2)
+        self.count = self.values.size // len(self.bias)
+        self.deviation, self.statistics = self.standardize() if self.enhanced else (None, {})
+        dropout = dropout if self.enhanced else 0.0
         self.gain = self.channel_gates / (1 - dropout)
-        output = values * (self.gain * self.gamma)
+        output = self.values * (self.gain * self.gamma)
         output += self.gain * self.beta
         self.passes = output > 0
         if dropout:
             draws = random.bit_generator.random_raw(output.size // 4 + 1).view(np.uint16)
             self.passes &= draws[: output.size].reshape(output.shape) >= int(dropout * 2**16)
         output *= self.passes
-        return self._add_branches(output)
+        self.output = self.add_branches(output)
 
-    def backward(self, upstream, gradients, to_input):
+    def standardize(self):
+        """Give each channel of ``values`` mean 0 and variance 1, in place."""
+        if self.count < 2:
+            raise ValueError("batch normalisation needs more than one value per channel")
+        mean = self.values.sum(axis=(0, 1)).sum(axis=0) / self.count
+        self.values -= self.per_image(mean)
+        squares = np.einsum("yxnc,yxnc->nc", self.values, self.values).sum(axis=0)
+        deviation = np.sqrt(squares / self.count + NORM_EPSILON)
+        self.values *= self.per_image(1 / deviation)
+        means = self.by_branch("norm.mean", mean + self.bias)
+        return deviation, means | self.by_branch("norm.var", squares / (self.count - 1))
+
+    def backward(self, upstream, to_input):
+        """The gradients of the block's tensors and, if asked, the derivative by its input."""
         delta = np.tile(upstream, len(self.branches))
         delta *= self.passes
         by_beta = self.gain * delta.sum(axis=(0, 1))
         by_gamma = self.gain * np.einsum("yxnc,yxnc->nc", delta, self.values)
         by_channel = by_gamma * self.gamma + by_beta * self.beta
         by_score = by_channel.reshape(*self.gates.shape, -1).sum(axis=2) * (1 - self.gates)
+        delta *= self.gain
+        gradients = self.unstandardize(delta, by_gamma.sum(axis=0), by_beta.sum(axis=0))
+        by_filter, by_input = zip(
+            *(
+                way_back(np.ascontiguousarray(delta[:, :, images]), to_input)
+                for images, way_back in zip(self.portions(), self.ways_back)
+            )
+        )
+        gradients |= self.by_branch("conv.weight", sum(by_filter).transpose(3, 2, 0, 1))
         gradients[f"{self.name}.gate.weight"] = by_score.T @ self.means
         gradients[f"{self.name}.gate.bias"] = by_score.sum(axis=0)
-
-        delta *= self.gain
-        by_beta, by_gamma = by_beta.sum(axis=0), by_gamma.sum(axis=0)
-        if self.enhanced:
-            self._split("norm.beta", by_beta, gradients)
-            self._split("norm.gamma", by_gamma, gradients)
-            delta -= self.values * self._per_image(by_gamma / self.count)
-            delta -= self._per_image(by_beta / self.count)
-            delta *= self._per_image(self.gamma / self.deviation)
-            delta = self.unpool(delta)
-        # Subtracting the batch mean cancels the bias, so an enhanced block gives it no gradient.
-        self._split("conv.bias", np.zeros_like(by_beta) if self.enhanced else by_beta, gradients)
-        by_filter = filter_gradient(self.maps, delta, CONV_PADDING)
-        self._split("conv.weight", by_filter.transpose(3, 2, 0, 1), gradients)
         if not to_input:
-            return None
-        by_input = input_gradient(delta, self.filters, CONV_PADDING)
+            return gradients, None
         area = self.maps.shape[0] * self.maps.shape[1]
-        by_input += by_score @ self.weights[f"{self.name}.gate.weight"] / area
-        return by_input
+        through_gates = by_score @ self.weights[f"{self.name}.gate.weight"] / area
+        return gradients, np.concatenate(by_input, axis=2) + through_gates
 
-    def _standardize(self, pooled, statistics):
-        self.count = pooled.size // pooled.shape[-1]
-        if self.count < 2:
-            raise ValueError("batch normalisation needs more than one value per channel")
-        mean = pooled.sum(axis=(0, 1)).sum(axis=0) / self.count
-        values = pooled - self._per_image(mean)
-        squares = np.einsum("yxnc,yxnc->nc", values, values).sum(axis=0)
-        self._split("norm.mean", mean + self.bias, statistics)
-        self._split("norm.var", squares / (self.count - 1), statistics)
-        self.deviation = np.sqrt(squares / self.count + NORM_EPSILON)
-        values *= self._per_image(1 / self.deviation)
-        return values
-
-    def _per_image(self, by_channel):
+    def unstandardize(self, delta, by_gamma, by_beta):
+        """Carry ``delta`` back through the batch statistics, in place; give the layer's gradients."""
+        if not self.enhanced:
+            return self.by_branch("conv.bias", by_beta)
+        delta -= self.values * self.per_image(by_gamma / self.count)
+        delta -= self.per_image(by_beta / self.count)
+        delta *= self.per_image(self.gamma / self.deviation)
+        gradients = self.by_branch("norm.gamma", by_gamma) | self.by_branch("norm.beta", by_beta)
+        # Subtracting the batch mean cancels the bias.
+        return gradients | self.by_branch("conv.bias", np.zeros_like(by_beta))
+
+    def per_image(self, by_channel):
         """Repeating a short vector for every image lets NumPy broadcast over longer runs."""
         return np.tile(by_channel, (len(self.gates), 1))
-
-    def _add_branches(self, values):
-        first, *others = np.split(values, len(self.branches), axis=-1)
-        return sum(others, first)
-
-    def _joined(self, tensor):
-        return np.concatenate([self.weights[f"{branch}.{tensor}"] for branch in self.branches])
-
-    def _split(self, tensor, joined, into):
-        for branch, part in zip(self.branches, np.split(joined, len(self.branches))):
-            into[f"{branch}.{tensor}"] = part

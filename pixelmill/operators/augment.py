@@ -6,6 +6,7 @@ None of these steps shuffles. Random choices depend only on seed, epoch and ``im
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
+from functools import partial
 from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from pixelmill.functions import pictures
 from pixelmill.functions.draws import uniform
 
-JITTER_COLUMNS = ("brightness", "contrast", "saturation", "hue", "jitter_order")
+NEUTRAL_AMOUNTS = {"brightness": 1.0, "contrast": 1.0, "saturation": 1.0, "hue": 0.0}
+JITTER_COLUMNS = (*NEUTRAL_AMOUNTS, "jitter_order")
 
 
 @dataclass(frozen=True)
@@ -36,22 +38,22 @@ class Augmentation:
         if not all(0 <= share <= 1 for share in shares):
             raise ValueError("hue must lie in 0..0.5 and the other augmentation settings in 0..1")
 
-    def draws(self, seed: int, epoch: int, *purpose: str) -> Column:
+    def draws(self, seed: int, epoch: Column | int, *purpose: str) -> Column:
         """A struct of ``flipped`` and the ``JITTER_COLUMNS``; another purpose draws afresh."""
+        draw = partial(uniform, seed, epoch, F.col("image_id"), *purpose)
 
-        def draw(tag):
-            return uniform(seed, epoch, F.col("image_id"), *purpose, tag)
+        def amount(stage):
+            neutral, reach = NEUTRAL_AMOUNTS[stage], getattr(self, stage)
+            return draw(stage) * (2 * reach) + (neutral - reach) if reach else F.lit(neutral)
 
-        centres = {"brightness": 1.0, "contrast": 1.0, "saturation": 1.0, "hue": 0.0}
-        amounts = [
-            (centre + getattr(self, stage) * (2 * draw(stage) - 1)).alias(stage)
-            for stage, centre in centres.items()
-        ]
-        letters = [stage[0] for stage in centres if getattr(self, stage)]
+        letters = [stage[0] for stage in NEUTRAL_AMOUNTS if getattr(self, stage)]
         orders = ["".join(order) for order in permutations(letters)]
-        choice = F.floor(draw("order") * len(orders)).cast("int")
-        order = F.get(F.split(F.lit(" ".join(orders)), " "), choice).alias("jitter_order")
-        return F.struct((draw("flip") < self.flip).alias("flipped"), *amounts, order)
+        order = F.get(F.lit(orders), (draw("order") * len(orders)).cast("int"))
+        return F.struct(
+            (draw("flip") < self.flip).alias("flipped"),
+            *(amount(stage).alias(stage) for stage in NEUTRAL_AMOUNTS),
+            order.alias("jitter_order"),
+        )
 
 
 FLIP_AND_JITTER = Augmentation()
@@ -61,10 +63,8 @@ NO_AUGMENTATION = replace(FLIP_ONLY, flip=0)
 
 def random_flip(images: DataFrame, seed: int, epoch: int, probability: float = 0.5) -> DataFrame:
     """Mirror a random share of the images and say which in ``flipped``."""
-    flipped = replace(FLIP_ONLY, flip=probability).draws(seed, epoch)["flipped"]
-    image = F.col("image")
-    chosen = images.withColumn("flipped", flipped)
-    return chosen.withColumn("image", F.when(F.col("flipped"), pictures.mirror(image)).otherwise(image))
+    draws = replace(FLIP_ONLY, flip=probability).draws(seed, epoch)
+    return augment(images, draws).drop(*JITTER_COLUMNS)
 
 
 def adjust_brightness(images: DataFrame, factor: float | Fraction) -> DataFrame:

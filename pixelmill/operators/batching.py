@@ -14,10 +14,12 @@ from pixelmill.functions.scores import is_label, is_split
 from pixelmill.operators.augment import FLIP_AND_JITTER, Augmentation, augment
 from pixelmill.operators.dataset import examples, valid_images
 from pixelmill.operators.ordering import RowOrder, either_order, id_order, number_rows, random_order
+from pixelmill.operators.relational import materialize
 from pixelmill.schemas import TEST, TRAIN
 from pixelmill.session import parallelism
 
 BATCH_SIZE = 50
+MAX_BROADCAST_PLACES = 1_000_000
 
 
 def source_order() -> RowOrder:
@@ -30,34 +32,43 @@ def shuffled_order(seed: int, epoch: Column | int) -> RowOrder:
     return random_order(random_key(seed, epoch, F.col("image_id"), "shuffle"))
 
 
+def batch_places(ids: DataFrame, batch_size: int, order: RowOrder) -> DataFrame:
+    """``assign_batches`` for rows that are cheap to read more than once."""
+    if batch_size < 1:
+        raise ValueError("a batch needs room for at least one image")
+    slot = f"position % {batch_size:d}"
+    return number_rows(ids, ["split"], order, ["image_id"]).select(
+        *ids.columns,
+        "position",
+        F.expr(f"position div {batch_size} AS batch_id"),
+        F.expr(f"int({slot}) AS slot"),
+        F.expr(f"int(least({batch_size}, group_size - position + {slot})) AS batch_size"),
+    )
+
+
+def join_places(rows: DataFrame, places: DataFrame, n_places: int) -> DataFrame:
+    """Attach places by ``image_id``; while they are few enough to broadcast, no pixels move."""
+    strategy = "broadcast" if n_places <= MAX_BROADCAST_PLACES else "shuffle_hash"
+    return rows.join(places.hint(strategy), "image_id")
+
+
 def assign_batches(
     rows: DataFrame, batch_size: int = BATCH_SIZE, order: RowOrder | None = None
 ) -> DataFrame:
     """Add ``position``, ``batch_id``, ``slot`` and ``batch_size`` within each split.
 
     The order defaults to the source order. A short last batch is kept. All columns of ``rows``
-    are shuffled, so leave the pixels out.
+    are stored and shuffled, so leave the pixels out.
     """
-    if batch_size < 1:
-        raise ValueError("a batch needs room for at least one image")
-    position = F.col("position")
-    slot = position % batch_size
-    return number_rows(rows, ["split"], order or source_order()).select(
-        *rows.columns,
-        "position",
-        F.expr(f"position div {batch_size:d}").alias("batch_id"),
-        slot.cast("int").alias("slot"),
-        F.least(F.lit(batch_size), F.col("group_size") - position + slot)
-        .cast("int")
-        .alias("batch_size"),
-    )
+    return batch_places(materialize(rows), batch_size, order or source_order())
 
 
 def shuffle_epoch(images: DataFrame, seed: int, epochs: Sequence[int]) -> DataFrame:
     """Each train example's ``position`` in each of the given epochs."""
-    epoch = F.explode(F.lit(list(epochs))).alias("epoch")
-    visits = examples(images, TRAIN).select(epoch, "image_id", "label")
-    return number_rows(visits, ["epoch"], shuffled_order(seed, F.col("epoch"))).drop("group_size")
+    ids = materialize(examples(images, TRAIN).select("image_id", "label"))
+    visits = ids.select(F.explode(F.lit(list(epochs))).alias("epoch"), "*")
+    order = shuffled_order(seed, F.col("epoch"))
+    return number_rows(visits, ["epoch"], order, ["image_id"]).drop("group_size")
 
 
 def batch_shapes(images: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -130,6 +141,6 @@ def load_test_batches(images: DataFrame, batch_size: int = BATCH_SIZE) -> DataFr
 
 
 def _with_batches(chosen, batch_size, order):
-    places = assign_batches(chosen.select("split", "image_id"), batch_size, order)
-    places = places.select("image_id", "position", "batch_id").hint("shuffle_hash")
-    return chosen.select("image_id", "split", "label", "image").join(places, "image_id")
+    ids = materialize(chosen.select("split", "image_id"))
+    places = batch_places(ids, batch_size, order).select("image_id", "position", "batch_id")
+    return join_places(chosen.select("image_id", "split", "label", "image"), places, ids.count())

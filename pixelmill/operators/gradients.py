@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pixelmill.kernels import arrow, color, network
 from pixelmill.model import NORM_MOMENTUM, AdamState, Model, RateSchedule, is_trainable
 from pixelmill.operators.sums import PIECES, Sums, task_count
+from pixelmill.tasks import map_in_arrow
 
 LOSSES = "run_id STRING, batch_id BIGINT, n BIGINT, lr DOUBLE, loss DOUBLE"
 LOSS_COLUMNS = ["run_id", "batch_id", "n", "lr", "loss"]
@@ -78,7 +79,7 @@ def run_batches(
     sums, tasks = Sums(shapes), task_count(spark, n_batches, 1, BATCHES_PER_TASK)
     weights = spark.sparkContext.broadcast([each.model.weights_as(options.precision) for each in learners])
     task = _gradient_task(weights, learners, n_batches, options, shapes)
-    results = batches.coalesce(tasks).mapInArrow(task, f"{PIECES}, {LOSSES}")
+    results = map_in_arrow(batches.coalesce(tasks), task, f"{PIECES}, {LOSSES}")
     try:
         if sums.can_fetch(tasks) and n_batches * len(learners) <= MAX_FETCHED_LOSSES:
             _fetch(results, sums, log_losses)

@@ -14,6 +14,7 @@ from pixelmill.kernels import network
 from pixelmill.model import Model
 from pixelmill.operators.sums import PIECES, Sums
 from pixelmill.schemas import SPLITS, TRAIN
+from pixelmill.tasks import map_in_arrow
 
 
 class HeadPass(NamedTuple):
@@ -84,8 +85,7 @@ def head_pass(
         yield partial.to_pieces()
 
     sums = Sums(shapes)
-    narrow = features.select("split", "label", "features").coalesce(tasks)
-    sums.add_distributed(narrow.mapInArrow(head_task, PIECES), tasks)
+    sums.add_distributed(map_in_arrow(features.coalesce(tasks), head_task, PIECES), tasks)
     n = {split: int(sums["n", split]) for split in SPLITS}
     accuracy = {split: float(sums["correct", split]) / n[split] for split in SPLITS if n[split]}
     if not n[TRAIN]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pixelmill.functions import tensors
 from pixelmill.model import NORM_MOMENTUM, NORM_START, Model
 from pixelmill.operators.ordering import id_order, number_rows
-from pixelmill.operators.relational import with_salt
+from pixelmill.operators.relational import materialize, with_salt
 from pixelmill.session import small_table
 
 LAYER_KEY = ["run_id", "block_no", "branch"]
@@ -52,7 +52,7 @@ def running_stats(stats: DataFrame, momentum: float = NORM_MOMENTUM) -> DataFram
     keep, series = 1 - momentum, [*LAYER_KEY, "channel"]
     span = math.ceil(math.log(NEGLIGIBLE_WEIGHT, keep))
     counted = stats.where(F.col("n") > 1).select(*series, "batch_id", "mean", "var_unbiased")
-    numbered = number_rows(counted, series, id_order(F.col("batch_id")))
+    numbered = number_rows(materialize(counted), series, id_order(F.col("batch_id")))
 
     position = F.col("position")
     own_start = position - position % span

@@ -1,7 +1,8 @@
 """Exact positions and ranks without sorting a whole group in one task.
 
 Rows are cut into buckets that follow their order. Each bucket is numbered by itself, and only the
-buckets' sizes are accumulated, in coarser buckets again where they could be many.
+buckets' sizes are accumulated. The input is read once for the rows and again for the sizes, so
+pass it through ``relational.materialize`` if it is costly to compute.
 """
 
 from collections.abc import Sequence
@@ -14,30 +15,30 @@ from pixelmill.functions.draws import KEY_BITS
 
 RANDOM_BUCKET_BITS = 12
 ID_BUCKET_BITS = 14
-COARSE_BUCKET_BITS = 25
+REGION_BITS = 25
 SHARE_BUCKETS = 4096
 
 
 class RowOrder(NamedTuple):
-    """A sort key, a bucket that never falls as the key rises, and how often to coarsen it."""
+    """A sort key, a bucket that never falls as the key rises, and if buckets are surely few."""
 
     key: Column
     bucket: Column
-    coarsenings: int
+    few_buckets: bool
 
 
 def id_order(key: Column) -> RowOrder:
     """Order by a whole number that is unique within its group.
 
-    However the numbers cluster, uniqueness limits a bucket to ``2 ** ID_BUCKET_BITS`` rows, and
-    no task accumulates more than ``2 ** COARSE_BUCKET_BITS`` sizes.
+    However the numbers cluster, uniqueness limits a bucket to ``2 ** ID_BUCKET_BITS`` rows. Sparse
+    numbers make many buckets, so these are in turn accumulated by regions of ``2 ** REGION_BITS``.
     """
-    return RowOrder(key, F.shiftright(key, ID_BUCKET_BITS), coarsenings=1)
+    return RowOrder(key, F.shiftright(key, ID_BUCKET_BITS), few_buckets=False)
 
 
 def random_order(key: Column) -> RowOrder:
     """Order by a ``draws.random_key``, whose leading bits make equally filled buckets."""
-    return RowOrder(key, F.shiftright(key, KEY_BITS - RANDOM_BUCKET_BITS), coarsenings=0)
+    return RowOrder(key, F.shiftright(key, KEY_BITS - RANDOM_BUCKET_BITS), few_buckets=True)
 
 
 def either_order(condition: Column, first: RowOrder, second: RowOrder) -> RowOrder:
@@ -45,50 +46,54 @@ def either_order(condition: Column, first: RowOrder, second: RowOrder) -> RowOrd
     return RowOrder(
         F.when(condition, first.key).otherwise(second.key),
         F.when(condition, first.bucket).otherwise(second.bucket),
-        max(first.coarsenings, second.coarsenings),
+        first.few_buckets and second.few_buckets,
     )
 
 
-def number_rows(rows: DataFrame, by: Sequence[str], order: RowOrder) -> DataFrame:
+def number_rows(
+    rows: DataFrame, by: Sequence[str], order: RowOrder, tie_breakers: Sequence[str] = ()
+) -> DataFrame:
     """Add each row's ``position`` from 0 within its group, and the ``group_size``.
 
-    The ``by`` columns must not be null. The remaining columns break ties. Since the sizes then
-    depend on every column, Spark reuses one shuffle for rows and sizes and reads the input once.
+    The ``by`` columns must not be null.
     """
-    ties = [name for name in rows.columns if name not in by]
-    weighted = rows.withColumns({"_key": order.key, "_weight": F.lit(1)})
-    numbered = _accumulate(weighted, by, ["_key", *ties], order.bucket, order.coarsenings)
-    return numbered.select(*rows.columns, F.col("_before").alias("position"), "group_size")
+    bucketed = rows.withColumn("_bucket", order.bucket)
+    sizes = bucketed.groupBy(*by, "_bucket").agg(F.count("*").alias("_size"))
+    is_few = order.few_buckets or _bucket_span(bucketed) < 2**REGION_BITS
+    starts = _starts(sizes, by, "_bucket") if is_few else _starts_by_region(sizes, by)
+    within = Window.partitionBy(*by, "_bucket").orderBy(order.key, *tie_breakers)
+    ranked = bucketed.withColumn("_rank", F.row_number().over(within))
+    position = F.expr("_start + _rank - 1 AS position")
+    return ranked.join(starts, [*by, "_bucket"], "left").select(*rows.columns, position, "group_size")
 
 
 def rank_by_share(rows: DataFrame, share: str) -> DataFrame:
     """Add ``place``: 1 plus the number of rows with a higher share, which is usually in 0..1."""
     clamped = F.greatest(F.least(share, F.lit(1.0)), F.lit(0.0))
-    bucketed = rows.withColumn("_bucket", F.floor(clamped * SHARE_BUCKETS))
-    sizes = bucketed.groupBy("_bucket").count()
-    ahead = F.sum("count").over(Window.orderBy(F.desc("_bucket"))) - F.col("count")
-    starts = F.broadcast(sizes.select("_bucket", ahead.alias("_ahead")))  # one row per bucket
+    bucketed = rows.withColumn("_bucket", F.floor(clamped * -SHARE_BUCKETS))
+    sizes = bucketed.groupBy("_bucket").agg(F.count("*").alias("_size"))
+    starts = F.broadcast(_starts(sizes, [], "_bucket"))  # one row per bucket
     within = F.rank().over(Window.partitionBy("_bucket").orderBy(F.desc(share)))
-    place = (F.col("_ahead") + within).cast("int")
-    return bucketed.join(starts, "_bucket").select(*rows.columns, place.alias("place"))
-
-
-def _accumulate(rows, by, order, bucket, coarsenings):
-    """Add ``_before``, the ``_weight`` of the group's earlier rows, and ``group_size``."""
-    name = f"_bucket{coarsenings}"
-    within = rows.withColumn(name, bucket).withColumn("_within", _earlier([*by, name], order))
-    sizes = within.groupBy(*by, name).agg(F.max(F.col("_within") + F.col("_weight")).alias("_weight"))
-    if coarsenings:
-        coarse = F.shiftright(name, COARSE_BUCKET_BITS)
-        starts = _accumulate(sizes, by, [name], coarse, coarsenings - 1)
-    else:
-        group_size = F.sum("_weight").over(Window.partitionBy(*by))
-        starts = sizes.withColumns({"_before": _earlier(by, [name]), "group_size": group_size})
-    starts = starts.select(*by, name, "_before", "group_size").hint("merge")
-    joined = within.join(starts, [*by, name])
-    return joined.withColumn("_before", F.col("_before") + F.col("_within"))
-
-
-def _earlier(by, order):
-    through = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum("_weight").over(through) - F.col("_weight")
+    place = (F.col("_start") + within).cast("int")
+    return bucketed.join(starts, "_bucket", "left").select(*rows.columns, place.alias("place"))
+
+
+def _bucket_span(bucketed):
+    return bucketed.selectExpr("max(_bucket) - min(_bucket)").first()[0] or 0
+
+
+def _starts(sizes, by, unit):
+    """For each bucket or region, the ``_size`` of those before it and of its whole group."""
+    group = Window.partitionBy(*by)
+    start = F.sum("_size").over(group.orderBy(unit)) - F.col("_size")
+    group_size = F.sum("_size").over(group)
+    return sizes.select(*by, unit, start.alias("_start"), group_size.alias("group_size"))
+
+
+def _starts_by_region(sizes, by):
+    region = [*by, "_region"]
+    sizes = sizes.withColumn("_region", F.shiftright("_bucket", REGION_BITS))
+    regions = _starts(sizes.groupBy(*region).agg(F.sum("_size").alias("_size")), by, "_region")
+    inside = _starts(sizes, region, "_bucket").selectExpr(*region, "_bucket", "_start AS _offset")
+    joined = inside.join(regions, region, "left")
+    return joined.selectExpr(*by, "_bucket", "_start + _offset AS _start", "group_size")

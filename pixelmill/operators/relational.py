@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelmill.session import parallelism
+from pixelmill.sources.folders import shared_root
 
 MAX_LOOKUP_ROWS = 10_000
 SALTS_PER_CORE = 4
@@ -20,10 +21,16 @@ def latest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*others).select(*rows.columns)
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once, into a checkpoint in the shared folder that outlives any executor."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def with_salt(rows: DataFrame, spread_by: Column) -> DataFrame:
     """Add a ``salt`` that cuts a hot group into enough pieces to fall evenly on all cores."""
     salts = SALTS_PER_CORE * parallelism(rows.sparkSession)
-    return rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), salts))
+    return rows.withColumn("salt", F.coalesce(F.pmod(F.xxhash64(spread_by), salts), F.lit(0)))
 
 
 def with_group_extremes(

@@ -90,7 +90,8 @@ def read_ingested(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
 
 def ingest_report(spark: SparkSession, output_dir: str) -> DataFrame:
     """Per ingested file, from the stored tables: records kept and rejected, and a pixel checksum."""
-    pixel_sum = F.aggregate("image.data", F.lit(0), lambda total, value: total + value)
+    by_channel = pictures.channel_totals(F.col("image"))
+    pixel_sum = F.aggregate(by_channel, F.lit(0).cast("bigint"), lambda total, part: total + part)
     files = read_ingested(spark, output_dir, "files").select("file_path", "split")
     kept = read_ingested(spark, output_dir, "images").select(*files.columns, pixel_sum.alias("total"))
     rejected = read_ingested(spark, output_dir, "quarantine").select(

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,16 +28,40 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``, which every executor can reach."""
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Make an empty folder; it must not exist yet."""
+    files, location = _resolve(spark, path)
+    if files.exists(location):
+        raise FileExistsError(f"{path} already exists")
+    files.mkdirs(location)
+
+
+def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Write a small file; it must not exist yet."""
+    files, location = _resolve(spark, path)
+    with closing(files.create(location, False)) as stream:
+        stream.write(bytearray(content))
+
+
+def shared_root(spark: SparkSession) -> str:
+    """``spark.checkpoint.dir``, the folder that every executor can reach.
+
+    Only a local session may leave it unset, and then gets a temporary folder.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="pixelmill-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/pixelmill-{purpose}-{uuid.uuid4().hex}"
+        root = tempfile.mkdtemp(prefix="pixelmill-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_root(spark)}/pixelmill-{purpose}-{uuid.uuid4().hex}"
 
 
 class Scratch:
@@ -45,8 +69,8 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self.path = new_folder(spark, "scratch")
+        create_folder(spark, self.path)
         self._files, self._made = _resolve(spark, self.path)
-        self._files.mkdirs(self._made)
 
     def __enter__(self) -> "Scratch":
         return self
@@ -73,8 +97,7 @@ def new_version(spark: SparkSession, root: str, tag: str) -> Iterator[str]:
     number = int(earlier[-1].rpartition("/")[2].partition("-")[0]) + 1 if earlier else 0
     folder = f"{root}/{number:09d}-{uuid.uuid4().hex[:8]}-{tag}"
     yield folder
-    files, marker = _resolve(spark, f"{folder}/{COMPLETE_MARKER}")
-    files.create(marker, False).close()
+    create_file(spark, f"{folder}/{COMPLETE_MARKER}")
 
 
 def _resolve(spark, path):

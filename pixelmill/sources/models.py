@@ -83,7 +83,8 @@ def save_adam_state(spark: SparkSession, state: AdamState, model: Model, path: s
 
 def _bounded_rows(table, values):
     """Fetch the rows, with arrays as NumPy vectors, once their total size is known to be safe."""
-    size = table.agg(F.sum(F.size(values))).first()[0] or 0
+    table = table.coalesce(1)
+    size = table.selectExpr(f"sum(size({values}))").first()[0] or 0
     if size > MAX_MODEL_VALUES:
         raise ValueError(f"{size} values are more than the {MAX_MODEL_VALUES} that can be loaded")
     return table.toArrow().to_pandas().to_dict("records")

@@ -68,7 +68,7 @@ def test_hue_matches_the_hsv_round_trip(pixels, thirty_fifths):
 def test_convolution_by_hand():
     maps, filters = np.arange(1.0, 17).reshape(4, 4, 1, 1), np.arange(36.0).reshape(6, 6, 1, 1)
     expected = [[3832, 3696, 3560], [3016, 2880, 2744], [2200, 2064, 1928]]
-    assert layers.convolve(maps, filters, 2).reshape(3, 3).tolist() == expected
+    assert layers.convolve(maps, filters, 2)[0].reshape(3, 3).tolist() == expected
 
 
 @pytest.mark.parametrize("size", [(2, 2), (8, 8), (7, 10), (9, 5)])
@@ -77,37 +77,36 @@ def test_convolution_and_its_derivatives(images, channels, size):
     random = np.random.default_rng(0)
     x, weight = random.normal(size=(images, channels, *size)), random.normal(size=(33, channels, 6, 6))
     maps, filters = swap(x), weight.transpose(2, 3, 1, 0)
-    result = layers.convolve(maps, filters, 2)
+    result, backward = layers.convolve(maps, filters, 2)
     assert_allclose(swap(result), brute_force.convolve(x, weight), atol=1e-10)
 
     # Convolution is linear in each argument, so a derivative is right if it predicts any change.
     upstream = random.normal(size=result.shape)
     other_x, other_weight = random.normal(size=x.shape), random.normal(size=weight.shape)
-    by_input = swap(layers.input_gradient(upstream, filters, 2))
-    by_filter = layers.filter_gradient(maps, upstream, 2).transpose(3, 2, 0, 1)
+    by_filter, by_input = backward(upstream, to_input=True)
     for derivative, change, changed in [
-        (by_input, other_x, brute_force.convolve(other_x, weight)),
-        (by_filter, other_weight, brute_force.convolve(x, other_weight)),
+        (swap(by_input), other_x, brute_force.convolve(other_x, weight)),
+        (by_filter.transpose(3, 2, 0, 1), other_weight, brute_force.convolve(x, other_weight)),
     ]:
         assert np.vdot(derivative, change) == pytest.approx(np.vdot(swap(upstream), changed))
 
 
 def test_pooling_ignores_the_padding():
     maps = -np.arange(1.0, 10).reshape(3, 3, 1, 1)
-    assert layers.max_pool(maps, 3, 2, 1).reshape(2, 2).tolist() == [[-1, -2], [-4, -5]]
+    assert layers.max_pool(maps, 3, 2, 1)[0].reshape(2, 2).tolist() == [[-1, -2], [-4, -5]]
 
 
 @pytest.mark.parametrize("window", [(3, 2, 1), (2, 2, 0), (3, 1, 1), (5, 3, 2), (1, 1, 0), (2, 1, 1)])
 @pytest.mark.parametrize("size", [(2, 2), (5, 8), (7, 3)])
 def test_pooling_matches_brute_force(size, window):
     x = np.random.default_rng(0).normal(size=(2, 3, *size))
-    assert_array_equal(swap(layers.max_pool(swap(x), *window)), brute_force.max_pool(x, *window))
+    assert_array_equal(swap(layers.max_pool(swap(x), *window)[0]), brute_force.max_pool(x, *window))
 
 
 @repeatable
 @given(arrays(float, st.tuples(st.integers(1, 6), st.integers(1, 6)), elements=st.integers(0, 2)))
 def test_a_tied_maximum_passes_its_gradient_to_the_first_cell(plane):
-    pooled, route_back = layers.max_pool_with_gradient(plane[:, :, None, None], 3, 2, 1)
+    pooled, route_back = layers.max_pool(plane[:, :, None, None], 3, 2, 1)
     upstream, expected = np.arange(1.0, pooled.size + 1).reshape(pooled.shape), np.zeros_like(plane)
     for y, x in np.ndindex(pooled.shape[:2]):
         top, left = max(0, 2 * y - 1), max(0, 2 * x - 1)

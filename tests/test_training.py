@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pixelmill.kernels.network import train_pass
 from pixelmill.ml import GatedClassifier
 from pixelmill.model import Model, RateSchedule
-from pixelmill.operators import batching, gradients, history, staging, sums
+from pixelmill.operators import batching, gradients, history, sums
 from pixelmill.operators.dataset import packed_examples
 from pixelmill.plans import experiments, tuning
 from pixelmill.plans.training import Recipe, RunSettings
@@ -74,7 +74,7 @@ def test_neither_test_rows_nor_the_paths_for_large_data_change_a_run(
 ):
     images, usual, other = read_table(spark, awkward_tables, "images"), tmp_path / "a", tmp_path / "b"
     fit(images, usual)
-    monkeypatch.setattr(staging, "MAX_BROADCAST_PLACES", 0)
+    monkeypatch.setattr(batching, "MAX_BROADCAST_PLACES", 0)
     monkeypatch.setattr(gradients, "MAX_FETCHED_LOSSES", 0)
     monkeypatch.setattr(sums, "MAX_FETCHED_VALUES", 0)
     summary = fit(images.where("split = 'train'").repartition(5), other)
