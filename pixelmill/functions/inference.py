@@ -14,6 +14,9 @@ from pixelmill.model import Model
 from pixelmill.schemas import TENSOR
 from pixelmill.tasks import arrow_udf
 
+# As a share of the logits' size, a lead hundreds of times the rounding error of single precision.
+CLEAR_LEAD = 1e-3
+
 
 def logits(
     image: Column, model: Model, draws: Column | None = None, precision: str = "float64"
@@ -22,6 +25,24 @@ def logits(
     return _apply(network.predict, image, model, draws=draws, precision=precision)
 
 
+def prediction(image: Column, model: Model, draws: Column | None = None) -> Column:
+    """The class that ``logits`` would predict, at about half the cost.
+
+    Single precision settles the clear cases; close calls are scored again in double precision.
+    """
+
+    def classes(weights, pixels):
+        rough = {name: tensor.astype(np.float32) for name, tensor in weights.items()}
+        scores = network.predict(rough, pixels).astype(float)
+        lead = np.diff(np.sort(scores)[:, -2:])[:, 0]
+        is_clear = lead > CLEAR_LEAD * (1 + abs(scores).max(axis=1))
+        if not is_clear.all():
+            scores[~is_clear] = network.predict(weights, pixels[~is_clear])
+        return scores.argmax(axis=1)
+
+    return _apply(classes, image, model, draws=draws)[0].cast("int")
+
+
 def pooled_features(image: Column, model: Model) -> Column:
     """The channel means of the last block's output, which the head turns into logits."""
 

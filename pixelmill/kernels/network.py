@@ -207,7 +207,7 @@ class _TrainingBlock(_Block):
         return gradients, np.concatenate(by_input, axis=2) + through_gates
 
     def unstandardize(self, delta, by_gamma, by_beta):
-        """Carry ``delta`` back through the batch statistics, in place; give the layer's gradients."""
+        """Carry ``delta`` back through the normalisation, in place, and give its gradients."""
         if not self.enhanced:
             return self.by_branch("conv.bias", by_beta)
         delta -= self.values * self.per_image(by_gamma / self.count)

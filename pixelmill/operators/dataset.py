@@ -20,9 +20,10 @@ def valid_images(images: DataFrame) -> DataFrame:
 
 def examples(images: DataFrame, split: str | None = None) -> DataFrame:
     """The rows fit for training and evaluation: valid, of the standard size, labelled and split."""
-    images = images.where(is_split(F.col("split"))) if split is None else select_split(images, split)
-    fit = is_label(F.col("label")) & pictures.has_example_size(F.col("image"))
-    return valid_images(images.where(fit))
+    image = F.col("image")
+    in_split = is_split(F.col("split")) if split is None else F.col("split") == split
+    is_fit = is_label(F.col("label")) & pictures.has_example_size(image) & pictures.is_valid(image)
+    return images.where(in_split & is_fit)
 
 
 def packed_examples(images: DataFrame, split: str | None = None) -> DataFrame:

@@ -58,7 +58,8 @@ def metric_sums(
         for model, model_draws in zip_longest(models, draws)
     )
     scored = packed.select("split", "label", F.posexplode(F.array(*outputs)).alias("at", "logits"))
-    sums = (F.sum(metric(F.col("logits"), F.col("label"))).alias(name) for name, metric in metrics.items())
+    logits, label = F.col("logits"), F.col("label")
+    sums = (F.sum(metric(logits, label)).alias(name) for name, metric in metrics.items())
     totals = scored.groupBy("at", "split").agg(*sums).collect()  # one row per model and split
     return Counter({(row.at, row["split"], name): row[name] for row in totals for name in metrics})
 
@@ -67,14 +68,13 @@ def evaluate_model(images: DataFrame, model: Model, seed: int) -> DataFrame:
     """Accuracy per split, and for the train split also as augmented in epoch 0."""
     image, label, is_train = F.col("image"), F.col("label"), F.col("split") == TRAIN
     draws = F.when(is_train, FLIP_AND_JITTER.draws(seed, 0))
-    scored = score(examples(images), model).withColumn("varied", inference.logits(image, model, draws))
-    marked = scored.select(
+    marked = examples(images).select(
         "split",
-        (scores.prediction(F.col("logits")) == label).alias("correct"),
-        F.when(is_train, scores.accuracy(F.col("varied"), label)).alias("varied_correct"),
+        (inference.prediction(image, model) == label).alias("correct"),
+        F.when(is_train, inference.prediction(image, model, draws) == label).alias("still_correct"),
     )
     return marked.groupBy("split").agg(
-        *accuracy_totals(), F.avg("varied_correct").alias("augmented_accuracy")
+        *accuracy_totals(), F.avg(F.col("still_correct").cast("int")).alias("augmented_accuracy")
     )
 
 
@@ -84,14 +84,15 @@ def sampled_accuracy(images: DataFrame, model: Model, share: float, seed: int) -
     thinned = examples(images).select(
         "image_id", "split", "label", F.when(is_sampled, F.col("image")).alias("image")
     )
-    correct = scores.accuracy(F.col("logits"), F.col("label"))
+    correct = inference.prediction(F.col("image"), model) == F.col("label")
     totals = (
-        score(spread(thinned), model)
+        spread(thinned)
+        .withColumn("correct", correct.cast("int"))
         .groupBy("split")
         .agg(
             F.count("*").alias("n"),
-            F.count(correct).alias("n_sampled"),
-            F.avg(correct).alias("accuracy"),
+            F.count("correct").alias("n_sampled"),
+            F.avg("correct").alias("accuracy"),
         )
     )
     return totals.withColumn("margin", F.try_divide(F.lit(MARGIN_FACTOR), F.sqrt("n_sampled")))
@@ -99,9 +100,8 @@ def sampled_accuracy(images: DataFrame, model: Model, share: float, seed: int) -
 
 def confusion_matrix(images: DataFrame, model: Model, classes: DataFrame) -> DataFrame:
     """Test examples per label and prediction, empty cells included."""
-    predicted = score(examples(images, TEST), model).select(
-        "label", scores.prediction(F.col("logits")).alias("prediction"), F.lit(1).alias("n")
-    )
+    prediction = inference.prediction(F.col("image"), model).alias("prediction")
+    predicted = examples(images, TEST).select("label", prediction, F.lit(1).alias("n"))
     empty_cells = images.sparkSession.range(0, N_CLASSES**2, numPartitions=1).selectExpr(
         f"int(id div {N_CLASSES}) AS label", f"int(id % {N_CLASSES}) AS prediction", "0 AS n"
     )
@@ -153,21 +153,16 @@ def compare_models(images: DataFrame, models: Sequence[Model]) -> DataFrame:
 def accuracy_under_augmentation(
     images: DataFrame, model: Model, variants: Mapping[str, pictures.Transform]
 ) -> DataFrame:
-    """Test accuracy unchanged (``none``) and under each variant, with the predictions it changes."""
+    """Test accuracy as is (``none``) and under each variant, with the predictions it changes."""
     image = F.col("image")
     views = {"none": image} | {name: change(image) for name, change in variants.items()}
-    scored = examples(images, TEST).select(
-        "label", F.array(*(inference.logits(view, model) for view in views.values())).alias("views")
-    )
-    by_variant = scored.select(
-        "label",
-        scores.prediction(F.col("views")[0]).alias("unchanged"),
-        F.explode(F.map_from_arrays(F.lit(list(views)), "views")).alias("variant", "logits"),
-    )
-    prediction = scores.prediction(F.col("logits"))
+    predictions = F.array(*(inference.prediction(view, model) for view in views.values()))
+    scored = examples(images, TEST).select("label", predictions.alias("predictions"))
+    by_name = F.map_from_arrays(F.lit(list(views)), "predictions")
+    by_variant = scored.select("*", F.explode(by_name).alias("variant", "prediction"))
     n, n_correct, accuracy = accuracy_totals()
-    n_changed = F.count_if(prediction != F.col("unchanged")).alias("n_changed")
-    marked = by_variant.withColumn("correct", prediction == F.col("label"))
+    n_changed = F.count_if(F.col("prediction") != F.col("predictions")[0]).alias("n_changed")
+    marked = by_variant.withColumn("correct", F.col("prediction") == F.col("label"))
     totals = marked.groupBy("variant").agg(n, n_correct, n_changed, accuracy)
     names = [(name,) for name in views]
     return _for_each(totals, names, "variant STRING", ["n", "n_correct", "n_changed"])

@@ -43,13 +43,13 @@ def mix_branches(maps: DataFrame, branches: int = 3) -> DataFrame:
     invalid and repeated rows: one aggregation both drops the repeats and lines the branches up.
     """
     names = [f"branch{index}" for index in range(branches)]
+
+    def output_of(index):
+        own = F.when(F.col("branch") == index, F.struct("gate", "tensor"))
+        return F.any_value(own, ignoreNulls=True).alias(names[index])
+
     usable = maps.where(is_finite(F.col("gate")) & tensors.is_valid(F.col("tensor")))
-    captures = usable.groupBy("capture_id").agg(
-        *(
-            F.any_value(F.when(F.col("branch") == index, F.struct("gate", "tensor")), True).alias(name)
-            for index, name in enumerate(names)
-        )
-    )
+    captures = usable.groupBy("capture_id").agg(*map(output_of, range(branches)))
     outputs = [F.col(f"{name}.tensor") for name in names]
     for output in outputs:
         fits = output.isNotNull() & (tensors.shape(output) == tensors.shape(outputs[0]))

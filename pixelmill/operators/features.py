@@ -44,7 +44,8 @@ def convolve(
     images: DataFrame, model: Model, branch: int = 0, padding: int = CONV_PADDING
 ) -> DataFrame:
     """Add ``tensor``: the image after the filter bank of one branch of the first block."""
-    return images.withColumn("tensor", inference.convolution(F.col("image"), model, branch, padding))
+    filtered = inference.convolution(F.col("image"), model, branch, padding)
+    return images.withColumn("tensor", filtered)
 
 
 def block_features(images: DataFrame, model: Model, depth: int = 1) -> DataFrame:

@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelmill.kernels import arrow, color, network
-from pixelmill.model import NORM_MOMENTUM, AdamState, Model, RateSchedule, is_trainable
+from pixelmill.model import (
+    MAX_MODEL_VALUES,
+    NORM_MOMENTUM,
+    AdamState,
+    Model,
+    RateSchedule,
+    is_trainable,
+)
 from pixelmill.operators.sums import PIECES, Sums, task_count
 from pixelmill.tasks import map_in_arrow
 
@@ -75,11 +82,13 @@ def run_batches(
     if they are few, else as a DataFrame that is valid during the call.
     """
     spark = batches.sparkSession
-    shapes = _shapes(learners)
-    sums, tasks = Sums(shapes), task_count(spark, n_batches, 1, BATCHES_PER_TASK)
-    weights = spark.sparkContext.broadcast([each.model.weights_as(options.precision) for each in learners])
-    task = _gradient_task(weights, learners, n_batches, options, shapes)
-    results = map_in_arrow(batches.coalesce(tasks), task, f"{PIECES}, {LOSSES}")
+    sums, tasks = Sums(_shapes(learners)), task_count(spark, n_batches, 1, BATCHES_PER_TASK)
+    if sum(each.model.size for each in learners) > MAX_MODEL_VALUES:
+        raise ValueError("these models are too large to be broadcast together; train fewer at once")
+    tensors = [each.model.weights_as(options.precision) for each in learners]
+    weights = spark.sparkContext.broadcast(tensors)
+    task = _GradientTask(weights, learners, n_batches, options)
+    results = map_in_arrow(batches.coalesce(tasks), task.run, f"{PIECES}, {LOSSES}")
     try:
         if sums.can_fetch(tasks) and n_batches * len(learners) <= MAX_FETCHED_LOSSES:
             _fetch(results, sums, log_losses)
@@ -107,45 +116,51 @@ def _shapes(learners):
     return shapes
 
 
-def _gradient_task(weights, learners, n_batches, options, shapes):
-    settings = [
-        (each.model.name, each.schedule.at(options.epoch), each.dropout, each.draws)
-        for each in learners
-    ]
-    seed, epoch, backward = options.seed, options.epoch, options.backward
+class _GradientTask:
+    """What one task does: run its batches, then hand on their sums and their losses."""
 
-    def run_batch(batch_id, turn, members, sums):
-        labels, plain = members.field("label").to_numpy(), arrow.unpack(members.field("pixels"))
-        inputs, n = {None: plain}, len(labels)
-        # The recurrence of the running statistics unrolls to a sum, with this share per batch.
-        share = NORM_MOMENTUM * (1 - NORM_MOMENTUM) ** (n_batches - 1 - turn)
-        for index, (run_id, rate, dropout, draws) in enumerate(settings):
-            if draws not in inputs:
-                inputs[draws] = color.augment(plain, *arrow.augmentation_draws(members.field(draws)))
-            masks = np.random.default_rng([seed, epoch, batch_id])
-            result = network.train_pass(
-                weights.value[index], inputs[draws], labels, dropout, masks, backward
-            )
-            sums.add((index, "n"), n)
-            sums.add((index, "loss"), result.loss)
-            for name, gradient in result.gradients.items():
-                sums.add((index, "gradient", name), gradient)
-            for name, statistic in result.statistics.items():
-                sums.add((index, "running", name), share * statistic)
-                sums.add((index, "average", name), n * statistic)
-            yield dict(zip(LOSS_COLUMNS, (run_id, batch_id, n, rate, result.loss / n)))
+    def __init__(self, weights, learners, n_batches, options):
+        self.weights, self.n_batches, self.options = weights, n_batches, options
+        self.shapes = _shapes(learners)
+        self.settings = [
+            (each.model.name, each.schedule.at(options.epoch), each.dropout, each.draws)
+            for each in learners
+        ]
 
-    def gradient_task(arrow_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(self, arrow_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrow.keep_freed_memory()
-        sums, losses = Sums(shapes), []
+        sums, losses = Sums(self.shapes), []
         for rows in arrow_batches:
             for batch_id, turn, members in zip(rows["batch_id"], rows["turn"], rows["members"]):
-                losses.extend(run_batch(batch_id.as_py(), turn.as_py(), members.values, sums))
+                losses.extend(self.run_batch(batch_id.as_py(), turn.as_py(), members.values, sums))
         if losses:
             both = [pa.table(sums.to_pieces()), pa.Table.from_pylist(losses)]
             yield from pa.concat_tables(both, promote_options="default").to_batches()
 
-    return gradient_task
+    def run_batch(self, batch_id, turn, members, sums):
+        labels, plain = members.field("label").to_numpy(), arrow.unpack(members.field("pixels"))
+        inputs, n, options = {None: plain}, len(labels), self.options
+        for index, (run_id, rate, dropout, draws) in enumerate(self.settings):
+            if draws not in inputs:
+                drawn = arrow.augmentation_draws(members.field(draws))
+                inputs[draws] = color.augment(plain, *drawn)
+            masks = np.random.default_rng([options.seed, options.epoch, batch_id])
+            result = network.train_pass(
+                self.weights.value[index], inputs[draws], labels, dropout, masks, options.backward
+            )
+            self.add(sums, index, result, n, turn)
+            yield dict(zip(LOSS_COLUMNS, (run_id, batch_id, n, rate, result.loss / n)))
+
+    def add(self, sums, index, result, n, turn):
+        # The recurrence of the running statistics unrolls to a sum, with this share per batch.
+        share = NORM_MOMENTUM * (1 - NORM_MOMENTUM) ** (self.n_batches - 1 - turn)
+        sums.add((index, "n"), n)
+        sums.add((index, "loss"), result.loss)
+        for name, gradient in result.gradients.items():
+            sums.add((index, "gradient", name), gradient)
+        for name, statistic in result.statistics.items():
+            sums.add((index, "running", name), share * statistic)
+            sums.add((index, "average", name), n * statistic)
 
 
 def _fetch(results, sums, log_losses):

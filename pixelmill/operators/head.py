@@ -31,7 +31,7 @@ class HeadPass(NamedTuple):
 
 
 def head_gradients(features: DataFrame, model: Model) -> DataFrame:
-    """The mean loss over all rows and its derivative by each value of the head, as one aggregate."""
+    """The mean loss over all rows and its derivative by each value of the head."""
     weight, bias = model.layer("head")
     width, logits, label = weight.shape[1], F.col("logits"), F.col("label")
     scored = features.withColumn("logits", tensors.linear(F.col("features"), weight, bias))
@@ -110,4 +110,5 @@ def _add_rows(sums, rows, split, matrix, curvature):
         probabilities = errors + np.eye(classes)[labels]
         weighted = (probabilities[:, :, None] * inputs[:, None, :]).reshape(len(rows), -1)
         same_class = np.kron(np.eye(classes), np.ones((width, width)))
-        sums.add("curvature", same_class * np.tile(weighted.T @ inputs, classes) - weighted.T @ weighted)
+        within_classes = same_class * np.tile(weighted.T @ inputs, classes)
+        sums.add("curvature", within_classes - weighted.T @ weighted)

@@ -33,7 +33,7 @@ def is_judged() -> Column:
 
 
 def judged(logged: DataFrame, **values: scores.Metric) -> DataFrame:
-    """Each judged row once, as its key, split, label and the named functions of logits and label."""
+    """Each judged row once: its key, split, label and the named functions of logits and label."""
     columns = [value(F.col("logits"), F.col("label")).alias(name) for name, value in values.items()]
     return logged.where(is_judged()).select(*SCORE_KEY, "split", "label", *columns).distinct()
 
@@ -47,7 +47,7 @@ def judged_predictions(logged: DataFrame) -> DataFrame:
 def accuracy_totals() -> list[Column]:
     """Aggregates of a ``correct`` column: ``n``, ``n_correct`` and ``accuracy``."""
     n, n_correct = F.count("*"), F.count_if("correct")
-    return [n.alias("n"), n_correct.alias("n_correct"), F.try_divide(n_correct, n).alias("accuracy")]
+    return [n.alias("n"), n_correct.alias("n_correct"), (n_correct / n).alias("accuracy")]
 
 
 def predict_class(logged: DataFrame) -> DataFrame:

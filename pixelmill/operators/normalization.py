@@ -57,7 +57,8 @@ def running_stats(stats: DataFrame, momentum: float = NORM_MOMENTUM) -> DataFram
     position = F.col("position")
     own_start = position - position % span
     last_start = F.least(own_start + span, F.col("group_size") - 1)
-    stretches = numbered.withColumn("start", F.explode(F.sequence(own_start, last_start, F.lit(span))))
+    starts = F.sequence(own_start, last_start, F.lit(span))
+    stretches = numbered.withColumn("start", F.explode(starts))
     so_far = Window.partitionBy(*series, "start").orderBy("position")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     decay = F.pow(keep, position - F.col("start"))
@@ -84,13 +85,14 @@ def batch_normalize(maps: DataFrame, model: Model) -> DataFrame:
     salted = with_salt(_with_layers(maps, model), F.col("capture_id")).drop("mean", "var")
     pieces = channel_stats(salted, [*BATCH_KEY, "salt"]).repartition(*BATCH_KEY)
     channel = Window.partitionBy(*BATCH_KEY, "channel")
+    total = F.sum("n").over(channel)
 
     def pooled(value):
-        return F.sum(F.col("n") * value).over(channel) / F.sum("n").over(channel)
+        return F.sum(F.col("n") * value).over(channel) / total
 
     deviation = F.col("mean") - F.col("batch_mean")
     moments = (
-        pieces.withColumns({"batch_mean": pooled(F.col("mean")), "batch_n": F.sum("n").over(channel)})
+        pieces.withColumns({"batch_mean": pooled(F.col("mean")), "batch_n": total})
         .withColumn("batch_var", pooled(F.col("var_biased") + deviation * deviation))
         .where(F.col("batch_n") > 1)
     )

@@ -63,8 +63,8 @@ def number_rows(
     starts = _starts(sizes, by, "_bucket") if is_few else _starts_by_region(sizes, by)
     within = Window.partitionBy(*by, "_bucket").orderBy(order.key, *tie_breakers)
     ranked = bucketed.withColumn("_rank", F.row_number().over(within))
-    position = F.expr("_start + _rank - 1 AS position")
-    return ranked.join(starts, [*by, "_bucket"], "left").select(*rows.columns, position, "group_size")
+    placed = ranked.join(starts, [*by, "_bucket"], "left")
+    return placed.select(*rows.columns, F.expr("_start + _rank - 1 AS position"), "group_size")
 
 
 def rank_by_share(rows: DataFrame, share: str) -> DataFrame:

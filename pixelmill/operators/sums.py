@@ -80,4 +80,5 @@ def _added(pieces):
 
 
 def _added_piece(pieces: pa.Table) -> pa.Table:
-    return pa.table({"piece": pieces["piece"][:1], "task": [0], "values": [_added(pieces).tobytes()]})
+    values = _added(pieces).tobytes()
+    return pa.table({"piece": pieces["piece"][:1], "task": [0], "values": [values]})

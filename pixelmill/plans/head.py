@@ -10,13 +10,13 @@ from pixelmill.operators.dataset import examples, select_split
 from pixelmill.operators.features import pooled_features
 from pixelmill.operators.head import head_matrix, head_pass, head_tensors
 from pixelmill.operators.sums import task_count
-from pixelmill.schemas import TEST, TRAIN
+from pixelmill.schemas import SPLITS, TRAIN
 from pixelmill.session import small_table
 from pixelmill.sources.folders import Scratch
 from pixelmill.sources.models import save_model
 from pixelmill.sources.tables import store, table_path
 
-ROWS_PER_TASK = (20_000, 20_000_000)  # fewest and most
+ROWS_PER_TASK = (4_000, 20_000_000)  # fewest and most
 MAX_PASSES = 60
 CONVERGED = 1e-6  # the fall in mean loss that is no longer worth a pass
 
@@ -32,13 +32,13 @@ def train_head_schedule(
     with Scratch(spark) as scratch:
         features, tasks = _store_features(images, model, f"{scratch.path}/features")
         current = head_pass(features, tasks, head_matrix(model))
-        rows = [(-1, None, None, current.accuracy.get(TRAIN), current.accuracy.get(TEST))]
+        rows = [(-1, None, None, *map(current.accuracy.get, SPLITS))]
         for epoch in range(epochs):
             rate, loss = schedule.at(epoch), current.loss
             if loss is not None:
                 model, adam = adam.step(model, head_tensors(current.gradient), rate)
                 current = head_pass(features, tasks, head_matrix(model))
-            rows.append((epoch, rate, loss, current.accuracy.get(TRAIN), current.accuracy.get(TEST)))
+            rows.append((epoch, rate, loss, *map(current.accuracy.get, SPLITS)))
     schema = "epoch INT, lr DOUBLE, loss DOUBLE, train_accuracy DOUBLE, test_accuracy DOUBLE"
     return small_table(spark, rows, schema)
 
@@ -51,7 +51,7 @@ def refit_head(images: DataFrame, model: Model, output_dir: str) -> DataFrame:
     features, tasks = _store_features(images, model, table_path(output_dir, "features"))
     matrix = _minimize_loss(select_split(features, TRAIN), tasks, head_matrix(model))
     refitted = model.with_tensors(head_tensors(matrix))
-    save_model(images.sparkSession, refitted, table_path(output_dir, "model_params"))
+    save_model(images.sparkSession, output_dir, refitted)
     heads = {"new": refitted.layer("head"), "old": model.layer("head")}
     scored = features.withColumns(
         {name: tensors.linear(F.col("features"), *layer) for name, layer in heads.items()}

@@ -1,6 +1,7 @@
 """Keeping stored histories up to date with log deliveries that come late, twice or replayed."""
 
 from collections.abc import Iterable
+from datetime import UTC, datetime, timedelta
 from functools import partial
 from typing import NamedTuple
 
@@ -42,9 +43,17 @@ class History(NamedTuple):
 def monthly_deliveries(log: DataFrame) -> list[DataFrame]:
     """A log as one delivery per UTC month of ``logged_at``, and one for rows without a time."""
     day = F.floor(F.unix_seconds("logged_at") / SECONDS_PER_DAY).cast("int")
-    month = F.trunc(F.date_from_unix_date(day), "month")
-    months = log.select(month.alias("month")).distinct().collect()  # twelve rows per year logged
-    return [log.where(month.eqNullSafe(row.month)) for row in months]
+    months = log.select(F.trunc(F.date_from_unix_date(day), "month")).distinct()
+    return [log.where(_logged_in(month)) for (month,) in months.collect()]  # twelve rows a year
+
+
+def _logged_in(month):
+    """Plain bounds on the time, so that the scan skips the other months."""
+    if month is None:
+        return F.col("logged_at").isNull()
+    start = datetime(month.year, month.month, 1, tzinfo=UTC)
+    end = (start + timedelta(days=31)).replace(day=1)
+    return (F.col("logged_at") >= start) & (F.col("logged_at") < end)
 
 
 def _merge(table, deliveries):

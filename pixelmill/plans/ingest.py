@@ -1,9 +1,11 @@
 """Getting images into a stored table, with everything unusable set aside."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pixelmill.functions import pictures
 from pixelmill.operators.dataset import examples, image_status
@@ -53,30 +55,22 @@ def ingest_records(files: DataFrame, output_dir: str) -> None:
     stop at any point never doubles a record.
     """
     spark = files.sparkSession
-
-    def stored(name):
-        is_there = folders.exists(spark, f"{output_dir}/{name}")
-        return read_ingested(spark, output_dir, name) if is_there else None
-
-    known = stored("files")
-    records.number_files(files, known).write.mode("append").parquet(f"{output_dir}/files")
+    is_first = not folders.exists(spark, f"{output_dir}/files")
+    known = None if is_first else read_ingested(spark, output_dir, "files")
+    _append(records.number_files(files, known), output_dir, "files")
     numbers = read_ingested(spark, output_dir, "files")
-    cut = records.split_records(files, numbers)
-    # Ids rise with file numbers, so Parquet statistics skip what earlier deliveries stored.
-    could_repeat = F.lit(True) if known is None else records.ids_from(files, numbers)
-
-    def missing(rows, name):
-        if (table := stored(name)) is None:
-            return rows
-        return rows.join(table.where(could_repeat).select("image_id"), "image_id", "left_anti")
-
-    good = missing(records.accepted_records(cut), "images")
-    good = good.withColumn("image", pictures.unpack(F.col("pixels"))).drop("pixels")
-    bad = missing(records.rejected_records(cut), "quarantine")
+    good, bad = records.accepted_records(files, numbers), records.rejected_records(files, numbers)
+    if not is_first:
+        # Ids rise with file numbers, so Parquet statistics skip what earlier deliveries stored.
+        could_repeat = records.ids_from(files, numbers)
+        stored = partial(read_ingested, spark, output_dir)
+        good = good.join(stored("images").where(could_repeat), "image_id", "left_anti")
+        bad = bad.join(stored("quarantine").where(could_repeat), "image_id", "left_anti")
+    images = records.as_images(good)
     run_together(
         spark,
-        lambda: good.write.mode("append").partitionBy("split").parquet(f"{output_dir}/images"),
-        lambda: bad.write.mode("append").parquet(f"{output_dir}/quarantine"),
+        lambda: _append(images, output_dir, "images", "split"),
+        lambda: _append(bad, output_dir, "quarantine"),
     )
 
 
@@ -89,11 +83,13 @@ def read_ingested(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
 
 
 def ingest_report(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Per ingested file, from the stored tables: records kept and rejected, and a pixel checksum."""
+    """What the stored tables hold of each file: records kept and rejected, and a pixel checksum."""
     by_channel = pictures.channel_totals(F.col("image"))
     pixel_sum = F.aggregate(by_channel, F.lit(0).cast("bigint"), lambda total, part: total + part)
     files = read_ingested(spark, output_dir, "files").select("file_path", "split")
-    kept = read_ingested(spark, output_dir, "images").select(*files.columns, pixel_sum.alias("total"))
+    kept = read_ingested(spark, output_dir, "images").select(
+        *files.columns, pixel_sum.alias("total")
+    )
     rejected = read_ingested(spark, output_dir, "quarantine").select(
         *files.columns, "reason", F.octet_length("record").alias("size")
     )
@@ -105,3 +101,8 @@ def ingest_report(spark: SparkSession, output_dir: str) -> DataFrame:
         F.sum(tail_size).cast("int").alias("tail_bytes"),
         F.coalesce(F.sum("total"), F.lit(0)).alias("pixel_sum"),
     )
+
+
+def _append(rows, output_dir, name, *partition_by):
+    declared = rows.to(StructType.fromDDL(INGESTED_TABLES[name]))
+    declared.write.mode("append").partitionBy(*partition_by).parquet(f"{output_dir}/{name}")

@@ -10,9 +10,9 @@ from pixelmill.operators.batching import BATCH_SIZE, source_order
 from pixelmill.operators.dataset import packed_examples
 from pixelmill.operators.gradients import Learner, PassOptions, apply_update, run_batches
 from pixelmill.schemas import TRAIN
-from pixelmill.session import run_together, small_table
+from pixelmill.session import small_table
 from pixelmill.sources import folders, models
-from pixelmill.sources.tables import read_table, table_path
+from pixelmill.sources.tables import read_table, table_path, write_tables
 
 POSITION = "next_epoch INT, start DOUBLE, milestones ARRAY<INT>, decay DOUBLE"
 LOSS_LOG = "update_no BIGINT, epoch INT, n BIGINT, lr DOUBLE, loss DOUBLE"
@@ -44,7 +44,8 @@ def continue_training(
         raise ValueError(f"{run_dir} holds no checkpoint and no start was given")
     learner, first_epoch = checkpoint
     if first_epoch < epochs:
-        with staging.stage(packed_examples(images, TRAIN)) as data, folders.Scratch(spark) as scratch:
+        packed = packed_examples(images, TRAIN)
+        with staging.stage(packed) as data, folders.Scratch(spark) as scratch:
             plan = staging.alternating_updates(data.batch_count(batch_size), updates_per_epoch)
             stacked = staging.stack_batches(data, batch_size, source_order(), plan)
             stored = staging.store_batches(stacked, plan, scratch)
@@ -86,15 +87,10 @@ def _run_epoch(learner, stored, epoch):
 def _save(spark, run_dir, checkpoint, losses):
     """The log is part of the checkpoint, so the two can never disagree."""
     learner, next_epoch = checkpoint
-    model, schedule = learner.model, learner.schedule
+    schedule = learner.schedule
     row = (next_epoch, schedule.start, schedule.milestones, schedule.decay)
     position = small_table(spark, [row], POSITION)
     log = loss_log(spark, run_dir).unionByName(small_table(spark, losses, LOSS_LOG))
     with folders.new_version(spark, run_dir, f"epoch{next_epoch - 1}") as folder:
-        run_together(
-            spark,
-            lambda: models.save_model(spark, model, table_path(folder, "model_params")),
-            lambda: models.save_adam_state(spark, learner.adam, model, table_path(folder, "adam_state")),
-            lambda: position.write.parquet(table_path(folder, "position")),
-            lambda: log.coalesce(1).write.parquet(table_path(folder, "losses")),
-        )
+        models.save_model(spark, folder, learner.model, learner.adam)
+        write_tables(spark, folder, {"position": position, "losses": log.coalesce(1)})

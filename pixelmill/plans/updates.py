@@ -22,10 +22,10 @@ from pixelmill.operators.gradients import (
 )
 from pixelmill.operators.normalization import norm_layers
 from pixelmill.schemas import TEST, TRAIN
-from pixelmill.session import run_together, small_table
-from pixelmill.sources import models
+from pixelmill.session import small_table
 from pixelmill.sources.folders import Scratch
-from pixelmill.sources.tables import read_table, table_path
+from pixelmill.sources.models import save_model
+from pixelmill.sources.tables import read_table
 
 
 def full_pass(
@@ -70,12 +70,7 @@ def train_step(
     spark, learner = images.sparkSession, Learner(model, adam, RateSchedule(rate))
     if totals := full_pass(images, model, batch_size):
         learner = apply_update(learner, totals)
-    model_path, state_path = (table_path(output_dir, name) for name in ("model_params", "adam_state"))
-    run_together(
-        spark,
-        lambda: models.save_model(spark, learner.model, model_path),
-        lambda: models.save_adam_state(spark, learner.adam, learner.model, state_path),
-    )
+    save_model(spark, output_dir, learner.model, learner.adam)
     return read_table(spark, output_dir, "model_params")
 
 
@@ -99,11 +94,12 @@ def train_epoch(
             trained.append(learner.model)
         metrics = {"loss": scores.cross_entropy, "correct": scores.accuracy}
         sums = metric_sums(select_split(data.rows, TEST), trained, metrics)
-        n_test = data.counts[TEST]
-    rows = (
-        (*update, sums[at, TEST, "loss"] / n_test if n_test else None, int(sums[at, TEST, "correct"]))
-        for at, update in enumerate(updates)
-    )
+
+    def tested(at):
+        loss = sums[at, TEST, "loss"] / data.counts[TEST] if data.counts[TEST] else None
+        return loss, int(sums[at, TEST, "correct"])
+
+    rows = ((*update, *tested(at)) for at, update in enumerate(updates))
     schema = "update_no BIGINT, n BIGINT, loss DOUBLE, test_loss DOUBLE, test_correct BIGINT"
     return small_table(spark, rows, schema)
 
@@ -121,7 +117,8 @@ def refresh_running_stats(
     running, average = (totals.running, totals.average) if totals else (reset, {})
 
     def moments(tensors, layer, channel):
-        return [tensors[f"{layer}.{kind}"][channel] if tensors else None for kind in ("mean", "var")]
+        names = (f"{layer}.mean", f"{layer}.var")
+        return [tensors[name][channel] if tensors else None for name in names]
 
     rows = (
         (*numbers, channel, *moments(running, layer, channel), *moments(average, layer, channel))

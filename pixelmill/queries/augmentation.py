@@ -51,7 +51,7 @@ def to_tensor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prepare_images(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train images after a fixed chain of all five changes, test images as they are; both scaled."""
+    """Tensors of the test images as they are, and of the train images after five fixed changes."""
     chain = [
         pictures.mirror,
         partial(pictures.saturation, factor=WEAKER),

@@ -21,7 +21,8 @@ def channel_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 def linear_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full model's last gate layer applied to every usable embedding."""
     layer = stored_model(spark, tables_dir, "full").layer("block3.gate")
-    rows = features.linear_features(read_table(spark, tables_dir, "embeddings"), "embedding", *layer)
+    vectors = read_table(spark, tables_dir, "embeddings")
+    rows = features.linear_features(vectors, "embedding", *layer)
     return _long(rows, "vec_id", "outputs", "unit", "value")
 
 

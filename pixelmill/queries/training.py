@@ -69,7 +69,7 @@ def train_head_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refit_head(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit and store a new head for the medium model, and compare it with the old on each example."""
+    """Fit and store a new head for the medium model, and compare both heads on each example."""
     model = stored_model(spark, tables_dir, "medium")
     return head_plans.refit_head(_images(spark, tables_dir), model, new_folder(spark, "refit"))
 
@@ -82,8 +82,8 @@ def fit_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole experiment for two epochs: from batch files to a full-width model and its curves."""
-    files, output_dir = read_table(spark, tables_dir, "record_files"), new_folder(spark, "experiment")
+    """Two epochs of the whole experiment: from batch files to a full-width model and its curves."""
+    files, output_dir = read_table(spark, tables_dir, "record_files"), new_folder(spark, "run")
     return experiments.train_and_evaluate(files, output_dir, "classifier", Recipe(), TWO_EPOCHS)
 
 

@@ -1,7 +1,8 @@
 """Session settings and small helpers for running Spark work."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -29,11 +30,23 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return spark
 
 
-def set_defaults(spark: SparkSession, settings: dict[str, str]) -> None:
-    """Apply those of ``settings`` that the session's owner has not chosen a value for."""
-    for key, value in settings.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+def set_defaults(spark: SparkSession, settings: dict[str, str]) -> list[str]:
+    """Apply the settings that the session's owner has not chosen a value for, and name them."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """``set_defaults`` for the length of a ``with`` block."""
+    applied = set_defaults(spark, settings)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
 
 
 def parallelism(spark: SparkSession) -> int:

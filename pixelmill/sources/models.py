@@ -7,11 +7,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelmill.kernels.network import Weights
 from pixelmill.model import MAX_MODEL_VALUES, AdamState, Model, is_trainable
 from pixelmill.schemas import TABLES
 from pixelmill.session import small_table
-from pixelmill.sources.tables import read_table
+from pixelmill.sources.tables import read_table, write_tables
 
 
 def load_models(params: DataFrame) -> list[Model]:
@@ -54,22 +53,17 @@ def load_adam_state(state: DataFrame, model: Model) -> AdamState:
     return AdamState(int(counts.pop()), moments("m"), moments("v"))
 
 
-def tensor_table(spark: SparkSession, name: str, tensors: Weights) -> DataFrame:
-    """Tensors in the layout of ``model_params``."""
+def model_table(spark: SparkSession, model: Model) -> DataFrame:
+    """A model, running statistics included, in the layout of ``model_params``."""
     rows = (
-        (name, param_name, tensor.shape, tensor.ravel(), is_trainable(param_name))
-        for param_name, tensor in tensors.items()
+        (model.name, name, tensor.shape, tensor.ravel(), is_trainable(name))
+        for name, tensor in model.weights.items()
     )
-    return small_table(spark, rows, TABLES["model_params"])
+    return small_table(spark, rows, TABLES["model_params"]).coalesce(1)
 
 
-def save_model(spark: SparkSession, model: Model, path: str) -> None:
-    """Write a model, running statistics included, as a new ``model_params`` table."""
-    tensor_table(spark, model.name, model.weights).coalesce(1).write.parquet(path)
-
-
-def save_adam_state(spark: SparkSession, state: AdamState, model: Model, path: str) -> None:
-    """Write the optimiser state of ``model`` as a new ``adam_state`` table."""
+def adam_table(spark: SparkSession, state: AdamState, model: Model) -> DataFrame:
+    """The optimiser state of ``model`` in the layout of ``adam_state``."""
 
     def moment(moments, name):
         return moments[name].ravel() if name in moments else np.zeros(model.weights[name].size)
@@ -78,7 +72,17 @@ def save_adam_state(spark: SparkSession, state: AdamState, model: Model, path: s
         (name, state.updates_done, moment(state.m, name), moment(state.v, name))
         for name in filter(is_trainable, model.weights)
     )
-    small_table(spark, rows, TABLES["adam_state"]).coalesce(1).write.parquet(path)
+    return small_table(spark, rows, TABLES["adam_state"]).coalesce(1)
+
+
+def save_model(
+    spark: SparkSession, tables_dir: str, model: Model, state: AdamState | None = None
+) -> None:
+    """Write ``model_params``, and ``adam_state`` if there is one, into a folder of tables."""
+    tables = {"model_params": model_table(spark, model)}
+    if state is not None:
+        tables["adam_state"] = adam_table(spark, state, model)
+    write_tables(spark, tables_dir, tables)
 
 
 def _bounded_rows(table, values):

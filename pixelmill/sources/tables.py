@@ -1,12 +1,13 @@
 """Parquet tables read with their declared layouts."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pixelmill.schemas import TABLES
-from pixelmill.session import WIDE_ROW_SETTINGS, set_defaults
+from pixelmill.session import WIDE_ROW_SETTINGS, run_together, set_defaults
 from pixelmill.sources import folders
 
 
@@ -47,6 +48,14 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def write_tables(spark: SparkSession, tables_dir: str, tables: Mapping[str, DataFrame]) -> None:
+    """Write new tables by name into a folder of tables, all at the same time."""
+    writes = (
+        partial(rows.write.parquet, table_path(tables_dir, name)) for name, rows in tables.items()
+    )
+    run_together(spark, *writes)
+
+
 def check_columns(rows: DataFrame, layout: str, columns: Sequence[str]) -> None:
     """Raise unless ``rows`` has the named columns with the types that the layout gives them."""
     expected, found = StructType.fromDDL(TABLES[layout]), dict(rows.dtypes)

@@ -18,8 +18,11 @@ def ingest_records(files: DataFrame, output_dir: str, every: str | None = None)
     That job is harmless to repeat, which covers both a replayed micro-batch and a file delivered
     again, with no streaming state to grow.
     """
-    writer = files.writeStream.foreachBatch(lambda batch, _: ingest.ingest_records(batch, output_dir))
-    return start(writer, output_dir, every)
+
+    def append(batch, _batch_id):
+        ingest.ingest_records(batch, output_dir)
+
+    return start(files.writeStream.foreachBatch(append), output_dir, every)
 
 
 def score_images(

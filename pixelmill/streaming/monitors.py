@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pixelmill.operators import history, metrics
 from pixelmill.plans.history import History
-from pixelmill.session import set_defaults
+from pixelmill.session import parallelism, temporary_defaults
 from pixelmill.sources.keyed_table import KeyedTable
 from pixelmill.streaming.runner import start
 
@@ -47,10 +47,13 @@ def read_accuracy(spark: SparkSession, output_dir: str) -> DataFrame:
     return _read(spark, output_dir, "accuracy")
 
 
-def follow_hourly_loss(steps: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+def follow_hourly_loss(
+    steps: DataFrame, output_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Keep each run's steps, diverged steps and loss per UTC hour; every attempt counts as work."""
-    timed = steps.where(F.col("logged_at").isNotNull()).dropDuplicates([*history.STEP_KEY, "attempt"])
-    hours = timed.groupBy("run_id", F.window("logged_at", "1 hour")).agg(
+    timed = steps.where(F.col("logged_at").isNotNull())
+    once = timed.dropDuplicates([*history.STEP_KEY, "attempt"])
+    hours = once.groupBy("run_id", F.window("logged_at", "1 hour")).agg(
         F.count("*").alias("n_steps"),
         F.count_if(history.has_diverged()).alias("n_diverged"),
         history.mean_loss_per_image().alias("mean_loss"),
@@ -64,7 +67,9 @@ def read_hourly_loss(spark: SparkSession, output_dir: str) -> DataFrame:
     return _read(spark, output_dir, "hourly_loss")
 
 
-def follow_best_epoch(epochs: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+def follow_best_epoch(
+    epochs: DataFrame, output_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Keep each run's peak test accuracy current as ``train_epochs`` rows arrive.
 
     A replayed epoch can lower or withdraw a peak, so a running maximum would be wrong. The standing
@@ -94,7 +99,8 @@ def read_best_epoch(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def _table(spark, output_dir, name):
     layout, key = FIGURES[name]
-    return KeyedTable(spark, f"{output_dir}/{name}", f"{layout}, micro_batch BIGINT", key, "micro_batch")
+    schema = f"{layout}, micro_batch BIGINT"
+    return KeyedTable(spark, f"{output_dir}/{name}", schema, key, "micro_batch")
 
 
 def _read(spark, output_dir, name):
@@ -108,8 +114,11 @@ def _upsert(rows, batch_id, output_dir, name):
 
 
 def _keep_current(figures, output_dir, name, every):
-    set_defaults(figures.sparkSession, STATE_SETTINGS)
+    spark = figures.sparkSession
     writer = figures.writeStream.outputMode("update").foreachBatch(
         lambda changed, batch_id: _upsert(changed, batch_id, output_dir, name)
     )
-    return start(writer, output_dir, every)
+    # A query keeps its first number of state partitions, and no adaptive planning corrects it.
+    partitions = {"spark.sql.shuffle.partitions": str(parallelism(spark))}
+    with temporary_defaults(spark, STATE_SETTINGS | partitions):
+        return start(writer, output_dir, every)

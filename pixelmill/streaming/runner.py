@@ -10,4 +10,4 @@ def start(writer: DataStreamWriter, output_dir: str, every: str | None) -> Strea
     has arrived and ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger).start()
+    return writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/checkpoint")

@@ -6,8 +6,7 @@ import math
 import numpy as np
 
 from pixelmill.model import AdamState, Model, is_trainable
-from pixelmill.schemas import TABLES
-from pixelmill.sources.models import save_adam_state, tensor_table
+from pixelmill.sources.models import adam_table, model_table
 from pixelmill.sources.tables import table_path
 from tests.support import rows_of, table
 
@@ -86,7 +85,10 @@ def record_file_rows():
     files = [
         ("a/data_batch_1.bin", many),
         ("a/data_batch_1.bin", many),
-        ("with space/data_batch_002.bin", record(3, 1) + record(200, 2) + record(3, 1) + b"\x01\xff"),
+        (
+            "with space/data_batch_002.bin",
+            record(3, 1) + record(200, 2) + record(3, 1) + b"\x01\xff",
+        ),
         ("test_batch.bin", record(9, 4) + record(0, 5) + record(10, 6)),
         ("b/test_batch.bin", record(1, 7)[:-1]),
         ("b/data_batch_3.bin", b""),
@@ -102,7 +104,9 @@ def record_file_rows():
         "data_batch_5.bin/notes.txt",
     ]
     files += [(f"c/{name}", record(1, 8)) for name in ignored]
-    return [{"file_path": path, "file_bytes": data, "modified_at": moment(0)} for path, data in files]
+    return [
+        {"file_path": path, "file_bytes": data, "modified_at": moment(0)} for path, data in files
+    ]
 
 
 def moment(minutes):
@@ -125,7 +129,9 @@ def step_rows():
                         "n": _sometimes(random, 50, [None, 0, -5, 7]),
                         "lr": _sometimes(random, 0.003, [None, NAN, INF, 0.01]),
                         "loss": _sometimes(random, random.random(), [None, NAN, INF, -INF, 1e30]),
-                        "logged_at": _sometimes(random, moment(step % 240 + 50_000 * attempt), [None]),
+                        "logged_at": _sometimes(
+                            random, moment(step % 240 + 50_000 * attempt), [None]
+                        ),
                     }
                 )
     return _with_repeats(random, rows)
@@ -199,7 +205,10 @@ def map_rows():
     good = tensor(sizes[0])
     odd = [None, good | {"data": None}, good | {"width": 6}, good | {"height": -7, "width": -7}]
     odd += [good | {"data": [*good["data"][1:], value]} for value in (None, NAN, INF, -INF)]
-    odd += [good | {"channels": 0, "data": []}, good | dict.fromkeys(["channels", "height", "width"], MAX_INT)]
+    odd += [
+        good | {"channels": 0, "data": []},
+        good | dict.fromkeys(["channels", "height", "width"], MAX_INT),
+    ]
     for capture_id in range(240):
         size = sizes[random.integers(len(sizes))]
         place = {
@@ -224,7 +233,9 @@ def embedding_rows():
 def used_model(name, widths, seed=0, **options):
     """A model in which no tensor has its neutral starting value."""
     random, model = np.random.default_rng(seed), Model.initial(name, widths, seed, **options)
-    nudged = {key: value + random.uniform(-0.1, 0.1, value.shape) for key, value in model.weights.items()}
+    nudged = {
+        key: value + random.uniform(-0.1, 0.1, value.shape) for key, value in model.weights.items()
+    }
     return model.with_tensors(nudged)
 
 
@@ -246,14 +257,17 @@ def write_tables(spark, tables_dir, empty=False):
     rows = {name: [] if empty else make() for name, make in ROWS.items()}
     rows["class_names"] = [{"class_name": f"class {y}", "label": y} for y in range(10)]
     rows["model_params"] = [
-        row for model in models.values() for row in rows_of(tensor_table(spark, model.name, model.weights))
+        row for model in models.values() for row in rows_of(model_table(spark, model))
     ]
-    for name in rows.keys() & TABLES.keys():
+    for name in rows:
         table(spark, name, rows[name]).repartition(3).write.parquet(table_path(tables_dir, name))
     compact, random = models["compact"], np.random.default_rng(9)
     shapes = {key: value.shape for key, value in compact.weights.items() if is_trainable(key)}
-    m, v = ({key: random.uniform(low, 0.1, shape) for key, shape in shapes.items()} for low in (-0.1, 0))
-    save_adam_state(spark, AdamState(120, m, v), compact, table_path(tables_dir, "adam_state"))
+    m, v = (
+        {key: random.uniform(low, 0.1, shape) for key, shape in shapes.items()} for low in (-0.1, 0)
+    )
+    state = adam_table(spark, AdamState(120, m, v), compact)
+    state.write.parquet(table_path(tables_dir, "adam_state"))
     return str(tables_dir)
 
 

@@ -28,7 +28,9 @@ def examples(tables_dir, *splits):
     return [
         row
         for row in valid_images(tables_dir)
-        if row["split"] in splits and row["label"] in range(10) and row["pixels"].shape[1:] == (32, 32)
+        if row["split"] in splits
+        and row["label"] in range(10)
+        and row["pixels"].shape[1:] == (32, 32)
     ]
 
 

@@ -29,7 +29,9 @@ def test_one_batch_by_hand(spark):
 def test_variance_is_exact_far_from_zero(spark):
     data = [1e9 + 0.1] * 4 + [1e9 + step for step in range(4)]
     tensor = {"channels": 2, "height": 2, "width": 2, "data": data}
-    maps = table(spark, "branch_maps", [PLACE | {"capture_id": at, "tensor": tensor} for at in range(9)])
+    maps = table(
+        spark, "branch_maps", [PLACE | {"capture_id": at, "tensor": tensor} for at in range(9)]
+    )
     stats = normalization.channel_stats(maps.repartition(4)).orderBy("channel").collect()
     assert [row.var_biased for row in stats] == [0, pytest.approx(1.25)]
 
@@ -50,12 +52,16 @@ def test_running_stats_of_a_long_series_follow_the_recurrence(spark, momentum):
     for pair in moments:
         expected.append((1 - momentum) * expected[-1] + momentum * pair)
     assert actual["batches_seen"].to_pylist() == list(range(1, length + 1))
-    assert_allclose(np.column_stack([actual["running_mean"], actual["running_var"]]), expected[1:], 1e-11)
+    assert_allclose(
+        np.column_stack([actual["running_mean"], actual["running_var"]]), expected[1:], 1e-11
+    )
 
 
 def test_dropout_zeroes_or_doubles_each_value(spark, tables):
     maps = feature_maps.valid_maps(read_table(spark, tables, "branch_maps"))
-    before = rows_of(maps.select("capture_id", "branch", "tensor.*").orderBy("capture_id", "branch"))
+    before = rows_of(
+        maps.select("capture_id", "branch", "tensor.*").orderBy("capture_id", "branch")
+    )
     after = rows_of(queries.dropout(spark, tables).orderBy("capture_id", "branch"))
     assert [row | {"data": len(row["data"])} for row in after] == [
         row | {"data": len(row["data"])} for row in before
@@ -72,7 +78,7 @@ def test_dropout_patterns_are_reproducible_and_not_shared(spark):
     maps = table(spark, "branch_maps", rows)
 
     def channels(source, *arguments, **options):
-        thinned = feature_maps.dropout(source, *arguments, **options).orderBy("capture_id", "branch")
+        thinned = feature_maps.dropout(source, *arguments, **options).sort("capture_id", "branch")
         return np.reshape([row.tensor.data for row in thinned.collect()], (-1, 400))
 
     first = channels(maps, 42, 0, rate=0.2)
@@ -94,7 +100,8 @@ def test_the_fused_block_equals_its_layers_one_by_one(spark, awkward_tables):
         )
         for branch in range(3)
     )
-    pooled = feature_maps.max_pool(first.union(second).union(third)).withColumn("block_no", F.lit(1))
-    mixed = feature_maps.mix_branches(feature_maps.rectify(normalization.batch_normalize_eval(pooled, model)))
+    convolved = first.union(second).union(third).withColumn("block_no", F.lit(1))
+    normalized = normalization.batch_normalize_eval(feature_maps.max_pool(convolved), model)
+    mixed = feature_maps.mix_branches(feature_maps.rectify(normalized))
     fused = features.block_features(images, model).selectExpr("image_id AS capture_id", "tensor.*")
     assert_same_rows(rows_of(mixed.select("capture_id", "tensor.*")), rows_of(fused))

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pixelmill.functions.draws import uniform
+from pixelmill.functions.inference import prediction
+from pixelmill.operators.dataset import valid_images
 from pixelmill.plans import scoring
 from pixelmill.queries import dataset, inference, streams
 from pixelmill.sources.models import stored_model
@@ -98,7 +100,8 @@ def test_named_predictions(spark, tables, query, model):
 
 
 def test_scores_go_to_a_new_table_only(spark, awkward_tables, tmp_path):
-    images, model = read_table(spark, awkward_tables, "images"), stored_model(spark, awkward_tables, "head")
+    images = read_table(spark, awkward_tables, "images")
+    model = stored_model(spark, awkward_tables, "head")
     scoring.score_images(images, model, f"{tmp_path}/scores.parquet")
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         scoring.score_images(images.limit(1), model, f"{tmp_path}/scores.parquet")
@@ -125,7 +128,9 @@ def test_evaluate_model(spark, tables):
 
 def test_sampled_accuracy(spark, tables):
     ids = read_table(spark, tables, "images").select("image_id")
-    drawn = {row.image_id for row in ids.where(uniform(42, F.col("image_id"), "sample") < 0.1).collect()}
+    drawn = {
+        row.image_id for row in ids.where(uniform(42, F.col("image_id"), "sample") < 0.1).collect()
+    }
     expected = []
     for split in ("train", "test"):
         if rows := brute_force.examples(tables, split):
@@ -152,7 +157,8 @@ def test_gate_profile(spark, tables):
 
 
 def test_confusion_matrix(spark, tables):
-    rows, names = scored(tables, "medium", brute_force.examples(tables, "test")), class_names(tables)
+    rows = scored(tables, "medium", brute_force.examples(tables, "test"))
+    names = class_names(tables)
     cells = Counter((row["label"], row["prediction"]) for row in rows)
     expected = [
         {
@@ -161,7 +167,9 @@ def test_confusion_matrix(spark, tables):
             "label_name": names[label],
             "prediction_name": names[guess],
             "n": cells[label, guess],
-            "label_share": mean(row["prediction"] == guess for row in rows if row["label"] == label),
+            "label_share": mean(
+                row["prediction"] == guess for row in rows if row["label"] == label
+            ),
         }
         for label, guess in np.ndindex(10, 10)
     ]
@@ -207,3 +215,12 @@ def test_accuracy_under_augmentation(spark, tables):
         counts["accuracy"] = counts.pop("accuracy")
         expected.append({"variant": name, **counts})
     assert_same_rows(rows_of(inference.accuracy_under_augmentation(spark, tables)), expected)
+
+
+def test_a_lead_too_small_for_single_precision_still_wins(spark, awkward_tables):
+    bias = np.ones(10)
+    bias[7] += 1e-10
+    model = stored_model(spark, awkward_tables, "head")
+    model = model.with_tensors({"head.weight": np.zeros((10, 3)), "head.bias": bias})
+    images = valid_images(read_table(spark, awkward_tables, "images"))
+    assert images.select(prediction(F.col("image"), model)).distinct().collect() == [(7,)]

@@ -30,7 +30,10 @@ def expected_report(file_rows):
 
 
 def contents(spark, folder):
-    return {name: rows_of(ingest.read_ingested(spark, str(folder), name)) for name in ingest.INGESTED_TABLES}
+    return {
+        name: rows_of(ingest.read_ingested(spark, str(folder), name))
+        for name in ingest.INGESTED_TABLES
+    }
 
 
 def assert_same_contents(actual, expected):
@@ -39,9 +42,16 @@ def assert_same_contents(actual, expected):
 
 
 def test_every_good_record_becomes_an_image(spark, tables):
+    files = brute_force.batch_files(stored_rows(tables, "record_files"))
     expected = [
-        {"file_path": path, "record_index": at, "split": split, "label": piece[0], "data": list(piece[1:])}
-        for path, (split, pieces) in brute_force.batch_files(stored_rows(tables, "record_files")).items()
+        {
+            "file_path": path,
+            "record_index": at,
+            "split": split,
+            "label": piece[0],
+            "data": list(piece[1:]),
+        }
+        for path, (split, pieces) in files.items()
         for at, piece in enumerate(pieces)
         if is_good(piece)
     ]
@@ -60,13 +70,16 @@ def test_images_and_quarantine_add_up_to_the_files(spark, tmp_path):
     ingest.ingest_records(table(spark, "record_files", file_rows), str(tmp_path))
     stored = contents(spark, tmp_path)
     assert {path.name for path in tmp_path.glob("images/*/")} == {"split=train", "split=test"}
-    assert {(row["file_path"], row["record_index"], row["reason"]) for row in stored["quarantine"]} == {
+    rejected = stored["quarantine"]
+    assert {(row["file_path"], row["record_index"], row["reason"]) for row in rejected} == {
         ("with space/data_batch_002.bin", 1, "bad_label"),
         ("with space/data_batch_002.bin", 3, "incomplete"),
         ("test_batch.bin", 2, "bad_label"),
         ("b/test_batch.bin", 0, "incomplete"),
     }
-    encoded = [row | {"record": bytes([row["label"], *row["image"]["data"]])} for row in stored["images"]]
+    encoded = [
+        row | {"record": bytes([row["label"], *row["image"]["data"]])} for row in stored["images"]
+    ]
     pieces = sorted(encoded + stored["quarantine"], key=lambda row: row["record_index"])
     for path, (_, expected) in brute_force.batch_files(file_rows).items():
         assert [row["record"] for row in pieces if row["file_path"] == path] == expected
@@ -84,7 +97,9 @@ def test_reruns_and_row_order_change_nothing(spark, tmp_path):
 def test_later_deliveries_keep_earlier_ids_and_fill_gaps(spark, tmp_path):
     file_rows = awkward.record_file_rows()
     # Only some of the first file's records get stored, as after a stop half-way through a write.
-    unfinished = [file_rows[0] | {"file_bytes": file_rows[0]["file_bytes"][: 5 * 3073]}, file_rows[3]]
+    unfinished = [
+        file_rows[0] | {"file_bytes": file_rows[0]["file_bytes"][: 5 * 3073]}, file_rows[3]
+    ]
     ingest.ingest_records(table(spark, "record_files", unfinished), str(tmp_path))
     earlier = contents(spark, tmp_path)["images"]
     for delivery in (file_rows[2:], file_rows):
@@ -92,7 +107,9 @@ def test_later_deliveries_keep_earlier_ids_and_fill_gaps(spark, tmp_path):
     later = contents(spark, tmp_path)["images"]
     assert all(row in later for row in earlier)
     assert len({row["image_id"] for row in later}) == len(later)
-    assert_same_rows(rows_of(ingest.ingest_report(spark, str(tmp_path))), expected_report(file_rows))
+    assert_same_rows(
+        rows_of(ingest.ingest_report(spark, str(tmp_path))), expected_report(file_rows)
+    )
 
 
 def test_a_folder_of_files_gives_what_their_table_gives(spark, tmp_path):
@@ -101,9 +118,14 @@ def test_a_folder_of_files_gives_what_their_table_gives(spark, tmp_path):
         path = tmp_path / "new drop" / row["file_path"]
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(row["file_bytes"])
-    ingest.ingest_records(records.read_record_folder(spark, f"{tmp_path}/new drop/"), f"{tmp_path}/a")
+    ingest.ingest_records(
+        records.read_record_folder(spark, f"{tmp_path}/new drop/"), f"{tmp_path}/a"
+    )
     ingest.ingest_records(table(spark, "record_files", file_rows), f"{tmp_path}/b")
-    assert_same_contents(contents(spark, tmp_path / "a"), contents(spark, tmp_path / "b"))
+    stored = contents(spark, tmp_path / "b")
+    assert_same_contents(contents(spark, tmp_path / "a"), stored)
+    read_directly = records.read_image_records(spark, f"{tmp_path}/new drop")
+    assert_same_rows(rows_of(read_directly.select(*stored["images"][0])), stored["images"])
 
 
 def test_validation_stores_every_row_unchanged(spark, awkward_tables, tmp_path):

@@ -75,7 +75,8 @@ def test_convolution_by_hand():
 @pytest.mark.parametrize(("images", "channels"), [(1, 1), (3, 5), (12, 32)])
 def test_convolution_and_its_derivatives(images, channels, size):
     random = np.random.default_rng(0)
-    x, weight = random.normal(size=(images, channels, *size)), random.normal(size=(33, channels, 6, 6))
+    x = random.normal(size=(images, channels, *size))
+    weight = random.normal(size=(33, channels, 6, 6))
     maps, filters = swap(x), weight.transpose(2, 3, 1, 0)
     result, backward = layers.convolve(maps, filters, 2)
     assert_allclose(swap(result), brute_force.convolve(x, weight), atol=1e-10)
@@ -96,7 +97,9 @@ def test_pooling_ignores_the_padding():
     assert layers.max_pool(maps, 3, 2, 1)[0].reshape(2, 2).tolist() == [[-1, -2], [-4, -5]]
 
 
-@pytest.mark.parametrize("window", [(3, 2, 1), (2, 2, 0), (3, 1, 1), (5, 3, 2), (1, 1, 0), (2, 1, 1)])
+@pytest.mark.parametrize(
+    "window", [(3, 2, 1), (2, 2, 0), (3, 1, 1), (5, 3, 2), (1, 1, 0), (2, 1, 1)]
+)
 @pytest.mark.parametrize("size", [(2, 2), (5, 8), (7, 3)])
 def test_pooling_matches_brute_force(size, window):
     x = np.random.default_rng(0).normal(size=(2, 3, *size))
@@ -118,10 +121,14 @@ def test_a_tied_maximum_passes_its_gradient_to_the_first_cell(plane):
 
 @pytest.mark.parametrize("options", [{}, {"enhanced": False}, {"branches": 2}])
 def test_network_matches_brute_force_in_both_modes(options):
-    random, weights = np.random.default_rng(0), awkward.used_model("m", (5, 3, 2), **options).weights
+    random = np.random.default_rng(0)
+    weights = awkward.used_model("m", (5, 3, 2), **options).weights
     pixels, labels = random.integers(0, 256, (4, 3, 17, 22)), random.integers(0, 10, 4)
-    assert_allclose(network.predict(weights, pixels), brute_force.forward(weights, pixels)["logits"])
-    expected, actual = brute_force.forward(weights, pixels, True), network.train_pass(weights, pixels, labels)
+    assert_allclose(
+        network.predict(weights, pixels), brute_force.forward(weights, pixels)["logits"]
+    )
+    expected = brute_force.forward(weights, pixels, training=True)
+    actual = network.train_pass(weights, pixels, labels)
     assert actual.loss == pytest.approx(brute_force.losses(expected["logits"], labels).sum())
     assert actual.statistics.keys() == expected["statistics"].keys()
     for name, statistic in expected["statistics"].items():
@@ -130,7 +137,8 @@ def test_network_matches_brute_force_in_both_modes(options):
 
 @pytest.mark.parametrize(("options", "dropout"), [({}, 0.0), ({}, 0.3), ({"enhanced": False}, 0.0)])
 def test_gradients_match_central_differences(options, dropout):
-    random, weights = np.random.default_rng(0), awkward.used_model("m", (4, 3, 2), **options).weights
+    random = np.random.default_rng(0)
+    weights = awkward.used_model("m", (4, 3, 2), **options).weights
     pixels, labels = random.integers(0, 256, (5, 3, 17, 16)), random.integers(0, 10, 5)
 
     def run(changed):
@@ -169,4 +177,5 @@ def test_mixed_shapes_and_nulls_survive_the_trip_through_stacks(monkeypatch):
     sizes = [(8, 8), (8, 8), None, (9, 30), (8, 8), (30, 9), None, (8, 8), (8, 8)]
     column = pa.array([size and awkward.picture(random, *size) for size in sizes])
     for part in (column, column[2:], column[2:3], column[:0]):
-        assert arrow.map_column(arrow.stacks(part), len(part), "int64").to_pylist() == part.to_pylist()
+        rebuilt = arrow.map_column(arrow.stacks(part), len(part), "int64")
+        assert rebuilt.to_pylist() == part.to_pylist()

@@ -20,7 +20,9 @@ def arrivals(tables, name, inbox):
     rows = pq.read_table(table_path(tables, name))
     inbox.mkdir()
     for part in range(4):
-        pq.write_table(rows[part::4], inbox / f"{part}.parquet", use_deprecated_int96_timestamps=True)
+        pq.write_table(
+            rows[part::4], inbox / f"{part}.parquet", use_deprecated_int96_timestamps=True
+        )
         if part % 2:
             yield str(inbox)
 
@@ -41,24 +43,34 @@ def fail_once_after(monkeypatch, owner, name):
     ("name", "follow", "read", "statement"),
     [
         ("eval_logits", monitors.follow_accuracy, monitors.read_accuracy, "stream_accuracy"),
-        ("train_steps", monitors.follow_hourly_loss, monitors.read_hourly_loss, "stream_loss_windows"),
+        (
+            "train_steps",
+            monitors.follow_hourly_loss,
+            monitors.read_hourly_loss,
+            "stream_loss_windows",
+        ),
         ("train_epochs", monitors.follow_best_epoch, monitors.read_best_epoch, "stream_best_epoch"),
     ],
 )
-def test_monitors_survive_stops(spark, awkward_tables, tmp_path, monkeypatch, name, follow, read, statement):
+def test_monitors_survive_stops(
+    spark, awkward_tables, tmp_path, monkeypatch, name, follow, read, statement
+):
     output_dir = f"{tmp_path}/out"
     for inbox in arrivals(awkward_tables, name, tmp_path / "inbox"):
+        arriving = read_stream(spark, inbox, name, files_per_trigger=1)
         fail_once_after(monkeypatch, keyed_table.KeyedTable, "upsert")
         with pytest.raises(Exception, match="made-up stop"):
-            follow(read_stream(spark, inbox, name, files_per_trigger=1), output_dir).awaitTermination()
-        follow(read_stream(spark, inbox, name, files_per_trigger=1), output_dir).awaitTermination()
+            follow(arriving, output_dir).awaitTermination()
+        follow(arriving, output_dir).awaitTermination()
     expected = run_statement(statement, awkward_tables).to_pylist()
     assert_same_rows(rows_of(read(spark, output_dir)), expected)
 
 
 def test_a_replay_lowers_and_then_withdraws_a_peak(spark, tmp_path):
     def deliver(*entries):
-        rows = [dict(zip(("epoch", "attempt", "test_accuracy"), each), run_id="r") for each in entries]
+        rows = [
+            dict(zip(("epoch", "attempt", "test_accuracy"), each), run_id="r") for each in entries
+        ]
         table(spark, "train_epochs", rows).write.mode("append").parquet(f"{tmp_path}/inbox")
         arriving = read_stream(spark, f"{tmp_path}/inbox", "train_epochs")
         monitors.follow_best_epoch(arriving, f"{tmp_path}/out").awaitTermination()
@@ -94,13 +106,20 @@ def test_scoring_resumes_without_doubling(spark, awkward_tables, tmp_path):
 
 
 def test_deliveries_are_cut_by_utc_month(spark, awkward_tables):
-    deliveries = [rows_of(each) for each in monthly_deliveries(read_table(spark, awkward_tables, "train_steps"))]
-    months = [{row["logged_at"].month if row["logged_at"] else 0 for row in rows} for rows in deliveries]
+    deliveries = [
+        rows_of(each)
+        for each in monthly_deliveries(read_table(spark, awkward_tables, "train_steps"))
+    ]
+    months = [
+        {row["logged_at"].month if row["logged_at"] else 0 for row in rows} for rows in deliveries
+    ]
     assert sorted(map(sorted, months)) == [[0], [3], [4], [5], [6]]
     assert sum(map(len, deliveries)) == len(stored_rows(awkward_tables, "train_steps"))
 
 
-def test_merging_in_any_order_and_again_gives_one_history(spark, awkward_tables, tmp_path, monkeypatch):
+def test_merging_in_any_order_and_again_gives_one_history(
+    spark, awkward_tables, tmp_path, monkeypatch
+):
     monkeypatch.setattr(keyed_table, "MAX_PARTS", 3)
     steps = read_table(spark, awkward_tables, "train_steps")
     expected = rows_of(history.standing_steps(steps))

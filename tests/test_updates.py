@@ -27,7 +27,9 @@ def run_in_turn(weights, batches):
         for name, statistic in result.statistics.items():
             weights[name] = 0.9 * weights[name] + 0.1 * statistic
     n = sum(len(labels) for _, labels in batches)
-    gradients = {name: sum(each.gradients[name] for each in results) / n for name in results[0].gradients}
+    gradients = {
+        name: sum(each.gradients[name] for each in results) / n for name in results[0].gradients
+    }
     return n, sum(each.loss for each in results) / n, gradients
 
 
@@ -53,7 +55,9 @@ def test_gradients_predict_how_the_brute_force_loss_changes(spark, data_dir):
     def loss(sign):
         moved = model.weights | {name: model.weights[name] + sign * steps[name] for name in steps}
         logits = (brute_force.forward(moved, pixels, True)["logits"] for pixels, _ in batches)
-        return np.concatenate([brute_force.losses(z, y) for z, (_, y) in zip(logits, batches)]).mean()
+        return np.concatenate(
+            [brute_force.losses(z, y) for z, (_, y) in zip(logits, batches)]
+        ).mean()
 
     predicted = sum(np.vdot(totals.gradients[name], steps[name]) for name in steps)
     assert totals.loss == pytest.approx(loss(0), rel=1e-12)
@@ -90,7 +94,12 @@ def test_train_step(spark, tables):
         adam = brute_force.Adam(stored_rows(tables, "adam_state"))
         adam.update(weights, run_in_turn(weights, batches)[2], 0.003)
     expected = [
-        {"param_name": name, "pos": pos, "trainable": not name.endswith(("mean", "var")), "value": v}
+        {
+            "param_name": name,
+            "pos": pos,
+            "trainable": not name.endswith(("mean", "var")),
+            "value": v,
+        }
         for name, tensor in weights.items()
         for pos, v in enumerate(tensor.ravel())
     ]
@@ -104,7 +113,8 @@ def test_train_step_stores_the_new_moments(spark, awkward_tables, tmp_path):
     weights, adam = dict(model.weights), brute_force.Adam(stored_rows(awkward_tables, "adam_state"))
     adam.update(weights, run_in_turn(weights, train_batches(awkward_tables))[2], 0.003)
     expected = [
-        {"param_name": name, "updates_done": 121, "m": adam.m[name], "v": adam.v[name]} for name in adam.m
+        {"param_name": name, "updates_done": 121, "m": adam.m[name], "v": adam.v[name]}
+        for name in adam.m
     ]
     assert_same_rows(stored_rows(tmp_path, "adam_state"), expected)
 
@@ -138,7 +148,9 @@ def test_resume_training(spark, tables):
     assert_same_rows(rows_of(training.resume_training(spark, tables)), expected)
 
 
-def test_a_stop_while_saving_loses_and_repeats_nothing(spark, awkward_tables, tmp_path, monkeypatch):
+def test_a_stop_while_saving_loses_and_repeats_nothing(
+    spark, awkward_tables, tmp_path, monkeypatch
+):
     images = read_table(spark, awkward_tables, "images")
     start = resume.Checkpoint(Learner(models.stored_model(spark, awkward_tables, "compact_b")), 14)
     smooth, bumpy = f"{tmp_path}/smooth", f"{tmp_path}/bumpy"
@@ -149,7 +161,7 @@ def test_a_stop_while_saving_loses_and_repeats_nothing(spark, awkward_tables, tm
 
     resume.continue_training(images, bumpy, 15, start)
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(models, "save_adam_state", stop)
+        patched.setattr(resume, "write_tables", stop)
         resume.continue_training(images, bumpy, 17)
     assert resume.last_checkpoint(spark, bumpy).next_epoch == 15
     assert_same_rows(rows_of(resume.continue_training(images, bumpy, 17)), expected, tolerance=0)
@@ -157,7 +169,9 @@ def test_a_stop_while_saving_loses_and_repeats_nothing(spark, awkward_tables, tm
     assert all(np.array_equal(ends[0][name], ends[1][name]) for name in ends[0])
 
     files = sorted(tmp_path.rglob("*"))
-    assert_same_rows(rows_of(resume.continue_training(images, bumpy, 17, start)), expected, tolerance=0)
+    assert_same_rows(
+        rows_of(resume.continue_training(images, bumpy, 17, start)), expected, tolerance=0
+    )
     assert sorted(tmp_path.rglob("*")) == files
     with pytest.raises(ValueError, match="no checkpoint"):
         resume.continue_training(images, f"{tmp_path}/new", 17)
@@ -192,8 +206,11 @@ def test_refit_head_reaches_the_minimum_and_stores_it(spark, data_dir, tmp_path)
     old = models.stored_model(spark, tables, "medium")
     report = head.refit_head(read_table(spark, tables, "images"), old, str(tmp_path))
     actual = report.orderBy("image_id").toArrow().to_pandas()
-    new, rows = brute_force.weights_of(tmp_path, "medium"), brute_force.examples(tables, "train", "test")
-    assert all(np.array_equal(new[name], old.weights[name]) != name.startswith("head") for name in new)
+    new = brute_force.weights_of(tmp_path, "medium")
+    rows = brute_force.examples(tables, "train", "test")
+    assert all(
+        np.array_equal(new[name], old.weights[name]) != name.startswith("head") for name in new
+    )
 
     pixels, labels = brute_force.as_arrays(rows)
     trace, is_train = brute_force.forward(new, pixels), (actual.split == "train").to_numpy()
@@ -210,5 +227,7 @@ def test_refit_head_reaches_the_minimum_and_stores_it(spark, data_dir, tmp_path)
 def test_refit_head_improves_on_small_and_odd_tables(spark, tables):
     rows = rows_of(training.refit_head(spark, tables))
     assert len(rows) == len(brute_force.examples(tables, "train", "test"))
-    gains = [row["new_probability"] / row["old_probability"] for row in rows if row["split"] == "train"]
+    gains = [
+        row["new_probability"] / row["old_probability"] for row in rows if row["split"] == "train"
+    ]
     assert not rows or np.log(gains).mean() > 0
