@@ -1,7 +1,7 @@
 """Reproducible random numbers.
 
-A draw is a hash of what it belongs to, such as seed, epoch, image and purpose. Unlike ``rand()``
-it does not depend on partitioning or row order, so a retried task draws the same values.
+A draw is a hash of what it belongs to: seed, epoch, the row's ``image_id`` and a purpose. Unlike
+``rand()`` it does not depend on partitioning or row order, so a retried task draws the same values.
 """
 
 from pyspark.sql import Column
@@ -10,20 +10,29 @@ from pyspark.sql import functions as F
 KEY_BITS = 60
 
 
-def random_key(*parts: Column | int | str) -> Column:
-    """A whole number, uniform in [0, 2 ** KEY_BITS), to sort by."""
-    return _leading_bits(parts, KEY_BITS)
+def uniform_sql(seed: int, epoch: int, purpose: str) -> str:
+    """SQL for a number uniform in [0, 1), to build larger expressions from in one step."""
+    # As strings, seed and epoch stay out of the generated code, which is then compiled only once.
+    text = f"concat_ws(':', '{seed:d}:{epoch:d}', image_id, {purpose!r})"
+    return f"({_leading_bits(text, 32)} / {2**32}D)"
 
 
-def uniform(*parts: Column | int | str) -> Column:
-    """A number uniform in [0, 1)."""
-    return _leading_bits(parts, 32) / float(2**32)
+def is_drawn(share: float, seed: int, purpose: str) -> Column:
+    """True for a random share of the images, the same in every epoch."""
+    return F.expr(uniform_sql(seed, 0, purpose)) < share
 
 
-def _leading_bits(parts, bits):
-    # As strings, seed and epoch stay out of the generated code, which is then compiled only once.
-    texts = [part if isinstance(part, Column) else F.lit(str(part)) for part in parts]
-    digest = F.md5(F.concat_ws(":", *texts))
-    number = F.conv(F.substring(digest, 1, bits // 4), 16, 10).cast("bigint")
-    # Known not to be null, a draw is spared the null filter that joins add and that hashes again.
-    return F.coalesce(number, F.lit(0))
+def shuffle_key(seed: int, epoch: int | str) -> Column:
+    """The image's ``random_key`` in an epoch, given as a number or as the name of a column."""
+    epoch_sql = f"`{epoch}`" if isinstance(epoch, str) else f"'{epoch:d}'"
+    return random_key(f"concat_ws(':', '{seed:d}', {epoch_sql}, image_id, 'shuffle')")
+
+
+def random_key(text_sql: str) -> Column:
+    """A whole number to sort by, uniform in [0, 2 ** KEY_BITS), from an SQL string expression."""
+    # Known not to be null, a key is spared the null filter that joins add and that hashes again.
+    return F.expr(f"coalesce({_leading_bits(text_sql, KEY_BITS)}, 0)")
+
+
+def _leading_bits(text_sql, bits):
+    return f"bigint(conv(left(md5({text_sql}), {bits // 4}), 16, 10))"

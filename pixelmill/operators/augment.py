@@ -6,14 +6,13 @@ None of these steps shuffles. Random choices depend only on seed, epoch and ``im
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
-from functools import partial
 from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelmill.functions import pictures
-from pixelmill.functions.draws import uniform
+from pixelmill.functions.draws import uniform_sql
 
 NEUTRAL_AMOUNTS = {"brightness": 1.0, "contrast": 1.0, "saturation": 1.0, "hue": 0.0}
 JITTER_COLUMNS = (*NEUTRAL_AMOUNTS, "jitter_order")
@@ -38,22 +37,21 @@ class Augmentation:
         if not all(0 <= share <= 1 for share in shares):
             raise ValueError("hue must lie in 0..0.5 and the other augmentation settings in 0..1")
 
-    def draws(self, seed: int, epoch: Column | int, *purpose: str) -> Column:
-        """A struct of ``flipped`` and the ``JITTER_COLUMNS``; another purpose draws afresh."""
-        draw = partial(uniform, seed, epoch, F.col("image_id"), *purpose)
+    def draws(self, seed: int, epoch: int, visit: str = "") -> Column:
+        """A struct of ``flipped`` and the ``JITTER_COLUMNS``; a named ``visit`` draws afresh."""
 
-        def amount(stage):
-            neutral, reach = NEUTRAL_AMOUNTS[stage], getattr(self, stage)
-            return draw(stage) * (2 * reach) + (neutral - reach) if reach else F.lit(neutral)
+        def draw(purpose, scale=1.0, offset=0.0):
+            return f"{uniform_sql(seed, epoch, visit + purpose)} * {float(scale)}D + {offset}D"
 
+        amounts = [
+            f"{draw(stage, 2 * getattr(self, stage), neutral - getattr(self, stage))} AS {stage}"
+            for stage, neutral in NEUTRAL_AMOUNTS.items()
+        ]
         letters = [stage[0] for stage in NEUTRAL_AMOUNTS if getattr(self, stage)]
-        orders = ["".join(order) for order in permutations(letters)]
-        order = F.get(F.lit(orders), (draw("order") * len(orders)).cast("int"))
-        return F.struct(
-            (draw("flip") < self.flip).alias("flipped"),
-            *(amount(stage).alias(stage) for stage in NEUTRAL_AMOUNTS),
-            order.alias("jitter_order"),
-        )
+        orders = [repr("".join(order)) for order in permutations(letters)]
+        flipped = f"{draw('flip')} < {float(self.flip)}D AS flipped"
+        order = f"array({', '.join(orders)})[int({draw('order', len(orders))})] AS jitter_order"
+        return F.expr(f"struct({', '.join([flipped, *amounts, order])})")
 
 
 FLIP_AND_JITTER = Augmentation()

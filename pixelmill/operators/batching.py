@@ -5,11 +5,11 @@ Positions are worked out on ids alone; pixels are joined on only where a result
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelmill.functions import pictures
-from pixelmill.functions.draws import random_key
+from pixelmill.functions.draws import shuffle_key
 from pixelmill.functions.scores import is_label, is_split
 from pixelmill.operators.augment import FLIP_AND_JITTER, Augmentation, augment
 from pixelmill.operators.dataset import examples, valid_images
@@ -27,9 +27,9 @@ def source_order() -> RowOrder:
     return id_order(F.col("image_id"))
 
 
-def shuffled_order(seed: int, epoch: Column | int) -> RowOrder:
-    """A random order that depends only on the seed, the epoch and the ids."""
-    return random_order(random_key(seed, epoch, F.col("image_id"), "shuffle"))
+def shuffled_order(seed: int, epoch: int | str) -> RowOrder:
+    """A random order that depends only on the seed, the ids and the epoch or epoch column."""
+    return random_order(shuffle_key(seed, epoch))
 
 
 def batch_places(ids: DataFrame, batch_size: int, order: RowOrder) -> DataFrame:
@@ -67,7 +67,7 @@ def shuffle_epoch(images: DataFrame, seed: int, epochs: Sequence[int]) -> DataFr
     """Each train example's ``position`` in each of the given epochs."""
     ids = materialize(examples(images, TRAIN).select("image_id", "label"))
     visits = ids.select(F.explode(F.lit(list(epochs))).alias("epoch"), "*")
-    order = shuffled_order(seed, F.col("epoch"))
+    order = shuffled_order(seed, "epoch")
     return number_rows(visits, ["epoch"], order, ["image_id"]).drop("group_size")
 
 

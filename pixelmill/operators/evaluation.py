@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelmill.functions import inference, pictures, scores
-from pixelmill.functions.draws import uniform
+from pixelmill.functions.draws import is_drawn
 from pixelmill.model import Model
 from pixelmill.operators.augment import FLIP_AND_JITTER
 from pixelmill.operators.dataset import examples, with_class_names
@@ -80,7 +80,7 @@ def evaluate_model(images: DataFrame, model: Model, seed: int) -> DataFrame:
 
 def sampled_accuracy(images: DataFrame, model: Model, share: float, seed: int) -> DataFrame:
     """Accuracy per split estimated from a random share of its examples, with an error margin."""
-    is_sampled = uniform(seed, F.col("image_id"), "sample") < share
+    is_sampled = is_drawn(share, seed, "sample")
     thinned = examples(images).select(
         "image_id", "split", "label", F.when(is_sampled, F.col("image")).alias("image")
     )

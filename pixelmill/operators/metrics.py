@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pixelmill.functions import scores
 from pixelmill.operators.dataset import with_class_names
-from pixelmill.operators.relational import with_group_extremes
+from pixelmill.operators.relational import join_lookup, with_group_extremes
 from pixelmill.schemas import N_CLASSES, TEST
 
 SCORE_KEY = ["run_id", "epoch", "image_id"]
@@ -27,7 +27,7 @@ QUANTILE_ACCURACY = 1000  # ranks are off by at most a thousandth of the rows
 
 
 def is_judged() -> Column:
-    """True for a row with usable logits, a class label and a proper split; else false."""
+    """True for a row with usable logits, a class label and a proper split."""
     proper = scores.is_label(F.col("label")) & scores.is_split(F.col("split"))
     return proper & scores.is_usable(F.col("logits"))
 
@@ -182,9 +182,10 @@ def accuracy_by_source(logged: DataFrame, images: DataFrame) -> DataFrame:
         judged_predictions(logged), ["run_id"], F.col("image_id"), last_epoch=(F.max, "epoch")
     )
     sources = images.where(F.col("source_id").isNotNull()).select("image_id", "source_id")
-    newest = rows.where(F.col("epoch") == F.col("last_epoch")).join(sources, "image_id")
+    newest = rows.where("epoch = last_epoch").select("run_id", "image_id", "correct")
+    sourced = join_lookup(newest, sources, "image_id", F.col("run_id"))
     n, n_correct, accuracy = accuracy_totals()
-    return newest.groupBy("source_id").agg(
+    return sourced.groupBy("source_id").agg(
         n,
         F.count_distinct("image_id").alias("n_images"),
         F.count_distinct("run_id").alias("n_runs"),

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pixelmill.session import parallelism
 from pixelmill.sources.folders import shared_root
 
-MAX_LOOKUP_ROWS = 10_000
+MAX_BROADCAST_ROWS = 1_000_000
+MAX_NAMES = 10_000
 SALTS_PER_CORE = 4
 
 
@@ -55,10 +56,25 @@ def with_group_extremes(
     return salted.join(totals.hint("shuffle_hash"), piece).drop("salt")
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a lookup table for broadcast if it has few rows; a larger one is joined by shuffle."""
-    is_small = len(lookup.select(F.lit(1)).take(MAX_LOOKUP_ROWS + 1)) <= MAX_LOOKUP_ROWS
-    return F.broadcast(lookup) if is_small else lookup
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join to a narrow table with one row per key, however hot a key of ``rows``.
+
+    A lookup of few enough rows is broadcast. Otherwise ``rows`` are salted, and each lookup row is
+    repeated for just those salts that occur with its key.
+    """
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), key, how)
+    salted = materialize(with_salt(rows, spread_by))
+    repeated = salted.select(key, "salt").distinct().join(lookup, key)
+    return salted.join(repeated, [key, "salt"], how).drop("salt")
+
+
+def broadcast_if_small(names: DataFrame) -> DataFrame:
+    """Mark a table of names for broadcast if it is short; a longer one is joined by shuffle."""
+    is_small = len(names.select(F.lit(1)).take(MAX_NAMES + 1)) <= MAX_NAMES
+    return F.broadcast(names) if is_small else names
 
 
 def spread(scan: DataFrame, key: str = "image_id") -> DataFrame:

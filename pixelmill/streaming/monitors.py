@@ -80,7 +80,7 @@ def follow_best_epoch(
         spark = batch.sparkSession
         standing = History.at(spark, f"{output_dir}/history").epochs
         standing.upsert(batch)
-        touched = standing.read().join(batch.select("run_id").distinct(), "run_id", "left_semi")
+        touched = history.join_runs(standing.read(), batch.select("run_id").distinct())
         peaks = history.peaks(touched).select(
             "run_id",
             "n_epochs",

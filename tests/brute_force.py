@@ -87,23 +87,19 @@ def convolve(x, weight, bias=0.0, padding=2):
     padded = np.pad(x, [(0, 0), (0, 0), (padding, padding), (padding, padding)])
     height, width = padded.shape[2] - size + 1, padded.shape[3] - size + 1
     terms = (
-        np.einsum("oc,ncyx->noyx", weight[:, :, i, j], padded[:, :, i : i + height, j : j + width])
+        weight[:, :, i, j] @ padded[:, :, i : i + height, j : j + width].reshape(*x.shape[:2], -1)
         for i in range(size)
         for j in range(size)
     )
-    return sum(terms) + np.reshape(bias, (-1, 1, 1))
+    return sum(terms).reshape(len(x), -1, height, width) + np.reshape(bias, (-1, 1, 1))
 
 
 def max_pool(x, size=3, stride=2, padding=1):
-    def windows(side):
-        starts = range(-padding, side + padding - size + 1, stride)
-        return [slice(max(0, start), start + size) for start in starts]
-
-    maxima = [
-        [x[:, :, rows, columns].max(axis=(2, 3)) for columns in windows(x.shape[3])]
-        for rows in windows(x.shape[2])
-    ]
-    return np.transpose(maxima, (2, 3, 0, 1))
+    margin = (padding, padding)
+    padded = np.pad(x, [(0, 0), (0, 0), margin, margin], constant_values=-np.inf)
+    height, width = padded.shape[2] - size + 1, padded.shape[3] - size + 1
+    cells = [padded[:, :, i : i + height, j : j + width] for i, j in np.ndindex(size, size)]
+    return np.max(cells, axis=0)[:, :, ::stride, ::stride]
 
 
 def forward(weights, pixels, training=False):

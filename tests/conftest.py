@@ -11,6 +11,10 @@ from tests import awkward
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # Many short queries spend more on compiling and on call-site tracking than on their rows.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "8",
         # Off the full hour on purpose: no result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pixelmill.functions.draws import uniform
+from pixelmill.functions.draws import is_drawn
 from pixelmill.functions.inference import prediction
 from pixelmill.operators.dataset import valid_images
 from pixelmill.plans import scoring
@@ -128,9 +128,7 @@ def test_evaluate_model(spark, tables):
 
 def test_sampled_accuracy(spark, tables):
     ids = read_table(spark, tables, "images").select("image_id")
-    drawn = {
-        row.image_id for row in ids.where(uniform(42, F.col("image_id"), "sample") < 0.1).collect()
-    }
+    drawn = {row.image_id for row in ids.where(is_drawn(0.1, 42, "sample")).collect()}
     expected = []
     for split in ("train", "test"):
         if rows := brute_force.examples(tables, split):
