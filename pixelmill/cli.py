@@ -23,6 +23,8 @@ from pixelmill.streaming import images as image_streams
 from pixelmill.streaming import monitors
 
 SHOWN_ROWS = 100
+# For runs without spark-submit: Spark's own default cannot hold a large batch file on every core.
+LOCAL_HEAP = {"spark.driver.memory": "6g"}
 
 MONITORS = {
     "accuracy": ("eval_logits", monitors.follow_accuracy, monitors.read_accuracy),
@@ -67,6 +69,11 @@ TRAINING = {
 }
 NAMED = {"--name": {"default": "classifier", "help": "name of the model and id of the run"}}
 STREAMING = {"--every": {"help": "keep running, looking for input as often as '1 minute'"}}
+EVERY_COMMAND = {
+    "--report": {"metavar": "PATH", "help": "write the report there instead of showing it"},
+    "--master": {"help": "Spark master, if spark-submit does not set it"},
+    "--conf": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "Spark setting"},
+}
 
 COMMANDS = {}
 
@@ -257,17 +264,16 @@ def build_parser() -> argparse.ArgumentParser:
         summary = inspect.getdoc(function)
         subcommand = subcommands.add_parser(name, help=summary, description=summary)
         subcommand.set_defaults(run=function)
-        for flag, spec in options.items():
+        for flag, spec in (options | EVERY_COMMAND).items():
             subcommand.add_argument(flag, **spec)
-        subcommand.add_argument("--report", metavar="PATH", help="write the report, not show it")
-        subcommand.add_argument("--master", help="Spark master, if not set by spark-submit")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one subcommand, and show or write its report if it has one."""
     args = build_parser().parse_args(argv)
-    report = args.run(build_session(args.master), args)
+    settings = LOCAL_HEAP | dict(setting.split("=", 1) for setting in args.conf)
+    report = args.run(build_session(args.master, settings), args)
     if report is not None and args.report:
         report.write.parquet(args.report)
     elif report is not None:

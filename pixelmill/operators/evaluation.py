@@ -1,6 +1,6 @@
 """Reports on how stored models do on an image table.
 
-Each report scans the pixels once, scores them where they are read, and shuffles only counts.
+Each report scans the pixels once, whatever the number of models or variants that it scores.
 """
 
 from collections import Counter
@@ -17,9 +17,8 @@ from pixelmill.functions.draws import is_drawn
 from pixelmill.model import Model
 from pixelmill.operators.augment import FLIP_AND_JITTER
 from pixelmill.operators.dataset import examples, with_class_names
-from pixelmill.operators.features import score
+from pixelmill.operators.features import score, spread_for
 from pixelmill.operators.metrics import accuracy_totals
-from pixelmill.operators.relational import spread
 from pixelmill.schemas import N_CLASSES, TEST, TRAIN
 from pixelmill.session import small_table
 
@@ -57,7 +56,8 @@ def metric_sums(
         inference.logits(F.col("pixels"), model, model_draws, precision)
         for model, model_draws in zip_longest(models, draws)
     )
-    scored = packed.select("split", "label", F.posexplode(F.array(*outputs)).alias("at", "logits"))
+    rows = spread_for(models, packed)
+    scored = rows.select("split", "label", F.posexplode(F.array(*outputs)).alias("at", "logits"))
     logits, label = F.col("logits"), F.col("label")
     sums = (F.sum(metric(logits, label)).alias(name) for name, metric in metrics.items())
     totals = scored.groupBy("at", "split").agg(*sums).collect()  # one row per model and split
@@ -86,7 +86,7 @@ def sampled_accuracy(images: DataFrame, model: Model, share: float, seed: int) -
     )
     correct = inference.prediction(F.col("image"), model) == F.col("label")
     totals = (
-        spread(thinned)
+        spread_for([model], thinned)
         .withColumn("correct", correct.cast("int"))
         .groupBy("split")
         .agg(
@@ -137,7 +137,8 @@ def compare_models(images: DataFrame, models: Sequence[Model]) -> DataFrame:
         )
         for model in models
     )
-    scored = spread(examples(images, TEST)).select("label", F.inline(F.array(*outputs)))
+    rows = spread_for(models, examples(images, TEST))
+    scored = rows.select("label", F.inline(F.array(*outputs)))
     logits, label = F.col("logits"), F.col("label")
     totals = (
         scored.withColumn("correct", scores.prediction(logits) == label)
@@ -145,9 +146,9 @@ def compare_models(images: DataFrame, models: Sequence[Model]) -> DataFrame:
         .agg(*accuracy_totals(), F.avg(scores.cross_entropy(logits, label)).alias("loss"))
     )
     sizes = [(model.name, model.n_params) for model in models]
-    rows = _for_each(totals, sizes, "model_name STRING, n_params BIGINT", ["n", "n_correct"])
+    compared = _for_each(totals, sizes, "model_name STRING, n_params BIGINT", ["n", "n_correct"])
     by_accuracy = Window.orderBy(F.desc("n_correct"))  # one row per model
-    return rows.withColumn("place", F.rank().over(by_accuracy))
+    return compared.withColumn("place", F.rank().over(by_accuracy))
 
 
 def accuracy_under_augmentation(

@@ -1,4 +1,6 @@
-"""Feature columns computed from valid images or vectors. Rows are independent: no shuffles."""
+"""Feature columns computed from valid images or vectors. Every row stands for itself."""
+
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -9,6 +11,22 @@ from pixelmill.functions.numeric import all_finite
 from pixelmill.kernels.network import CONV_PADDING
 from pixelmill.model import Model
 from pixelmill.operators.dataset import with_class_names
+from pixelmill.session import parallelism
+
+COSTLY_MODEL_SIZE = 100_000  # from here on, shuffling a picture is cheap next to scoring it
+ENOUGH_SPLITS_PER_CORE = 4
+
+
+def spread_for(models: Sequence[Model], scan: DataFrame) -> DataFrame:
+    """Even out a scan whose few file splits would leave cores idle while costly models run.
+
+    A large table has splits enough and is not shuffled.
+    """
+    cores = parallelism(scan.sparkSession)
+    is_costly = sum(model.size for model in models) >= COSTLY_MODEL_SIZE
+    if is_costly and scan.rdd.getNumPartitions() < ENOUGH_SPLITS_PER_CORE * cores:
+        return scan.repartition(cores, "image_id")
+    return scan
 
 
 def channel_means(images: DataFrame) -> DataFrame:

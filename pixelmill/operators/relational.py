@@ -75,12 +75,3 @@ def broadcast_if_small(names: DataFrame) -> DataFrame:
     """Mark a table of names for broadcast if it is short; a longer one is joined by shuffle."""
     is_small = len(names.select(F.lit(1)).take(MAX_NAMES + 1)) <= MAX_NAMES
     return F.broadcast(names) if is_small else names
-
-
-def spread(scan: DataFrame, key: str = "image_id") -> DataFrame:
-    """Even out a scan that has too few file splits to keep all cores busy with heavy work.
-
-    A large table has splits enough and is not shuffled.
-    """
-    tasks = parallelism(scan.sparkSession)
-    return scan if scan.rdd.getNumPartitions() > 2 * tasks else scan.repartition(tasks, key)

@@ -5,27 +5,20 @@ from pyspark.sql import DataFrame
 from pixelmill.model import Model
 from pixelmill.operators import features
 from pixelmill.operators.dataset import valid_images
-from pixelmill.operators.relational import spread
 from pixelmill.sources.tables import store
 
 IDENTITY = ["image_id", "split", "label"]
-COSTLY_MODEL_SIZE = 100_000  # from here on, shuffling a picture is cheap next to scoring it
 
 
 def score_images(
     images: DataFrame, model: Model, output_path: str, precision: str = "float64"
 ) -> DataFrame:
     """Write the ``logits`` of every valid image to a new table, and return that table."""
-    scored = features.score(_to_score(images, model), model, precision)
-    return store(scored.select(*IDENTITY, "logits"), output_path)
+    rows = features.spread_for([model], valid_images(images))
+    return store(features.score(rows, model, precision).select(*IDENTITY, "logits"), output_path)
 
 
 def store_features(images: DataFrame, model: Model, output_path: str) -> DataFrame:
     """Write the ``features`` that the head gets for every valid image, and return that table."""
-    pooled = features.pooled_features(_to_score(images, model), model)
-    return store(pooled.select(*IDENTITY, "features"), output_path)
-
-
-def _to_score(images, model):
-    valid = valid_images(images)
-    return spread(valid) if model.size >= COSTLY_MODEL_SIZE else valid
+    rows = features.spread_for([model], valid_images(images))
+    return store(features.pooled_features(rows, model).select(*IDENTITY, "features"), output_path)
