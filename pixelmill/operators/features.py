@@ -50,12 +50,16 @@ def branch_gates(images: DataFrame, model: Model) -> DataFrame:
     return images.withColumn("gates", gates)
 
 
-def head_logits(images: DataFrame, model: Model) -> DataFrame:
-    """Add ``logits`` of a model without blocks, whose head reads the colour channel means."""
+def head_logits(rows: DataFrame, model: Model) -> DataFrame:
+    """Add the ``logits`` of the output block alone.
+
+    It reads ``tensor``, the last block's output, or ``image`` if the model has no blocks.
+    """
     if model.widths:
-        raise ValueError(f"model {model.name!r} has blocks; use score")
-    logits = tensors.linear(F.col("means"), *model.layer("head"))
-    return channel_means(images).withColumn("logits", logits)
+        means = tensors.channel_means(F.col("tensor"))
+    else:
+        means = pictures.channel_means(F.col("image"))
+    return rows.withColumn("logits", tensors.linear(means, *model.layer("head")))
 
 
 def convolve(

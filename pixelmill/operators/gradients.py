@@ -165,9 +165,9 @@ class _GradientTask:
 
 def _fetch(results, sums, log_losses):
     rows = results.toArrow()
-    sums.add_fetched(rows.filter(rows["piece"].is_valid()))
+    sums.add_fetched(rows)
     if log_losses:
-        log_losses(rows.filter(rows["piece"].is_null()).select(LOSS_COLUMNS))
+        log_losses(rows.select(LOSS_COLUMNS).filter(rows["piece"].is_null()))
 
 
 def _reduce_on_cluster(results, sums, tasks, log_losses):

@@ -6,6 +6,7 @@ fetched and added directly; many are first added piece by piece across the clust
 
 import math
 from collections.abc import Hashable, Mapping
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -50,9 +51,9 @@ class Sums:
         return tasks * len(self.vector) <= MAX_FETCHED_VALUES
 
     def add_fetched(self, pieces: pa.Table) -> None:
-        """Add the vectors that these rows of ``PIECES`` make up."""
-        if len(pieces):
-            self.vector += _added(pieces)
+        """Add rows of ``PIECES``; rows without a piece are passed over."""
+        for start, values in _in_task_order(pieces):
+            self.vector[start : start + len(values)] += values
 
     def add_distributed(self, pieces: DataFrame, tasks: int) -> None:
         """Add the vectors that at most ``tasks`` tasks put in a DataFrame of ``PIECES``."""
@@ -72,13 +73,13 @@ def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int)
     return max(1, min(rows // fewest_rows, cores * waves))
 
 
-def _added(pieces):
-    """Tasks are added in a fixed order, which makes the result the same on every run."""
-    ordered = pieces.sort_by([("task", "ascending"), ("piece", "ascending")])
-    values = np.frombuffer(b"".join(ordered["values"].to_pylist()))
-    return values.reshape(len(pieces["task"].unique()), -1).sum(axis=0)
+def _in_task_order(pieces):
+    """Adding in a fixed order makes the result the same on every run."""
+    rows = zip(pieces["task"].to_pylist(), pieces["piece"].to_pylist(), pieces["values"])
+    for _, start, values in sorted((row for row in rows if row[0] is not None), key=itemgetter(0)):
+        yield start, np.frombuffer(values.as_buffer())
 
 
 def _added_piece(pieces: pa.Table) -> pa.Table:
-    values = _added(pieces).tobytes()
-    return pa.table({"piece": pieces["piece"][:1], "task": [0], "values": [values]})
+    total = sum(values for _, values in _in_task_order(pieces))
+    return pa.table({"piece": pieces["piece"][:1], "task": [0], "values": [total.tobytes()]})

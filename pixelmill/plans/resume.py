@@ -57,22 +57,22 @@ def continue_training(
 
 def last_checkpoint(spark: SparkSession, run_dir: str) -> Checkpoint | None:
     """The newest checkpoint that was written to its end, if any."""
-    versions = folders.complete_versions(spark, run_dir)
-    if not versions:
+    folder = folders.last_version(spark, run_dir)
+    if folder is None:
         return None
-    (model,) = models.load_models(read_table(spark, versions[-1], "model_params"))
-    adam = models.load_adam_state(read_table(spark, versions[-1], "adam_state"), model)
-    position = spark.read.schema(POSITION).parquet(table_path(versions[-1], "position")).first()
+    (model,) = models.load_models(read_table(spark, folder, "model_params"))
+    adam = models.load_adam_state(read_table(spark, folder, "adam_state"), model)
+    position = spark.read.schema(POSITION).parquet(table_path(folder, "position")).first()
     schedule = RateSchedule(position.start, tuple(position.milestones), position.decay)
     return Checkpoint(Learner(model, adam, schedule), position.next_epoch)
 
 
 def loss_log(spark: SparkSession, run_dir: str) -> DataFrame:
     """One row per update up to the last checkpoint, with the loss before that update."""
-    versions = folders.complete_versions(spark, run_dir)
-    if not versions:
+    folder = folders.last_version(spark, run_dir)
+    if folder is None:
         return small_table(spark, [], LOSS_LOG)
-    return spark.read.schema(LOSS_LOG).parquet(table_path(versions[-1], "losses"))
+    return spark.read.schema(LOSS_LOG).parquet(table_path(folder, "losses"))
 
 
 def _run_epoch(learner, stored, epoch):

@@ -79,11 +79,18 @@ class Scratch:
         self._files.delete(self._made, True)
 
 
-def complete_versions(spark: SparkSession, root: str) -> list[str]:
-    """The finished version folders under ``root``, oldest first."""
-    files, markers = _resolve(spark, f"{root}/*/{COMPLETE_MARKER}")
-    found = files.globStatus(markers) or []
-    return sorted(marker.getPath().getParent().toString() for marker in found)
+def complete_versions(spark: SparkSession, root: str) -> Iterator[str]:
+    """The finished version folders under ``root``, newest first and only as far as asked for."""
+    files, children = _resolve(spark, f"{root}/*")
+    for child in reversed(files.globStatus(children) or []):  # Hadoop sorts matches by name
+        folder = child.getPath().toString()
+        if exists(spark, f"{folder}/{COMPLETE_MARKER}"):
+            yield folder
+
+
+def last_version(spark: SparkSession, root: str) -> str | None:
+    """The newest finished version folder under ``root``, if any."""
+    return next(complete_versions(spark, root), None)
 
 
 @contextmanager
@@ -93,8 +100,8 @@ def new_version(spark: SparkSession, root: str, tag: str) -> Iterator[str]:
     A stop half-way leaves an unmarked folder that readers ignore, so nothing is ever overwritten
     or cleaned up on restart. There must be one writer at a time.
     """
-    earlier = complete_versions(spark, root)
-    number = int(earlier[-1].rpartition("/")[2].partition("-")[0]) + 1 if earlier else 0
+    last = last_version(spark, root)
+    number = int(last.rpartition("/")[2].partition("-")[0]) + 1 if last else 0
     folder = f"{root}/{number:09d}-{uuid.uuid4().hex[:8]}-{tag}"
     yield folder
     create_file(spark, f"{folder}/{COMPLETE_MARKER}")

@@ -48,9 +48,12 @@ class KeyedTable:
             self._write(self._rows(parts), "snapshot")
 
     def _parts(self):
-        versions = folders.complete_versions(self.spark, self.path)
-        snapshots = [at for at, folder in enumerate(versions) if folder.endswith("-snapshot")]
-        return versions[max(snapshots, default=0) :]
+        parts = []
+        for folder in folders.complete_versions(self.spark, self.path):
+            parts.append(folder)
+            if folder.endswith("-snapshot"):
+                break
+        return parts
 
     def _rows(self, parts):
         if not parts:
