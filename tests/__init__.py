@@ -1,0 +1,4 @@
+import os
+
+# The brute-force versions multiply many tiny matrices, which BLAS threads only slow down.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")

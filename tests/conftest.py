@@ -5,6 +5,7 @@ import pytest
 
 from pixelmill.session import build_session
 from tests import awkward
+from tests.support import run_side_by_side
 
 
 @pytest.fixture(scope="session")
@@ -67,3 +68,16 @@ def tables(request, data_dir):
     if request.param.startswith("sf"):
         return f"{data_dir}/{request.param}"
     return request.getfixturevalue(f"{request.param}_tables")
+
+
+@pytest.fixture
+def result_of(request, spark, tables):
+    """The rows of a query over ``tables``.
+
+    Small queries mostly wait, so the ``QUERIES`` of a test module all run when one is asked for.
+    """
+
+    def rows(name):
+        return run_side_by_side(spark, tables, request.module.QUERIES)[name].result().to_pylist()
+
+    return rows

@@ -12,11 +12,26 @@ from pixelmill.functions.draws import is_drawn
 from pixelmill.functions.inference import prediction
 from pixelmill.operators.dataset import valid_images
 from pixelmill.plans import scoring
-from pixelmill.queries import dataset, inference, streams
 from pixelmill.sources.models import stored_model
 from pixelmill.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, stored_rows
+from tests.support import assert_same_rows, stored_rows
+
+QUERIES = (
+    "accuracy_under_augmentation",
+    "block_features",
+    "compare_models",
+    "confusion_matrix",
+    "convolve",
+    "evaluate_model",
+    "gate_profile",
+    "load_splits",
+    "pooled_features",
+    "sampled_accuracy",
+    "score_images",
+    "stream_score_images",
+    "worst_predictions",
+)
 
 
 def scored(tables, model, rows):
@@ -51,26 +66,26 @@ def map_row(row, values):
     return {"image_id": row["image_id"], **sizes, "data": values.ravel()}
 
 
-def test_convolve(spark, tables):
+def test_convolve(tables, result_of):
     weights = brute_force.weights_of(tables, "compact")
     layer = weights["block1.branch0.conv.weight"], weights["block1.branch0.conv.bias"]
     expected = [
         map_row(row, brute_force.convolve(row["pixels"][None] / 255, *layer))
         for row in brute_force.valid_images(tables)
     ]
-    assert_same_rows(rows_of(inference.convolve(spark, tables)), expected)
+    assert_same_rows(result_of("convolve"), expected)
 
 
-def test_block_features(spark, tables):
+def test_block_features(tables, result_of):
     weights = brute_force.weights_of(tables, "compact")
     expected = [
         map_row(row, brute_force.forward(weights, row["pixels"][None])["outputs"][0])
         for row in brute_force.valid_images(tables)
     ]
-    assert_same_rows(rows_of(inference.block_features(spark, tables)), expected)
+    assert_same_rows(result_of("block_features"), expected)
 
 
-def test_pooled_features(spark, tables):
+def test_pooled_features(tables, result_of):
     weights = brute_force.weights_of(tables, "medium")
     expected = [
         {
@@ -79,13 +94,13 @@ def test_pooled_features(spark, tables):
         }
         for row in brute_force.valid_images(tables)
     ]
-    assert_same_rows(rows_of(inference.pooled_features(spark, tables)), expected)
+    assert_same_rows(result_of("pooled_features"), expected)
 
 
 @pytest.mark.parametrize(
-    ("query", "model"), [(inference.score_images, "full"), (streams.stream_score_images, "compact")]
+    ("query", "model"), [("score_images", "full"), ("stream_score_images", "compact")]
 )
-def test_named_predictions(spark, tables, query, model):
+def test_named_predictions(tables, result_of, query, model):
     names = class_names(tables)
     expected = [
         {
@@ -96,7 +111,7 @@ def test_named_predictions(spark, tables, query, model):
         }
         for row in scored(tables, model, brute_force.valid_images(tables))
     ]
-    assert_same_rows(rows_of(query(spark, tables)), expected)
+    assert_same_rows(result_of(query), expected)
 
 
 def test_scores_go_to_a_new_table_only(spark, awkward_tables, tmp_path):
@@ -112,10 +127,11 @@ def test_scores_go_to_a_new_table_only(spark, awkward_tables, tmp_path):
     assert_same_rows(stored_rows(tmp_path, "scores"), expected)
 
 
-def test_evaluate_model(spark, tables):
+def test_evaluate_model(tables, result_of):
     augmented = [
         row | {"pixels": np.reshape(row["data"], (3, 32, 32)) * 255}
-        for row in rows_of(dataset.load_splits(spark, tables).where("split = 'train'"))
+        for row in result_of("load_splits")
+        if row["split"] == "train"
     ]
     varied = {"train": totals(scored(tables, "compact", augmented))["accuracy"], "test": None}
     expected = [
@@ -123,10 +139,10 @@ def test_evaluate_model(spark, tables):
         for split in varied
         if (rows := scored(tables, "compact", brute_force.examples(tables, split)))
     ]
-    assert_same_rows(rows_of(inference.evaluate_model(spark, tables)), expected)
+    assert_same_rows(result_of("evaluate_model"), expected)
 
 
-def test_sampled_accuracy(spark, tables):
+def test_sampled_accuracy(spark, tables, result_of):
     ids = read_table(spark, tables, "images").select("image_id")
     drawn = {row.image_id for row in ids.where(is_drawn(0.1, 42, "sample")).collect()}
     expected = []
@@ -137,10 +153,10 @@ def test_sampled_accuracy(spark, tables):
             sizes = {"split": split, "n": len(rows), "n_sampled": len(sample)}
             margin = 2.5 / math.sqrt(len(sample)) if sample else None
             expected.append(sizes | {"accuracy": totals(sample)["accuracy"], "margin": margin})
-    assert_same_rows(rows_of(inference.sampled_accuracy(spark, tables)), expected)
+    assert_same_rows(result_of("sampled_accuracy"), expected)
 
 
-def test_gate_profile(spark, tables):
+def test_gate_profile(tables, result_of):
     weights, gates = brute_force.weights_of(tables, "compact"), defaultdict(list)
     for row in brute_force.examples(tables, "train", "test"):
         by_block = np.vstack(brute_force.forward(weights, row["pixels"][None])["gates"])
@@ -151,10 +167,10 @@ def test_gate_profile(spark, tables):
         | {"n": len(seen), "mean_gate": mean(seen), "min_gate": min(seen), "max_gate": max(seen)}
         for key, seen in gates.items()
     ]
-    assert_same_rows(rows_of(inference.gate_profile(spark, tables)), expected)
+    assert_same_rows(result_of("gate_profile"), expected)
 
 
-def test_confusion_matrix(spark, tables):
+def test_confusion_matrix(tables, result_of):
     rows = scored(tables, "medium", brute_force.examples(tables, "test"))
     names = class_names(tables)
     cells = Counter((row["label"], row["prediction"]) for row in rows)
@@ -171,10 +187,10 @@ def test_confusion_matrix(spark, tables):
         }
         for label, guess in np.ndindex(10, 10)
     ]
-    assert_same_rows(rows_of(inference.confusion_matrix(spark, tables)), expected)
+    assert_same_rows(result_of("confusion_matrix"), expected)
 
 
-def test_worst_predictions(spark, tables):
+def test_worst_predictions(tables, result_of):
     rows = scored(tables, "compact", brute_force.examples(tables, "test"))
     rows.sort(key=lambda row: -round(loss_of(row), 6))
     expected = [
@@ -183,10 +199,10 @@ def test_worst_predictions(spark, tables):
         for label in range(10)
         for place, row in zip(range(1, 11), (row for row in rows if row["label"] == label))
     ]
-    assert_same_rows(rows_of(inference.worst_predictions(spark, tables)), expected)
+    assert_same_rows(result_of("worst_predictions"), expected)
 
 
-def test_compare_models(spark, tables):
+def test_compare_models(tables, result_of):
     sizes, expected = Counter(), []
     for row in stored_rows(tables, "model_params"):
         sizes[row["model_name"]] += len(row["data"]) * row["trainable"]
@@ -196,10 +212,10 @@ def test_compare_models(spark, tables):
         expected[-1]["loss"] = mean(map(loss_of, rows))
     for row in expected:
         row["place"] = 1 + sum(other["n_correct"] > row["n_correct"] for other in expected)
-    assert_same_rows(rows_of(inference.compare_models(spark, tables)), expected)
+    assert_same_rows(result_of("compare_models"), expected)
 
 
-def test_accuracy_under_augmentation(spark, tables):
+def test_accuracy_under_augmentation(tables, result_of):
     variants = {"none": {"jitter_order": ""}, "mirror": {"jitter_order": "", "flipped": True}}
     for end, sign in {"low": -1, "high": 1}.items():
         for stage in ("brightness", "contrast", "saturation", "hue"):
@@ -212,7 +228,7 @@ def test_accuracy_under_augmentation(spark, tables):
         counts["n_changed"] = sum(a["prediction"] != b["prediction"] for a, b in zip(plain, varied))
         counts["accuracy"] = counts.pop("accuracy")
         expected.append({"variant": name, **counts})
-    assert_same_rows(rows_of(inference.accuracy_under_augmentation(spark, tables)), expected)
+    assert_same_rows(result_of("accuracy_under_augmentation"), expected)
 
 
 def test_a_lead_too_small_for_single_precision_still_wins(spark, awkward_tables):

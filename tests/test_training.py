@@ -8,7 +8,7 @@ import pytest
 from numpy.testing import assert_allclose
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import ParamGridBuilder
-from pyspark.sql import functions as F
+from pyspark.sql import Row
 
 from pixelmill.kernels.network import train_pass
 from pixelmill.ml import GatedClassifier
@@ -17,15 +17,25 @@ from pixelmill.operators import batching, gradients, history, sums
 from pixelmill.operators.dataset import packed_examples
 from pixelmill.plans import experiments, tuning
 from pixelmill.plans.training import Recipe, RunSettings
-from pixelmill.queries import training
 from pixelmill.sources import folders
 from pixelmill.sources.models import stored_model
 from pixelmill.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, stored_rows
+from tests.support import assert_same_rows, rows_of, run_side_by_side, stored_rows
 
 TINY = Recipe(widths=(3, 2, 2), schedule=RateSchedule(0.01, milestones=(1,), decay=0.5))
 SHORT = RunSettings(seed=7, epochs=2, batch_size=32, batches_per_update=2, precision="float64")
+LEARNING_QUERIES = (
+    "fit_classifier",
+    "train_and_evaluate",
+    "tune_learning_rate",
+    "tune_width_dropout",
+    "augmentation_ablation",
+)
+
+
+def outcome(spark, tables, name, names=LEARNING_QUERIES):
+    return [Row(**row) for row in run_side_by_side(spark, tables, names)[name].result().to_pylist()]
 
 
 def fit(images, folder, settings=SHORT):
@@ -126,21 +136,26 @@ def test_updates_grow_in_number_and_size_with_the_data():
 
 
 def test_training_queries_without_examples(spark, empty_tables):
-    assert rows_of(training.fit_classifier(spark, empty_tables)) == []
-    epochs = training.train_and_evaluate(spark, empty_tables).collect()
-    assert epochs == [
+    def rows(name):
+        return outcome(spark, empty_tables, name, (*LEARNING_QUERIES, "compare_architectures"))
+
+    assert rows("fit_classifier") == []
+    assert rows("train_and_evaluate") == [
         (epoch, 0, 0, 0.003 if epoch >= 0 else None, None, None, None) for epoch in (-1, 0, 1)
     ]
-    rates = training.tune_learning_rate(spark, empty_tables).collect()
-    assert rates == [(0.0003, 0, 0, None, 1), (0.003, 0, 0, None, 2), (0.03, 0, 0, None, 3)]
-    sizes = training.tune_width_dropout(spark, empty_tables).orderBy("place").collect()
-    assert [row[:2] for row in sizes] == [
-        ("8-4-4", 0), ("8-4-4", 0.5), ("16-8-4", 0), ("16-8-4", 0.5)
+    assert rows("tune_learning_rate") == [
+        (rate, 0, 0, None, place) for place, rate in enumerate([0.0003, 0.003, 0.03], start=1)
+    ]
+    assert {row.place: row[:2] for row in rows("tune_width_dropout")} == {
+        1: ("8-4-4", 0),
+        2: ("8-4-4", 0.5),
+        3: ("16-8-4", 0),
+        4: ("16-8-4", 0.5),
+    }
+    assert rows("augmentation_ablation") == [
+        (name, 0, 0, None, None, None) for name in ("none", "flip", "flip_jitter")
     ]
-    levels = training.augmentation_ablation(spark, empty_tables).collect()
-    assert levels == [(name, 0, 0, None, None, None) for name in ("none", "flip", "flip_jitter")]
-    networks = training.compare_architectures(spark, empty_tables).collect()
-    assert [row[2:] for row in networks] == [(0, 0, 50, None, None, None, None)] * 2
+    assert [row[2:] for row in rows("compare_architectures")] == [(0, 0, 50, *[None] * 4)] * 2
 
 
 def test_the_estimator_fits_a_grid_as_it_would_each_candidate(spark, awkward_tables):
@@ -170,23 +185,20 @@ def large_tables(data_dir):
 
 
 def test_the_classifier_learns(spark, large_tables):
-    predictions = training.fit_classifier(spark, large_tables)
-    right = (F.col("prediction") == F.col("label")).cast("int")
-    accuracy, low, high = predictions.agg(
-        F.avg(right), F.min("probability"), F.max("probability")
-    ).first()
-    assert accuracy > 0.25 and 0.1 <= low <= high <= 1
+    rows = outcome(spark, large_tables, "fit_classifier")
+    assert np.mean([row.prediction == row.label for row in rows]) > 0.25
+    assert all(0.1 <= row.probability <= 1 for row in rows)
 
 
 def test_the_full_width_experiment_learns(spark, large_tables):
-    before, first, second = training.train_and_evaluate(spark, large_tables).collect()
+    before, first, second = outcome(spark, large_tables, "train_and_evaluate")
     assert before.mean_loss is None and first.mean_loss > second.mean_loss > 0
     assert before.test_accuracy < 0.3 < second.test_accuracy
 
 
-@pytest.mark.parametrize("query", [training.tune_learning_rate, training.tune_width_dropout])
+@pytest.mark.parametrize("query", ["tune_learning_rate", "tune_width_dropout"])
 def test_tuning_places_candidates_by_held_out_accuracy(spark, large_tables, query):
-    rows = query(spark, large_tables).orderBy("place").collect()
+    rows = sorted(outcome(spark, large_tables, query), key=lambda row: row.place)
     accuracies = [row.holdout_accuracy for row in rows]
     assert [row.place for row in rows] == list(range(1, len(rows) + 1))
     assert accuracies == sorted(accuracies, reverse=True) and accuracies[0] > 0.25
@@ -194,7 +206,7 @@ def test_tuning_places_candidates_by_held_out_accuracy(spark, large_tables, quer
 
 
 def test_every_level_of_augmentation_learns(spark, large_tables):
-    rows = training.augmentation_ablation(spark, large_tables).collect()
+    rows = outcome(spark, large_tables, "augmentation_ablation")
     assert len({row.first_loss for row in rows}) == 3
     assert all(row.last_loss < row.first_loss and row.test_accuracy > 0.15 for row in rows)
 

@@ -14,6 +14,15 @@ from pixelmill.sources.tables import read_table
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, stored_rows
 
+QUERIES = (
+    "network_gradients",
+    "refit_head",
+    "refresh_running_stats",
+    "resume_training",
+    "train_head_schedule",
+    "train_step",
+)
+
 
 def train_batches(tables):
     batches = brute_force.in_batches(brute_force.examples(tables, "train"))
@@ -33,7 +42,7 @@ def run_in_turn(weights, batches):
     return n, sum(each.loss for each in results) / n, gradients
 
 
-def test_network_gradients(spark, tables):
+def test_network_gradients(tables, result_of):
     expected = []
     if batches := train_batches(tables):
         n, loss, gradients = run_in_turn(brute_force.weights_of(tables, "compact"), batches)
@@ -43,7 +52,7 @@ def test_network_gradients(spark, tables):
             for pos, value in enumerate(gradient.ravel())
             if not name.endswith("conv.bias")
         ]
-    assert_same_rows(rows_of(training.network_gradients(spark, tables)), expected)
+    assert_same_rows(result_of("network_gradients"), expected)
 
 
 def test_gradients_predict_how_the_brute_force_loss_changes(spark, data_dir):
@@ -70,7 +79,7 @@ def test_adding_on_the_cluster_equals_adding_directly(spark, awkward_tables, mon
     assert_same_rows(rows_of(training.network_gradients(spark, awkward_tables)), expected, 1e-14)
 
 
-def test_refresh_running_stats(spark, tables):
+def test_refresh_running_stats(tables, result_of):
     weights, batches = brute_force.weights_of(tables, "compact"), train_batches(tables)
     seen = [brute_force.forward(weights, pixels, True)["statistics"] for pixels, _ in batches]
     sizes, expected = [len(labels) for _, labels in batches], []
@@ -85,10 +94,10 @@ def test_refresh_running_stats(spark, tables):
                     row[f"running_{kind}"] = 0.9 * row[f"running_{kind}"] + 0.1 * value
                 row[f"average_{kind}"] = np.average(values, weights=sizes) if values else None
             expected.append(row)
-    assert_same_rows(rows_of(training.refresh_running_stats(spark, tables)), expected)
+    assert_same_rows(result_of("refresh_running_stats"), expected)
 
 
-def test_train_step(spark, tables):
+def test_train_step(tables, result_of):
     weights = brute_force.weights_of(tables, "compact")
     if batches := train_batches(tables):
         adam = brute_force.Adam(stored_rows(tables, "adam_state"))
@@ -103,7 +112,7 @@ def test_train_step(spark, tables):
         for name, tensor in weights.items()
         for pos, v in enumerate(tensor.ravel())
     ]
-    assert_same_rows(rows_of(training.train_step(spark, tables)), expected)
+    assert_same_rows(result_of("train_step"), expected)
 
 
 def test_train_step_stores_the_new_moments(spark, awkward_tables, tmp_path):
@@ -137,7 +146,7 @@ def test_train_epoch(spark, tables):
     assert_same_rows(rows_of(training.train_epoch(spark, tables)), expected, 1e-8)
 
 
-def test_resume_training(spark, tables):
+def test_resume_training(tables, result_of):
     weights, batches = brute_force.weights_of(tables, "compact"), train_batches(tables)
     adam, expected = brute_force.Adam(stored_rows(tables, "adam_state")), []
     for epoch, rate in {14: 0.003, 15: 0.0024}.items():
@@ -145,7 +154,7 @@ def test_resume_training(spark, tables):
             n, loss, gradients = run_in_turn(weights, group)
             adam.update(weights, gradients, rate)
             expected.append({"update_no": adam.t, "epoch": epoch, "n": n, "lr": rate, "loss": loss})
-    assert_same_rows(rows_of(training.resume_training(spark, tables)), expected)
+    assert_same_rows(result_of("resume_training"), expected)
 
 
 def test_a_stop_while_saving_loses_and_repeats_nothing(
@@ -177,7 +186,7 @@ def test_a_stop_while_saving_loses_and_repeats_nothing(
         resume.continue_training(images, f"{tmp_path}/new", 17)
 
 
-def test_train_head_schedule(spark, tables):
+def test_train_head_schedule(tables, result_of):
     weights, adam, data = brute_force.weights_of(tables, "head"), brute_force.Adam(), {}
     for split in ("train", "test"):
         if rows := brute_force.examples(tables, split):
@@ -198,7 +207,7 @@ def test_train_head_schedule(spark, tables):
             adam.update(weights, gradients, rate)
         results = {f"{split}_accuracy": accuracy(split) for split in ("train", "test")}
         expected.append({"epoch": epoch, "lr": rate, "loss": loss} | results)
-    assert_same_rows(rows_of(training.train_head_schedule(spark, tables)), expected)
+    assert_same_rows(result_of("train_head_schedule"), expected)
 
 
 def test_refit_head_reaches_the_minimum_and_stores_it(spark, data_dir, tmp_path):
@@ -224,8 +233,8 @@ def test_refit_head_reaches_the_minimum_and_stores_it(spark, data_dir, tmp_path)
     assert (actual.prediction == actual.label)[~is_train].mean() > 0.5
 
 
-def test_refit_head_improves_on_small_and_odd_tables(spark, tables):
-    rows = rows_of(training.refit_head(spark, tables))
+def test_refit_head_improves_on_small_and_odd_tables(tables, result_of):
+    rows = result_of("refit_head")
     assert len(rows) == len(brute_force.examples(tables, "train", "test"))
     gains = [
         row["new_probability"] / row["old_probability"] for row in rows if row["split"] == "train"
