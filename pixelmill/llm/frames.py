@@ -80,10 +80,12 @@ def row_hash(rows: DataFrame) -> Column:
     return F.xxhash64(*(rows[at] for at, (_, kind) in enumerate(rows.dtypes) if "map<" not in kind))
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches to about ``SLICE_BYTES`` of text, so that a task's arrays stay small."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches to about ``limit`` bytes of text, so that a task's arrays stay small."""
     for batch in batches:
-        yield from slices_by_size(batch, pc.binary_length(batch[column]), SLICE_BYTES)
+        yield from slices_by_size(batch, pc.binary_length(batch[column]), limit)
 
 
 def slices_by_size(batch: pa.RecordBatch, sizes: pa.Array, limit: int) -> Iterator[pa.RecordBatch]:
