@@ -1,9 +1,24 @@
 """Ready-made corpus queries, each a function of a session and a folder of tables."""
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelmill.llm import dedup, language, pii, search, sharding, warc
+from pixelmill.llm import (
+    dedup,
+    html_text,
+    jaccard,
+    language,
+    packing,
+    pieces,
+    pii,
+    search,
+    sharding,
+    warc,
+)
+from pixelmill.llm.frames import text_or_empty
+from pixelmill.llm.piece_model import PieceModel
 from pixelmill.sources.folders import new_folder
 from pixelmill.sources.tables import table_path
 
@@ -16,6 +31,11 @@ def read_corpus(spark: SparkSession, tables_dir: str, name: str = "documents") -
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def statement(name: str) -> str:
+    """An independent statement of a query's result in DuckDB SQL, for the few that have one."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the documents as shards of at most 64 MiB of text, and list what each file holds."""
     rows = sharding.write_shards(read_corpus(spark, tables_dir), new_folder(spark, "shards"))
@@ -37,6 +57,13 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's article, without menus, adverts, comments and markup."""
+    pages = read_corpus(spark, tables_dir, "pages")
+    extracted = html_text.extract_main_text(pages, html_text.default_tree(spark))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
 def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: counts and a digest of its plain identifiers, and the list of all its spans."""
     found = pii.find_personal_data(read_corpus(spark, tables_dir).select("doc_id", "text"))
@@ -56,10 +83,26 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_folder(spark, "warc")
     index = warc.write_archives(read_corpus(spark, tables_dir, "pages"), folder)
     return warc.read_records(index, folder).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to its text again."""
+    docs, model = read_corpus(spark, tables_dir), PieceModel.load()
+    hashed = docs.select("doc_id", "text", F.xxhash64(text_or_empty("text")).alias("text_hash"))
+    round_trip = F.xxhash64(pieces.decoded("token_ids", model)) == F.col("text_hash")
+    return pieces.encode(hashed, model).select(
+        "doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", round_trip.alias("round_trip")
     )
 
 
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's class and number of links, at a word 5-gram similarity of 0.8 or more."""
+    classes = jaccard.similarity_classes(read_corpus(spark, tables_dir))
+    return classes.select("doc_id", "class_id", "class_size", "n_links", "kept")
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every fiftieth vector, the five others with the highest whole-number inner product."""
     vectors = search.quantise(read_corpus(spark, tables_dir, "embeddings"))
@@ -67,6 +110,17 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.top_k(table.where(F.col("vec_id") % QUERY_EVERY == 0), table, NEIGHBOURS)
 
 
+def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents' SentencePiece tokens as sequences, each with its place in a batch."""
+    return pack_texts(read_corpus(spark, tables_dir))
+
+
+def pack_texts(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+    """``packing.pack`` by the number of tokens in each ``text``."""
+    encoded = pieces.encode(docs.select("doc_id", "text"), PieceModel.load(model_path))
+    return packing.pack(encoded.select("doc_id", F.size("token_ids").alias("n_tokens")))
+
+
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the one that stays of those with the same text, white space aside."""
     return dedup.mark_copies(read_corpus(spark, tables_dir)).selectExpr(
