@@ -1,8 +1,8 @@
 """Expressions over a row's class scores (logits) and its label.
 
-Sums over the classes are written out term by term, which keeps them inside whole-stage code
-generation; array lambdas would be interpreted. A *metric* is any function of logits and label
-that gives one number per row.
+A *metric* is any function of logits and label that gives one number per row. All expressions take
+any number of classes. Given ``n_classes``, they write their sums out term by term, which keeps them
+inside whole-stage code generation; that pays off on logged scores, where no model is run.
 """
 
 import operator
@@ -12,15 +12,15 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pixelmill.functions.numeric import all_finite
+from pixelmill.functions.numeric import all_finite, let
 from pixelmill.schemas import N_CLASSES, SPLITS
 
 Metric = Callable[[Column, Column], Column]
 
 
-def is_label(label: Column) -> Column:
+def is_label(label: Column, n_classes: int = N_CLASSES) -> Column:
     """True for a class index."""
-    return label.between(0, N_CLASSES - 1)
+    return label.between(0, n_classes - 1)
 
 
 def is_split(split: Column) -> Column:
@@ -38,55 +38,70 @@ def prediction(logits: Column) -> Column:
     return (F.array_position(logits, F.array_max(logits)) - 1).cast("int")
 
 
-def probabilities(logits: Column) -> Column:
+def probabilities(logits: Column, n_classes: int | None = None) -> Column:
     """The softmax of the logits."""
-    terms = _exponentials(logits)
-    total = _add(terms)
-    return F.array(*(term / total for term in terms))
+
+    def shares(total):
+        return _each(logits, n_classes, lambda score, _: _exponential(score, logits) / total)
+
+    total = _total_exponential(logits, n_classes)
+    return shares(total) if n_classes else let(total, shares)
 
 
 def top_probability(logits: Column) -> Column:
     """The softmax probability of the predicted class."""
-    return 1 / _add(_exponentials(logits))
+    return 1 / _total_exponential(logits, None)
 
 
-def label_probability(logits: Column, label: Column) -> Column:
+def label_probability(logits: Column, label: Column, n_classes: int | None = None) -> Column:
     """Metric: the softmax probability of the label."""
-    return F.exp(F.get(logits, label) - F.array_max(logits)) / _add(_exponentials(logits))
+    return _exponential(F.get(logits, label), logits) / _total_exponential(logits, n_classes)
 
 
-def cross_entropy(logits: Column, label: Column) -> Column:
+def cross_entropy(logits: Column, label: Column, n_classes: int | None = None) -> Column:
     """Metric: ``ln Σ exp(logit) - logit[label]``, without overflow."""
-    return F.array_max(logits) - F.get(logits, label) + F.log(_add(_exponentials(logits)))
+    return F.array_max(logits) - F.get(logits, label) + F.log(_total_exponential(logits, n_classes))
+
+
+def brier(logits: Column, label: Column) -> Column:
+    """Metric: the squared distance of the probabilities from 1 for the label and 0 for the rest."""
+    return _sum(probabilities(logits), None, lambda p, index: (p - (label == index).cast("int")) ** 2)
 
 
 def accuracy(logits: Column, label: Column) -> Column:
-    """Metric: 1 if the label is predicted, else 0."""
-    return (prediction(logits) == label).cast("double")
+    """Metric: 1 if all logits are finite and the label is predicted, else 0."""
+    return (all_finite(logits) & (prediction(logits) == label)).cast("double")
 
 
-def top_k(k: int) -> Metric:
+def top_k(k: int, n_classes: int | None = None) -> Metric:
     """Metric: 1 if the label is among the ``k`` best classes, the lower index first on ties."""
 
     def metric(logits, label):
         own = F.get(logits, label)
-        ahead = (
-            F.when(label > index, score >= own).otherwise(score > own).cast("int")
-            for index, score in enumerate(_scores(logits))
-        )
-        return (_add(ahead) < k).cast("double")
+
+        def is_ahead(score, index):
+            return F.when(label > index, score >= own).otherwise(score > own).cast("double")
+
+        return (_sum(logits, n_classes, is_ahead) < k).cast("double")
 
     return metric
 
 
-def _scores(logits):
-    return [F.get(logits, index) for index in range(N_CLASSES)]
+def _exponential(score, logits):
+    return F.exp(score - F.array_max(logits))
+
+
+def _total_exponential(logits, n_classes):
+    return _sum(logits, n_classes, lambda score, _: _exponential(score, logits))
 
 
-def _exponentials(logits):
-    largest = F.array_max(logits)
-    return [F.exp(score - largest) for score in _scores(logits)]
+def _each(values, n_classes, term):
+    if n_classes:
+        return F.array(*(term(F.get(values, index), index) for index in range(n_classes)))
+    return F.transform(values, term)
 
 
-def _add(terms):
-    return reduce(operator.add, terms)
+def _sum(values, n_classes, term):
+    if n_classes:
+        return reduce(operator.add, (term(F.get(values, at), at) for at in range(n_classes)))
+    return F.aggregate(F.transform(values, term), F.lit(0.0), lambda total, each: total + each)

@@ -2,7 +2,7 @@
 
 A block gives its input to parallel branches and adds their outputs, each weighted by a gate that
 depends on the image. The branches of a block are computed together, side by side on the channel
-axis. Blocks without normalisation tensors are *basic*: they only convolve and rectify.
+axis. Blocks without normalisation tensors are *basic*: their branches only convolve.
 """
 
 from typing import NamedTuple
@@ -119,7 +119,9 @@ class _Block:
             values, _ = self.filtered(images)
             values *= self.channel_gates[images] * scale
             values += self.channel_gates[images] * shift
-            outputs.append(self.add_branches(np.maximum(values, 0, out=values)))
+            if self.enhanced:
+                np.maximum(values, 0, out=values)
+            outputs.append(self.add_branches(values))
         return np.concatenate(outputs, axis=2)
 
     def portions(self):
@@ -162,7 +164,7 @@ class _TrainingBlock(_Block):
         self.gain = self.channel_gates / (1 - dropout)
         output = self.values * (self.gain * self.gamma)
         output += self.gain * self.beta
-        self.passes = output > 0
+        self.passes = output > 0 if self.enhanced else True
         if dropout:
             draws = random.bit_generator.random_raw(output.size // 4 + 1).view(np.uint16)
             self.passes &= draws[: output.size].reshape(output.shape) >= int(dropout * 2**16)

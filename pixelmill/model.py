@@ -28,21 +28,28 @@ def is_trainable(param_name: str) -> bool:
 
 
 def tensor_shapes(
-    widths: Sequence[int], branches: int = 3, enhanced: bool = True
+    widths: Sequence[int],
+    branches: int | Sequence[int] = 3,
+    enhanced: bool = True,
+    n_classes: int = N_CLASSES,
 ) -> dict[str, tuple[int, ...]]:
-    """Name and shape of every tensor of a network with one block per width."""
+    """Name and shape of every tensor of a network with one block per width.
+
+    ``branches`` is a number for each block, or one for all.
+    """
     shapes, inputs = {}, CHANNELS
-    for number, width in enumerate(widths, start=1):
-        shapes[f"block{number}.gate.weight"] = (branches, inputs)
-        shapes[f"block{number}.gate.bias"] = (branches,)
-        for index in range(branches):
+    counts = [branches] * len(widths) if isinstance(branches, int) else branches
+    for number, (width, count) in enumerate(zip(widths, counts, strict=True), start=1):
+        shapes[f"block{number}.gate.weight"] = (count, inputs)
+        shapes[f"block{number}.gate.bias"] = (count,)
+        for index in range(count):
             branch = f"block{number}.branch{index}"
             shapes[f"{branch}.conv.weight"] = (width, inputs, FILTER_SIDE, FILTER_SIDE)
             shapes[f"{branch}.conv.bias"] = (width,)
             if enhanced:
                 shapes.update({f"{branch}.norm.{kind}": (width,) for kind in NORM_START})
         inputs = width
-    return shapes | {"head.weight": (N_CLASSES, inputs), "head.bias": (N_CLASSES,)}
+    return shapes | {"head.weight": (n_classes, inputs), "head.bias": (n_classes,)}
 
 
 @dataclass(frozen=True, eq=False)
@@ -54,8 +61,8 @@ class Model:
 
     def __post_init__(self):
         found = {name: tensor.shape for name, tensor in self.weights.items()}
-        branches = len(self.weights.get("block1.gate.bias", ()))
-        expected = tensor_shapes(self.widths, branches, any(".norm." in name for name in found))
+        enhanced = any(".norm." in name for name in found)
+        expected = tensor_shapes(self.widths, self.branches, enhanced, self.n_classes)
         faults = [
             f"{name} is {found.get(name, 'missing')} but should be {expected.get(name, 'absent')}"
             for name in expected | found
@@ -68,11 +75,17 @@ class Model:
 
     @classmethod
     def initial(
-        cls, name: str, widths: Sequence[int], seed: int, branches: int = 3, enhanced: bool = True
+        cls,
+        name: str,
+        widths: Sequence[int],
+        seed: int,
+        branches: int | Sequence[int] = 3,
+        enhanced: bool = True,
+        n_classes: int = N_CLASSES,
     ) -> "Model":
         """An untrained model: Xavier-uniform weights and biases uniform in ±1 / sqrt(fan-in)."""
         random = np.random.default_rng(seed)
-        shapes, weights = tensor_shapes(widths, branches, enhanced), {}
+        shapes, weights = tensor_shapes(widths, branches, enhanced, n_classes), {}
         for param_name, shape in shapes.items():
             layer, kind = param_name.rsplit(".", 1)
             if kind in NORM_START:
@@ -90,6 +103,17 @@ class Model:
         numbers = range(1, block_count(self.weights) + 1)
         return tuple(len(self.weights.get(f"block{n}.branch0.conv.bias", ())) for n in numbers)
 
+    @property
+    def branches(self) -> tuple[int, ...]:
+        """Number of branches of each block."""
+        numbers = range(1, block_count(self.weights) + 1)
+        return tuple(len(self.weights.get(f"block{n}.gate.bias", ())) for n in numbers)
+
+    @property
+    def n_classes(self) -> int:
+        """Number of logits."""
+        return len(self.weights.get("head.bias", ()))
+
     @property
     def size(self) -> int:
         """Number of values in all tensors."""
@@ -123,15 +147,24 @@ class AdamState:
 
     def step(self, model: Model, gradients: Weights, rate: float) -> tuple[Model, "AdamState"]:
         """The model and the state after one update, without weight decay."""
-        t = self.updates_done + 1
         first, second = ADAM_DECAYS
-        m, v, moved = {}, {}, {}
+        m, v = {}, {}
         for name, gradient in gradients.items():
             m[name] = first * self.m.get(name, 0.0) + (1 - first) * gradient
             v[name] = second * self.v.get(name, 0.0) + (1 - second) * gradient**2
-            spread = np.sqrt(v[name] / (1 - second**t)) + ADAM_EPSILON
-            moved[name] = model.weights[name] - rate * m[name] / (1 - first**t) / spread
-        return model.with_tensors(moved), AdamState(t, m, v)
+        state = AdamState(self.updates_done + 1, m, v)
+        moved = {name: model.weights[name] + move for name, move in state.last_move(rate).items()}
+        return model.with_tensors(moved), state
+
+    def last_move(self, rate: float) -> Weights:
+        """What the latest update added to each tensor, had it this rate; nothing before any."""
+        if not self.updates_done:
+            return {}
+        first, second = (1 - decay**self.updates_done for decay in ADAM_DECAYS)
+        return {
+            name: -rate / first * m / (np.sqrt(self.v[name] / second) + ADAM_EPSILON)
+            for name, m in self.m.items()
+        }
 
 
 @dataclass(frozen=True)
@@ -146,3 +179,14 @@ class RateSchedule:
         """The rate of an epoch, free of binary noise so that logs show 0.0024."""
         drops = sum(epoch >= milestone for milestone in self.milestones)
         return float(f"{self.start * self.decay**drops:.15g}")
+
+
+@dataclass(frozen=True)
+class Learner:
+    """A model in training. ``draws`` names the field of a batch's members to augment by, if any."""
+
+    model: Model
+    adam: AdamState = field(default_factory=AdamState)
+    schedule: RateSchedule = RateSchedule()
+    dropout: float = 0.0
+    draws: str | None = None

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pixelmill.functions import pictures
 from pixelmill.functions.scores import is_label, is_split
 from pixelmill.operators.relational import broadcast_if_small
+from pixelmill.schemas import N_CLASSES
 
 
 def select_split(images: DataFrame, split: str) -> DataFrame:
@@ -18,18 +19,20 @@ def valid_images(images: DataFrame) -> DataFrame:
     return images.where(pictures.is_valid(F.col("image")))
 
 
-def examples(images: DataFrame, split: str | None = None) -> DataFrame:
+def examples(images: DataFrame, split: str | None = None, n_classes: int = N_CLASSES) -> DataFrame:
     """The rows fit for training and evaluation: valid, of the standard size, labelled and split."""
     image = F.col("image")
     in_split = is_split(F.col("split")) if split is None else F.col("split") == split
-    is_fit = is_label(F.col("label")) & pictures.has_example_size(image) & pictures.is_valid(image)
-    return images.where(in_split & is_fit)
+    is_fit = pictures.has_example_size(image) & pictures.is_valid(image)
+    return images.where(in_split & is_label(F.col("label"), n_classes) & is_fit)
 
 
-def packed_examples(images: DataFrame, split: str | None = None) -> DataFrame:
+def packed_examples(
+    images: DataFrame, split: str | None = None, n_classes: int = N_CLASSES
+) -> DataFrame:
     """The examples as ``image_id, split, label, pixels``, with one byte per pixel value."""
     pixels = pictures.pack(F.col("image")).alias("pixels")
-    return examples(images, split).select("image_id", "split", "label", pixels)
+    return examples(images, split, n_classes).select("image_id", "split", "label", pixels)
 
 
 def image_status() -> Column:

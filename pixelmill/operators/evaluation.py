@@ -18,7 +18,7 @@ from pixelmill.model import Model
 from pixelmill.operators.augment import FLIP_AND_JITTER
 from pixelmill.operators.dataset import examples, with_class_names
 from pixelmill.operators.features import score, spread_for
-from pixelmill.operators.metrics import accuracy_totals
+from pixelmill.operators.metrics import accuracy_totals, metric_means
 from pixelmill.schemas import N_CLASSES, TEST, TRAIN
 from pixelmill.session import small_table
 
@@ -35,6 +35,13 @@ EXTREME_AUGMENTATIONS = {
     "hue_high": partial(pictures.hue, shift=Fraction(1, 10)),
 }
 
+MODEL_METRICS = {
+    "accuracy": scores.accuracy,
+    "top3": scores.top_k(3),
+    "cross_entropy": scores.cross_entropy,
+    "brier": scores.brier,
+}
+
 # Five standard errors of a share at its most uncertain, times the root of the sample size.
 MARGIN_FACTOR = 2.5
 
@@ -64,11 +71,20 @@ def metric_sums(
     return Counter({(row.at, row["split"], name): row[name] for row in totals for name in metrics})
 
 
+def model_metrics(
+    images: DataFrame, model: Model, metrics: Mapping[str, scores.Metric] = MODEL_METRICS
+) -> DataFrame:
+    """The mean of any metrics of a model's logits and the label, over each split's examples."""
+    scored = score(spread_for([model], _examples_for(images, model)), model)
+    values = {name: metric(F.col("logits"), F.col("label")) for name, metric in metrics.items()}
+    return metric_means(scored, ["split"], values)
+
+
 def evaluate_model(images: DataFrame, model: Model, seed: int) -> DataFrame:
     """Accuracy per split, and for the train split also as augmented in epoch 0."""
     image, label, is_train = F.col("image"), F.col("label"), F.col("split") == TRAIN
     draws = F.when(is_train, FLIP_AND_JITTER.draws(seed, 0))
-    marked = examples(images).select(
+    marked = _examples_for(images, model).select(
         "split",
         (inference.prediction(image, model) == label).alias("correct"),
         F.when(is_train, inference.prediction(image, model, draws) == label).alias("still_correct"),
@@ -81,7 +97,7 @@ def evaluate_model(images: DataFrame, model: Model, seed: int) -> DataFrame:
 def sampled_accuracy(images: DataFrame, model: Model, share: float, seed: int) -> DataFrame:
     """Accuracy per split estimated from a random share of its examples, with an error margin."""
     is_sampled = is_drawn(share, seed, "sample")
-    thinned = examples(images).select(
+    thinned = _examples_for(images, model).select(
         "image_id", "split", "label", F.when(is_sampled, F.col("image")).alias("image")
     )
     correct = inference.prediction(F.col("image"), model) == F.col("label")
@@ -101,9 +117,10 @@ def sampled_accuracy(images: DataFrame, model: Model, share: float, seed: int) -
 def confusion_matrix(images: DataFrame, model: Model, classes: DataFrame) -> DataFrame:
     """Test examples per label and prediction, empty cells included."""
     prediction = inference.prediction(F.col("image"), model).alias("prediction")
-    predicted = examples(images, TEST).select("label", prediction, F.lit(1).alias("n"))
-    empty_cells = images.sparkSession.range(0, N_CLASSES**2, numPartitions=1).selectExpr(
-        f"int(id div {N_CLASSES}) AS label", f"int(id % {N_CLASSES}) AS prediction", "0 AS n"
+    predicted = _examples_for(images, model, TEST).select("label", prediction, F.lit(1).alias("n"))
+    n_classes = model.n_classes
+    empty_cells = images.sparkSession.range(0, n_classes**2, numPartitions=1).selectExpr(
+        f"int(id div {n_classes}) AS label", f"int(id % {n_classes}) AS prediction", "0 AS n"
     )
     cells = predicted.unionByName(empty_cells).groupBy("label", "prediction")
     share = F.try_divide("n", F.sum("n").over(Window.partitionBy("label")))
@@ -115,7 +132,7 @@ def confusion_matrix(images: DataFrame, model: Model, classes: DataFrame) -> Dat
 
 def worst_predictions(images: DataFrame, model: Model, per_class: int = 10) -> DataFrame:
     """The test examples of each class with the highest loss; every task pre-selects its own."""
-    losses = score(examples(images, TEST), model).select(
+    losses = score(_examples_for(images, model, TEST), model).select(
         "label",
         "image_id",
         scores.prediction(F.col("logits")).alias("prediction"),
@@ -137,7 +154,8 @@ def compare_models(images: DataFrame, models: Sequence[Model]) -> DataFrame:
         )
         for model in models
     )
-    rows = spread_for(models, examples(images, TEST))
+    shared_classes = min((model.n_classes for model in models), default=N_CLASSES)
+    rows = spread_for(models, examples(images, TEST, shared_classes))
     scored = rows.select("label", F.inline(F.array(*outputs)))
     logits, label = F.col("logits"), F.col("label")
     totals = (
@@ -158,7 +176,7 @@ def accuracy_under_augmentation(
     image = F.col("image")
     views = {"none": image} | {name: change(image) for name, change in variants.items()}
     predictions = F.array(*(inference.prediction(view, model) for view in views.values()))
-    scored = examples(images, TEST).select("label", predictions.alias("predictions"))
+    scored = _examples_for(images, model, TEST).select("label", predictions.alias("predictions"))
     by_name = F.map_from_arrays(F.lit(list(views)), "predictions")
     by_variant = scored.select("*", F.explode(by_name).alias("variant", "prediction"))
     n, n_correct, accuracy = accuracy_totals()
@@ -171,12 +189,12 @@ def accuracy_under_augmentation(
 
 def gate_profile(images: DataFrame, model: Model) -> DataFrame:
     """Mean, lowest and highest gate per class, block and branch over all examples."""
-    branches = len(model.weights["block1.gate.bias"])
-    gates = examples(images).select(
+    places = [[number, at] for number, count in enumerate(model.branches, 1) for at in range(count)]
+    gates = _examples_for(images, model).select(
         "label", F.posexplode(inference.gates(F.col("image"), model)).alias("at", "gate")
     )
-    block_no = F.expr(f"int(at div {branches} + 1)").alias("block_no")
-    return gates.groupBy("label", block_no, (F.col("at") % branches).alias("branch")).agg(
+    place = F.lit(places)[F.col("at")]
+    return gates.groupBy("label", place[0].alias("block_no"), place[1].alias("branch")).agg(
         F.count("*").alias("n"),
         F.avg("gate").alias("mean_gate"),
         F.min("gate").alias("min_gate"),
@@ -184,6 +202,10 @@ def gate_profile(images: DataFrame, model: Model) -> DataFrame:
     )
 
 
+def _examples_for(images, model, split=None):
+    return examples(images, split, model.n_classes)
+
+
 def _for_each(totals, subjects, schema, counts):
     """One row per subject, with counts of 0 where there were no examples to total."""
     listed = small_table(totals.sparkSession, subjects, schema)

@@ -4,7 +4,8 @@ Logs repeat rows. Each operator first reduces a row's logits to the few numbers
 the repeats from those, so the score vectors are not shuffled.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,9 +20,10 @@ EVALUATION_KEY = ["run_id", "epoch", "split"]
 
 STANDARD_METRICS = {
     "accuracy": scores.accuracy,
-    "top3": scores.top_k(3),
-    "label_probability": scores.label_probability,
+    "top3": scores.top_k(3, N_CLASSES),
+    "label_probability": partial(scores.label_probability, n_classes=N_CLASSES),
 }
+LOSS = partial(scores.cross_entropy, n_classes=N_CLASSES)
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 1000  # ranks are off by at most a thousandth of the rows
 
@@ -64,7 +66,8 @@ def class_probabilities(logged: DataFrame) -> DataFrame:
         *(F.first(F.get("logits", index)).alias(name) for index, name in enumerate(names))
     )
     vectors = once.select(*SCORE_KEY, F.array(*names).alias("logits"))
-    return vectors.select(*SCORE_KEY, scores.probabilities(F.col("logits")).alias("probabilities"))
+    probabilities = scores.probabilities(F.col("logits"), N_CLASSES)
+    return vectors.select(*SCORE_KEY, probabilities.alias("probabilities"))
 
 
 def mark_correct(logged: DataFrame) -> DataFrame:
@@ -88,26 +91,30 @@ def count_correct(logged: DataFrame) -> DataFrame:
 def evaluate(logged: DataFrame, metrics: Mapping[str, scores.Metric]) -> DataFrame:
     """The mean of each metric per run, epoch and split, with every image weighing the same."""
     columns = {f"metric{index}": metric for index, metric in enumerate(metrics.values())}
+    values = dict(zip(metrics, map(F.col, columns)))
+    return metric_means(judged(logged, **columns), EVALUATION_KEY, values)
+
+
+def metric_means(rows: DataFrame, by: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
+    """One row per group and named value: ``metric``, the group's ``n`` rows and the mean ``value``."""
     means = (
-        F.struct(F.lit(name).alias("metric"), F.avg(F.col(column).cast("double")).alias("value"))
-        for name, column in zip(metrics, columns)
+        F.struct(F.lit(name).alias("metric"), F.avg(value.cast("double")).alias("value"))
+        for name, value in values.items()
     )
-    evaluations = judged(logged, **columns).groupBy(*EVALUATION_KEY)
-    totals = evaluations.agg(F.count("*").alias("n"), F.array(*means).alias("means"))
-    rows = totals.select(*EVALUATION_KEY, "n", F.inline("means"))
-    return rows.select(*EVALUATION_KEY, "metric", "n", "value")
+    totals = rows.groupBy(*by).agg(F.count("*").alias("n"), F.array(*means).alias("means"))
+    return totals.select(*by, "n", F.inline("means")).select(*by, "metric", "n", "value")
 
 
 def cross_entropy(logged: DataFrame) -> DataFrame:
     """The mean loss per run, epoch and split."""
-    evaluations = judged(logged, loss=scores.cross_entropy).groupBy(*EVALUATION_KEY)
+    evaluations = judged(logged, loss=LOSS).groupBy(*EVALUATION_KEY)
     return evaluations.agg(F.count("*").alias("n"), F.avg("loss").alias("loss"))
 
 
 def loss_quantiles(logged: DataFrame) -> DataFrame:
     """The largest loss and sketched ``QUANTILES`` per run, epoch and split."""
     sketch = F.percentile_approx("loss", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    evaluations = judged(logged, loss=scores.cross_entropy).groupBy(*EVALUATION_KEY)
+    evaluations = judged(logged, loss=LOSS).groupBy(*EVALUATION_KEY)
     return evaluations.agg(
         F.count("*").alias("n"),
         F.max("loss").alias("max_loss"),

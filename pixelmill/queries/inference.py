@@ -71,6 +71,11 @@ def evaluate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.evaluate_model(*_inputs(spark, tables_dir, "compact"), SEED)
 
 
+def model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full model's accuracy, top-three accuracy, loss and Brier score on each split."""
+    return evaluation.model_metrics(*_inputs(spark, tables_dir, "full"))
+
+
 def sampled_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full model's accuracy on each split, estimated from a tenth of the examples."""
     return evaluation.sampled_accuracy(*_inputs(spark, tables_dir, "full"), share=0.1, seed=SEED)

@@ -157,7 +157,7 @@ def _turn_hue(red, green, blue, shift):
 def _branch(weights, name, x, training, trace):
     x = convolve(x, weights[f"{name}.conv.weight"], weights[f"{name}.conv.bias"])
     if f"{name}.norm.gamma" not in weights:
-        return np.maximum(x, 0)
+        return x
     x = max_pool(x)
     kinds = ("gamma", "beta", "mean", "var")
     gamma, beta, mean, var = (weights[f"{name}.norm.{kind}"].reshape(-1, 1, 1) for kind in kinds)

@@ -15,6 +15,7 @@ from tests import awkward, brute_force
 
 repeatable = settings(deadline=None, database=None, derandomize=True)
 pictures = arrays(np.int64, (1, 3, 3, 4), elements=st.integers(0, 255))
+CUSTOM = {"branches": (2, 4, 1), "n_classes": 13}
 TWO_PIXELS = np.array([[240, 10], [100, 20], [50, 30]]).reshape(1, 3, 1, 2)
 
 
@@ -119,7 +120,7 @@ def test_a_tied_maximum_passes_its_gradient_to_the_first_cell(plane):
     assert_array_equal(route_back(upstream)[:, :, 0, 0], expected)
 
 
-@pytest.mark.parametrize("options", [{}, {"enhanced": False}, {"branches": 2}])
+@pytest.mark.parametrize("options", [{}, {"enhanced": False}, {"branches": 2}, CUSTOM])
 def test_network_matches_brute_force_in_both_modes(options):
     random = np.random.default_rng(0)
     weights = awkward.used_model("m", (5, 3, 2), **options).weights
@@ -135,7 +136,9 @@ def test_network_matches_brute_force_in_both_modes(options):
         assert_allclose(actual.statistics[name], statistic)
 
 
-@pytest.mark.parametrize(("options", "dropout"), [({}, 0.0), ({}, 0.3), ({"enhanced": False}, 0.0)])
+@pytest.mark.parametrize(
+    ("options", "dropout"), [({}, 0.0), ({}, 0.3), ({"enhanced": False}, 0.0), (CUSTOM, 0.3)]
+)
 def test_gradients_match_central_differences(options, dropout):
     random = np.random.default_rng(0)
     weights = awkward.used_model("m", (4, 3, 2), **options).weights
