@@ -63,6 +63,25 @@ def channel_means(tensor: Column) -> Column:
     return F.transform(channel_numbers(tensor), lambda at: _total(plane(tensor, at)) / area)
 
 
+def moments(values: Column) -> Column:
+    """A struct of the ``n``, ``mean`` and biased ``var`` of a non-empty array.
+
+    Sums are taken around the first value, which keeps them exact for a constant far from zero.
+    """
+
+    def around_mean(items):
+        n, first = F.size(items), items[0]
+
+        def with_variance(mean):
+            squares = F.aggregate(items, F.lit(0.0), lambda total, v: total + (v - mean) * (v - mean))
+            return F.struct(n.cast("bigint").alias("n"), mean.alias("mean"), (squares / n).alias("var"))
+
+        offsets = F.aggregate(items, F.lit(0.0), lambda total, v: total + (v - first))
+        return let(first + offsets / n, with_variance)
+
+    return let(values, around_mean)
+
+
 def linear(vector: Column, weight: np.ndarray, bias: np.ndarray) -> Column:
     """``weight · vector + bias``, with one row of ``weight`` per output."""
 

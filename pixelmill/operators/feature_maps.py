@@ -9,9 +9,14 @@ from pixelmill.functions.numeric import is_finite
 MAP_KEY = ["capture_id", "branch"]
 
 
+def valid_rows(maps: DataFrame) -> DataFrame:
+    """The rows with positive sizes and complete, finite data, repeats included."""
+    return maps.where(tensors.is_valid(F.col("tensor")))
+
+
 def valid_maps(maps: DataFrame) -> DataFrame:
-    """Each map with positive sizes and complete, finite data, once."""
-    return maps.where(tensors.is_valid(F.col("tensor"))).dropDuplicates(MAP_KEY)
+    """Each valid map once."""
+    return valid_rows(maps).dropDuplicates(MAP_KEY)
 
 
 def max_pool(maps: DataFrame, size: int = 3, stride: int = 2, padding: int = 1) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pixelmill.functions import tensors
 from pixelmill.model import NORM_MOMENTUM, NORM_START, Model
+from pixelmill.operators.feature_maps import MAP_KEY
 from pixelmill.operators.ordering import id_order, number_rows
 from pixelmill.operators.relational import materialize, with_salt
 from pixelmill.session import small_table
@@ -23,21 +24,29 @@ NEGLIGIBLE_WEIGHT = 1e-100
 def channel_stats(maps: DataFrame, by: Sequence[str] = tuple(BATCH_KEY)) -> DataFrame:
     """Count, mean and both variances per group and channel, over all positions of its maps.
 
-    Values are reduced where they are unpacked, so only their moments are shuffled.
+    Each map is reduced to its moments in the scan, so no tensor is shuffled. A repeated map is
+    dropped after that, and counts once.
     """
-    tensor = F.col("tensor")
-    planes = maps.select(*by, "tensor", F.explode(tensors.channel_numbers(tensor)).alias("channel"))
-    value = F.explode(tensors.plane(tensor, F.col("channel"))).alias("value")
-    return (
-        planes.select(*by, "channel", value)
-        .groupBy(*by, "channel")
-        .agg(
-            F.count("*").alias("n"),
-            F.avg("value").alias("mean"),
-            F.var_pop("value").alias("var_biased"),
-        )
-        .withColumn("var_unbiased", F.col("var_biased") * F.try_divide("n", F.col("n") - 1))
+    tensor, key = F.col("tensor"), [*by, "channel"]
+    by_channel = F.transform(
+        tensors.channel_numbers(tensor), lambda at: tensors.moments(tensors.plane(tensor, at))
     )
+    names = list(dict.fromkeys([*by, *MAP_KEY]))
+    reduced = maps.select(*names, F.posexplode(by_channel).alias("channel", "of"))
+    once = reduced.select(*names, "channel", "of.*").dropDuplicates([*names, "channel"])
+
+    # Maps of one area weigh the same, so plain aggregates merge them; a group has few areas.
+    areas = once.groupBy(*key, "n").agg(
+        F.expr("struct(sum(n) AS n, avg(mean) AS mean, avg(var) + var_pop(mean) AS var) AS part")
+    )
+    groups = areas.groupBy(*key).agg(
+        F.sum("part.n").alias("n"),
+        F.expr("sum(part.n * part.mean) / sum(part.n) AS mean"),
+        F.collect_list("part").alias("parts"),
+    )
+    squares = "aggregate(parts, 0D, (total, p) -> total + p.n * (p.var + pow(p.mean - mean, 2)))"
+    stats = groups.selectExpr(*key, "n", "mean", f"{squares} / n AS var_biased")
+    return stats.withColumn("var_unbiased", F.col("var_biased") * F.try_divide("n", F.col("n") - 1))
 
 
 def running_stats(stats: DataFrame, momentum: float = NORM_MOMENTUM) -> DataFrame:
@@ -80,10 +89,11 @@ def batch_normalize(maps: DataFrame, model: Model) -> DataFrame:
     """Normalise each map by its own batch's statistics and the model's scale and shift.
 
     Maps that fit no layer of the model are skipped, as are batches with one value per channel.
-    A batch is salted, so even a huge one is measured and normalised by many tasks.
+    A batch is salted, so even a huge one is measured and normalised by many tasks. Repeats share
+    their batch and salt, so the one shuffle of the tensors also serves to drop them.
     """
-    salted = with_salt(_with_layers(maps, model), F.col("capture_id")).drop("mean", "var")
-    pieces = channel_stats(salted, [*BATCH_KEY, "salt"]).repartition(*BATCH_KEY)
+    salted, piece = with_salt(_with_layers(maps, model), F.col("capture_id")), [*BATCH_KEY, "salt"]
+    pieces = channel_stats(salted, piece).repartition(*BATCH_KEY)
     channel = Window.partitionBy(*BATCH_KEY, "channel")
     total = F.sum("n").over(channel)
 
@@ -100,7 +110,8 @@ def batch_normalize(maps: DataFrame, model: Model) -> DataFrame:
     statistics = moments.groupBy(*BATCH_KEY, "salt").agg(
         by_channel["batch_mean"].alias("mean"), by_channel["batch_var"].alias("var")
     )
-    joined = salted.join(statistics.hint("shuffle_hash"), [*BATCH_KEY, "salt"])
+    dealt = salted.drop("mean", "var").repartition(*piece)
+    joined = dealt.dropDuplicates([*piece, "capture_id"]).join(statistics.hint("merge"), piece)
     return _normalized(joined).select(*maps.columns)
 
 

@@ -10,7 +10,7 @@ from pixelmill.sources.tables import read_table
 
 def channel_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and variances of every channel in every captured batch."""
-    return normalization.channel_stats(_maps(spark, tables_dir))
+    return normalization.channel_stats(_rows(spark, tables_dir))
 
 
 def running_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def running_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def batch_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The maps normalised as in training, with scale and shift of the compact model."""
     model = stored_model(spark, tables_dir, "compact")
-    return _flat(normalization.batch_normalize(_maps(spark, tables_dir), model))
+    return _flat(normalization.batch_normalize(_rows(spark, tables_dir), model))
 
 
 def batch_normalize_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,6 +51,10 @@ def mix_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixed.select("capture_id", "tensor.*")
 
 
+def _rows(spark, tables_dir):
+    return feature_maps.valid_rows(read_table(spark, tables_dir, "branch_maps"))
+
+
 def _maps(spark, tables_dir):
     return feature_maps.valid_maps(read_table(spark, tables_dir, "branch_maps"))
 
