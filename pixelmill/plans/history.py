@@ -35,6 +35,10 @@ class History(NamedTuple):
         merges = (partial(_merge, *pair) for pair in zip(self, (steps, epochs)))
         run_together(self.steps.spark, *merges)
 
+    def compact(self) -> None:
+        """Rewrite both histories as one part each, which makes later reads free of shuffles."""
+        run_together(self.steps.spark, self.steps.compact, self.epochs.compact)
+
     def progress(self) -> DataFrame:
         """Where each run stands."""
         return run_progress(self.steps.read(), self.epochs.read())
@@ -59,4 +63,3 @@ def _logged_in(month):
 def _merge(table, deliveries):
     for delivery in deliveries:
         table.upsert(delivery)
-    table.compact()

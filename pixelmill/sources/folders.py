@@ -22,6 +22,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below ``path``."""
+    files, location = _resolve(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` in the absolute form, with its scheme, that Spark reports for files."""
     files, location = _resolve(spark, path)
@@ -43,6 +49,16 @@ def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.write(bytearray(content))
 
 
+@contextmanager
+def draft_of(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a hidden path beside the unused ``path``, and rename it once the block has filled it."""
+    draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    yield draft
+    files, location = _resolve(spark, path)
+    if files.exists(location) or not files.rename(_resolve(spark, draft)[1], location):
+        raise OSError(f"{draft} could not become {path}")
+
+
 def shared_root(spark: SparkSession) -> str:
     """``spark.checkpoint.dir``, the folder that every executor can reach.
 
@@ -79,13 +95,26 @@ class Scratch:
         self._files.delete(self._made, True)
 
 
-def complete_versions(spark: SparkSession, root: str) -> Iterator[str]:
-    """The finished version folders under ``root``, newest first and only as far as asked for."""
+def versions(spark: SparkSession, root: str) -> Iterator[str]:
+    """The version folders under ``root``, finished or not, newest first."""
     files, children = _resolve(spark, f"{root}/*")
     for child in reversed(files.globStatus(children) or []):  # Hadoop sorts matches by name
-        folder = child.getPath().toString()
-        if exists(spark, f"{folder}/{COMPLETE_MARKER}"):
-            yield folder
+        yield child.getPath().toString()
+
+
+def is_complete(spark: SparkSession, version: str) -> bool:
+    """Whether a version folder was written to its end."""
+    return exists(spark, f"{version}/{COMPLETE_MARKER}")
+
+
+def version_number(version: str) -> int:
+    """How many finished versions came before this one."""
+    return int(version.rpartition("/")[2].partition("-")[0])
+
+
+def complete_versions(spark: SparkSession, root: str) -> Iterator[str]:
+    """The finished version folders under ``root``, newest first and only as far as asked for."""
+    return (folder for folder in versions(spark, root) if is_complete(spark, folder))
 
 
 def last_version(spark: SparkSession, root: str) -> str | None:
@@ -101,7 +130,7 @@ def new_version(spark: SparkSession, root: str, tag: str) -> Iterator[str]:
     or cleaned up on restart. There must be one writer at a time.
     """
     last = last_version(spark, root)
-    number = int(last.rpartition("/")[2].partition("-")[0]) + 1 if last else 0
+    number = version_number(last) + 1 if last else 0
     folder = f"{root}/{number:09d}-{uuid.uuid4().hex[:8]}-{tag}"
     yield folder
     create_file(spark, f"{folder}/{COMPLETE_MARKER}")

@@ -1,6 +1,6 @@
 """Upserts into plain Parquet."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +10,18 @@ from pixelmill.session import small_table
 from pixelmill.sources import folders
 
 MAX_PARTS = 8
+# A part is rewritten only once the newer ones together have reached this share of its bytes.
+MERGE_SHARE = 0.5
+CHANGES, MERGED_SINCE = "changes", "since"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one row per key: the one with the highest ``version`` ever upserted.
 
-    It consists of a snapshot and the few changes since, so most upserts cost only as much as
-    their own rows. Upserts may come in any order and more than once. Folders older than the last
-    snapshot are no longer read, and are left for the owner's retention rules.
+    Every upsert is written as a part of its own; they may come in any order and more than once.
+    Beyond ``MAX_PARTS``, the newest parts of like size are merged. A row is thus rewritten a
+    logarithmic number of times, and small deliveries never touch a large history.
     """
 
     spark: SparkSession
@@ -27,32 +30,40 @@ class KeyedTable:
     keys: Sequence[str]
     version: str
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows; ``restrict`` may select by key before any are shuffled."""
         parts = self._parts()
-        rows = self._rows(parts)
+        rows = restrict(self._rows(parts))
         return latest(rows, self.keys, self.version) if len(parts) > 1 else rows
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows for new keys, and replace stored rows by those of a higher version."""
+        self._write(rows, CHANGES)
         parts = self._parts()
-        if 0 < len(parts) < MAX_PARTS:
-            self._write(rows, "changes")
-        else:
-            self._write(self._rows(parts).unionByName(rows), "snapshot")
+        if len(parts) > MAX_PARTS:
+            sizes, count = [folders.size(self.spark, part) for part in parts], 1
+            while count < len(parts) and sum(sizes[:count]) >= MERGE_SHARE * sizes[count]:
+                count += 1
+            self._merge(parts[:count])
 
     def compact(self) -> None:
-        """Fold all changes into a new snapshot, a plain table with one row per key."""
-        parts = self._parts()
-        if len(parts) > 1:
-            self._write(self._rows(parts), "snapshot")
+        """Merge all parts into one, a plain table with one row per key."""
+        self._merge(self._parts())
+
+    def superseded(self) -> list[str]:
+        """The folders that merges have replaced; their owner may remove them once readers end."""
+        live = set(self._parts())
+        return [each for each in folders.complete_versions(self.spark, self.path) if each not in live]
 
     def _parts(self):
+        """The parts in use, newest first. A merged part names the oldest version that it covers."""
         parts = []
-        for folder in folders.complete_versions(self.spark, self.path):
-            parts.append(folder)
-            if folder.endswith("-snapshot"):
-                break
+        for folder in folders.versions(self.spark, self.path):
+            is_covered = parts and folders.version_number(folder) >= _oldest_covered(parts[-1])
+            if not is_covered and folders.is_complete(self.spark, folder):
+                parts.append(folder)
+                if _oldest_covered(folder) == 0:
+                    break
         return parts
 
     def _rows(self, parts):
@@ -60,6 +71,16 @@ class KeyedTable:
             return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*parts)
 
+    def _merge(self, parts):
+        if len(parts) > 1:
+            self._write(self._rows(parts), f"{MERGED_SINCE}{_oldest_covered(parts[-1])}")
+
     def _write(self, rows, tag):
+        # Sorted keys let Parquet's statistics skip most of a part when few keys are read.
         with folders.new_version(self.spark, self.path, tag) as folder:
-            latest(rows, self.keys, self.version).write.parquet(folder)
+            latest(rows, self.keys, self.version).sortWithinPartitions(*self.keys).write.parquet(folder)
+
+
+def _oldest_covered(part):
+    tag = part.rpartition("-")[2]
+    return folders.version_number(part) if tag == CHANGES else int(tag.removeprefix(MERGED_SINCE))

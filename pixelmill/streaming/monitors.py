@@ -1,5 +1,7 @@
 """Tables of current figures that follow the scores and logs of running trainings."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +12,8 @@ from pixelmill.session import parallelism, temporary_defaults
 from pixelmill.sources.keyed_table import KeyedTable
 from pixelmill.streaming.runner import start
 
+MAX_LISTED_RUNS = 1000
+
 # A repeat may come at any time, so every key seen is remembered: on disk, not on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -80,7 +84,7 @@ def follow_best_epoch(
         spark = batch.sparkSession
         standing = History.at(spark, f"{output_dir}/history").epochs
         standing.upsert(batch)
-        touched = history.join_runs(standing.read(), batch.select("run_id").distinct())
+        touched = standing.read(partial(_of_runs, batch.select("run_id").distinct()))
         peaks = history.peaks(touched).select(
             "run_id",
             "n_epochs",
@@ -97,6 +101,14 @@ def read_best_epoch(spark: SparkSession, output_dir: str) -> DataFrame:
     return _read(spark, output_dir, "best_epoch").where(F.col("n_epochs") > 0)
 
 
+def _of_runs(runs, epochs):
+    """The epochs of some runs. A few runs are named in the scan, which then skips the others."""
+    listed = [run_id for (run_id,) in runs.take(MAX_LISTED_RUNS + 1)]
+    if len(listed) <= MAX_LISTED_RUNS:
+        return epochs.where(F.col("run_id").isin(listed))
+    return history.join_runs(epochs, runs)
+
+
 def _table(spark, output_dir, name):
     layout, key = FIGURES[name]
     schema = f"{layout}, micro_batch BIGINT"

@@ -11,7 +11,7 @@ from pixelmill.sources import keyed_table
 from pixelmill.sources.models import stored_model
 from pixelmill.sources.tables import read_stream, read_table, table_path
 from pixelmill.streaming import images, monitors
-from tests.support import assert_same_rows, rows_of, run_statement, stored_rows, table
+from tests.support import assert_same_rows, final_plan, rows_of, run_statement, stored_rows, table
 from tests.test_ingest import expected_report
 
 
@@ -130,6 +130,25 @@ def test_merging_in_any_order_and_again_gives_one_history(
     assert_same_rows(rows_of(stored.steps.read()), expected, tolerance=0)
 
     History.at(spark, str(tmp_path)).merge(steps=by_falling_attempt[2:3])
+    stored.compact()
     newest = max(tmp_path.glob("steps/*"))
     assert_same_rows(rows_of(spark.read.parquet(str(newest))), expected, tolerance=0)
     assert stored.epochs.read().isEmpty()
+
+
+def test_small_deliveries_neither_rewrite_nor_shuffle_a_large_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_PARTS", 2)
+    layout = "run_id STRING, attempt INT"
+    stored = keyed_table.KeyedTable(spark, str(tmp_path), layout, ["run_id"], "attempt")
+    stored.upsert(spark.range(50_000).selectExpr("string(id) AS run_id", "0 AS attempt"))
+    (large,) = stored._parts()
+    for attempt in range(1, 12):
+        stored.upsert(spark.range(attempt).selectExpr("string(id) AS run_id", f"{attempt} AS attempt"))
+    assert stored._parts()[-1] == large and len(stored._parts()) <= 4
+    assert len(stored.superseded()) + len(stored._parts()) == len(list(tmp_path.glob("*/")))
+    assert dict(stored.read().groupBy("attempt").count().collect()) == {0: 49_989, 11: 11}
+
+    runs = spark.range(10, 12).selectExpr("string(id) AS run_id")
+    touched = stored.read(lambda rows: monitors._of_runs(runs, rows))
+    assert "PushedFilters: [In(run_id" in final_plan(touched)
+    assert sorted(touched.collect()) == [("10", 11), ("11", 0)]
