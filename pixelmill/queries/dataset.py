@@ -7,7 +7,6 @@ from pixelmill.operators.augment import JITTER_COLUMNS
 from pixelmill.plans import ingest
 from pixelmill.queries import SEED
 from pixelmill.schemas import TEST
-from pixelmill.session import WIDE_ROW_SETTINGS, set_defaults
 from pixelmill.sources.folders import new_folder
 from pixelmill.sources.tables import read_table, table_path
 
@@ -22,7 +21,6 @@ def ingest_image_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the examples, quarantine the other rows, and list every image's status."""
-    set_defaults(spark, WIDE_ROW_SETTINGS)
     as_stored = spark.read.parquet(table_path(tables_dir, "images"))
     return ingest.validate_images(as_stored, new_folder(spark, "validate")).statuses()
 

@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pixelmill.schemas import TABLES
-from pixelmill.session import WIDE_ROW_SETTINGS, run_together, set_defaults
+from pixelmill.session import run_together
 from pixelmill.sources import folders
 
+# Small row groups let Spark split even a few files into one share per core.
+SPLITTABLE = {"parquet.block.size": 2 * 2**20}
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Where a folder of tables keeps the one called ``name``; it may be a file or a folder."""
@@ -18,7 +21,6 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_parquet(spark: SparkSession, path: str, layout: str) -> DataFrame:
     """Read ``path`` with one of the layouts in ``schemas.TABLES``."""
-    set_defaults(spark, WIDE_ROW_SETTINGS)
     return spark.read.schema(TABLES[layout]).parquet(path)
 
 
@@ -31,7 +33,6 @@ def read_stream(
     spark: SparkSession, path: str, layout: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Follow a folder that Parquet files arrive in; a single file counts as one arrival."""
-    set_defaults(spark, WIDE_ROW_SETTINGS)
     reader = spark.readStream.schema(TABLES[layout])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -42,9 +43,11 @@ def read_stream(
     return reader.parquet(path)
 
 
-def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def store(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), options: Mapping | None = None
+) -> DataFrame:
     """Write a new table and return it as read back. An existing path is never replaced."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.options(**options or {}).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -56,6 +59,18 @@ def write_tables(spark: SparkSession, tables_dir: str, tables: Mapping[str, Data
     run_together(spark, *writes)
 
 
+def publish_tables(spark: SparkSession, tables_dir: str, tables: Mapping[str, DataFrame]) -> None:
+    """``write_tables`` for a job that may be restarted: a table appears whole, and then stays."""
+
+    def publish(rows, path):
+        if not folders.exists(spark, path):
+            with folders.draft_of(spark, path) as draft:
+                rows.write.parquet(draft)
+
+    paths = (table_path(tables_dir, name) for name in tables)
+    run_together(spark, *(partial(publish, *pair) for pair in zip(tables.values(), paths)))
+
+
 def check_columns(rows: DataFrame, layout: str, columns: Sequence[str]) -> None:
     """Raise unless ``rows`` has the named columns with the types that the layout gives them."""
     expected, found = StructType.fromDDL(TABLES[layout]), dict(rows.dtypes)
