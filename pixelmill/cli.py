@@ -6,18 +6,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pixelmill.model import RateSchedule
+from pixelmill.model import Learner, RateSchedule
 from pixelmill.operators import batching, evaluation
 from pixelmill.operators.dataset import packed_examples
-from pixelmill.operators.gradients import Learner
 from pixelmill.plans import experiments, head, ingest, resume, scoring, tuning
 from pixelmill.plans.history import History
 from pixelmill.plans.training import Recipe, RunSettings
 from pixelmill.queries import SEED
 from pixelmill.queries.catalog import all_queries
 from pixelmill.session import build_session
+from pixelmill.sources.checkpoints import Checkpoint
 from pixelmill.sources.models import load_adam_state, load_model
-from pixelmill.sources.records import read_record_folder
+from pixelmill.sources.records import follow_record_folder, read_record_folder
 from pixelmill.sources.tables import read_parquet, read_stream
 from pixelmill.streaming import images as image_streams
 from pixelmill.streaming import monitors
@@ -37,6 +37,10 @@ def _widths(text):
     return tuple(int(width) for width in text.split("-"))
 
 
+def _branches(text):
+    return _widths(text) if "-" in text else int(text)
+
+
 def _path(what):
     return {"required": True, "metavar": "PATH", "help": what}
 
@@ -48,9 +52,11 @@ MODEL = {
     "--model": {"required": True, "help": "name of the model in that table"},
 }
 FILES = {
-    "--files": _path("folder of binary batch files"),
+    "--files": _path("binary batch files: a folder, a pattern or one file"),
+    "--root": {"metavar": "PATH", "help": "know files by their path below this folder"},
     "--as-table": {"action": "store_true", "help": "--files is a Parquet table of the files"},
 }
+CLASSES = {"--n-classes": {"type": int, "default": Recipe.n_classes}}
 SEEDED = {"--seed": {"type": int, "default": SEED, "help": "fixes every random choice"}}
 BATCHED = {"--batch-size": {"type": int, "default": RunSettings.batch_size}}
 EPOCHS = {"--epochs": {"type": int, "default": RunSettings.epochs, "help": "epochs in all"}}
@@ -59,9 +65,12 @@ TRAINING = {
     **SEEDED,
     **BATCHED,
     **EPOCHS,
-    "--batches-per-update": {"type": int, "help": "by default it grows with the data"},
+    **CLASSES,
+    "--batches-per-update": {"type": int, "default": RunSettings.batches_per_update},
+    "--updates-per-round": {"type": int, "default": RunSettings.updates_per_round},
     "--precision": {"choices": PRECISIONS, "default": RunSettings.precision},
     "--widths": {"type": _widths, "default": Recipe.widths, "help": "such as 128-64-32"},
+    "--branches": {"type": _branches, "default": Recipe.branches, "help": "such as 3 or 2-4-1"},
     "--dropout": {"type": float, "default": Recipe.dropout},
     "--rate": {"type": float, "default": RateSchedule.start, "help": "starting learning rate"},
     "--milestones": {"type": int, "nargs": "*", "default": RateSchedule.milestones},
@@ -89,10 +98,10 @@ def command(*option_groups: dict):
     return register
 
 
-@command(FILES, OUTPUT)
+@command(FILES, OUTPUT, CLASSES)
 def ingest_records(spark, args):
     """Decode batch files into a growing image table, setting bad records aside."""
-    ingest.ingest_records(_files(spark, args), args.output)
+    ingest.ingest_records(_files(spark, args), args.output, args.n_classes)
     return ingest.read_ingested(spark, args.output, "images").groupBy("split").count()
 
 
@@ -128,13 +137,25 @@ def evaluate_model(spark, args):
     return evaluation.evaluate_model(_images(spark, args), _model(spark, args), args.seed)
 
 
+@command(IMAGES, MODEL)
+def model_metrics(spark, args):
+    """Report a stored model's accuracy, top-three accuracy, loss and Brier score on each split."""
+    return evaluation.model_metrics(_images(spark, args), _model(spark, args))
+
+
 @command(IMAGES, OUTPUT, NAMED, TRAINING)
 def fit(spark, args):
     """Train a classifier on an image table, and store it with its logs."""
-    packed = packed_examples(_images(spark, args))
+    packed = packed_examples(_images(spark, args), n_classes=args.n_classes)
     return experiments.fit(packed, args.output, args.name, _recipe(args), _settings(args))
 
 
+@command(IMAGES, OUTPUT)
+def resume_run(spark, args):
+    """Finish the stopped run in the output folder, with the settings that it recorded."""
+    return experiments.resume(_images(spark, args), args.output)
+
+
 @command(FILES, OUTPUT, NAMED, TRAINING)
 def train_and_evaluate(spark, args):
     """Run the whole experiment, from batch files to a stored model, its logs and its curves."""
@@ -151,7 +172,7 @@ def train_and_evaluate(spark, args):
     {
         "--adam-state": {"metavar": "PATH", "help": "moments to start from; zero by default"},
         "--first-epoch": {"type": int, "default": 0},
-        "--updates-per-epoch": {"type": int, "default": 2},
+        "--updates-per-epoch": {"type": int, "help": "by default one per batch"},
     },
 )
 def continue_training(spark, args):
@@ -162,15 +183,15 @@ def continue_training(spark, args):
         if args.adam_state:
             state = read_parquet(spark, args.adam_state, "adam_state")
             learner = Learner(learner.model, load_adam_state(state, learner.model))
-        start = resume.Checkpoint(learner, args.first_epoch)
+        start = Checkpoint(learner, args.first_epoch)
     sizes = (args.updates_per_epoch, args.batch_size)
     return resume.continue_training(_images(spark, args), args.output, args.epochs, start, *sizes)
 
 
-@command(IMAGES, MODEL, OUTPUT)
+@command(IMAGES, MODEL, OUTPUT, {"--max-passes": {"type": int, "default": head.MAX_PASSES}})
 def refit_head(spark, args):
     """Fit and store a new head on a stored model's frozen blocks."""
-    return head.refit_head(_images(spark, args), _model(spark, args), args.output)
+    return head.refit_head(_images(spark, args), _model(spark, args), args.output, args.max_passes)
 
 
 @command(
@@ -196,9 +217,16 @@ def compare_augmentations(spark, args):
 
 
 @command(IMAGES, TRAINING)
+def compare_parallelism(spark, args):
+    """Train in parallel and strictly batch after batch, and compare the two by epoch."""
+    return tuning.compare_parallelism(_images(spark, args), _recipe(args), _settings(args))
+
+
+@command(IMAGES, OUTPUT, TRAINING)
 def compare_architectures(spark, args):
     """Train the basic and the enhanced network and compare their peak test accuracy."""
-    return tuning.compare_architectures(_images(spark, args), _recipe(args), _settings(args))
+    setup = (_recipe(args), _settings(args))
+    return tuning.compare_architectures(_images(spark, args), args.output, *setup)
 
 
 @command(
@@ -206,6 +234,7 @@ def compare_architectures(spark, args):
     {
         "--step-logs": {"nargs": "*", "default": (), "metavar": "PATH"},
         "--epoch-logs": {"nargs": "*", "default": (), "metavar": "PATH"},
+        "--compact": {"action": "store_true", "help": "also rewrite the history as one part"},
     },
 )
 def merge_history(spark, args):
@@ -215,16 +244,25 @@ def merge_history(spark, args):
         [read_parquet(spark, path, "train_steps") for path in args.step_logs],
         [read_parquet(spark, path, "train_epochs") for path in args.epoch_logs],
     )
+    if args.compact:
+        history.compact()
     return history.progress()
 
 
-@command({"--files": _path("folder where Parquet tables of batch files arrive")}, OUTPUT, STREAMING)
+@command(FILES, OUTPUT, STREAMING)
 def stream_ingest(spark, args):
-    """Decode batch files as they arrive."""
-    files = read_stream(spark, args.files, "record_files")
+    """Decode batch files as they arrive in a folder."""
+    files = _arriving_files(spark, args)
     image_streams.ingest_records(files, args.output, args.every).awaitTermination()
 
 
+@command(FILES, MODEL, OUTPUT, STREAMING)
+def stream_classify(spark, args):
+    """Classify the records of batch files as they arrive in a folder."""
+    files, model = _arriving_files(spark, args), _model(spark, args)
+    image_streams.classify_records(files, model, args.output, args.every).awaitTermination()
+
+
 @command(IMAGES, MODEL, {"--classes": _path("Parquet table of class names")}, OUTPUT, STREAMING)
 def stream_scores(spark, args):
     """Classify images as they arrive."""
@@ -287,7 +325,13 @@ def _images(spark: SparkSession, args) -> DataFrame:
 def _files(spark: SparkSession, args) -> DataFrame:
     if args.as_table:
         return read_parquet(spark, args.files, "record_files")
-    return read_record_folder(spark, args.files)
+    return read_record_folder(spark, args.files, args.root)
+
+
+def _arriving_files(spark: SparkSession, args) -> DataFrame:
+    if args.as_table:
+        return read_stream(spark, args.files, "record_files")
+    return follow_record_folder(spark, args.files, args.root)
 
 
 def _model(spark: SparkSession, args):
@@ -296,9 +340,10 @@ def _model(spark: SparkSession, args):
 
 def _recipe(args) -> Recipe:
     schedule = RateSchedule(args.rate, tuple(args.milestones), args.decay)
-    return Recipe(args.widths, args.dropout, schedule)
+    shape = {"branches": args.branches, "n_classes": args.n_classes}
+    return Recipe(args.widths, args.dropout, schedule, **shape)
 
 
 def _settings(args) -> RunSettings:
     sizes = (args.epochs, args.batch_size, args.batches_per_update)
-    return RunSettings(args.seed, *sizes, args.precision)
+    return RunSettings(args.seed, *sizes, args.precision, args.updates_per_round)

@@ -5,6 +5,7 @@ from collections.abc import Iterator, Sequence
 
 from pyspark import keyword_only, ml
 from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,22 +15,33 @@ from pixelmill.operators.dataset import packed_examples
 from pixelmill.operators.staging import stage
 from pixelmill.plans.training import Recipe, RunSettings, train
 from pixelmill.schemas import TRAIN
+from pixelmill.sources.models import load_models, save_model
+from pixelmill.sources.tables import read_table
 
 
 def _param(name, doc, converter):
     return Param(Params._dummy(), name, doc, converter)
 
 
-class GatedClassifierModel(ml.Model):
+class GatedClassifierModel(ml.Model, MLReadable, MLWritable):
     """Adds ``logits`` and ``prediction`` to an image table; both are null for an invalid image.
 
-    ``model`` is stored and loaded as a table, with ``pixelmill.sources.models``.
+    It saves and loads like any stage of a pipeline; its folder holds a ``model_params`` table.
     """
 
     def __init__(self, model: Model):
         super().__init__()
         self.model = model
 
+    def write(self) -> DefaultParamsWriter:
+        """A writer of the stage's metadata and its tensors."""
+        return _ModelWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        """A reader of what ``write`` stores."""
+        return _ModelReader(cls)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         image = F.when(pictures.is_valid(F.col("image")), F.col("image"))
         scored = dataset.withColumn("logits", inference.logits(image, self.model))
@@ -37,17 +49,30 @@ class GatedClassifierModel(ml.Model):
         return scored.withColumn("prediction", scores.prediction(F.col("logits")).cast("double"))
 
 
+class _ModelWriter(DefaultParamsWriter):
+    def saveImpl(self, path):
+        super().saveImpl(path)
+        save_model(self.sparkSession, path, self.instance.model)
+
+
+class _ModelReader(DefaultParamsReader):
+    def load(self, path):
+        (model,) = load_models(read_table(self.sparkSession, path, "model_params"))
+        return GatedClassifierModel(model)._resetUid(self.loadMetadata(path, self.sparkSession)["uid"])
+
+
 class GatedClassifier(ml.Estimator):
     """Trains the gated classifier on the train examples of an image table."""
 
     widths = _param("widths", "output channels of each block", TypeConverters.toListInt)
+    branches = _param("branches", "of each block, or one for all", TypeConverters.toListInt)
+    numClasses = _param("numClasses", "labels run from 0 to below this", TypeConverters.toInt)
     dropout = _param("dropout", "share of values dropped in training", TypeConverters.toFloat)
     learningRate = _param("learningRate", "Adam's starting rate", TypeConverters.toFloat)
     epochs = _param("epochs", "passes over the train examples", TypeConverters.toInt)
     batchSize = _param("batchSize", "images that are normalised together", TypeConverters.toInt)
-    batchesPerUpdate = _param(
-        "batchesPerUpdate", "batches that share an update; 0 follows the data", TypeConverters.toInt
-    )
+    batchesPerUpdate = _param("batchesPerUpdate", "batches per update", TypeConverters.toInt)
+    updatesPerRound = _param("updatesPerRound", "updates computed at once", TypeConverters.toInt)
     seed = _param("seed", "fixes weights, order, augmentation and dropout", TypeConverters.toInt)
 
     @keyword_only
@@ -55,11 +80,14 @@ class GatedClassifier(ml.Estimator):
         super().__init__()
         self._setDefault(
             widths=list(Recipe.widths),
+            branches=[Recipe.branches],
+            numClasses=Recipe.n_classes,
             dropout=Recipe.dropout,
             learningRate=RateSchedule.start,
             epochs=RunSettings.epochs,
             batchSize=RunSettings.batch_size,
-            batchesPerUpdate=0,
+            batchesPerUpdate=RunSettings.batches_per_update,
+            updatesPerRound=RunSettings.updates_per_round,
             seed=0,
         )
         self._set(**params)
@@ -68,16 +96,17 @@ class GatedClassifier(ml.Estimator):
         self, dataset: DataFrame, paramMaps: Sequence[dict]
     ) -> Iterator[tuple[int, GatedClassifierModel]]:
         """Fit a model per parameter map; maps with equal run settings train side by side."""
-        groups = defaultdict(dict)
+        by_classes = defaultdict(lambda: defaultdict(dict))
         for index, params in enumerate(paramMaps):
             settings, recipe = self.copy(params)._setup()
-            groups[settings][f"candidate{index}"] = index, recipe
+            by_classes[recipe.n_classes][settings][index] = recipe
         fitted = []
-        with stage(packed_examples(dataset, TRAIN)) as data:
-            for settings, group in groups.items():
-                recipes = {name: recipe for name, (_, recipe) in group.items()}
-                for name, run in train(data, recipes, settings, watch=()).items():
-                    fitted.append((group[name][0], GatedClassifierModel(run.model)))
+        for n_classes, groups in by_classes.items():
+            with stage(packed_examples(dataset, TRAIN, n_classes)) as data:
+                for settings, group in groups.items():
+                    recipes = {f"candidate{index}": recipe for index, recipe in group.items()}
+                    runs = train(data, recipes, settings, watch=()).values()
+                    fitted += zip(group, (GatedClassifierModel(run.model) for run in runs))
         return iter(fitted)
 
     def _fit(self, dataset: DataFrame) -> GatedClassifierModel:
@@ -85,8 +114,9 @@ class GatedClassifier(ml.Estimator):
 
     def _setup(self):
         get = self.getOrDefault
-        settings = RunSettings(
-            get("seed"), get("epochs"), get("batchSize"), get("batchesPerUpdate") or None
-        )
-        schedule = RateSchedule(get("learningRate"))
-        return settings, Recipe(tuple(get("widths")), get("dropout"), schedule)
+        sizes = (get("epochs"), get("batchSize"), get("batchesPerUpdate"))
+        settings = RunSettings(get("seed"), *sizes, updates_per_round=get("updatesPerRound"))
+        widths, branches = tuple(get("widths")), tuple(get("branches"))
+        branches = branches[0] if len(branches) == 1 else branches
+        schedule, n_classes = RateSchedule(get("learningRate")), get("numClasses")
+        return settings, Recipe(widths, get("dropout"), schedule, branches=branches, n_classes=n_classes)

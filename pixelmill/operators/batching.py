@@ -3,9 +3,10 @@
 Positions are worked out on ids alone; pixels are joined on only where a result needs them.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelmill.functions import pictures
@@ -13,13 +14,22 @@ from pixelmill.functions.draws import shuffle_key
 from pixelmill.functions.scores import is_label, is_split
 from pixelmill.operators.augment import FLIP_AND_JITTER, Augmentation, augment
 from pixelmill.operators.dataset import examples, valid_images
-from pixelmill.operators.ordering import RowOrder, either_order, id_order, number_rows, random_order
+from pixelmill.operators.ordering import (
+    RowOrder,
+    count_reached,
+    either_order,
+    id_order,
+    number_rows,
+    random_order,
+)
 from pixelmill.operators.relational import materialize
 from pixelmill.schemas import TEST, TRAIN
 from pixelmill.session import parallelism
 
 BATCH_SIZE = 50
 MAX_BROADCAST_PLACES = 1_000_000
+ROWS_PER_STRETCH = 50_000
+MAX_STRETCHES = 100_000
 
 
 def source_order() -> RowOrder:
@@ -27,9 +37,9 @@ def source_order() -> RowOrder:
     return id_order(F.col("image_id"))
 
 
-def shuffled_order(seed: int, epoch: int | str) -> RowOrder:
+def shuffled_order(seed: int, epoch: int | str, n_rows: int) -> RowOrder:
     """A random order that depends only on the seed, the ids and the epoch or epoch column."""
-    return random_order(shuffle_key(seed, epoch))
+    return random_order(shuffle_key(seed, epoch), n_rows)
 
 
 def batch_places(ids: DataFrame, batch_size: int, order: RowOrder) -> DataFrame:
@@ -46,10 +56,33 @@ def batch_places(ids: DataFrame, batch_size: int, order: RowOrder) -> DataFrame:
     )
 
 
-def join_places(rows: DataFrame, places: DataFrame, n_places: int) -> DataFrame:
-    """Attach places by ``image_id``; while they are few enough to broadcast, no pixels move."""
-    strategy = "broadcast" if n_places <= MAX_BROADCAST_PLACES else "shuffle_hash"
-    return rows.join(places.hint(strategy), "image_id")
+def gather_batches(
+    rows: DataFrame,
+    ids: DataFrame,
+    n_rows: int,
+    batch_size: int,
+    order: RowOrder,
+    fields: Sequence[Column | str],
+) -> DataFrame:
+    """One row per batch of one split: ``batch_id`` and the ``fields`` of its ``members`` in order.
+
+    ``ids`` holds the stored ``split`` and ``image_id`` of the ``n_rows`` rows. From these alone, the
+    order is cut into at most ``MAX_STRETCHES`` stretches of whole batches. The wide rows then go to
+    their stretch by key range, in one shuffle, and are sorted and cut into batches there.
+    """
+    tasks = min(max(parallelism(rows.sparkSession), n_rows // ROWS_PER_STRETCH), MAX_STRETCHES)
+    per_stretch = max(1, math.ceil(n_rows / batch_size / tasks))
+    key = (order.key, F.col("image_id"))
+    is_bound = f"position > 0 AND position % {per_stretch * batch_size} = 0"
+    bounds = sorted(batch_places(ids, batch_size, order).where(is_bound).select(*key).collect())
+
+    routed = rows.withColumn("stretch", count_reached(bounds, *key))
+    rank = F.row_number().over(Window.partitionBy("stretch").orderBy(*key)) - 1
+    ranked = routed.repartitionById(tasks, "stretch").withColumn("rank", rank)
+    batch_id = F.expr(f"stretch * {per_stretch}L + rank div {batch_size} AS batch_id")
+    members = F.sort_array(F.collect_list("member")).alias("members")
+    batches = ranked.withColumn("member", F.struct("rank", *fields)).groupBy("stretch", batch_id)
+    return batches.agg(members).drop("stretch")
 
 
 def assign_batches(
@@ -67,7 +100,7 @@ def shuffle_epoch(images: DataFrame, seed: int, epochs: Sequence[int]) -> DataFr
     """Each train example's ``position`` in each of the given epochs."""
     ids = materialize(examples(images, TRAIN).select("image_id", "label"))
     visits = ids.select(F.explode(F.lit(list(epochs))).alias("epoch"), "*")
-    order = shuffled_order(seed, "epoch")
+    order = shuffled_order(seed, "epoch", ids.count())
     return number_rows(visits, ["epoch"], order, ["image_id"]).drop("group_size")
 
 
@@ -99,9 +132,14 @@ def load_splits(
 
     One row per example with its ``position``, ``batch_id``, draws and ``tensor`` in 0..1.
     """
-    is_train = F.col("split") == TRAIN
-    order = either_order(is_train, shuffled_order(seed, epoch), source_order())
-    placed = _with_batches(examples(images), batch_size, order)
+    chosen = examples(images).select("image_id", "split", "label", "image")
+    ids, is_train = materialize(chosen.select("split", "image_id")), F.col("split") == TRAIN
+    n_rows = ids.count()
+    order = either_order(is_train, shuffled_order(seed, epoch, n_rows), source_order())
+    places = batch_places(ids, batch_size, order).select("image_id", "position", "batch_id")
+    # While the places are few enough to broadcast, no pixels move.
+    strategy = "broadcast" if n_rows <= MAX_BROADCAST_PLACES else "merge"
+    placed = chosen.join(places.hint(strategy), "image_id")
     return augment(placed, F.when(is_train, augmentation.draws(seed, epoch)), as_tensor=True)
 
 
@@ -114,7 +152,7 @@ def first_batch(
 ) -> DataFrame:
     """Train batch 0 of ``load_splits``, found by a top-k instead of ordering the whole split."""
     keyed = examples(images, TRAIN).select(
-        shuffled_order(seed, epoch).key.alias("key"), "image_id", "label", "image"
+        shuffle_key(seed, epoch).alias("key"), "image_id", "label", "image"
     )
     # Every task hands on one batch of candidates, so their number must not grow with the table.
     tasks = keyed.coalesce(parallelism(images.sparkSession))
@@ -128,19 +166,12 @@ def first_batch(
 
 def load_test_batches(images: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """The test examples in source order, with one row of dense, scaled data per batch."""
-    placed = _with_batches(examples(images, TEST), batch_size, source_order())
-    members = F.struct("image_id", "label", "image.data")
-    batches = placed.groupBy("batch_id").agg(F.sort_array(F.collect_list(members)).alias("rows"))
-    return batches.select(
+    chosen = examples(images, TEST).select("split", "image_id", "label", "image.data")
+    ids, fields = materialize(chosen.select("split", "image_id")), ["image_id", "label", "data"]
+    return gather_batches(chosen, ids, ids.count(), batch_size, source_order(), fields).select(
         "batch_id",
-        F.size("rows").alias("n"),
-        F.col("rows.image_id").alias("image_ids"),
-        F.col("rows.label").alias("labels"),
-        pictures.scaled(F.flatten("rows.data")).alias("data"),
+        F.size("members").alias("n"),
+        F.col("members.image_id").alias("image_ids"),
+        F.col("members.label").alias("labels"),
+        pictures.scaled(F.flatten("members.data")).alias("data"),
     )
-
-
-def _with_batches(chosen, batch_size, order):
-    ids = materialize(chosen.select("split", "image_id"))
-    places = batch_places(ids, batch_size, order).select("image_id", "position", "batch_id")
-    return join_places(chosen.select("image_id", "split", "label", "image"), places, ids.count())

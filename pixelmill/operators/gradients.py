@@ -1,12 +1,15 @@
-"""Synchronous data-parallel training steps.
+"""Synchronous data-parallel training rounds.
 
-One Spark job runs all the batches of an update in train mode under the same weights and adds up
-their gradients. The optimiser then moves once, by the gradient of the mean loss over all of their
-images (Goyal et al., 2017). Several learners can share the job, and so the reading of the batches.
+A round is one Spark job that computes the gradients of several updates side by side; the optimiser
+then makes those updates in order. The later gradients are thus a few updates old, and to make up
+for that, each is taken at the weights that the last move points to for its turn (Chen et al.,
+2018). Several batches may share an update, by the gradient of their mean loss (Goyal et al., 2017).
+Several learners can share the job, and so the reading of the batches.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -15,14 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelmill.kernels import arrow, color, network
-from pixelmill.model import (
-    MAX_MODEL_VALUES,
-    NORM_MOMENTUM,
-    AdamState,
-    Model,
-    RateSchedule,
-    is_trainable,
-)
+from pixelmill.model import MAX_MODEL_VALUES, NORM_MOMENTUM, Learner, is_trainable
 from pixelmill.operators.sums import PIECES, Sums, task_count
 from pixelmill.tasks import map_in_arrow
 
@@ -30,78 +26,86 @@ LOSSES = "run_id STRING, batch_id BIGINT, n BIGINT, lr DOUBLE, loss DOUBLE"
 LOSS_COLUMNS = ["run_id", "batch_id", "n", "lr", "loss"]
 MAX_FETCHED_LOSSES = 1024
 BATCHES_PER_TASK = 1000
+UPDATES_PER_ROUND = 8
+MAX_ROUND_VALUES = 2 * MAX_MODEL_VALUES  # all gradients of a round, which are fetched together
 
 LossSink = Callable[[pa.Table | DataFrame], None]
 
 
-@dataclass(frozen=True)
-class Learner:
-    """A model in training. ``draws`` names the member field to augment by, if any."""
-
-    model: Model
-    adam: AdamState = field(default_factory=AdamState)
-    schedule: RateSchedule = RateSchedule()
-    dropout: float = 0.0
-    draws: str | None = None
-
-
 @dataclass(frozen=True)
 class PassOptions:
-    """Epoch and seed fix the rate and the dropout masks; ``backward`` asks for gradients."""
+    """Epoch and seed fix the rate and the dropout masks; ``backward`` asks for gradients.
+
+    Without ``batches_per_update``, all batches of a round share one update.
+    """
 
     epoch: int = 0
     seed: int = 0
     precision: str = "float64"
+    batches_per_update: int | None = None
     backward: bool = True
 
 
 class PassTotals(NamedTuple):
-    """One learner's results over some batches.
+    """One learner's results over the batches of one update.
 
-    Loss, gradients and ``average`` statistics are means over the images. ``running`` holds the
-    model's running statistics after moving once per batch, in batch order.
+    Loss, gradients and ``average`` statistics are means over the images. ``recent`` is what the
+    batches, in their order, add to the running statistics.
     """
 
     n: int
+    n_batches: int
     loss: float
     gradients: network.Weights
-    running: network.Weights
+    recent: network.Weights
     average: network.Weights
 
+    def running(self, before: network.Weights) -> network.Weights:
+        """The running statistics after moving once per batch."""
+        kept = (1 - NORM_MOMENTUM) ** self.n_batches
+        return {name: kept * before[name] + added for name, added in self.recent.items()}
 
-def run_batches(
+
+def run_round(
     batches: DataFrame,
     n_batches: int,
     learners: Sequence[Learner],
     options: PassOptions = PassOptions(),
     log_losses: LossSink | None = None,
-) -> list[PassTotals]:
-    """Run the ``n_batches`` stacked batches of one update through each learner in train mode.
+) -> list[list[PassTotals]]:
+    """Run a round's ``n_batches`` stacked batches in train mode: totals by update and learner.
 
     ``log_losses`` gets every batch's loss as rows of ``LOSSES``: fetched along with the gradients
     if they are few, else as a DataFrame that is valid during the call.
     """
-    spark = batches.sparkSession
-    sums, tasks = Sums(_shapes(learners)), task_count(spark, n_batches, 1, BATCHES_PER_TASK)
-    if sum(each.model.size for each in learners) > MAX_MODEL_VALUES:
-        raise ValueError("these models are too large to be broadcast together; train fewer at once")
-    tensors = [each.model.weights_as(options.precision) for each in learners]
-    weights = spark.sparkContext.broadcast(tensors)
-    task = _GradientTask(weights, learners, n_batches, options)
+    spark, per_update = batches.sparkSession, options.batches_per_update or n_batches
+    sizes = [min(per_update, n_batches - first) for first in range(0, n_batches, per_update)]
+    n_values = sum(each.model.size for each in learners)
+    if n_values > MAX_MODEL_VALUES or len(sizes) * n_values > MAX_ROUND_VALUES:
+        raise ValueError("too many values for one round; train fewer models or updates at once")
+    shapes = _shapes(learners)
+    sums = Sums({(update, *key): shapes[key] for update in range(len(sizes)) for key in shapes})
+    tasks = task_count(spark, n_batches, 1, BATCHES_PER_TASK)
+    sharing = min(tasks, per_update)
+    shared = spark.sparkContext.broadcast([_course(each, len(sizes), options) for each in learners])
+    task = _GradientTask(shared, learners, sizes, options)
     results = map_in_arrow(batches.coalesce(tasks), task.run, f"{PIECES}, {LOSSES}")
     try:
-        if sums.can_fetch(tasks) and n_batches * len(learners) <= MAX_FETCHED_LOSSES:
+        if sums.can_fetch(sharing) and n_batches * len(learners) <= MAX_FETCHED_LOSSES:
             _fetch(results, sums, log_losses)
         else:
-            _reduce_on_cluster(results, sums, tasks, log_losses)
+            _reduce_on_cluster(results, sums, sharing, log_losses)
     finally:
-        weights.destroy()
-    return [_totals(sums, index, each.model, n_batches) for index, each in enumerate(learners)]
+        shared.destroy()
+    return [
+        [_totals(sums, (update, index), each.model, size) for index, each in enumerate(learners)]
+        for update, size in enumerate(sizes)
+    ]
 
 
 def apply_update(learner: Learner, totals: PassTotals, epoch: int = 0) -> Learner:
     """The learner after one Adam update at the epoch's rate, with its moved running statistics."""
-    model = learner.model.with_tensors(totals.running)
+    model = learner.model.with_tensors(totals.running(learner.model.weights))
     model, adam = learner.adam.step(model, totals.gradients, learner.schedule.at(epoch))
     return replace(learner, model=model, adam=adam)
 
@@ -111,16 +115,23 @@ def _shapes(learners):
     for index, learner in enumerate(learners):
         shapes[index, "n"] = shapes[index, "loss"] = ()
         for name, tensor in learner.model.weights.items():
-            for kind in ("gradient",) if is_trainable(name) else ("running", "average"):
+            for kind in ("gradient",) if is_trainable(name) else ("recent", "average"):
                 shapes[index, kind, name] = tensor.shape
     return shapes
 
 
+def _course(learner, n_updates, options):
+    """A learner's weights, and the move that each of the round's updates is expected to make."""
+    moves = learner.adam.last_move(learner.schedule.at(options.epoch)) if n_updates > 1 else {}
+    moves = {name: move.astype(options.precision) for name, move in moves.items()}
+    return learner.model.weights_as(options.precision), moves
+
+
 class _GradientTask:
-    """What one task does: run its batches, then hand on their sums and their losses."""
+    """What one task does: run its batches, then hand on their sums by update and their losses."""
 
-    def __init__(self, weights, learners, n_batches, options):
-        self.weights, self.n_batches, self.options = weights, n_batches, options
+    def __init__(self, courses, learners, sizes, options):
+        self.courses, self.sizes, self.options = courses, sizes, options
         self.shapes = _shapes(learners)
         self.settings = [
             (each.model.name, each.schedule.at(options.epoch), each.dropout, each.draws)
@@ -129,38 +140,44 @@ class _GradientTask:
 
     def run(self, arrow_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrow.keep_freed_memory()
-        sums, losses = Sums(self.shapes), []
+        by_update, losses = defaultdict(lambda: Sums(self.shapes)), []
         for rows in arrow_batches:
-            for batch_id, turn, members in zip(rows["batch_id"], rows["turn"], rows["members"]):
-                losses.extend(self.run_batch(batch_id.as_py(), turn.as_py(), members.values, sums))
+            places = zip(rows["batch_id"].to_pylist(), rows["turn"].to_pylist())
+            for (batch_id, turn), members in zip(places, rows["members"]):
+                losses.extend(self.run_batch(batch_id, turn, members.values, by_update))
         if losses:
-            both = [pa.table(sums.to_pieces()), pa.Table.from_pylist(losses)]
+            pieces = [sums.to_pieces(at * len(sums.vector)) for at, sums in by_update.items()]
+            both = [pa.Table.from_batches(pieces), pa.Table.from_pylist(losses)]
             yield from pa.concat_tables(both, promote_options="default").to_batches()
 
-    def run_batch(self, batch_id, turn, members, sums):
+    def run_batch(self, batch_id, turn, members, by_update):
         labels, plain = members.field("label").to_numpy(), arrow.unpack(members.field("pixels"))
         inputs, n, options = {None: plain}, len(labels), self.options
+        update, place = divmod(turn, self.sizes[0])
+        # The recurrence of the running statistics unrolls to a sum, with this share per batch.
+        share = NORM_MOMENTUM * (1 - NORM_MOMENTUM) ** (self.sizes[update] - 1 - place)
         for index, (run_id, rate, dropout, draws) in enumerate(self.settings):
             if draws not in inputs:
                 drawn = arrow.augmentation_draws(members.field(draws))
                 inputs[draws] = color.augment(plain, *drawn)
             masks = np.random.default_rng([options.seed, options.epoch, batch_id])
+            weights, moves = self.courses.value[index]
+            ahead = {name: weights[name] + update * move for name, move in moves.items()}
             result = network.train_pass(
-                self.weights.value[index], inputs[draws], labels, dropout, masks, options.backward
+                weights | ahead, inputs[draws], labels, dropout, masks, options.backward
             )
-            self.add(sums, index, result, n, turn)
+            _add(by_update[update], index, result, n, share)
             yield dict(zip(LOSS_COLUMNS, (run_id, batch_id, n, rate, result.loss / n)))
 
-    def add(self, sums, index, result, n, turn):
-        # The recurrence of the running statistics unrolls to a sum, with this share per batch.
-        share = NORM_MOMENTUM * (1 - NORM_MOMENTUM) ** (self.n_batches - 1 - turn)
-        sums.add((index, "n"), n)
-        sums.add((index, "loss"), result.loss)
-        for name, gradient in result.gradients.items():
-            sums.add((index, "gradient", name), gradient)
-        for name, statistic in result.statistics.items():
-            sums.add((index, "running", name), share * statistic)
-            sums.add((index, "average", name), n * statistic)
+
+def _add(sums, index, result, n, share):
+    sums.add((index, "n"), n)
+    sums.add((index, "loss"), result.loss)
+    for name, gradient in result.gradients.items():
+        sums.add((index, "gradient", name), gradient)
+    for name, statistic in result.statistics.items():
+        sums.add((index, "recent", name), share * statistic)
+        sums.add((index, "average", name), n * statistic)
 
 
 def _fetch(results, sums, log_losses):
@@ -180,14 +197,15 @@ def _reduce_on_cluster(results, sums, tasks, log_losses):
         results.unpersist()
 
 
-def _totals(sums, index, model, n_batches):
-    n, kept = int(sums[index, "n"]), (1 - NORM_MOMENTUM) ** n_batches
+def _totals(sums, key, model, n_batches):
+    n = int(sums[*key, "n"])
     trainable = [name for name in model.weights if is_trainable(name)]
     statistics = [name for name in model.weights if not is_trainable(name)]
     return PassTotals(
         n,
-        float(sums[index, "loss"]) / n,
-        {name: sums[index, "gradient", name] / n for name in trainable},
-        {name: kept * model.weights[name] + sums[index, "running", name] for name in statistics},
-        {name: sums[index, "average", name] / n for name in statistics},
+        n_batches,
+        float(sums[*key, "loss"]) / n,
+        {name: sums[*key, "gradient", name] / n for name in trainable},
+        {name: sums[*key, "recent", name] for name in statistics},
+        {name: sums[*key, "average", name] / n for name in statistics},
     )

@@ -5,6 +5,7 @@ buckets' sizes are accumulated. The input is read once for the rows and again fo
 pass it through ``relational.materialize`` if it is costly to compute.
 """
 
+import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -13,41 +14,41 @@ from pyspark.sql import functions as F
 
 from pixelmill.functions.draws import KEY_BITS
 
-RANDOM_BUCKET_BITS = 12
-ID_BUCKET_BITS = 14
-REGION_BITS = 25
+BUCKET_ROW_BITS = 14
+MIN_RANDOM_BUCKET_BITS = 8
+REGION_BITS = 17  # one task accumulates the sizes of at most 2 ** REGION_BITS buckets
 SHARE_BUCKETS = 4096
 
 
 class RowOrder(NamedTuple):
-    """A sort key, a bucket that never falls as the key rises, and if buckets are surely few."""
+    """A sort key, a bucket that never falls as the key rises, and the buckets' bits if known."""
 
     key: Column
     bucket: Column
-    few_buckets: bool
+    bucket_bits: int | None
 
 
 def id_order(key: Column) -> RowOrder:
     """Order by a whole number that is unique within its group.
 
-    However the numbers cluster, uniqueness limits a bucket to ``2 ** ID_BUCKET_BITS`` rows. Sparse
-    numbers make many buckets, so these are in turn accumulated by regions of ``2 ** REGION_BITS``.
+    However the numbers cluster, uniqueness limits a bucket to ``2 ** BUCKET_ROW_BITS`` rows.
     """
-    return RowOrder(key, F.shiftright(key, ID_BUCKET_BITS), few_buckets=False)
+    return RowOrder(key, F.shiftright(key, BUCKET_ROW_BITS), None)
 
 
-def random_order(key: Column) -> RowOrder:
-    """Order by a ``draws.random_key``, whose leading bits make equally filled buckets."""
-    return RowOrder(key, F.shiftright(key, KEY_BITS - RANDOM_BUCKET_BITS), few_buckets=True)
+def random_order(key: Column, n_rows: int) -> RowOrder:
+    """Order by a ``draws.random_key``, whose leading bits make equally filled buckets.
+
+    Their number follows ``n_rows``, so that each holds at most about ``2 ** BUCKET_ROW_BITS``.
+    """
+    bits = max(MIN_RANDOM_BUCKET_BITS, n_rows.bit_length() - BUCKET_ROW_BITS)
+    return RowOrder(key, F.shiftright(key, KEY_BITS - bits), bits)
 
 
 def either_order(condition: Column, first: RowOrder, second: RowOrder) -> RowOrder:
     """``first`` in the groups that meet the condition and ``second`` in the others."""
-    return RowOrder(
-        F.when(condition, first.key).otherwise(second.key),
-        F.when(condition, first.bucket).otherwise(second.bucket),
-        first.few_buckets and second.few_buckets,
-    )
+    key = F.when(condition, first.key).otherwise(second.key)
+    return RowOrder(key, F.when(condition, first.bucket).otherwise(second.bucket), None)
 
 
 def number_rows(
@@ -59,20 +60,30 @@ def number_rows(
     """
     bucketed = rows.withColumn("_bucket", order.bucket)
     sizes = bucketed.groupBy(*by, "_bucket").agg(F.count("*").alias("_size"))
-    is_few = order.few_buckets or _bucket_span(bucketed) < 2**REGION_BITS
-    starts = _starts(sizes, by, "_bucket") if is_few else _starts_by_region(sizes, by)
+    starts = _starts_by_region(sizes, by, order.bucket_bits or _bucket_span(bucketed).bit_length())
     within = Window.partitionBy(*by, "_bucket").orderBy(order.key, *tie_breakers)
     ranked = bucketed.withColumn("_rank", F.row_number().over(within))
     placed = ranked.join(starts, [*by, "_bucket"], "left")
     return placed.select(*rows.columns, F.expr("_start + _rank - 1 AS position"), "group_size")
 
 
+def count_reached(bounds: Sequence[tuple[int, ...]], *key: Column) -> Column:
+    """How many of the sorted ``bounds`` are at most a row's key of whole numbers, by bisection."""
+    table, value = F.from_json(F.lit(json.dumps(bounds)), "ARRAY<ARRAY<BIGINT>>"), F.array(*key)
+    steps = F.lit([2**bit for bit in range(len(bounds).bit_length(), -1, -1)])
+    return F.aggregate(
+        steps,
+        F.lit(0),
+        lambda n, step: F.when(F.get(table, n + step - 1) <= value, n + step).otherwise(n),
+    )
+
+
 def rank_by_share(rows: DataFrame, share: str) -> DataFrame:
     """Add ``place``: 1 plus the number of rows with a higher share, which is usually in 0..1."""
     clamped = F.greatest(F.least(share, F.lit(1.0)), F.lit(0.0))
     bucketed = rows.withColumn("_bucket", F.floor(clamped * -SHARE_BUCKETS))
     sizes = bucketed.groupBy("_bucket").agg(F.count("*").alias("_size"))
-    starts = F.broadcast(_starts(sizes, [], "_bucket"))  # one row per bucket
+    starts = F.broadcast(_starts(sizes, []))  # one row per bucket
     within = F.rank().over(Window.partitionBy("_bucket").orderBy(F.desc(share)))
     place = (F.col("_start") + within).cast("int")
     return bucketed.join(starts, "_bucket", "left").select(*rows.columns, place.alias("place"))
@@ -82,18 +93,22 @@ def _bucket_span(bucketed):
     return bucketed.selectExpr("max(_bucket) - min(_bucket)").first()[0] or 0
 
 
-def _starts(sizes, by, unit):
-    """For each bucket or region, the ``_size`` of those before it and of its whole group."""
+def _starts(sizes, by):
+    """For each bucket, the ``_size`` of those before it and of its whole group."""
     group = Window.partitionBy(*by)
-    start = F.sum("_size").over(group.orderBy(unit)) - F.col("_size")
+    start = F.sum("_size").over(group.orderBy("_bucket")) - F.col("_size")
     group_size = F.sum("_size").over(group)
-    return sizes.select(*by, unit, start.alias("_start"), group_size.alias("group_size"))
+    return sizes.select(*by, "_bucket", start.alias("_start"), group_size.alias("group_size"))
 
 
-def _starts_by_region(sizes, by):
+def _starts_by_region(sizes, by, bucket_bits):
+    """``_starts`` for any number of buckets: many are accumulated within regions, and those alike."""
+    if bucket_bits <= REGION_BITS:
+        return _starts(sizes, by)
     region = [*by, "_region"]
     sizes = sizes.withColumn("_region", F.shiftright("_bucket", REGION_BITS))
-    regions = _starts(sizes.groupBy(*region).agg(F.sum("_size").alias("_size")), by, "_region")
-    inside = _starts(sizes, region, "_bucket").selectExpr(*region, "_bucket", "_start AS _offset")
-    joined = inside.join(regions, region, "left")
+    coarse = sizes.groupBy(*region).agg(F.sum("_size")).toDF(*by, "_bucket", "_size")
+    regions = _starts_by_region(coarse, by, bucket_bits - REGION_BITS)
+    inside = _starts(sizes, region).selectExpr(*region, "_bucket", "_start AS _offset")
+    joined = inside.join(regions.withColumnRenamed("_bucket", "_region"), region, "left")
     return joined.selectExpr(*by, "_bucket", "_start + _offset AS _start", "group_size")

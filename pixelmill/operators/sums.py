@@ -39,16 +39,16 @@ class Sums:
         """Add to one of the arrays."""
         self._arrays[name] += values
 
-    def to_pieces(self) -> pa.RecordBatch:
-        """In a task: the vector as rows of ``PIECES``."""
+    def to_pieces(self, offset: int = 0) -> pa.RecordBatch:
+        """In a task: the vector as rows of ``PIECES``, for a longer one that has it at ``offset``."""
         starts = range(0, len(self.vector), PIECE_VALUES)
         values = [self.vector[start : start + PIECE_VALUES].tobytes() for start in starts]
         task = [TaskContext.get().partitionId()] * len(starts)
-        return pa.record_batch({"piece": list(starts), "task": task, "values": values})
+        return pa.record_batch({"piece": np.add(starts, offset), "task": task, "values": values})
 
     def can_fetch(self, tasks: int) -> bool:
-        """Whether the vectors of so many tasks may be fetched as they are."""
-        return tasks * len(self.vector) <= MAX_FETCHED_VALUES
+        """Whether pieces may be fetched as they are if so many tasks have a share in each."""
+        return tasks == 1 or tasks * len(self.vector) <= MAX_FETCHED_VALUES
 
     def add_fetched(self, pieces: pa.Table) -> None:
         """Add rows of ``PIECES``; rows without a piece are passed over."""
@@ -56,7 +56,7 @@ class Sums:
             self.vector[start : start + len(values)] += values
 
     def add_distributed(self, pieces: DataFrame, tasks: int) -> None:
-        """Add the vectors that at most ``tasks`` tasks put in a DataFrame of ``PIECES``."""
+        """Add a DataFrame of ``PIECES`` in which at most ``tasks`` tasks have a share in each."""
         if not self.can_fetch(tasks):
             pieces = pieces.groupBy("piece").applyInArrow(_added_piece, PIECES)
         self.add_fetched(pieces.toArrow())

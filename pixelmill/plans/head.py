@@ -17,7 +17,7 @@ from pixelmill.sources.models import save_model
 from pixelmill.sources.tables import store, table_path
 
 ROWS_PER_TASK = (4_000, 20_000_000)  # fewest and most
-MAX_PASSES = 60
+MAX_PASSES = 200
 CONVERGED = 1e-6  # the fall in mean loss that is no longer worth a pass
 
 
@@ -43,13 +43,16 @@ def train_head_schedule(
     return small_table(spark, rows, schema)
 
 
-def refit_head(images: DataFrame, model: Model, output_dir: str) -> DataFrame:
+def refit_head(
+    images: DataFrame, model: Model, output_dir: str, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """Fit a new head on the frozen blocks, store the model, and compare the heads per example.
 
-    ``output_dir`` gets the tables ``features`` and ``model_params``.
+    ``output_dir`` gets the tables ``features`` and ``model_params``. If the head has not converged
+    after ``max_passes`` scans of the features, this raises and no model is stored.
     """
     features, tasks = _store_features(images, model, table_path(output_dir, "features"))
-    matrix = _minimize_loss(select_split(features, TRAIN), tasks, head_matrix(model))
+    matrix = _minimize_loss(select_split(features, TRAIN), tasks, head_matrix(model), max_passes)
     refitted = model.with_tensors(head_tensors(matrix))
     save_model(images.sparkSession, output_dir, refitted)
     heads = {"new": refitted.layer("head"), "old": model.layer("head")}
@@ -70,25 +73,26 @@ def refit_head(images: DataFrame, model: Model, output_dir: str) -> DataFrame:
 
 def _store_features(images, model, path):
     """The rows are a few hundred times narrower than pictures, so they go into fewer files."""
-    rows = pooled_features(examples(images), model).select("image_id", "split", "label", "features")
+    chosen = examples(images, n_classes=model.n_classes)
+    rows = pooled_features(chosen, model).select("image_id", "split", "label", "features")
     features = store(rows.hint("rebalance"), path)
     return features, task_count(images.sparkSession, features.count(), *ROWS_PER_TASK)
 
 
-def _minimize_loss(train, tasks, matrix):
+def _minimize_loss(train, tasks, matrix, max_passes):
     """Damped Newton steps: the head is so small that they cost one scan each and few are needed."""
     best, damping = head_pass(train, tasks, matrix, curvature=True), 1e-5
     if best.loss is None:
         return matrix
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         slope = best.gradient.ravel()
         step = np.linalg.solve(best.curvature + damping * np.eye(matrix.size), slope)
         if slope @ step < CONVERGED:
-            break
+            return matrix
         moved = matrix - step.reshape(matrix.shape)
         trial = head_pass(train, tasks, moved, curvature=True)
         if trial.loss < best.loss:
             matrix, best, damping = moved, trial, max(damping / 10, 1e-10)
         else:
             damping *= 100
-    return matrix
+    raise RuntimeError(f"the head has not converged after {max_passes} passes; loss {best.loss}")

@@ -1,5 +1,6 @@
 """Getting images into a stored table, with everything unusable set aside."""
 
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -7,17 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pixelmill.functions import pictures
+from pixelmill.functions import inference, pictures, scores
+from pixelmill.model import Model
 from pixelmill.operators.dataset import examples, image_status
-from pixelmill.schemas import IMAGE
+from pixelmill.operators.features import spread_for
+from pixelmill.schemas import IMAGE, N_CLASSES
 from pixelmill.session import run_together, small_table
 from pixelmill.sources import folders, records
 from pixelmill.sources.tables import check_columns, store
 
+FILE_KEY = "file_path STRING, digest STRING"
 RECORD_KEY = "file_path STRING, record_index BIGINT, image_id BIGINT, split STRING"
 INGESTED_TABLES = {
-    "files": "file_path STRING, split STRING, file_no BIGINT",
+    "files": f"{FILE_KEY}, split STRING, file_no BIGINT, is_changed BOOLEAN",
+    "completed": FILE_KEY,
     "images": f"{RECORD_KEY}, label INT, image {IMAGE}",
+    "predictions": f"{RECORD_KEY}, label INT, prediction INT, probability DOUBLE",
     "quarantine": f"{RECORD_KEY}, record BINARY, reason STRING",
 }
 
@@ -46,32 +52,29 @@ def validate_images(images: DataFrame, output_dir: str) -> Validated:
     return Validated(*tables)
 
 
-def ingest_records(files: DataFrame, output_dir: str) -> None:
+def ingest_records(files: DataFrame, output_dir: str, n_classes: int = N_CLASSES) -> None:
     """Decode batch files into the tables ``images`` (by split) and ``quarantine``.
 
-    ``files`` is a ``record_files`` table or ``records.read_record_folder``. A third table,
-    ``files``, keeps each file's number, so its records get the same ids whenever it comes again.
-    Every table is appended only what it lacks: a rerun, a later delivery or a restart after a
-    stop at any point never doubles a record.
+    ``files`` is a ``record_files`` table or ``records.read_record_folder``. The table ``files``
+    keeps each file's digest and number, so its records get the same ids whenever it comes again,
+    and ``completed`` lists the files that are wholly stored. A rerun, a later delivery or a restart
+    after a stop at any point never doubles a record. If a known path comes with other bytes, all
+    its records are quarantined.
     """
-    spark = files.sparkSession
-    is_first = not folders.exists(spark, f"{output_dir}/files")
-    known = None if is_first else read_ingested(spark, output_dir, "files")
-    _append(records.number_files(files, known), output_dir, "files")
-    numbers = read_ingested(spark, output_dir, "files")
-    good, bad = records.accepted_records(files, numbers), records.rejected_records(files, numbers)
-    if not is_first:
-        # Ids rise with file numbers, so Parquet statistics skip what earlier deliveries stored.
-        could_repeat = records.ids_from(files, numbers)
-        stored = partial(read_ingested, spark, output_dir)
-        good = good.join(stored("images").where(could_repeat), "image_id", "left_anti")
-        bad = bad.join(stored("quarantine").where(could_repeat), "image_id", "left_anti")
-    images = records.as_images(good)
-    run_together(
-        spark,
-        lambda: _append(images, output_dir, "images", "split"),
-        lambda: _append(bad, output_dir, "quarantine"),
-    )
+    _ingest(files, output_dir, n_classes, "images", records.as_images)
+
+
+def classify_records(files: DataFrame, model: Model, output_dir: str) -> None:
+    """Like ``ingest_records``, but keep a model's ``predictions`` instead of the images."""
+
+    def predictions(accepted):
+        logits = F.col("logits")
+        rows = spread_for([model], accepted)
+        return rows.withColumn("logits", inference.logits(F.col("pixels"), model)).withColumns(
+            {"prediction": scores.prediction(logits), "probability": scores.top_probability(logits)}
+        )
+
+    _ingest(files, output_dir, model.n_classes, "predictions", predictions)
 
 
 def read_ingested(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
@@ -103,6 +106,39 @@ def ingest_report(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
+def _ingest(files, output_dir, n_classes, name, convert: Callable[[DataFrame], DataFrame]):
+    spark = files.sparkSession
+    stored = partial(read_ingested, spark, output_dir)
+    is_first = not folders.exists(spark, f"{output_dir}/files")
+    known, completed = (None, None) if is_first else (stored("files"), stored("completed"))
+    with folders.Scratch(spark) as scratch:
+        cut = records.cut_files(files, f"{scratch.path}/records", n_classes, skip=completed)
+        unfinished = None if is_first else _unfinished(cut.copies, known)
+        _append(records.number_files(cut.copies, known), output_dir, "files")
+        good, bad = records.identify(cut, stored("files"))
+        if unfinished is not None:
+            good = good.join(stored(name).where(unfinished), "image_id", "left_anti")
+            bad = bad.join(stored("quarantine").where(unfinished), "image_id", "left_anti")
+        converted = convert(good)
+        run_together(
+            spark,
+            lambda: _append(converted, output_dir, name, "split"),
+            lambda: _append(bad, output_dir, "quarantine"),
+        )
+        _append(cut.copies.select("file_path", "digest").distinct(), output_dir, "completed")
+
+
+def _unfinished(copies, known):
+    """A condition on the stored records of files that a stop left unfinished; None without any.
+
+    Ids rise with file numbers, so Parquet statistics skip what earlier deliveries stored.
+    """
+    begun = known.join(copies, ["file_path", "digest"], "left_semi")
+    lowest = begun.groupBy("split").agg(F.min(records.first_id())).collect()
+    ranges = [f"split = '{split}' AND image_id >= {first}" for split, first in lowest]
+    return " OR ".join(ranges) or None
+
+
 def _append(rows, output_dir, name, *partition_by):
     declared = rows.to(StructType.fromDDL(INGESTED_TABLES[name]))
     declared.write.mode("append").partitionBy(*partition_by).parquet(f"{output_dir}/{name}")

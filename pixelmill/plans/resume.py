@@ -1,42 +1,37 @@
-"""Training that can stop at any moment and go on without losing or repeating an update."""
+"""Training a stored model further, exactly reproducibly, without losing or repeating an update.
 
-from typing import NamedTuple
+Batches come in source order, without dropout or augmentation. ``plans.experiments`` resumes runs
+that have all three.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pixelmill.model import RateSchedule
 from pixelmill.operators import staging
 from pixelmill.operators.batching import BATCH_SIZE, source_order
 from pixelmill.operators.dataset import packed_examples
-from pixelmill.operators.gradients import Learner, PassOptions, apply_update, run_batches
+from pixelmill.operators.gradients import UPDATES_PER_ROUND, PassOptions, apply_update, run_round
 from pixelmill.schemas import TRAIN
 from pixelmill.session import small_table
-from pixelmill.sources import folders, models
-from pixelmill.sources.tables import read_table, table_path, write_tables
+from pixelmill.sources import folders
+from pixelmill.sources.checkpoints import Checkpoint, last_checkpoint, save_checkpoint
+from pixelmill.sources.tables import table_path
 
-POSITION = "next_epoch INT, start DOUBLE, milestones ARRAY<INT>, decay DOUBLE"
 LOSS_LOG = "update_no BIGINT, epoch INT, n BIGINT, lr DOUBLE, loss DOUBLE"
 
 
-class Checkpoint(NamedTuple):
-    """A model with its optimiser state and rate schedule, and the epoch that is due next."""
-
-    learner: Learner
-    next_epoch: int
-
-
 def continue_training(
     images: DataFrame,
     run_dir: str,
     epochs: int,
     start: Checkpoint | None = None,
-    updates_per_epoch: int = 2,
+    updates_per_epoch: int | None = None,
     batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
     """Train until ``epochs`` epochs are done, and return the log of all updates so far.
 
     Training goes on from the last complete checkpoint in ``run_dir``; ``start`` is used only if
-    there is none. Batches are in source order and are dealt out to an epoch's updates in turn.
+    there is none. Every batch gets an update, unless ``updates_per_epoch`` asks for a few large
+    ones, to which the batches are dealt out in turn.
     """
     spark = images.sparkSession
     checkpoint = last_checkpoint(spark, run_dir) or start
@@ -44,53 +39,39 @@ def continue_training(
         raise ValueError(f"{run_dir} holds no checkpoint and no start was given")
     learner, first_epoch = checkpoint
     if first_epoch < epochs:
-        packed = packed_examples(images, TRAIN)
+        packed = packed_examples(images, TRAIN, learner.model.n_classes)
         with staging.stage(packed) as data, folders.Scratch(spark) as scratch:
-            plan = staging.alternating_updates(data.batch_count(batch_size), updates_per_epoch)
+            plan, batches_per_update = _plan(data.batch_count(batch_size), updates_per_epoch)
             stacked = staging.stack_batches(data, batch_size, source_order(), plan)
             stored = staging.store_batches(stacked, plan, scratch)
             for epoch in range(first_epoch, epochs):
-                learner, losses = _run_epoch(learner, stored, epoch)
-                _save(spark, run_dir, Checkpoint(learner, epoch + 1), losses)
+                options = PassOptions(epoch, batches_per_update=batches_per_update)
+                learner, losses = _run_epoch(learner, stored, options)
+                # An epoch's log is part of its checkpoint, so the two can never disagree.
+                log = {"losses": small_table(spark, losses, LOSS_LOG).coalesce(1)}
+                save_checkpoint(spark, run_dir, Checkpoint(learner, epoch + 1), log)
     return loss_log(spark, run_dir)
 
 
-def last_checkpoint(spark: SparkSession, run_dir: str) -> Checkpoint | None:
-    """The newest checkpoint that was written to its end, if any."""
-    folder = folders.last_version(spark, run_dir)
-    if folder is None:
-        return None
-    (model,) = models.load_models(read_table(spark, folder, "model_params"))
-    adam = models.load_adam_state(read_table(spark, folder, "adam_state"), model)
-    position = spark.read.schema(POSITION).parquet(table_path(folder, "position")).first()
-    schedule = RateSchedule(position.start, tuple(position.milestones), position.decay)
-    return Checkpoint(Learner(model, adam, schedule), position.next_epoch)
-
-
 def loss_log(spark: SparkSession, run_dir: str) -> DataFrame:
     """One row per update up to the last checkpoint, with the loss before that update."""
-    folder = folders.last_version(spark, run_dir)
-    if folder is None:
+    paths = [table_path(folder, "losses") for folder in folders.complete_versions(spark, run_dir)]
+    if not paths:
         return small_table(spark, [], LOSS_LOG)
-    return spark.read.schema(LOSS_LOG).parquet(table_path(folder, "losses"))
+    return spark.read.schema(LOSS_LOG).parquet(*paths)
 
 
-def _run_epoch(learner, stored, epoch):
-    losses, rate = [], learner.schedule.at(epoch)
-    for batches, n_batches in stored.updates():
-        (totals,) = run_batches(batches, n_batches, [learner], PassOptions(epoch))
-        learner = apply_update(learner, totals, epoch)
-        losses.append((learner.adam.updates_done, epoch, totals.n, rate, totals.loss))
-    return learner, losses
+def _plan(n_batches, updates_per_epoch):
+    if updates_per_epoch:
+        return staging.alternating_rounds(n_batches, updates_per_epoch), None
+    return staging.rounds_of(n_batches, UPDATES_PER_ROUND), 1
 
 
-def _save(spark, run_dir, checkpoint, losses):
-    """The log is part of the checkpoint, so the two can never disagree."""
-    learner, next_epoch = checkpoint
-    schedule = learner.schedule
-    row = (next_epoch, schedule.start, schedule.milestones, schedule.decay)
-    position = small_table(spark, [row], POSITION)
-    log = loss_log(spark, run_dir).unionByName(small_table(spark, losses, LOSS_LOG))
-    with folders.new_version(spark, run_dir, f"epoch{next_epoch - 1}") as folder:
-        models.save_model(spark, folder, learner.model, learner.adam)
-        write_tables(spark, folder, {"position": position, "losses": log.coalesce(1)})
+def _run_epoch(learner, stored, options):
+    losses, epoch = [], options.epoch
+    for batches, n_batches in stored.rounds():
+        for (totals,) in run_round(batches, n_batches, [learner], options):
+            learner = apply_update(learner, totals, epoch)
+            rate = learner.schedule.at(epoch)
+            losses.append((learner.adam.updates_done, epoch, totals.n, rate, totals.loss))
+    return learner, losses

@@ -8,19 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelmill.functions import scores
-from pixelmill.model import NORM_START, AdamState, Model, RateSchedule, is_trainable
+from pixelmill.model import NORM_START, AdamState, Learner, Model, RateSchedule, is_trainable
 from pixelmill.operators import staging
 from pixelmill.operators.batching import BATCH_SIZE, source_order
-from pixelmill.operators.dataset import packed_examples, select_split
+from pixelmill.operators.dataset import examples, packed_examples, select_split
 from pixelmill.operators.evaluation import metric_sums
-from pixelmill.operators.gradients import (
-    Learner,
-    PassOptions,
-    PassTotals,
-    apply_update,
-    run_batches,
-)
+from pixelmill.operators.gradients import PassOptions, PassTotals, apply_update, run_round
 from pixelmill.operators.normalization import norm_layers
+from pixelmill.operators.relational import materialize
 from pixelmill.schemas import TEST, TRAIN
 from pixelmill.session import small_table
 from pixelmill.sources.folders import Scratch
@@ -32,13 +27,14 @@ def full_pass(
     images: DataFrame, model: Model, batch_size: int = BATCH_SIZE, backward: bool = True
 ) -> PassTotals | None:
     """All train batches through the model in train mode, at once; None without train examples."""
-    with staging.stage(packed_examples(images, TRAIN)) as data:
-        n_batches = data.batch_count(batch_size)
-        if not n_batches:
-            return None
-        plan = staging.consecutive_updates(n_batches, 1)
-        batches = staging.stack_batches(data, batch_size, source_order(), plan)
-        return run_batches(batches, n_batches, [Learner(model)], PassOptions(backward=backward))[0]
+    ids = materialize(examples(images, TRAIN, model.n_classes).select("split", "image_id"))
+    data = staging.StagedExamples.of(packed_examples(images, TRAIN, model.n_classes), ids)
+    n_batches = data.batch_count(batch_size)
+    if not n_batches:
+        return None
+    plan = staging.rounds_of(n_batches, n_batches)
+    batches = staging.stack_batches(data, batch_size, source_order(), plan)
+    return run_round(batches, n_batches, [Learner(model)], PassOptions(backward=backward))[0][0]
 
 
 def network_gradients(images: DataFrame, model: Model, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -83,12 +79,12 @@ def train_epoch(
 ) -> DataFrame:
     """One epoch in a few large updates: the loss before each, and the test results after it."""
     spark, learner = images.sparkSession, Learner(model, schedule=RateSchedule(rate))
-    updates, trained = [], []
-    with staging.stage(packed_examples(images)) as data, Scratch(spark) as scratch:
-        plan = staging.consecutive_updates(data.batch_count(batch_size), n_updates)
+    updates, trained, packed = [], [], packed_examples(images, n_classes=model.n_classes)
+    with staging.stage(packed) as data, Scratch(spark) as scratch:
+        plan = staging.consecutive_rounds(data.batch_count(batch_size), n_updates)
         stacked = staging.stack_batches(data, batch_size, source_order(), plan)
-        for batches, n_batches in staging.store_batches(stacked, plan, scratch).updates():
-            (totals,) = run_batches(batches, n_batches, [learner])
+        for batches, n_batches in staging.store_batches(stacked, plan, scratch).rounds():
+            ((totals,),) = run_round(batches, n_batches, [learner])
             learner = apply_update(learner, totals)
             updates.append((learner.adam.updates_done, totals.n, totals.loss))
             trained.append(learner.model)
@@ -114,7 +110,7 @@ def refresh_running_stats(
         if not is_trainable(name)
     }
     totals = full_pass(images, model.with_tensors(reset), batch_size, backward=False)
-    running, average = (totals.running, totals.average) if totals else (reset, {})
+    running, average = (totals.running(reset), totals.average) if totals else (reset, {})
 
     def moments(tensors, layer, channel):
         names = (f"{layer}.mean", f"{layer}.var")

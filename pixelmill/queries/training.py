@@ -1,24 +1,29 @@
 """Gradients, updates, training runs and comparisons of training recipes."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelmill.model import Learner
 from pixelmill.operators import head
-from pixelmill.operators.dataset import examples
+from pixelmill.operators.dataset import examples, packed_examples
 from pixelmill.operators.features import pooled_features
-from pixelmill.operators.gradients import Learner
 from pixelmill.plans import experiments, resume, tuning, updates
 from pixelmill.plans import head as head_plans
 from pixelmill.plans.training import Recipe, RunSettings
 from pixelmill.queries import SEED
 from pixelmill.schemas import TRAIN
+from pixelmill.sources.checkpoints import Checkpoint
 from pixelmill.sources.folders import new_folder
 from pixelmill.sources.models import load_adam_state, stored_model
 from pixelmill.sources.tables import read_table
 
 NARROW = Recipe(widths=(8, 4, 4))
 TWO_EPOCHS = RunSettings(SEED, epochs=2)
+THREE_EPOCHS = RunSettings(SEED, epochs=3)
 HOLDOUT_RESULTS = ["n_train", "n_holdout", "holdout_accuracy", "place"]
+EPOCH_RESULTS = ["lr", "mean_loss", "train_accuracy", "test_accuracy"]
 
 
 def head_gradients(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,9 +62,9 @@ def train_epoch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resume_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the compact model through epoch 14, stop, and do epoch 15 from the checkpoint alone."""
     images, run_dir = _images(spark, tables_dir), new_folder(spark, "resume")
-    start = resume.Checkpoint(_stored_learner(spark, tables_dir), next_epoch=14)
-    resume.continue_training(images, run_dir, epochs=15, start=start)
-    return resume.continue_training(images, run_dir, epochs=16)
+    start = Checkpoint(_stored_learner(spark, tables_dir), next_epoch=14)
+    resume.continue_training(images, run_dir, epochs=15, start=start, updates_per_epoch=2)
+    return resume.continue_training(images, run_dir, epochs=16, updates_per_epoch=2)
 
 
 def train_head_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,14 +82,46 @@ def refit_head(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fit_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and store a narrow classifier for three epochs, and predict the test split with it."""
     images, output_dir = _images(spark, tables_dir), new_folder(spark, "fit")
-    settings = RunSettings(SEED, epochs=3)
-    return experiments.fit_classifier(images, output_dir, "classifier", NARROW, settings)
+    predicted = experiments.fit_classifier(images, output_dir, "classifier", NARROW, THREE_EPOCHS)
+    return predicted.select("image_id", "label", "prediction", "probability")
+
+
+def fit_custom_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same for five classes, each a pair of labels, and blocks of two, four and one branches."""
+    images = examples(_images(spark, tables_dir)).withColumn("label", F.expr("int(label div 2)"))
+    recipe = Recipe(widths=(16, 8, 8), branches=(2, 4, 1), n_classes=5)
+    output_dir = new_folder(spark, "fit")
+    return experiments.fit_classifier(images, output_dir, "custom", recipe, THREE_EPOCHS).selectExpr(
+        "image_id", "label AS target", "prediction", "probabilities", "n_params"
+    )
+
+
+def recover_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The run of ``fit_classifier``, stopped before epoch 1 is saved and finished from its folder."""
+    images, output_dir = _images(spark, tables_dir), new_folder(spark, "fit")
+
+    def stop(epoch):
+        if epoch == 1:
+            raise InterruptedError
+
+    with suppress(InterruptedError):
+        packed = packed_examples(images)
+        experiments.fit(packed, output_dir, "classifier", NARROW, THREE_EPOCHS, on_epoch=stop)
+    work = ["planned_epochs", "attempt", "n_batches", "n_images"]
+    return experiments.resume(images, output_dir).select("epoch", *work, *EPOCH_RESULTS)
+
+
+def parallel_training_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five epochs of a narrow classifier, trained in parallel and strictly batch after batch."""
+    settings = RunSettings(SEED, epochs=5)
+    return tuning.compare_parallelism(_images(spark, tables_dir), NARROW, settings)
 
 
 def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two epochs of the whole experiment: from batch files to a full-width model and its curves."""
     files, output_dir = read_table(spark, tables_dir, "record_files"), new_folder(spark, "run")
-    return experiments.train_and_evaluate(files, output_dir, "classifier", Recipe(), TWO_EPOCHS)
+    report = experiments.train_and_evaluate(files, output_dir, "classifier", Recipe(), TWO_EPOCHS)
+    return report.select("epoch", "n_train", "n_test", *EPOCH_RESULTS)
 
 
 def tune_learning_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,8 +144,9 @@ def augmentation_ablation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compare_architectures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The narrow basic and enhanced networks, each trained through all fifty epochs."""
-    return tuning.compare_architectures(_images(spark, tables_dir), NARROW, RunSettings(SEED))
+    """The full-width basic and enhanced networks, each trained through all fifty epochs."""
+    images, output_dir = _images(spark, tables_dir), new_folder(spark, "architectures")
+    return tuning.compare_architectures(images, output_dir, Recipe(), RunSettings(SEED))
 
 
 def _images(spark, tables_dir):

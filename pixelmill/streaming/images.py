@@ -25,6 +25,17 @@ def ingest_records(files: DataFrame, output_dir: str, every: str | None = None)
     return start(files.writeStream.foreachBatch(append), output_dir, every)
 
 
+def classify_records(
+    files: DataFrame, model: Model, output_dir: str, every: str | None = None
+) -> StreamingQuery:
+    """Feed arriving batch files to ``plans.ingest.classify_records``, also harmless to repeat."""
+
+    def append(batch, _batch_id):
+        ingest.classify_records(batch, model, output_dir)
+
+    return start(files.writeStream.foreachBatch(append), output_dir, every)
+
+
 def score_images(
     images: DataFrame, model: Model, classes: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:

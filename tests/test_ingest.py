@@ -1,12 +1,17 @@
 """Decoding batch files and checking image tables."""
 
+import os
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from pixelmill.plans import ingest
 from pixelmill.queries import dataset, streams
 from pixelmill.sources import records
+from pixelmill.sources.models import stored_model
 from pixelmill.sources.tables import read_table
+from pixelmill.streaming import images as image_streams
 from tests import awkward, brute_force
 from tests.support import assert_same_rows, rows_of, stored_rows, table
 
@@ -41,6 +46,11 @@ def assert_same_contents(actual, expected):
         assert_same_rows(actual[name], rows)
 
 
+def write_file(path, seeds):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(b"".join(awkward.record(seed % 10, seed) for seed in seeds))
+
+
 def test_every_good_record_becomes_an_image(spark, tables):
     files = brute_force.batch_files(stored_rows(tables, "record_files"))
     expected = [
@@ -94,13 +104,17 @@ def test_reruns_and_row_order_change_nothing(spark, tmp_path):
         assert_same_contents(contents(spark, tmp_path / name), expected)
 
 
-def test_later_deliveries_keep_earlier_ids_and_fill_gaps(spark, tmp_path):
-    file_rows = awkward.record_file_rows()
-    # Only some of the first file's records get stored, as after a stop half-way through a write.
-    unfinished = [
-        file_rows[0] | {"file_bytes": file_rows[0]["file_bytes"][: 5 * 3073]}, file_rows[3]
-    ]
-    ingest.ingest_records(table(spark, "record_files", unfinished), str(tmp_path))
+def test_later_deliveries_keep_earlier_ids_and_fill_gaps(spark, tmp_path, monkeypatch):
+    file_rows, append = awkward.record_file_rows(), ingest._append
+
+    def stop_half_way(rows, output_dir, name, *partition_by):
+        if name == "completed":
+            raise InterruptedError
+        append(rows if name == "files" else rows.where("record_index < 2"), output_dir, name, *partition_by)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(ingest, "_append", stop_half_way)
+        ingest.ingest_records(table(spark, "record_files", file_rows[:4]), str(tmp_path))
     earlier = contents(spark, tmp_path)["images"]
     for delivery in (file_rows[2:], file_rows):
         ingest.ingest_records(table(spark, "record_files", delivery), str(tmp_path))
@@ -118,16 +132,79 @@ def test_a_folder_of_files_gives_what_their_table_gives(spark, tmp_path):
         path = tmp_path / "new drop" / row["file_path"]
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(row["file_bytes"])
-    ingest.ingest_records(
-        records.read_record_folder(spark, f"{tmp_path}/new drop/"), f"{tmp_path}/a"
-    )
+    drop = f"{tmp_path}/new drop/"
+    ingest.ingest_records(records.read_record_folder(spark, drop, root=drop), f"{tmp_path}/a")
     ingest.ingest_records(table(spark, "record_files", file_rows), f"{tmp_path}/b")
     stored = contents(spark, tmp_path / "b")
     assert_same_contents(contents(spark, tmp_path / "a"), stored)
-    read_directly = records.read_image_records(spark, f"{tmp_path}/new drop")
+    read_directly = records.read_image_records(spark, drop, root=drop)
     assert_same_rows(rows_of(read_directly.select(*stored["images"][0])), stored["images"])
 
 
+@pytest.mark.parametrize(
+    ("paths", "n_images"),
+    [
+        (["drops"], 12),
+        (["drops/day1", "drops/day2", "drops"], 12),
+        (["drops/day*"], 12),
+        (["drops/day1/data_batch_1.bin"], 5),
+    ],
+)
+def test_equal_names_in_different_deliveries_all_count(spark, tmp_path, paths, n_images):
+    write_file(tmp_path / "drops/day1/data_batch_1.bin", range(5))
+    write_file(tmp_path / "drops/day2/data_batch_1.bin", range(5, 12))
+    for path in paths:
+        files = records.read_record_folder(spark, f"{tmp_path}/{path}")
+        ingest.ingest_records(files, f"{tmp_path}/store")
+    stored = contents(spark, tmp_path / "store")
+    assert (len(stored["images"]), stored["quarantine"]) == (n_images, [])
+
+
+def test_a_file_outside_the_root_is_an_error(spark, tmp_path):
+    write_file(tmp_path / "day10/data_batch_1.bin", [0])
+    with pytest.raises(Exception, match="is not below"):
+        records.read_record_folder(spark, str(tmp_path), root=f"{tmp_path}/day1").collect()
+
+
+def test_a_path_that_returns_with_other_bytes_is_quarantined(spark, tmp_path):
+    def version(minute):
+        content = awkward.record(minute, minute) * minute
+        return {"file_path": "test_batch.bin", "file_bytes": content, "modified_at": awkward.moment(minute)}
+
+    for minutes in ([3, 2], [1, 2, 3]):
+        ingest.ingest_records(table(spark, "record_files", map(version, minutes)), str(tmp_path))
+    stored = contents(spark, tmp_path)
+    assert [row["label"] for row in stored["images"]] == [2, 2]
+    rejected = sorted((row["record"][0], row["reason"]) for row in stored["quarantine"])
+    assert rejected == [(label, "changed_file") for label in (1, 3, 3, 3)]
+
+
+def test_a_followed_folder_classifies_every_record_once(spark, awkward_tables, tmp_path):
+    inbox, output_dir = tmp_path / "in box", f"{tmp_path}/out"
+    model = stored_model(spark, awkward_tables, "compact")
+    deliveries = [
+        {"a/data_batch_1.bin": [1, 2], "test_batch.bin": [3]},
+        {"a/data_batch_1.bin": [1, 2], "Später [1] 5%25/x y/data_batch_1.bin": [1, 2]},
+    ]
+    for age, delivery in enumerate(deliveries):
+        for path, seeds in delivery.items():
+            write_file(inbox / path, seeds)
+            if age:
+                os.utime(inbox / path, (1, 1))
+        arriving = records.follow_record_folder(spark, str(inbox), root=str(inbox))
+        image_streams.classify_records(arriving, model, output_dir).awaitTermination()
+    rows = contents(spark, output_dir)["predictions"]
+    delivered = deliveries[0] | deliveries[1]
+    assert sorted((row["file_path"], row["label"]) for row in rows) == sorted(
+        (path, seed) for path, seeds in delivered.items() for seed in seeds
+    )
+    for row in rows:
+        pixels = np.reshape(list(awkward.record(row["label"], row["label"])[1:]), (3, 32, 32))
+        expected = brute_force.softmax(brute_force.logits_of(model.weights, pixels))
+        assert row["prediction"] == expected.argmax()
+        assert row["probability"] == pytest.approx(expected.max())
+
+
 def test_validation_stores_every_row_unchanged(spark, awkward_tables, tmp_path):
     images = read_table(spark, awkward_tables, "images")
     passed, failed = ingest.validate_images(images, str(tmp_path))

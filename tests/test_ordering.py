@@ -39,12 +39,29 @@ def test_shuffles_are_unrelated_permutations(spark):
     visits = spark.range(n).select(
         F.col("id").alias("image_id"), F.explode(F.lit([0, 1])).alias("epoch")
     )
-    placed = ordering.number_rows(visits, ["epoch"], shuffled_order(42, "epoch"))
+    placed = ordering.number_rows(visits, ["epoch"], shuffled_order(42, "epoch", n))
     positions = placed.orderBy("epoch", "image_id").toArrow()["position"].to_numpy().reshape(2, n)
     assert (np.sort(positions) == np.arange(n)).all()
     assert abs(np.corrcoef([np.arange(n), *positions]) - np.eye(3)).max() < 5 / np.sqrt(n)
 
 
+def test_more_random_buckets_for_more_rows_leave_positions_as_they_are(spark):
+    ids = spark.range(3000).selectExpr("id AS image_id", "'train' AS split")
+    few, many = (shuffled_order(42, 0, n_rows) for n_rows in (3000, 2**40))
+    assert (few.bucket_bits, many.bucket_bits) == (8, 27)
+    positions = [sorted(ordering.number_rows(ids, ["split"], each).collect()) for each in (few, many)]
+    assert positions[0] == positions[1]
+
+
+@pytest.mark.parametrize("n_bounds", [0, 1, 7, 8])
+def test_bisection_counts_the_bounds_that_a_key_has_reached(spark, n_bounds):
+    bounds = [(at // 2, 2**62 + at) for at in range(n_bounds)]
+    keys = [(major, 2**62 + minor) for major in range(-1, 5) for minor in range(-1, 9)]
+    rows = small_table(spark, keys, "major BIGINT, minor BIGINT")
+    counts = rows.select(ordering.count_reached(bounds, rows.major, rows.minor)).collect()
+    assert counts == [(sum(bound <= key for bound in bounds),) for key in keys]
+
+
 def test_ties_share_a_place_also_outside_the_usual_range(spark):
     shares = [7.0, 1.0, 1.0, 0.50001, 0.5, 0.5, 0.0, -3.0]
     ranked = ordering.rank_by_share(small_table(spark, zip(shares), "share DOUBLE"), "share")

@@ -4,8 +4,12 @@ import re
 
 import pytest
 
+from pixelmill.operators import batching, relational, staging
+from pixelmill.operators.dataset import packed_examples
 from pixelmill.queries.catalog import all_queries
-from tests.support import count_nodes, final_plan
+from pixelmill.sources import records
+from pixelmill.sources.tables import read_table
+from tests.support import count_nodes, final_plan, shuffled_rows
 
 IN_THE_JVM = [
     "to_tensor",
@@ -58,8 +62,42 @@ def test_pixels_are_scanned_and_sent_to_python_once(plan_of, name):
     assert name in SCORED_ONCE or "Exchange" not in plan
 
 
-def test_batch_normalisation_reads_the_maps_once(plan_of):
-    assert count_nodes(plan_of("batch_normalize"), "FileScan") == 1
+@pytest.mark.parametrize(
+    ("name", "n_shuffles"),
+    [
+        ("channel_stats", 0),
+        ("running_stats", 0),
+        ("batch_normalize", 1),
+        ("load_test_batches", 1),
+        ("load_splits", 1),
+    ],
+)
+def test_tensors_are_shuffled_at_most_once(
+    spark, data_dir, without_broadcasts, monkeypatch, name, n_shuffles
+):
+    monkeypatch.setattr(batching, "MAX_BROADCAST_PLACES", 0)
+    shuffles = shuffled_rows(all_queries()[name](spark, f"{data_dir}/sf0.001"))
+    assert sum("data:array" in row_type for row_type in shuffles) == n_shuffles
+
+
+def test_an_epoch_shuffles_its_pixels_once(spark, awkward_tables, without_broadcasts):
+    with staging.stage(packed_examples(read_table(spark, awkward_tables, "images"))) as data:
+        order, plan = batching.shuffled_order(1, 0, 200), staging.rounds_of(data.batch_count(5), 8)
+        (row_type,) = shuffled_rows(staging.stack_batches(data, 5, order, plan))
+    assert "pixels:binary" in row_type
+
+
+@pytest.mark.parametrize(("max_broadcast_rows", "n_shuffles"), [(0, 1), (1000, 0)])
+def test_batch_files_are_read_once_and_records_shuffled_at_most_once(
+    spark, awkward_tables, tmp_path, without_broadcasts, monkeypatch, max_broadcast_rows, n_shuffles
+):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    cut = records.cut_files(read_table(spark, awkward_tables, "record_files"), f"{tmp_path}/cut")
+    outcomes = records.identify(cut, records.number_files(cut.copies))
+    assert [rows.count() for rows in outcomes] == [65, 4]
+    for rows in outcomes:
+        assert sum(":binary" in row_type for row_type in shuffled_rows(rows)) == n_shuffles
+        assert not any("record_files" in path for path in rows.inputFiles())
 
 
 def test_reports_on_labels_and_sizes_read_no_pixels(plan_of, with_settings):

@@ -1,22 +1,25 @@
 """Training from scratch: what it computes, what it writes and that it learns."""
 
-from pathlib import Path
-from urllib.parse import urlparse
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from pixelmill.kernels.network import train_pass
 from pixelmill.ml import GatedClassifier
 from pixelmill.model import Model, RateSchedule
-from pixelmill.operators import batching, gradients, history, sums
+from pixelmill.operators import batching, gradients, history, staging, sums
 from pixelmill.operators.dataset import packed_examples
 from pixelmill.plans import experiments, tuning
 from pixelmill.plans.training import Recipe, RunSettings
+from pixelmill.queries import history as history_queries
+from pixelmill.queries import training as training_queries
 from pixelmill.sources import folders
 from pixelmill.sources.models import stored_model
 from pixelmill.sources.tables import read_table
@@ -27,6 +30,8 @@ TINY = Recipe(widths=(3, 2, 2), schedule=RateSchedule(0.01, milestones=(1,), dec
 SHORT = RunSettings(seed=7, epochs=2, batch_size=32, batches_per_update=2, precision="float64")
 LEARNING_QUERIES = (
     "fit_classifier",
+    "fit_custom_network",
+    "recover_experiment",
     "train_and_evaluate",
     "tune_learning_rate",
     "tune_width_dropout",
@@ -38,21 +43,23 @@ def outcome(spark, tables, name, names=LEARNING_QUERIES):
     return [Row(**row) for row in run_side_by_side(spark, tables, names)[name].result().to_pylist()]
 
 
-def fit(images, folder, settings=SHORT):
-    return rows_of(experiments.fit(packed_examples(images), str(folder), "m", TINY, settings))
+def fit(images, folder, settings=SHORT, **options):
+    packed = packed_examples(images)
+    return rows_of(experiments.fit(packed, str(folder), "m", TINY, settings, **options))
 
 
 def logged_steps(folder):
     return [row | {"logged_at": None} for row in stored_rows(folder, "train_steps")]
 
 
-@pytest.mark.parametrize("batches_per_update", [1, 2])
+@pytest.mark.parametrize(("per_update", "per_round"), [(1, 1), (3, 1), (1, 3), (3, 2)])
 def test_training_equals_a_plain_loop_over_the_loaded_batches(
-    spark, awkward_tables, tmp_path, batches_per_update
+    spark, awkward_tables, tmp_path, per_update, per_round
 ):
     images = read_table(spark, awkward_tables, "images")
-    summary = fit(images, tmp_path, RunSettings(7, 2, 32, batches_per_update, "float64"))
+    summary = fit(images, tmp_path, RunSettings(7, 2, 32, per_update, "float64", per_round))
     weights, adam, steps = dict(Model.initial("m", TINY.widths, 7).weights), brute_force.Adam(), []
+    heading = {}
     for epoch, rate in enumerate([0.01, 0.005]):
         loaded = batching.load_splits(images, 7, epoch, 32).where("split = 'train'")
         rows = [
@@ -60,11 +67,14 @@ def test_training_equals_a_plain_loop_over_the_loaded_batches(
             for row in rows_of(loaded.orderBy("position"))
         ]
         batches = list(enumerate(brute_force.in_batches(rows, 32)))
-        for group in brute_force.in_batches(batches, batches_per_update):
+        for number, group in enumerate(brute_force.in_batches(batches, per_update)):
+            if (lag := number % per_round) == 0:
+                known, course = dict(weights), heading
+            guess = known | {name: known[name] + lag * rate * course[name] for name in course}
             n, total = sum(len(batch) for _, batch in group), {}
             for batch_id, batch in group:
                 masks = np.random.default_rng([7, epoch, batch_id])
-                result = train_pass(weights, *brute_force.as_arrays(batch), 0.5, masks)
+                result = train_pass(guess, *brute_force.as_arrays(batch), 0.5, masks)
                 total = {
                     name: total.get(name, 0) + part / n for name, part in result.gradients.items()
                 }
@@ -74,7 +84,9 @@ def test_training_equals_a_plain_loop_over_the_loaded_batches(
                 place = {"run_id": "m", "epoch": epoch, "step": len(steps), "attempt": 0}
                 values = {"n": len(batch), "lr": rate, "loss": result.loss / len(batch)}
                 steps.append(place | values | {"logged_at": None})
+            before = dict(weights)
             adam.update(weights, total, rate)
+            heading = {name: (weights[name] - before[name]) / rate for name in total}
         pixels, labels = brute_force.as_arrays(brute_force.examples(awkward_tables, "test"))
         correct = brute_force.forward(weights, pixels)["logits"].argmax(axis=1) == labels
         loss = sum(step["n"] * step["loss"] for step in steps if step["epoch"] == epoch) / len(rows)
@@ -93,7 +105,7 @@ def test_neither_test_rows_nor_the_paths_for_large_data_change_a_run(
     images = read_table(spark, awkward_tables, "images")
     usual, other = tmp_path / "usual", tmp_path / "other"
     fit(images, usual)
-    monkeypatch.setattr(batching, "MAX_BROADCAST_PLACES", 0)
+    monkeypatch.setattr(batching, "MAX_STRETCHES", 3)
     monkeypatch.setattr(gradients, "MAX_FETCHED_LOSSES", 0)
     monkeypatch.setattr(sums, "MAX_FETCHED_VALUES", 0)
     summary = fit(images.where("split = 'train'").repartition(5), other)
@@ -102,24 +114,64 @@ def test_neither_test_rows_nor_the_paths_for_large_data_change_a_run(
     assert_same_rows(logged_steps(other), logged_steps(usual), 1e-12)
 
 
-def test_the_experiment_writes_logs_that_the_reports_read(spark, awkward_tables, tmp_path):
-    working_space = Path(urlparse(folders.new_folder(spark, "any")).path).parent
-    scratch_before = set(working_space.glob("pixelmill-scratch-*"))
+def test_the_experiment_writes_logs_that_the_reports_read(
+    spark, awkward_tables, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(folders, "shared_root", lambda _: f"{tmp_path}/shared")
     files = read_table(spark, awkward_tables, "record_files")
     summary = experiments.train_and_evaluate(files, str(tmp_path), "m", TINY, SHORT).collect()
     assert [row[:4] for row in summary] == [(-1, 63, 2, None), (0, 63, 2, 0.01), (1, 63, 2, 0.005)]
-    assert set(working_space.glob("pixelmill-scratch-*")) == scratch_before
+    assert (tmp_path / "shared").exists() and not list(tmp_path.glob("shared/pixelmill-scratch-*"))
 
     epochs = read_table(spark, tmp_path, "train_epochs")
-    report = history.epoch_report(epochs, read_table(spark, awkward_tables, "train_runs"))
+    report = history_queries.epoch_report(spark, tmp_path)
+    assert {row.planned_epochs for row in report.collect()} == {2}
+    assert history_queries.hyperparameter_leaderboard(spark, tmp_path).first()[:3] == (0.01, 0.5, 32)
     for logged, row in zip(report.orderBy("epoch_number").collect(), summary, strict=True):
         assert (logged.train_accuracy, logged.test_accuracy) == row[-2:] and logged.seconds > 0
     assert history.best_epoch(epochs).first().test_accuracy == max(row[-1] for row in summary[1:])
     assert sorted(row["step"] for row in stored_rows(tmp_path, "loss_curve")) == [0, 1, 2, 3]
     assert len(stored_rows(tmp_path, "accuracy_curves")) == 4
     assert len(stored_rows(tmp_path, "rejected_records")) == 4
-    with pytest.raises(Exception, match="already exists"):
-        experiments.train_and_evaluate(files, str(tmp_path), "m", TINY, SHORT)
+    with pytest.raises(ValueError, match="already holds another run"):
+        experiments.train_and_evaluate(files, str(tmp_path), "m", TINY, replace(SHORT, seed=8))
+
+
+def test_a_stopped_run_ends_as_an_unbroken_one(spark, awkward_tables, tmp_path):
+    images = read_table(spark, awkward_tables, "images")
+    smooth, bumpy = tmp_path / "smooth", tmp_path / "bumpy"
+    expected = fit(images, smooth)
+
+    def stop_while_saving(epoch):
+        if epoch == 1:
+            with folders.new_version(spark, f"{bumpy}/checkpoints", "epoch1") as unfinished:
+                folders.create_file(spark, f"{unfinished}/model_params.parquet", b"made-up half")
+                raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        fit(images, bumpy, on_epoch=stop_while_saving)
+    assert not (bumpy / "model_params.parquet").exists()
+    assert experiments.stored_run(spark, str(bumpy))[:3] == ("m", TINY, SHORT)
+    resumed = rows_of(experiments.resume(images, str(bumpy)))
+    assert_same_rows(resumed, [row | {"attempt": int(row["epoch"] == 1)} for row in expected], 1e-14)
+    assert_same_rows(*(stored_rows(run, "model_params") for run in (bumpy, smooth)), tolerance=0)
+
+    files = sorted(bumpy.rglob("*"))
+    assert_same_rows(rows_of(experiments.resume(images, str(bumpy))), resumed, 1e-14)
+    assert sorted(bumpy.rglob("*")) == files
+
+
+def test_a_network_with_many_classes_and_uneven_blocks_is_stored_and_applied(
+    spark, awkward_tables, tmp_path
+):
+    images = read_table(spark, awkward_tables, "images").withColumn("label", F.col("label") + 3)
+    recipe = replace(TINY, branches=(2, 4, 1), n_classes=13)
+    rows = rows_of(experiments.fit_classifier(images, str(tmp_path), "m", recipe, SHORT))
+    model, by_id = stored_model(spark, tmp_path, "m"), {row["image_id"]: row for row in rows}
+    assert (model.widths, model.branches, model.n_classes) == (TINY.widths, (2, 4, 1), 13)
+    for example in brute_force.examples(awkward_tables, "test"):
+        expected = brute_force.softmax(brute_force.logits_of(model.weights, example["pixels"]))
+        assert by_id[example["image_id"]]["probabilities"] == pytest.approx(expected)
 
 
 def test_training_can_start_from_a_stored_model(spark, awkward_tables, tmp_path):
@@ -130,16 +182,25 @@ def test_training_can_start_from_a_stored_model(spark, awkward_tables, tmp_path)
         assert np.array_equal(tensor, start.weights[name])
 
 
-def test_updates_grow_in_number_and_size_with_the_data():
-    counts = [RunSettings(seed=0).updates_per_epoch(batches) for batches in (0, 8, 95, 1000, 10**8)]
-    assert counts == [1, 1, 12, 42, 10_000]
+@pytest.mark.parametrize("n_batches", [0, 1, 8, 95, 255, 256, 1000])
+def test_by_default_every_batch_gets_an_update_at_any_size(spark, n_batches):
+    settings = RunSettings(seed=0)
+    sizes = staging.rounds_of(n_batches, settings.updates_per_round).sizes
+    assert (settings.batches_per_update, sum(sizes)) == (1, n_batches)
+    assert set(sizes[:-1]) <= {8}
 
 
 def test_training_queries_without_examples(spark, empty_tables):
     def rows(name):
-        return outcome(spark, empty_tables, name, (*LEARNING_QUERIES, "compare_architectures"))
+        names = ("compare_architectures", "parallel_training_parity", *LEARNING_QUERIES)
+        return outcome(spark, empty_tables, name, names)
 
-    assert rows("fit_classifier") == []
+    assert rows("fit_classifier") == rows("fit_custom_network") == []
+    assert rows("recover_experiment") == [
+        (epoch, 3, int(epoch > 0), 0, 0, 0.003 if epoch >= 0 else None, None, None, None)
+        for epoch in (-1, 0, 1, 2)
+    ]
+    assert [row[2:] for row in rows("parallel_training_parity")] == [(0, 0, 0, None, None)] * 10
     assert rows("train_and_evaluate") == [
         (epoch, 0, 0, 0.003 if epoch >= 0 else None, None, None, None) for epoch in (-1, 0, 1)
     ]
@@ -155,10 +216,13 @@ def test_training_queries_without_examples(spark, empty_tables):
     assert rows("augmentation_ablation") == [
         (name, 0, 0, None, None, None) for name in ("none", "flip", "flip_jitter")
     ]
-    assert [row[2:] for row in rows("compare_architectures")] == [(0, 0, 50, *[None] * 4)] * 2
+    assert rows("compare_architectures") == [
+        (name, n_params, 0, 0, 50, None, None, None)
+        for name, n_params in {"basic": 1_148_988, "enhanced": 1_150_332}.items()
+    ]
 
 
-def test_the_estimator_fits_a_grid_as_it_would_each_candidate(spark, awkward_tables):
+def test_the_estimator_fits_a_grid_as_it_would_each_candidate(spark, awkward_tables, tmp_path):
     images = read_table(spark, awkward_tables, "images")
     estimator = GatedClassifier(widths=[8], dropout=0, epochs=6, batchSize=8, batchesPerUpdate=2)
     grid = ParamGridBuilder().addGrid(estimator.learningRate, [0.0, 0.05]).build()
@@ -166,7 +230,11 @@ def test_the_estimator_fits_a_grid_as_it_would_each_candidate(spark, awkward_tab
     alone = estimator.fit(images, grid[1]).model.weights
     assert all(np.array_equal(alone[name], trained.model.weights[name]) for name in alone)
 
-    scored = trained.transform(images)
+    PipelineModel([trained]).save(f"{tmp_path}/pipeline")
+    (loaded,) = PipelineModel.load(f"{tmp_path}/pipeline").stages
+    assert all(np.array_equal(alone[name], loaded.model.weights[name]) for name in alone)
+
+    scored = loaded.transform(images)
     assert scored.count() == images.count()
     assert scored.where("prediction IS NOT NULL").count() == len(
         brute_force.valid_images(awkward_tables)
@@ -186,10 +254,34 @@ def large_tables(data_dir):
 
 def test_the_classifier_learns(spark, large_tables):
     rows = outcome(spark, large_tables, "fit_classifier")
-    assert np.mean([row.prediction == row.label for row in rows]) > 0.25
+    assert np.mean([row.prediction == row.label for row in rows]) > 0.6
     assert all(0.1 <= row.probability <= 1 for row in rows)
 
 
+def test_the_custom_network_learns(spark, large_tables):
+    rows = outcome(spark, large_tables, "fit_custom_network")
+    assert np.mean([row.prediction == row.target for row in rows]) > 0.6
+    assert_allclose(np.sum([row.probabilities for row in rows], axis=1), 1)
+
+
+def test_the_recovered_run_is_that_of_the_classifier(spark, large_tables):
+    epochs = outcome(spark, large_tables, "recover_experiment")
+    predicted = outcome(spark, large_tables, "fit_classifier")
+    assert [row.attempt for row in epochs] == [0, 0, 1, 1]
+    assert epochs[1].mean_loss > epochs[2].mean_loss > epochs[3].mean_loss
+    assert epochs[3].test_accuracy == np.mean([row.prediction == row.label for row in predicted])
+
+
+def test_parallel_training_learns_about_as_much_as_sequential(spark, large_tables):
+    rows = training_queries.parallel_training_parity(spark, large_tables).collect()
+    sequential, parallel = (
+        max(row.test_accuracy for row in rows if row.mode == mode)
+        for mode in ("sequential", "parallel")
+    )
+    assert sequential > 0.7 and parallel >= sequential - 0.15
+    assert len(rows) == 10 and all(row.n_updates == -(-row.n_train // 50) for row in rows)
+
+
 def test_the_full_width_experiment_learns(spark, large_tables):
     before, first, second = outcome(spark, large_tables, "train_and_evaluate")
     assert before.mean_loss is None and first.mean_loss > second.mean_loss > 0
@@ -211,12 +303,14 @@ def test_every_level_of_augmentation_learns(spark, large_tables):
     assert all(row.last_loss < row.first_loss and row.test_accuracy > 0.15 for row in rows)
 
 
-def test_both_architectures_learn(spark, awkward_tables):
-    images = read_table(spark, awkward_tables, "images")
-    recipe = Recipe(widths=(8,), dropout=0.1, schedule=RateSchedule(0.03))
-    settings = RunSettings(seed=0, epochs=4, batch_size=8, batches_per_update=2)
-    basic, enhanced = tuning.compare_architectures(images, recipe, settings).collect()
-    assert enhanced.n_params - basic.n_params == 2 * 3 * 8
+def test_both_three_block_architectures_learn_and_are_logged(spark, awkward_tables, tmp_path):
+    images, recipe = read_table(spark, awkward_tables, "images"), Recipe(widths=(16, 8, 8))
+    settings = RunSettings(seed=0, epochs=6, batch_size=8)
+    basic, enhanced = tuning.compare_architectures(images, str(tmp_path), recipe, settings).collect()
+    assert enhanced.n_params - basic.n_params == 2 * 3 * (16 + 8 + 8)
+    peaks = {row.run_id: row for row in history_queries.best_epoch(spark, tmp_path).collect()}
     for row in (basic, enhanced):
-        assert row.peak_epoch in range(4)
+        logged = peaks[row.architecture]
+        assert (row.peak_epoch, row.peak_test_accuracy) == (logged.epoch, logged.test_accuracy)
         assert row.peak_test_accuracy >= max(0.3, row.last_test_accuracy)
+    assert len(stored_rows(tmp_path, "train_steps")) == 2 * 6 * -(-basic.n_train // 8)

@@ -5,12 +5,12 @@ import pytest
 from numpy.testing import assert_allclose
 
 from pixelmill.kernels.network import train_pass
+from pixelmill.model import Learner
 from pixelmill.operators import sums
-from pixelmill.operators.gradients import Learner
 from pixelmill.plans import head, resume, updates
 from pixelmill.queries import training
-from pixelmill.sources import models
-from pixelmill.sources.tables import read_table
+from pixelmill.sources import checkpoints, models
+from pixelmill.sources.tables import read_table, write_tables
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, stored_rows
 
@@ -164,13 +164,15 @@ def test_a_stop_while_saving_loses_and_repeats_nothing(
     start = resume.Checkpoint(Learner(models.stored_model(spark, awkward_tables, "compact_b")), 14)
     smooth, bumpy = f"{tmp_path}/smooth", f"{tmp_path}/bumpy"
     expected = rows_of(resume.continue_training(images, smooth, 17, start))
+    assert len(expected) == 3 * len(train_batches(awkward_tables))
 
-    def stop(*_):
+    def stop(session, folder, tables):
+        write_tables(session, folder, {"model_params": tables["model_params"]})
         raise InterruptedError
 
     resume.continue_training(images, bumpy, 15, start)
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(resume, "write_tables", stop)
+        patched.setattr(checkpoints, "write_tables", stop)
         resume.continue_training(images, bumpy, 17)
     assert resume.last_checkpoint(spark, bumpy).next_epoch == 15
     assert_same_rows(rows_of(resume.continue_training(images, bumpy, 17)), expected, tolerance=0)
@@ -233,6 +235,14 @@ def test_refit_head_reaches_the_minimum_and_stores_it(spark, data_dir, tmp_path)
     assert (actual.prediction == actual.label)[~is_train].mean() > 0.5
 
 
+def test_a_head_that_has_not_converged_is_not_stored(spark, awkward_tables, tmp_path):
+    images = read_table(spark, awkward_tables, "images")
+    model = models.stored_model(spark, awkward_tables, "medium")
+    with pytest.raises(RuntimeError, match="not converged after 1 passes"):
+        head.refit_head(images, model, str(tmp_path), max_passes=1)
+    assert not (tmp_path / "model_params.parquet").exists()
+
+
 def test_refit_head_improves_on_small_and_odd_tables(tables, result_of):
     rows = result_of("refit_head")
     assert len(rows) == len(brute_force.examples(tables, "train", "test"))
