@@ -6,15 +6,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pixelmill.functions.draws import random_key
 from pixelmill.llm.frames import stored
-from pixelmill.operators.ordering import RowOrder, number_rows
+from pixelmill.operators.ordering import number_rows, random_order
 from pixelmill.session import small_table
 
 MAX_LENGTH = 4096
 N_BUCKETS = 16
 TOKEN_BUDGET = 65_536
-# Sequences are numbered in stretches of the shuffled order: at least 2**10, of about 2**16 rows.
-MIN_STRETCH_BITS, STRETCH_ROW_BITS = 10, 16
 LAYOUT = "n_tokens INT, bucket INT, padded_length INT, capacity BIGINT, first_batch BIGINT"
 
 
@@ -44,9 +43,8 @@ def pack(
     layout = _layout(histogram, optimal_boundaries(histogram, n_buckets), token_budget)
     bucketed = sequences.join(F.broadcast(small_table(docs.sparkSession, layout, LAYOUT)), "n_tokens")
 
-    key = F.xxhash64("id", "start", F.lit(seed))
-    bits = max(MIN_STRETCH_BITS, sum(histogram.values()).bit_length() - STRETCH_ROW_BITS)
-    order = RowOrder(key, F.shiftright(key, 64 - bits), few_buckets=True)
+    key = random_key(f"concat_ws(':', '{seed:d}', id, start)")
+    order = random_order(key, sum(histogram.values()))
     batched = number_rows(bucketed, ["bucket"], order, sequences.columns).selectExpr(
         *sequences.columns,
         *("bucket", "padded_length"),
