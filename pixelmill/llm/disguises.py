@@ -27,15 +27,19 @@ DIGIT_NAMES = (
     "null eins zwei drei vier fünf sechs sieben acht neun".split(),
     "cero uno dos tres cuatro cinco seis siete ocho nueve".split(),
 )
-# Endings that make words after a bare "at" a domain; any country's two letters do too.
-GENERIC_DOMAINS = "com org net edu gov mil int info biz name dev app example test".split()
+# Common top-level domains, which make the words after a bare "at" an address.
+TOP_LEVEL_DOMAINS = (
+    "app biz com dev edu example gov info int mil name net org test "
+    "ai ar at au be br ca ch cl cn co cz de dk es eu fi fr gr hk hu id ie il in io it jp kr me mx "
+    "nl no nz pl pt ro ru se sg tr tv tw ua uk us vn za"
+).split()
 
 _BRACKETED = re.compile(r"[\[({<] ?(at|@|dot|\.) ?[\])}>] ?", re.IGNORECASE)
 _SPELLED_DOT = re.compile(r"([ _-])(?<=[^\W_].)(?:dot|DOT|Dot)\1(?=[^\W_])")
 _SPELLED_AT = re.compile(
     r"([ _-])(at|AT|At|@)\1"
     r"(?=((?:[A-Za-z0-9-]{1,63}+(?:\.| (?i:dot) |_(?i:dot)_| ?[\[({<] ?(?i:dot|\.) ?[\])}>] ?)){1,8})"
-    rf"(?i:{'|'.join(GENERIC_DOMAINS)}|[a-z]{{2}})(?![\w@-]|\.\w))"
+    rf"(?i:{'|'.join(TOP_LEVEL_DOMAINS)})(?![\w@-]|\.\w))"
 )
 _MAILBOX_END = re.compile(r"[A-Za-z][._+0-9-][A-Za-z0-9._+-]*(?<=[A-Za-z0-9])$")
 _NAMES = sorted({name for names in DIGIT_NAMES for name in names})
