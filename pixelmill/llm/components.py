@@ -21,7 +21,8 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         rounds.append(stored(_choose_parents(edges, len(rounds)), scratch))
         for _ in ("a", "b"):
             ends = edges.toDF("node", "other")
-            edges = join_skewed(ends, rounds[-1], ["node"], "degree", "other").select("other", "parent")
+            moved = join_skewed(ends, rounds[-1], ["node"], "degree", "other")
+            edges = moved.select("other", "parent")
         edges = _simple_graph(edges.toDF("a", "b"), scratch)
     labels = (rounds.pop().select("node", "parent") if rounds else edges).toDF("node", "component")
     for parents in reversed(rounds):

@@ -31,7 +31,8 @@ def grow(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf_rows
         return majority
     is_low = features[:, feature] <= threshold
     low, high = (
-        grow(features[side], labels[side], max_depth - 1, min_leaf_rows) for side in (is_low, ~is_low)
+        grow(features[side], labels[side], max_depth - 1, min_leaf_rows)
+        for side in (is_low, ~is_low)
     )
     return low if low == high else Split(feature, threshold, low, high)
 

@@ -69,7 +69,7 @@ def drop_copies(
 
 
 def merge_runs(prints: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
-    """Reduce rows of ``id``, fingerprint and ``rank`` to ``keep_id`` and ``group_size`` per text."""
+    """From rows of ``id``, fingerprint and ``rank``, each text's ``keep_id`` and ``group_size``."""
     if fan_in < 2:
         raise ValueError("a merge needs at least two runs")
     last_rank = prints.agg(F.max("rank")).first()[0] or 0

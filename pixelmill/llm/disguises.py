@@ -36,9 +36,10 @@ TOP_LEVEL_DOMAINS = (
 
 _BRACKETED = re.compile(r"[\[({<] ?(at|@|dot|\.) ?[\])}>] ?", re.IGNORECASE)
 _SPELLED_DOT = re.compile(r"([ _-])(?<=[^\W_].)(?:dot|DOT|Dot)\1(?=[^\W_])")
+_ANY_DOT = r"\.| dot |_dot_| ?[\[({<] ?(?:dot|\.) ?[\])}>] ?"
 _SPELLED_AT = re.compile(
     r"([ _-])(at|AT|At|@)\1"
-    r"(?=((?:[A-Za-z0-9-]{1,63}+(?:\.| (?i:dot) |_(?i:dot)_| ?[\[({<] ?(?i:dot|\.) ?[\])}>] ?)){1,8})"
+    rf"(?=((?:[A-Za-z0-9-]{{1,63}}+(?i:{_ANY_DOT})){{1,8}})"
     rf"(?i:{'|'.join(TOP_LEVEL_DOMAINS)})(?![\w@-]|\.\w))"
 )
 _MAILBOX_END = re.compile(r"[A-Za-z][._+0-9-][A-Za-z0-9._+-]*(?<=[A-Za-z0-9])$")

@@ -20,9 +20,13 @@ FEATURES = (
 # How plainly the markup calls a block furniture, and where the block lies.
 UNMARKED, ARTICLE_HEADER, FURNITURE = 0, 1, 2
 OUTSIDE, LEAD, BODY = 0, 1, 2
+# How a container's words count: for its parent, if it is named an article, or follows the headline.
+PARENT_SHARE, NAMED_ARTICLE_FACTOR, AFTER_HEADLINE_FACTOR = 1 / 3, 2, 5
 
 # HTML elements by what they do to the flow of text.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 UNSEEN_TAGS = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template "
     "textarea title video".split()
@@ -131,7 +135,8 @@ class _Page(HTMLParser):
         while tag in BLOCK_TAGS and self._current.box.tag in ("p", *ENDED_BY.get(tag, ())):
             self.handle_endtag(self._current.box.tag)
         parent, attributes = self._current, dict(attrs)
-        element = Element(tag, parent, _names(attributes), attributes.get("class"), parent.depth + 1)
+        names, classes = _names(attributes), attributes.get("class")
+        element = Element(tag, parent, names, classes, parent.depth + 1)
         element.box = element if tag in BLOCK_TAGS or tag in UNSEEN_TAGS else parent.box
         element.is_unseen = parent.is_unseen or tag in UNSEEN_TAGS or _is_hidden(tag, attributes)
         element.is_link = parent.is_link or (tag == "a" and "href" in attributes)
@@ -178,7 +183,8 @@ def _names(attributes):
 
 def _is_hidden(tag, attributes):
     style = attributes.get("style") or ""
-    return tag not in ("html", "body") and ("hidden" in attributes or bool(_HIDING_STYLE.search(style)))
+    is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(style))
+    return is_hidden and tag not in ("html", "body")  # scripts reveal a page that starts hidden
 
 
 def _weigh(elements, blocks):
@@ -256,7 +262,7 @@ def _heaviest_container(elements, blocks, headline):
         if block.element.furniture == UNMARKED:
             own, words = holder[block.element], block.words * (1 - block.link_density)
             weights[own] += words
-            weights[holder[own.parent]] += words / 3
+            weights[holder[own.parent]] += words * PARENT_SHARE
     following = blocks[headline + 1 :] if headline is not None else []
     prose = (each for each in following if not each.element.furniture and each.link_density < 0.5)
     opening = next((holder[block.element] for block in prose), None)
@@ -264,7 +270,8 @@ def _heaviest_container(elements, blocks, headline):
         return article[blocks[headline].element]
 
     def weight(element):
-        return weights[element] * (2 if element.in_article else 1) * (5 if element is opening else 1)
+        by_name = NAMED_ARTICLE_FACTOR if element.in_article else 1
+        return weights[element] * by_name * (AFTER_HEADLINE_FACTOR if element is opening else 1)
 
     heaviest = max(weights, key=weight, default=root)
     return article[heaviest] or heaviest

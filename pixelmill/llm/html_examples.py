@@ -47,7 +47,8 @@ class _Author:
         body = "".join(self.article_part() for _ in range(self.draws.randint(1, 14)))
         body += self.kept("p", 1, 90)
         is_wrapped = self.draws.random() < 0.4
-        return self.part("article", "post", opening + (f"<div>{body}</div>" if is_wrapped else body))
+        content = opening + (f"<div>{body}</div>" if is_wrapped else body)
+        return self.part("article", "post", content)
 
     def article_part(self):
         makers = {

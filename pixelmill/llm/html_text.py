@@ -39,7 +39,7 @@ def label_blocks(pages: DataFrame) -> DataFrame:
 
 
 def fit_tree(blocks: DataFrame, max_blocks: int = MAX_TRAINING_BLOCKS) -> Tree:
-    """Train on a table from ``label_blocks``, or on a reproducible sample of ``max_blocks`` rows."""
+    """Train on a table from ``label_blocks``, or on a reproducible ``max_blocks`` of its rows."""
     sample = blocks.orderBy(F.xxhash64(*FEATURES, "is_main")).limit(max_blocks).toArrow()
     features = np.column_stack([sample[name].to_numpy() for name in FEATURES])
     return decision_tree.grow(features, sample["is_main"].to_numpy(), MAX_DEPTH, MIN_LEAF_BLOCKS)

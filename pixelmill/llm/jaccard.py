@@ -38,6 +38,7 @@ NODE_BYTES = 16
 # What a text weighs in a block on top of its length, which bounds the number of short ones.
 BYTES_PER_MEMBER = 4096
 NO_OWNER = 0
+RESULTS = ["class_id", "class_size", "n_links"]
 TILE = ["owner", "low", "high"]
 
 
@@ -56,11 +57,12 @@ class JoinSettings:
     seed: int = 0
 
     def __post_init__(self):
-        if min(self.n, self.block_bytes) < 1 or not (0 < self.threshold <= 1 and 0 < self.recall < 1):
+        are_shares = 0 < self.threshold <= 1 and 0 < self.recall < 1
+        if min(self.n, self.block_bytes) < 1 or not are_shares:
             raise ValueError("sizes must be positive, threshold in (0, 1] and recall in (0, 1)")
 
     def banding(self) -> tuple[int, int]:
-        """Bands and rows: the longest bands, for the fewest false candidates, that reach ``recall``."""
+        """Bands and rows that reach ``recall``; long bands give the fewest false candidates."""
         for rows in range(self.max_hashes, 0, -1):
             for bands in range(1, self.max_hashes // rows + 1):
                 if 1 - math.pow(1 - self.threshold**rows, bands) >= self.recall:
@@ -96,9 +98,7 @@ def similarity_classes(
         classified = stored(_classify(nodes, stored(verified, scratch), scratch), scratch)
         rows = join_skewed(signed.select("id", "node"), classified, ["node"], "copies", "id")
         kept = F.expr("is_first_node AND id <=> class_id AS kept")
-        return stored(
-            rows.select(F.col("id").alias(id_column), "class_id", "class_size", "n_links", kept, "node")
-        )
+        return stored(rows.select(F.col("id").alias(id_column), *RESULTS, kept, "node"))
 
 
 def drop_near_copies(
@@ -148,7 +148,8 @@ def _owners_by_node(nodes, settings, scratch):
     shared = stored(buckets.where("n_nodes > 1"), scratch)
     by_band = F.map_from_entries(F.collect_list(F.struct("band", "owner"))).alias("by_band")
     members = join_skewed(entries, shared, ["key"], "n_nodes", "node").groupBy("node", "n_bytes")
-    owners = f"transform(sequence(0, {settings.banding()[0] - 1}), b -> nvl(by_band[b], {NO_OWNER}))"
+    bands, _ = settings.banding()
+    owners = f"transform(sequence(0, {bands - 1}), band -> nvl(by_band[band], {NO_OWNER}))"
     return members.agg(by_band).selectExpr("node", "n_bytes", f"{owners} AS owners")
 
 
@@ -223,7 +224,8 @@ def _classify(nodes, verified, scratch):
     """Per node, its class and the links of each of its rows."""
     links = verified.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     labels = connected_components(verified.select("node", "root"), scratch)
-    joined = nodes.join(links.hint("merge"), "node", "left").join(labels.hint("merge"), "node", "left")
+    linked = nodes.join(links.hint("merge"), "node", "left")
+    joined = linked.join(labels.hint("merge"), "node", "left")
     labelled = joined.selectExpr(
         *("node", "first_id", "copies"),
         "nvl(component, node) AS component",

@@ -41,7 +41,8 @@ def pack(
     sequences = stored(_sequences(docs, id_column, length_column, max_length))
     histogram = dict(sequences.where("n_tokens > 0").groupBy("n_tokens").count().collect())
     layout = _layout(histogram, optimal_boundaries(histogram, n_buckets), token_budget)
-    bucketed = sequences.join(F.broadcast(small_table(docs.sparkSession, layout, LAYOUT)), "n_tokens")
+    by_length = small_table(docs.sparkSession, layout, LAYOUT)
+    bucketed = sequences.join(F.broadcast(by_length), "n_tokens")
 
     key = random_key(f"concat_ws(':', '{seed:d}', id, start)")
     order = random_order(key, sum(histogram.values()))

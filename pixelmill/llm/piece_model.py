@@ -85,8 +85,8 @@ class PieceModel:
         No piece can span such a cut, so words can be encoded by themselves. Only a stretch of over
         ``MAX_WORD_BYTES`` without one is also cut by force.
         """
-        normalised = [normaliser.normalize(text).replace(SPACE_MARK, " ") for text in texts.to_pylist()]
-        encoded = [text.encode() for text in normalised]
+        normalised = map(normaliser.normalize, texts.to_pylist())
+        encoded = [text.replace(SPACE_MARK, " ").encode() for text in normalised]
         data = np.frombuffer(b"".join(encoded), np.uint8)
         text_ends = np.cumsum([0, *map(len, encoded)])
         is_cut = np.ones(len(data) + 1, bool)

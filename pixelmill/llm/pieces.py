@@ -38,6 +38,7 @@ MAX_LEXICON_BYTES = 32 * 2**20
 MAX_TALLIED_WORDS = 500_000
 # The lexicon is hashed once per slice of texts, so these slices are larger than usual.
 LOOKUP_SLICE_BYTES = 4 * SLICE_BYTES
+IDS_PER_SLICE = SLICE_BYTES // 4
 
 # A merge ``c`` of the last symbol ``t`` on the left and the first symbol ``h`` on the right fires
 # if the two exist at the same time and it outranks what would end either.
@@ -97,14 +98,15 @@ def decoded(token_ids: Column | str, model: PieceModel) -> Column:
 
     @arrow_udf("STRING")
     def decode(ids: pa.Array) -> pa.Array:
-        slices = slices_by_size(pa.record_batch({"ids": ids}), ids.value_lengths(), SLICE_BYTES // 4)
-        return pa.chunked_array([model.texts(each["ids"]) for each in slices], "str").combine_chunks()
+        slices = slices_by_size(pa.record_batch({"ids": ids}), ids.value_lengths(), IDS_PER_SLICE)
+        texts = [model.texts(each["ids"]) for each in slices]
+        return pa.chunked_array(texts, pa.string()).combine_chunks()
 
     return decode(token_ids)
 
 
 def count_words(texts: DataFrame, model: PieceModel) -> DataFrame:
-    """Each distinct ``word`` in the ``text`` column with its ``count``, tallied before the shuffle."""
+    """Each distinct ``word`` of a ``text`` column and its ``count``, tallied before the shuffle."""
     tallies = map_in_arrow(texts, partial(_tally, model), "word STRING, count BIGINT")
     dealt = tallies.repartition(shuffle_partitions(texts.sparkSession), "word")
     return dealt.groupBy("word").agg(F.sum("count").alias("count"))
@@ -140,7 +142,8 @@ def _fallback_ids(model):
     if not model.byte_ids:
         return f"array({model.unknown_id})"
     byte_ids = f"array({', '.join(map(str, model.byte_ids))})"
-    return f"transform(regexp_extract_all(hex(piece), '..', 0), b -> {byte_ids}[int(conv(b, 16, 10))])"
+    hex_bytes = "regexp_extract_all(hex(piece), '..', 0)"
+    return f"transform({hex_bytes}, byte -> {byte_ids}[int(conv(byte, 16, 10))])"
 
 
 def _frequent_enough(lexicon, max_bytes):
@@ -190,7 +193,8 @@ def _missing_words(shared, batches):
     normaliser = model.normaliser()
     for batch in text_slices(batches, "text", LOOKUP_SLICE_BYTES):
         words = model.words(batch["text"], normaliser)
-        uses = pa.table({"key": batch["key"].take(words.value_parent_indices()), "word": words.values})
+        keys = batch["key"].take(words.value_parent_indices())
+        uses = pa.table({"key": keys, "word": words.values})
         missing = uses.filter(pc.invert(pc.is_in(uses["word"], common["word"])))
         yield from missing.group_by(["key", "word"], use_threads=False).aggregate([]).to_batches()
 

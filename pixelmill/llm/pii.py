@@ -21,7 +21,9 @@ KINDS = ("email", "ip", "card", "phone")
 SPANS = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT, disguised: BOOLEAN>>"
 
 _ARROW_SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()})
+    pa.struct(
+        {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()}
+    )
 )
 _MAILBOX_CHARACTERS = frozenset(string.ascii_letters + string.digits + "._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")

@@ -68,7 +68,7 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: counts and a digest of its plain identifiers, and the list of all its spans."""
     found = pii.find_personal_data(read_corpus(spark, tables_dir).select("doc_id", "text"))
     found = found.withColumn("plain", F.filter("spans", lambda span: ~span["disguised"]))
-    counts = (f"bigint(size(filter(plain, s -> s.kind = '{each}'))) AS n_{each}" for each in pii.KINDS)
+    counts = (f"bigint(size(filter(plain, s -> s.kind = '{k}'))) AS n_{k}" for k in pii.KINDS)
     return found.select(
         "doc_id",
         *map(F.expr, counts),
@@ -129,5 +129,5 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _listed(spans: str) -> Column:
-    each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
     return F.array_join(each, ",")

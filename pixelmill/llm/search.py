@@ -35,7 +35,10 @@ HITS = "query_id BIGINT, vec_id BIGINT, score BIGINT"
 
 
 def quantise(
-    vectors: DataFrame, scale: int = 256, id_column: str = "vec_id", vector_column: str = "embedding"
+    vectors: DataFrame,
+    scale: int = 256,
+    id_column: str = "vec_id",
+    vector_column: str = "embedding",
 ) -> DataFrame:
     """Rows of ``vec_id`` and ``vector``, with each component x as ``floor(scale * x)``.
 
@@ -87,7 +90,7 @@ def top_k(
     query_block_rows: int = QUERY_BLOCK_ROWS,
     candidate_block_rows: int = CANDIDATE_BLOCK_ROWS,
 ) -> DataFrame:
-    """Each query's ``k`` highest inner products, or all if fewer: ``query_id, rank, vec_id, score``.
+    """Each query's ``k`` highest scores, or all if fewer: ``query_id, rank, vec_id, score``.
 
     Both inputs are rows of a ``pivot_table`` for the same pivots, where a repeated row counts once.
     A query never finds its own id. Ties go to the smaller ``vec_id``. A shorter vector is padded

@@ -1,4 +1,4 @@
-"""Word n-grams of a few texts at a time, as arrays: their MinHash bands and their exact overlaps."""
+"""Word n-grams of a few texts at a time: their MinHash bands and their exact overlaps."""
 
 from typing import NamedTuple
 
@@ -55,7 +55,8 @@ def similarities(texts: pa.Array, n: int, left: np.ndarray, right: np.ndarray) -
     """The exact Jaccard similarity of each text marked in ``left`` to each marked in ``right``."""
     ngram, text = _distinct_ngrams(split_words(texts, n), n)
     sizes = np.bincount(text, minlength=len(texts))
-    holders, on_left, on_right = (np.bincount(ngram, side) for side in (None, left[text], right[text]))
+    holders = np.bincount(ngram)
+    on_left, on_right = np.bincount(ngram, left[text]), np.bincount(ngram, right[text])
 
     # Sorted by frequency, a stretch of rare n-grams touches few texts and makes a small product.
     shared = np.flatnonzero((holders > 1)[ngram] & (on_left * on_right > 0)[ngram])

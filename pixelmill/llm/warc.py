@@ -125,7 +125,8 @@ def _with_referents(pages, min_revisit_bytes):
     repeated = stored(groups.where("n_pages > 1"))
     joined = join_skewed(payloads, repeated, ["content"], "n_pages", "page_id", "left")
     revisits = f"length(payload) >= {min_revisit_bytes} AND NOT page_id <=> response_id"
-    return joined.selectExpr("page_id", "url", "payload", f"if({revisits}, response_id, NULL) AS to")
+    refers_to = f"if({revisits}, response_id, NULL) AS refers_to"
+    return joined.selectExpr("page_id", "url", "payload", refers_to)
 
 
 class _Writer(NamedTuple):

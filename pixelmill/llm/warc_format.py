@@ -19,7 +19,7 @@ _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
 
 
 class Record(NamedTuple):
-    """A page as archived. A revisit has no ``payload``, but still that payload's size and digest."""
+    """A page as archived. A revisit has no ``payload``, only that payload's size and digest."""
 
     page_id: int | None
     url: str
@@ -30,7 +30,9 @@ class Record(NamedTuple):
     payload: bytes | None
 
 
-def record_of(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> Record:
+def record_of(
+    page_id: int | None, url: str | None, payload: bytes, refers_to: int | None
+) -> Record:
     """A response, or a revisit of the page ``refers_to``, with a URL that is safe in a header."""
     target = _UNSAFE_IN_HEADER.sub(lambda match: quote(match[0]), url or NO_URL)
     kind, body = (RESPONSE, payload) if refers_to is None else (REVISIT, None)
@@ -65,7 +67,8 @@ def parse(member: bytes) -> Record:
     http, payload = _split_head(rest[:block_bytes])
     kind, size = fields["WARC-Type"], int(http["Content-Length"])
     digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
-    is_intact = kind == REVISIT or (size, digest) == (len(payload), hashlib.sha1(payload).hexdigest())
+    found = (len(payload), hashlib.sha1(payload).hexdigest())
+    is_intact = kind == REVISIT or found == (size, digest)
     if rest[block_bytes:] != _BLANK_LINE or not is_intact:
         raise ValueError(f"record {fields['WARC-Record-ID']} does not match its header")
     return Record(

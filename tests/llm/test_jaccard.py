@@ -34,14 +34,18 @@ def classes_of(nodes, links):
 def test_classes_and_link_counts_equal_brute_force(spark):
     base, long, counted = prose("base", 150), prose("long", 60_000), [f"w{at}" for at in range(400)]
     texts = [None, "", " \n", "one two", "One\ttwo ", "one two three", long, edited(long, 1, 500)]
-    texts += [long[: len(long) // 2], " ".join(counted[:9]), " ".join(counted[:8])]  # the last at 0.8
+    texts += [long[: len(long) // 2], " ".join(counted[:9]), " ".join(counted[:8])]  # just 0.8
     texts += [" ".join(counted[start : start + 100]) for start in range(100, 300, 8)]  # a chain
     texts += [edited(base, at, at % 5) for at in range(260)] + [prose(at, 60) for at in range(40)]
     texts += [prose("shared", 60) + " " + prose(at, 30, "east") for at in range(30)]
-    rows = by_id(jaccard.similarity_classes(numbered(spark, texts), JoinSettings(block_bytes=400_000)))
+    rows = by_id(
+        jaccard.similarity_classes(numbered(spark, texts), JoinSettings(block_bytes=400_000))
+    )
 
     sets = list(map(ngrams, texts))
-    links = [(a, b) for a, b in combinations(range(len(sets)), 2) if similarity(sets[a], sets[b]) >= 0.8]
+    links = [
+        (a, b) for a, b in combinations(range(len(sets)), 2) if similarity(sets[a], sets[b]) >= 0.8
+    ]
     n_links = np.bincount(np.ravel(links), minlength=len(sets))
     assert len(rows) == len(texts) and (9, 10) in links
     for at, members in classes_of(range(len(sets)), links).items():
@@ -58,7 +62,9 @@ def test_one_whole_row_stays_per_class_despite_nulls_repeats_and_clashing_names(
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("abA \n", max_size=30), min_size=2, max_size=8), st.integers(1, 4), st.booleans())
+@given(st.lists(
+    st.text("abA \n", max_size=30), min_size=2, max_size=8
+), st.integers(1, 4), st.booleans())
 def test_overlaps_equal_those_of_plain_sets(texts, n, is_diagonal):
     left = is_diagonal | (np.arange(len(texts)) % 2 == 0)
     right, sets = is_diagonal | ~left, np.array([ngrams(text, n) for text in texts])
@@ -81,7 +87,9 @@ def test_banding_reaches_its_recall_in_theory_and_on_pairs_at_the_threshold():
 
 
 def test_components_of_a_long_chain_and_a_hot_star(spark):
-    edges = [(at, at + 1) for at in range(20)] + [(500, at) for at in range(100, 350)] + [(900, 900)]
+    edges = [(at, at + 1) for at in range(20)] + [
+        (500, at) for at in range(100, 350)
+    ] + [(900, 900)]
     with Scratch(spark) as scratch:
         labels = dict(tuples(connected_components(frame(spark, edges, "a INT, b INT"), scratch)))
     assert len(labels) == 21 + 251 and len(set(labels.values())) == 2

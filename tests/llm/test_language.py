@@ -25,7 +25,9 @@ def test_held_out_documents_are_recognised(spark, data_dir):
     rows = by_id(queries.identify_languages(spark, f"{data_dir}/sf0.01"))
     docs = stored_rows(f"{data_dir}/sf0.01", "documents")
     held_out = [doc for doc in docs if zlib.crc32(str(doc["doc_id"]).encode()) % 3 == 1]
-    assert {at for at, row in rows.items() if row["held_out"]} == {doc["doc_id"] for doc in held_out}
+    assert {
+        at for at, row in rows.items() if row["held_out"]
+    } == {doc["doc_id"] for doc in held_out}
     right = sum(rows[doc["doc_id"]]["lang_pred"] == doc["lang"] for doc in held_out)
     assert right / len(held_out) > 0.97
     assert len(rows) == len(docs) and all(0 <= row["score"] <= 1 for row in rows.values())

@@ -16,17 +16,23 @@ def padded_tokens(histogram, boundaries):
 
 
 @settings(deadline=None)
-@given(st.dictionaries(st.integers(1, 40), st.integers(1, 10**10), min_size=1, max_size=9), st.integers(1, 5))
+@given(st.dictionaries(
+    st.integers(1, 40), st.integers(1, 10**10), min_size=1, max_size=9
+), st.integers(1, 5))
 def test_no_boundaries_pad_less(histogram, n_buckets):
     *shorter, longest = sorted(histogram)
     choices = combinations(shorter, min(n_buckets - 1, len(shorter)))
     found = packing.optimal_boundaries(histogram, n_buckets)
     assert len(found) <= n_buckets and found == sorted(set(found))
-    assert padded_tokens(histogram, found) == min(padded_tokens(histogram, [*c, longest]) for c in choices)
+    assert padded_tokens(histogram, found) == min(
+        padded_tokens(histogram, [*c, longest]) for c in choices
+    )
 
 
 def test_every_token_is_in_one_batch_and_batches_are_full_but_within_budget(spark):
-    lengths = [*enumerate([None, 0, 100, 101, 5000, *[30] * 300, *(at * 7 % 90 + 1 for at in range(400))])]
+    lengths = [
+        *enumerate([None, 0, 100, 101, 5000, *[30] * 300, *(at * 7 % 90 + 1 for at in range(400))])
+    ]
     lengths += [(None, 12), (3, 101)]
     rows = [(*each, "clash") for each in lengths]
     packed, same = (packing.pack(frame(spark, rows, LENGTHS, n), 100, 4, 500) for n in (1, 5))
@@ -46,7 +52,9 @@ def test_every_token_is_in_one_batch_and_batches_are_full_but_within_budget(spar
     boundaries = packing.optimal_boundaries(Counter(r.n_tokens for r in sequences if r.n_tokens), 4)
     for batch_id, members in batches.items():
         (width,) = {min(b for b in boundaries if b >= row.n_tokens) for row in members}
-        assert {(row.bucket, row.padded_length) for row in members} == {(boundaries.index(width), width)}
+        assert {
+            (row.bucket, row.padded_length) for row in members
+        } == {(boundaries.index(width), width)}
         assert sorted(row.slot for row in members) == list(range(len(members)))
         is_last = batch_id + 1 not in batches or batches[batch_id + 1][0].padded_length > width
         assert len(members) == 500 // width or (is_last and len(members) < 500 // width)

@@ -34,7 +34,9 @@ def encoded(spark, texts, model, **options):
 
 
 def test_the_query_equals_the_library_and_decodes_again(spark, data_dir, model):
-    rows, library = by_id(queries.encode_documents(spark, f"{data_dir}/sf0.001")), model.normaliser()
+    rows, library = by_id(
+        queries.encode_documents(spark, f"{data_dir}/sf0.001")
+    ), model.normaliser()
     for doc in stored_rows(f"{data_dir}/sf0.001", "documents"):
         ids = library.encode(doc["text"])
         assert tuple(rows.pop(doc["doc_id"]).values())[1:] == (len(ids), ids, True)
@@ -59,7 +61,9 @@ def test_best_paths_equal_the_library_for_a_unigram_model(spark, model):
     texts = [ODD_TEXTS[-1], "𝄞 Ａ", *jumbled(library, 100)]
     found = encoded(spark, texts, PieceModel(proto.SerializeToString()))
     # The same pieces in another order tie, as in "aa a" and "a aa".
-    assert [(sorted(ids), text) for ids, text in found] == [(sorted(library.encode(t)), t) for t in texts]
+    assert [(sorted(ids), text) for ids, text in found] == [
+        (sorted(library.encode(t)), t) for t in texts
+    ]
 
 
 def test_very_long_texts_and_words_survive_the_round_trip(spark, model):
@@ -70,7 +74,9 @@ def test_very_long_texts_and_words_survive_the_round_trip(spark, model):
 
 
 def test_repeated_rows_clashing_columns_and_no_rows(spark, model):
-    docs = frame(spark, [(None, "the", "x", 1, 2)] * 2, f"{DOCS}, rare STRING, key INT, token_ids INT")
+    docs = frame(
+        spark, [(None, "the", "x", 1, 2)] * 2, f"{DOCS}, rare STRING, key INT, token_ids INT"
+    )
     rows = pieces.encode(docs, model, max_lexicon_bytes=0)
     assert rows.columns == ["doc_id", "rare", "key", "token_ids"]
     assert tuples(rows) == [(None, "x", 1, model.normaliser().encode("the"))] * 2

@@ -25,7 +25,9 @@ def passes_luhn(text):
 PLAIN_RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda text: max(map(int, text.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda text: 16 <= len(digits(text)) <= 19 and passes_luhn(text)),
+    "card": (
+        r"[0-9]([ -]?[0-9])+", lambda text: 16 <= len(digits(text)) <= 19 and passes_luhn(text)
+    ),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda text: 8 <= len(digits(text)) <= 15),
 }
 FRAGMENTS = [*"ab_@.-+( 019é😀", "4111 1111", "255.", "256", "a@b.c", "1.2.3", "+1 555 ", "1111"]
@@ -98,7 +100,9 @@ def test_words_around_a_plain_address_do_not_join_it():
     assert pii.redact("write.2 at jo.de@example.com at home") == "write.2 at [EMAIL] at home"
 
 
-@pytest.mark.parametrize("unit", ["a", "7", "1.", "@a", " at ", "one ", "+1 (", "[at]", "а", "a.b at "])
+@pytest.mark.parametrize(
+    "unit", ["a", "7", "1.", "@a", " at ", "one ", "+1 (", "[at]", "а", "a.b at "]
+)
 def test_very_long_runs_take_linear_time_and_their_end_is_read(unit):
     text = unit * 100_000 + "; jo@example.com"
     assert ("email", len(text) - 14, len(text), False) in pii.find_spans(text)
@@ -109,7 +113,9 @@ def test_the_query_digests_the_plain_spans(spark, data_dir):
     for doc in stored_rows(f"{data_dir}/sf0.01", "documents"):
         spans, row = plain_spans(doc["text"]), rows.pop(doc["doc_id"])
         listed = ",".join(":".join(map(str, span)) for span in spans)
-        assert (row["spans"], row["base_sha256"]) == (listed, hashlib.sha256(listed.encode()).hexdigest())
+        assert (row["spans"], row["base_sha256"]) == (
+            listed, hashlib.sha256(listed.encode()).hexdigest()
+        )
         assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in pii.KINDS)
     assert not rows
 

@@ -6,7 +6,9 @@ DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIG
 
 
 def run(spark, tmp_path, texts):
-    rows = [(at, text, lang, None, len(text or ""), "clash") for at, (text, lang) in enumerate(texts)]
+    rows = [
+        (at, text, lang, None, len(text or ""), "clash") for at, (text, lang) in enumerate(texts)
+    ]
     frame(spark, rows + rows[:1], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     return corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/stages")
 
@@ -24,7 +26,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     first, *later = (spark.read.parquet(f"{tmp_path}/stages/{name}") for name in names)
     assert first.where("doc_id = 0").count() == 2
     stages = [by_id(stage) for stage in (first.distinct(), *later)]
-    assert [sorted(stage.keys() ^ range(len(clean))) for stage in stages] == [[65, 66], [66], [], []]
+    assert [
+        sorted(stage.keys() ^ range(len(clean))) for stage in stages
+    ] == [[65, 66], [66], [], []]
     masked = stages[-1]
     assert masked[60]["text"] == prose("p", 100) + " [EMAIL] or [IP]"
     assert masked[60]["n_chars"] == len(masked[60]["text"])

@@ -21,7 +21,9 @@ def by_brute_force(rows, is_query, k):
         if None not in (vec_id, vector) and all(x is not None and math.isfinite(x) for x in vector)
     }
     for query in filter(is_query, usable):
-        scores = {at: sum(map(int.__mul__, usable[query], usable[at])) for at in usable if at != query}
+        scores = {
+            at: sum(map(int.__mul__, usable[query], usable[at])) for at in usable if at != query
+        }
         best = sorted(scores, key=lambda at: (-scores[at], at))[:k]
         yield from ((query, rank, at, scores[at]) for rank, at in enumerate(best, 1))
 
@@ -43,7 +45,9 @@ def test_bounds_eliminate_most_of_a_clustered_table(spark):
     vectors = draws.normal(size=(20, 32)).repeat(100, axis=0) + draws.normal(0, 0.05, (2000, 32))
     block = search.Block.of(table_of(spark, enumerate(vectors.tolist())).toArrow(), width=32)
     assert np.mean([block.search(block, at, 5)[2] for at in range(50)]) < 200
-    assert all((block.score_bounds(block, at) >= block.vectors @ block.vectors[at]).all() for at in range(50))
+    assert all((
+        block.score_bounds(block, at) >= block.vectors @ block.vectors[at]
+    ).all() for at in range(50))
 
 
 def test_few_candidates_huge_scores_and_no_rows(spark):

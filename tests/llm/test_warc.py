@@ -31,7 +31,9 @@ def test_every_page_comes_back_as_a_response_or_a_revisit(archive):
         payload, last = (html or "").encode(), len(HTML) - 1 - HTML[::-1].index(html)
         about = (len(payload), hashlib.sha1(payload).hexdigest())
         revisits = len(payload) >= 1000 and at < last
-        expected = ("revisit", last, *about, None) if revisits else ("response", None, *about, payload)
+        expected = ("revisit", last, *about, None) if revisits else (
+            "response", None, *about, payload
+        )
         assert tuple(rows[at].values())[2:] == expected
     assert [rows[at]["url"] for at in range(3)] == [
         "about:blank",
@@ -46,7 +48,9 @@ def test_the_index_covers_files_that_plain_gzip_can_read(archive):
     for path in (folder / "archives").iterdir():
         content, position = path.read_bytes(), 0
         for _, offset, length in (entry for entry in entries if entry[0] == path.name):
-            head, _, block = gzip.decompress(content[offset : offset + length]).partition(b"\r\n\r\n")
+            head, _, block = gzip.decompress(
+                content[offset : offset + length]
+            ).partition(b"\r\n\r\n")
             assert head.startswith(b"WARC/1.1\r\n") and offset == position
             assert f"Content-Length: {len(block) - 4}".encode() in head.split(b"\r\n")
             position += length
@@ -56,7 +60,9 @@ def test_the_index_covers_files_that_plain_gzip_can_read(archive):
 def test_only_selected_records_are_read(archive):
     folder, index = archive
     selected = warc.read_records(index.where("url LIKE '%/4' OR page_id = 7"), str(folder))
-    assert tuples(selected.select("page_id", "payload")) == [(at, HTML[at].encode()) for at in (4, 7)]
+    assert tuples(selected.select("page_id", "payload")) == [
+        (at, HTML[at].encode()) for at in (4, 7)
+    ]
 
 
 def test_neighbours_share_a_read_until_the_gap_or_the_read_is_too_large():
@@ -66,7 +72,9 @@ def test_neighbours_share_a_read_until_the_gap_or_the_read_is_too_large():
 
 
 def test_a_changed_payload_is_refused():
-    member = warc_format.serialise(warc_format.record_of(1, None, b"right", None), "2000-01-01T00:00:00Z")
+    member = warc_format.serialise(
+        warc_format.record_of(1, None, b"right", None), "2000-01-01T00:00:00Z"
+    )
     # The damage is made up for the test.
     with pytest.raises(ValueError, match="does not match"):
         warc_format.parse(gzip.compress(gzip.decompress(member).replace(b"right", b"wrong")))
