@@ -65,7 +65,11 @@ def cross_entropy(logits: Column, label: Column, n_classes: int | None = None) -
 
 def brier(logits: Column, label: Column) -> Column:
     """Metric: the squared distance of the probabilities from 1 for the label and 0 for the rest."""
-    return _sum(probabilities(logits), None, lambda p, index: (p - (label == index).cast("int")) ** 2)
+
+    def squared_error(probability, index):
+        return (probability - (label == index).cast("int")) ** 2
+
+    return _sum(probabilities(logits), None, squared_error)
 
 
 def accuracy(logits: Column, label: Column) -> Column:

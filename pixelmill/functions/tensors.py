@@ -73,8 +73,9 @@ def moments(values: Column) -> Column:
         n, first = F.size(items), items[0]
 
         def with_variance(mean):
-            squares = F.aggregate(items, F.lit(0.0), lambda total, v: total + (v - mean) * (v - mean))
-            return F.struct(n.cast("bigint").alias("n"), mean.alias("mean"), (squares / n).alias("var"))
+            squares = F.aggregate(items, F.lit(0.0), lambda sum_, v: sum_ + (v - mean) * (v - mean))
+            fields = {"n": n.cast("bigint"), "mean": mean, "var": squares / n}
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
 
         offsets = F.aggregate(items, F.lit(0.0), lambda total, v: total + (v - first))
         return let(first + offsets / n, with_variance)

@@ -58,7 +58,8 @@ class _ModelWriter(DefaultParamsWriter):
 class _ModelReader(DefaultParamsReader):
     def load(self, path):
         (model,) = load_models(read_table(self.sparkSession, path, "model_params"))
-        return GatedClassifierModel(model)._resetUid(self.loadMetadata(path, self.sparkSession)["uid"])
+        uid = self.loadMetadata(path, self.sparkSession)["uid"]
+        return GatedClassifierModel(model)._resetUid(uid)
 
 
 class GatedClassifier(ml.Estimator):
@@ -119,4 +120,5 @@ class GatedClassifier(ml.Estimator):
         widths, branches = tuple(get("widths")), tuple(get("branches"))
         branches = branches[0] if len(branches) == 1 else branches
         schedule, n_classes = RateSchedule(get("learningRate")), get("numClasses")
-        return settings, Recipe(widths, get("dropout"), schedule, branches=branches, n_classes=n_classes)
+        recipe = Recipe(widths, get("dropout"), schedule, branches=branches, n_classes=n_classes)
+        return settings, recipe

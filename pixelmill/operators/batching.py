@@ -66,7 +66,7 @@ def gather_batches(
 ) -> DataFrame:
     """One row per batch of one split: ``batch_id`` and the ``fields`` of its ``members`` in order.
 
-    ``ids`` holds the stored ``split`` and ``image_id`` of the ``n_rows`` rows. From these alone, the
+    ``ids`` has the stored ``split`` and ``image_id`` of the ``n_rows`` rows. From these alone, the
     order is cut into at most ``MAX_STRETCHES`` stretches of whole batches. The wide rows then go to
     their stretch by key range, in one shuffle, and are sorted and cut into batches there.
     """

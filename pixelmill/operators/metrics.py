@@ -96,7 +96,7 @@ def evaluate(logged: DataFrame, metrics: Mapping[str, scores.Metric]) -> DataFra
 
 
 def metric_means(rows: DataFrame, by: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
-    """One row per group and named value: ``metric``, the group's ``n`` rows and the mean ``value``."""
+    """Per group and named value: the ``metric``'s name, the group's size ``n`` and the mean."""
     means = (
         F.struct(F.lit(name).alias("metric"), F.avg(value.cast("double")).alias("value"))
         for name, value in values.items()

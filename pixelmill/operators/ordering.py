@@ -102,7 +102,7 @@ def _starts(sizes, by):
 
 
 def _starts_by_region(sizes, by, bucket_bits):
-    """``_starts`` for any number of buckets: many are accumulated within regions, and those alike."""
+    """``_starts`` for any number of buckets: many are added up by region, and regions likewise."""
     if bucket_bits <= REGION_BITS:
         return _starts(sizes, by)
     region = [*by, "_region"]

@@ -40,7 +40,7 @@ class Sums:
         self._arrays[name] += values
 
     def to_pieces(self, offset: int = 0) -> pa.RecordBatch:
-        """In a task: the vector as rows of ``PIECES``, for a longer one that has it at ``offset``."""
+        """In a task: the vector as rows of ``PIECES``, placed at ``offset`` in a longer one."""
         starts = range(0, len(self.vector), PIECE_VALUES)
         values = [self.vector[start : start + PIECE_VALUES].tobytes() for start in starts]
         task = [TaskContext.get().partitionId()] * len(starts)

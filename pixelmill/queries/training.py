@@ -87,17 +87,18 @@ def fit_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_custom_network(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The same for five classes, each a pair of labels, and blocks of two, four and one branches."""
+    """A classifier of five classes, each a pair of labels, with blocks of 2, 4 and 1 branches."""
     images = examples(_images(spark, tables_dir)).withColumn("label", F.expr("int(label div 2)"))
     recipe = Recipe(widths=(16, 8, 8), branches=(2, 4, 1), n_classes=5)
     output_dir = new_folder(spark, "fit")
-    return experiments.fit_classifier(images, output_dir, "custom", recipe, THREE_EPOCHS).selectExpr(
+    predicted = experiments.fit_classifier(images, output_dir, "custom", recipe, THREE_EPOCHS)
+    return predicted.selectExpr(
         "image_id", "label AS target", "prediction", "probabilities", "n_params"
     )
 
 
 def recover_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The run of ``fit_classifier``, stopped before epoch 1 is saved and finished from its folder."""
+    """The run of ``fit_classifier``, stopped before epoch 1 is saved and then resumed."""
     images, output_dir = _images(spark, tables_dir), new_folder(spark, "fit")
 
     def stop(epoch):

@@ -53,7 +53,8 @@ class KeyedTable:
     def superseded(self) -> list[str]:
         """The folders that merges have replaced; their owner may remove them once readers end."""
         live = set(self._parts())
-        return [each for each in folders.complete_versions(self.spark, self.path) if each not in live]
+        versions = folders.complete_versions(self.spark, self.path)
+        return [folder for folder in versions if folder not in live]
 
     def _parts(self):
         """The parts in use, newest first. A merged part names the oldest version that it covers."""
@@ -78,7 +79,8 @@ class KeyedTable:
     def _write(self, rows, tag):
         # Sorted keys let Parquet's statistics skip most of a part when few keys are read.
         with folders.new_version(self.spark, self.path, tag) as folder:
-            latest(rows, self.keys, self.version).sortWithinPartitions(*self.keys).write.parquet(folder)
+            current = latest(rows, self.keys, self.version)
+            current.sortWithinPartitions(*self.keys).write.parquet(folder)
 
 
 def _oldest_covered(part):

@@ -82,7 +82,9 @@ def test_smoothed_and_binned_losses(steps):
 
 def test_epoch_summary(spark, steps):
     columns = "run_id epoch attempt train_accuracy test_accuracy seconds"
-    epochs = rows(spark, "train_epochs", columns, ("r", 0, 0, 0.75, 0.5, 3), ("r", 2, 0, 1, None, 9))
+    epochs = rows(
+        spark, "train_epochs", columns, ("r", 0, 0, 0.75, 0.5, 3), ("r", 2, 0, 1, None, 9)
+    )
     assert results(history.epoch_summary(steps, epochs).drop("run_id")) == [
         (0, 2, 75, 0.5, 3, 0.25, 25),
         (1, 3, 150, 0.5, 4, None, None),
@@ -94,7 +96,9 @@ def test_hyperparameter_leaderboard(spark):
     rates = {"a": 0.1, "b": 0.1, "c": 0.2, "silent": 0.3}
     columns = "run_id base_lr dropout_rate batch_size"
     runs = rows(spark, "train_runs", columns, *((*run, 0.5, 50) for run in rates.items()))
-    logs = [("a", 0, 0, 0.5), ("a", 1, 0, 0.25), ("b", -1, 0, 1), ("b", 0, 0, 0.25), ("c", 0, 0, 0.75)]
+    logs = [
+        ("a", 0, 0, 0.5), ("a", 1, 0, 0.25), ("b", -1, 0, 1), ("b", 0, 0, 0.25), ("c", 0, 0, 0.75)
+    ]
     epochs = rows(spark, "train_epochs", "run_id epoch attempt test_accuracy", *logs)
     assert results(history.hyperparameter_leaderboard(runs, epochs)) == [
         (0.1, 0.5, 50, 2, 0.375, 0.5, "a", 2),
@@ -104,7 +108,9 @@ def test_hyperparameter_leaderboard(spark):
 
 def test_batch_shapes_and_test_batches(spark):
     pictures = [(9, 2, flat(255)), (1, 0, flat(0)), (4, None, flat(7, side=8)), (6, 1, flat(51))]
-    images = rows(spark, "images", "image_id label image split", *((*row, "test") for row in pictures))
+    images = rows(
+        spark, "images", "image_id label image split", *((*row, "test") for row in pictures)
+    )
     assert results(batching.batch_shapes(images, batch_size=2).drop("split", "channels")) == [
         (0, 8, 8, 1, 0, False),
         (0, 32, 32, 1, 1, False),
@@ -126,7 +132,9 @@ def test_head_gradients(spark):
     """A head of zeros gives each class a tenth, so a row's error is 0.1, or -0.9 at its label."""
     blank = Model("m", {"head.weight": np.zeros((10, 3)), "head.bias": np.zeros(10)})
     examples = [(0, [1, 0, 0]), (1, [3, 2, 0])]
-    found = head.head_gradients(small_table(spark, examples, "label INT, features ARRAY<DOUBLE>"), blank)
+    found = head.head_gradients(
+        small_table(spark, examples, "label INT, features ARRAY<DOUBLE>"), blank
+    )
     by_bias = [-0.4, -0.4] + [0.1] * 8
     by_weight = [-0.3, 0.1, 0, -1.3, -0.9, 0] + [0.2, 0.1, 0] * 8
     expected = [(gradient, 2, math.log(10)) for gradient in by_bias + by_weight]
@@ -141,7 +149,9 @@ def test_model_metrics(spark):
     own = evaluation.MODEL_METRICS | {"label": lambda _, label: label}
     found = evaluation.model_metrics(images, model, own).collect()
     assert {(row["split"], row.n) for row in found} == {("test", 3)}
-    sums = {"accuracy": 1, "top3": 2, "cross_entropy": 7 * math.log(2), "brier": 81 / 32, "label": 5}
+    sums = {
+        "accuracy": 1, "top3": 2, "cross_entropy": 7 * math.log(2), "brier": 81 / 32, "label": 5
+    }
     assert {row.metric: 3 * row.value for row in found} == pytest.approx(sums)
 
 

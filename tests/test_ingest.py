@@ -110,7 +110,9 @@ def test_later_deliveries_keep_earlier_ids_and_fill_gaps(spark, tmp_path, monkey
     def stop_half_way(rows, output_dir, name, *partition_by):
         if name == "completed":
             raise InterruptedError
-        append(rows if name == "files" else rows.where("record_index < 2"), output_dir, name, *partition_by)
+        append(rows if name == "files" else rows.where(
+            "record_index < 2"
+        ), output_dir, name, *partition_by)
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(ingest, "_append", stop_half_way)
@@ -169,7 +171,9 @@ def test_a_file_outside_the_root_is_an_error(spark, tmp_path):
 def test_a_path_that_returns_with_other_bytes_is_quarantined(spark, tmp_path):
     def version(minute):
         content = awkward.record(minute, minute) * minute
-        return {"file_path": "test_batch.bin", "file_bytes": content, "modified_at": awkward.moment(minute)}
+        return {"file_path": "test_batch.bin", "file_bytes": content, "modified_at": awkward.moment(
+            minute
+        )}
 
     for minutes in ([3, 2], [1, 2, 3]):
         ingest.ingest_records(table(spark, "record_files", map(version, minutes)), str(tmp_path))

@@ -49,7 +49,9 @@ def test_more_random_buckets_for_more_rows_leave_positions_as_they_are(spark):
     ids = spark.range(3000).selectExpr("id AS image_id", "'train' AS split")
     few, many = (shuffled_order(42, 0, n_rows) for n_rows in (3000, 2**40))
     assert (few.bucket_bits, many.bucket_bits) == (8, 27)
-    positions = [sorted(ordering.number_rows(ids, ["split"], each).collect()) for each in (few, many)]
+    positions = [
+        sorted(ordering.number_rows(ids, ["split"], each).collect()) for each in (few, many)
+    ]
     assert positions[0] == positions[1]
 
 

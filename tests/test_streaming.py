@@ -143,7 +143,9 @@ def test_small_deliveries_neither_rewrite_nor_shuffle_a_large_history(spark, tmp
     stored.upsert(spark.range(50_000).selectExpr("string(id) AS run_id", "0 AS attempt"))
     (large,) = stored._parts()
     for attempt in range(1, 12):
-        stored.upsert(spark.range(attempt).selectExpr("string(id) AS run_id", f"{attempt} AS attempt"))
+        stored.upsert(
+            spark.range(attempt).selectExpr("string(id) AS run_id", f"{attempt} AS attempt")
+        )
     assert stored._parts()[-1] == large and len(stored._parts()) <= 4
     assert len(stored.superseded()) + len(stored._parts()) == len(list(tmp_path.glob("*/")))
     assert dict(stored.read().groupBy("attempt").count().collect()) == {0: 49_989, 11: 11}
