@@ -29,6 +29,7 @@ _MAILBOX_CHARACTERS = frozenset(string.ascii_letters + string.digits + "._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
+_UNBROKEN_CARD = re.compile(r"[0-9](?<!\w.)[0-9]{15,18}\b")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 
@@ -80,13 +81,24 @@ def find_spans(text: str) -> list[Span]:
 
 
 def redact(text: str) -> str:
-    """One text with its identifiers masked."""
-    parts, done = [], 0
-    for span in sorted(find_spans(text), key=lambda span: (span.start, -span.end)):
-        if span.start >= done:
-            parts += (text[done : span.start], f"[{span.kind.upper()}]")
-        done = max(done, span.end)
-    return "".join((*parts, text[done:]))
+    """One text with its identifiers masked, so that none can be found in the result.
+
+    Neighbouring numbers read as one that is too long. Unbroken card numbers are therefore masked
+    wherever they stand, and what was run together with a masked span is looked at again.
+    """
+    while spans := [*find_spans(text), *_unbroken_cards(text)]:
+        parts, done = [], 0
+        for span in sorted(spans, key=lambda span: (span.start, -span.end)):
+            if span.start >= done:
+                parts += (text[done : span.start], f"[{span.kind.upper()}]")
+            done = max(done, span.end)
+        text = "".join((*parts, text[done:]))
+    return text
+
+
+def _unbroken_cards(text):
+    matches = _UNBROKEN_CARD.finditer(text)
+    return (Span("card", *match.span(), False) for match in matches if _is_card(match[0]))
 
 
 def _detect(text) -> Iterator[tuple[str, int, int]]:

@@ -49,6 +49,7 @@ def test_plain_spans_equal_the_simple_patterns_and_all_spans_lie_in_the_text(tex
     spans = pii.find_spans(text)
     assert [span[:3] for span in spans if not span.disguised] == plain_spans(text)
     assert all(0 <= span.start < span.end <= len(text) for span in spans)
+    assert pii.find_spans(pii.redact(text)) == []
     unmasked = Unmasked(text)
     origins = [unmasked.source_span(at, at + 1) for at in range(len(unmasked.text))]
     assert origins == sorted(origins)
@@ -96,6 +97,12 @@ def test_prose_is_left_alone(text):
     assert (pii.find_spans(text), pii.redact(text)) == ([], text)
 
 
+def test_masking_separates_numbers_that_were_run_together():
+    text = "+1 (555) 010-4477 4111111111111111 4111111111111111, +1 555 010 4477 192.0.2.17"
+    assert [span.kind for span in pii.find_spans(text)] == ["ip"]
+    assert pii.redact(text) == "[PHONE] [CARD] [CARD], [PHONE] [IP]"
+
+
 def test_words_around_a_plain_address_do_not_join_it():
     assert pii.redact("write.2 at jo.de@example.com at home") == "write.2 at [EMAIL] at home"
 
