@@ -3,6 +3,8 @@
 Every stage is a function of ``(spark, docs, sf_dir)``. All but the last return rows of documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), f"{output_dir}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder that gets one table per stage")
+    args = parser.parse_args()
+    run(SparkSession.builder.appName("corpus-pipeline").getOrCreate(), args.tables, args.output)
+
+
+if __name__ == "__main__":
+    main()
