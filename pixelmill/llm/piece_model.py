@@ -79,6 +79,14 @@ class PieceModel:
         """The model's own text normalisation, for ``words``."""
         return SentencePieceProcessor(model_proto=self.content)
 
+    def word_encoder(self) -> SentencePieceProcessor:
+        """The library's encoder for ``words``, which are normalised already."""
+        proto = ModelProto.FromString(self.content)
+        spec = proto.normalizer_spec
+        spec.precompiled_charsmap = b""
+        spec.add_dummy_prefix = spec.remove_extra_whitespaces = False
+        return SentencePieceProcessor(model_proto=proto.SerializeToString())
+
     def words(self, texts: pa.Array, normaliser: SentencePieceProcessor) -> pa.ListArray:
         """Cut normalised texts wherever two bytes meet that are neighbours in no piece.
 

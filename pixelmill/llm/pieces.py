@@ -12,7 +12,7 @@ and van der Merwe, 2023). The fold forbids those transitions, so both kinds come
 Texts then look their words up: the most frequent in a broadcast of bounded size, the rest by joins.
 """
 
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,7 @@ from pixelmill.session import small_table
 from pixelmill.tasks import arrow_udf, map_in_arrow
 
 MAX_LEXICON_BYTES = 32 * 2**20
-MAX_TALLIED_WORDS = 500_000
+MAX_HELD_WORDS = 500_000
 # The lexicon is hashed once per slice of texts, so these slices are larger than usual.
 LOOKUP_SLICE_BYTES = 4 * SLICE_BYTES
 IDS_PER_SLICE = SLICE_BYTES // 4
@@ -105,6 +105,24 @@ def decoded(token_ids: Column | str, model: PieceModel) -> Column:
     return decode(token_ids)
 
 
+def token_count(text: Column | str, model: PieceModel) -> Column:
+    """How many ids ``encode`` gives a text, at a fraction of the cost and without a shuffle."""
+
+    @arrow_udf("BIGINT")
+    def count(texts: pa.Array) -> pa.Array:
+        normaliser, encoder, totals = model.normaliser(), model.word_encoder(), []
+        n_ids = lru_cache(MAX_HELD_WORDS)(lambda word: len(encoder.encode(word)))
+        for batch in text_slices([pa.record_batch({"text": texts})], "text"):
+            words = model.words(batch["text"], normaliser)
+            distinct = pc.dictionary_encode(words.values)
+            lengths = np.fromiter(map(n_ids, _objects(distinct.dictionary)), np.int64)
+            so_far = np.concatenate([[0], lengths[distinct.indices.to_numpy()].cumsum()])
+            totals.append(np.diff(so_far[words.offsets.to_numpy()]))
+        return pa.chunked_array(totals, pa.int64()).combine_chunks()
+
+    return count(text_or_empty(text))
+
+
 def count_words(texts: DataFrame, model: PieceModel) -> DataFrame:
     """Each distinct ``word`` of a ``text`` column and its ``count``, tallied before the shuffle."""
     tallies = map_in_arrow(texts, partial(_tally, model), "word STRING, count BIGINT")
@@ -176,7 +194,7 @@ def _tally(model, batches):
     for batch in text_slices(batches, "text"):
         counts = pc.value_counts(model.words(batch["text"], normaliser).flatten())
         tallies.append(pa.table(counts.flatten(), names=["word", "count"]))
-        if sum(map(len, tallies)) > MAX_TALLIED_WORDS:
+        if sum(map(len, tallies)) > MAX_HELD_WORDS:
             yield from _summed(tallies)
             tallies = []
     if tallies:
@@ -211,3 +229,8 @@ def _look_up(shared, batches):
         offsets = np.asarray(ids.offsets)[np.asarray(words.offsets)]
         others = batch.select([name for name in batch.schema.names if name not in ("text", "rare")])
         yield others.append_column("token_ids", pa.ListArray.from_arrays(offsets, ids.values))
+
+
+def _objects(strings):
+    """Several times faster than ``to_pylist``."""
+    return strings.to_numpy(zero_copy_only=False)

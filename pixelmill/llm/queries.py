@@ -117,8 +117,8 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pack_texts(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """``packing.pack`` by the number of tokens in each ``text``."""
-    encoded = pieces.encode(docs.select("doc_id", "text"), PieceModel.load(model_path))
-    return packing.pack(encoded.select("doc_id", F.size("token_ids").alias("n_tokens")))
+    n_tokens = pieces.token_count("text", PieceModel.load(model_path))
+    return packing.pack(docs.select("doc_id", n_tokens.alias("n_tokens")))
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

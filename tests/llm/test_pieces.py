@@ -44,7 +44,7 @@ def test_the_query_equals_the_library_and_decodes_again(spark, data_dir, model):
 
 
 @pytest.mark.parametrize("max_lexicon_bytes", [0, 3000])
-def test_merges_equal_the_library_when_rare_words_are_joined(spark, model, max_lexicon_bytes):
+def test_merges_equal_the_library_whatever_the_lexicon_holds(spark, model, max_lexicon_bytes):
     library = model.normaliser()
     texts = ODD_TEXTS + jumbled(library, 300)
     expected = [(library.encode(text or ""), text or "") for text in texts]
@@ -73,6 +73,13 @@ def test_very_long_texts_and_words_survive_the_round_trip(spark, model):
     assert found[0][0] == model.normaliser().encode(texts[0])
 
 
+def test_token_counts_equal_the_library(spark, model):
+    library = model.normaliser()
+    texts = ODD_TEXTS + jumbled(library, 50)
+    counts = numbered(spark, texts).select("doc_id", pieces.token_count("text", model))
+    assert dict(tuples(counts)) == {at: len(library.encode(t or "")) for at, t in enumerate(texts)}
+
+
 def test_repeated_rows_clashing_columns_and_no_rows(spark, model):
     docs = frame(
         spark, [(None, "the", "x", 1, 2)] * 2, f"{DOCS}, rare STRING, key INT, token_ids INT"
