@@ -15,11 +15,11 @@ from typing import NamedTuple
 FEATURES = (
     *("words", "link_density"),
     *("previous_words", "previous_link_density", "next_words", "next_link_density"),
-    *("is_heading", "is_headline", "furniture", "zone"),
+    *("is_heading", "is_headline", "furniture", "zone", "is_stray", "clutter"),
 )
 # How plainly the markup calls a block furniture, and where the block lies.
 UNMARKED, ARTICLE_HEADER, FURNITURE = 0, 1, 2
-OUTSIDE, LEAD, BODY = 0, 1, 2
+OUTSIDE, BOXED, LEAD, BODY = 0, 1, 2, 3
 # How a container's words count: for its parent, if it is named an article, or follows the headline.
 PARENT_SHARE, NAMED_ARTICLE_FACTOR, AFTER_HEADLINE_FACTOR = 1 / 3, 2, 5
 
@@ -68,7 +68,11 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """What is known of an element, its ancestors and its content."""
+    """What is known of an element, its ancestors and its content.
+
+    ``box`` is the nearest block element, ``holder`` the nearest container of several blocks and
+    ``article`` the nearest ``article``; each may be the element itself.
+    """
 
     tag: str
     parent: "Element | None" = None
@@ -76,10 +80,12 @@ class Element:
     classes: str | None = None
     depth: int = 0
     box: "Element | None" = None
+    holder: "Element | None" = None
+    article: "Element | None" = None
     is_unseen: bool = False
     is_link: bool = False
     in_article: bool = False
-    in_body: bool = False
+    zone: int = OUTSIDE
     furniture: int = UNMARKED
     has_title: bool = False
     n_blocks: int = 0
@@ -104,13 +110,15 @@ def describe(html: str) -> tuple[list[str], list[tuple]]:
     _weigh(page.elements, blocks)
     _mark_furniture(page.elements)
     headline = _headline(blocks, " ".join("".join(page.title).split()))
+    zones = _zones(page.elements, blocks, headline)
     measures = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
     features = [
         (
             *(*measures[at + 1], *measures[at], *measures[at + 2]),
-            *(block.element.box.tag in HEADING_TAGS, at == headline, block.element.furniture, zone),
+            *(block.element.box.tag in HEADING_TAGS, at == headline, block.element.furniture),
+            *setting,
         )
-        for at, (block, zone) in enumerate(zip(blocks, _zones(page.elements, blocks, headline)))
+        for at, (block, *setting) in enumerate(zip(blocks, zones, *_oddities(blocks, zones)))
     ]
     return [block.text for block in blocks], features
 
@@ -121,7 +129,7 @@ class _Page(HTMLParser):
     def __init__(self):
         super().__init__()
         root = Element("html")
-        root.box = root
+        root.box = root.holder = root
         self.elements, self.blocks, self.title = [root], [], []
         self._current, self._open, self._pieces = root, Counter(), []
 
@@ -219,59 +227,89 @@ def _mark_furniture(elements):
 
 
 def _headline(blocks, title):
-    """The place of the heading that most likely names the article, if any does."""
-    ranked = [
-        (block.element.in_article, len(block.text) * (block.text in title), -at)
-        for at, block in enumerate(blocks)
-        if block.element.furniture < FURNITURE
-        and (block.link_density < 1 or block.element.in_article)
-        and (tag := block.element.box.tag) in HEADING_TAGS
-        and (tag == "h1" or title.startswith(block.text))
-    ]
-    return -max(ranked)[-1] if ranked else None
+    """The place of the block that most likely names the article, if any does."""
+
+    def merit(at):
+        text, _, _, element = blocks[at]
+        return element.in_article, len(text) * (text in title), element.box.tag == "h1", -at
+
+    def may_be(text, words, link_density, element):
+        opens_title = title.startswith(text) and (element.box.tag in HEADING_TAGS or words > 2)
+        is_site_name = link_density == 1 and not element.in_article
+        is_named = element.box.tag == "h1" or opens_title
+        return is_named and not is_site_name and element.furniture < FURNITURE
+
+    return max((at for at, block in enumerate(blocks) if may_be(*block)), key=merit, default=None)
 
 
 def _zones(elements, blocks, headline):
-    """``BODY`` for the heaviest container and its like, ``LEAD`` from the headline up to there."""
-    body = _heaviest_container(elements, blocks, headline)
-    is_distinctive = bool(body.classes) or body.tag == "section"
+    """Where each block lies.
+
+    ``BODY`` is the heaviest container, its like beside it and the ``article`` around it. A ``div``
+    of several blocks in there is ``BOXED``, and ``LEAD`` runs from the headline to the body.
+    """
+    heaviest = _heaviest_container(elements, blocks, headline)
+    has_twins = heaviest.tag == "section" or (heaviest.tag != "article" and bool(heaviest.classes))
     likeness = attrgetter("parent", "tag", "classes")
     for element in elements:
-        is_twin = likeness(element) == likeness(body)
-        inherited = element.parent is not None and element.parent.in_body
-        element.in_body = element is body or (is_twin and is_distinctive) or inherited
-    zones = [BODY if block.element.in_body else OUTSIDE for block in blocks]
-    if headline is not None and BODY in zones:
-        for at in range(headline, zones.index(BODY)):
-            zones[at] = LEAD
+        is_twin = has_twins and likeness(element) == likeness(heaviest)
+        if element in (heaviest, heaviest.article) or is_twin:
+            element.zone = BODY
+        elif element.parent and element.parent.zone != OUTSIDE:
+            is_box = element.holder is element and element.tag == "div"
+            element.zone = BOXED if is_box else element.parent.zone
+    zones = [block.element.zone for block in blocks]
+    if headline is not None and BODY in zones[headline:]:
+        first = zones.index(BODY, headline)
+        zones[headline:first] = [LEAD] * (first - headline)
+        if not heaviest.article:
+            zones[:headline] = [OUTSIDE] * headline
     return zones
 
 
 def _heaviest_container(elements, blocks, headline):
-    """The element with the most prose of its own, or the ``article`` that it lies in."""
-    root = elements[0]
-    holder, article = {root: root, None: root}, {root: None}
+    """The element with the most prose of its own; within the headline's ``article``, if any."""
     for element in elements[1:]:
-        holds = element.tag in CONTAINER_TAGS and element.n_blocks > 1
-        holds |= element.tag in ("article", "main")
-        holder[element] = element if holds else holder[element.parent]
-        article[element] = element if element.tag == "article" else article[element.parent]
+        holds_several = element.tag in CONTAINER_TAGS and element.n_blocks > 1
+        is_holder = holds_several or element.tag in ("article", "main")
+        element.holder = element if is_holder else element.parent.holder
+        element.article = element if element.tag == "article" else element.parent.article
 
     weights = Counter()
     for block in blocks:
         if block.element.furniture == UNMARKED:
-            own, words = holder[block.element], block.words * (1 - block.link_density)
-            weights[own] += words
-            weights[holder[own.parent]] += words * PARENT_SHARE
+            holder, words = block.element.holder, block.words * (1 - block.link_density)
+            weights[holder] += words
+            weights[(holder.parent or holder).holder] += words * PARENT_SHARE
     following = blocks[headline + 1 :] if headline is not None else []
     prose = (each for each in following if not each.element.furniture and each.link_density < 0.5)
-    opening = next((holder[block.element] for block in prose), None)
-    if headline is not None and article[blocks[headline].element]:
-        return article[blocks[headline].element]
+    opening = next((block.element.holder for block in prose), None)
+    article = blocks[headline].element.article if headline is not None else None
 
     def weight(element):
         by_name = NAMED_ARTICLE_FACTOR if element.in_article else 1
         return weights[element] * by_name * (AFTER_HEADLINE_FACTOR if element is opening else 1)
 
-    heaviest = max(weights, key=weight, default=root)
-    return article[heaviest] or heaviest
+    candidates = (each for each in weights if article in (None, each.article))
+    return max(candidates, key=weight, default=article or elements[0])
+
+
+def _oddities(blocks, zones):
+    """Per block: whether it is stray, and if boxed, the share of its box that is stray or links.
+
+    Bare text in a box of its own is stray if the body keeps most of its words in paragraphs.
+    """
+    is_bare = [block.element.box.tag in CONTAINER_TAGS for block in blocks]
+    body_words = Counter()
+    for block, zone, bare in zip(blocks, zones, is_bare):
+        body_words[bare] += block.words * (zone == BODY and not block.element.furniture)
+    is_stray = [
+        bare and body_words[False] > body_words[True] and (zone < LEAD or box.holder is not box)
+        for bare, zone, box in zip(is_bare, zones, (block.element.box for block in blocks))
+    ]
+    holders = [block.element.holder for block in blocks]
+    sizes, odd = Counter(holders), Counter()
+    for block, holder, stray in zip(blocks, holders, is_stray):
+        odd[holder] += max(stray, block.link_density)
+    clutter = [odd[each] / sizes[each] * (zone == BOXED) for each, zone in zip(holders, zones)]
+    return is_stray, clutter

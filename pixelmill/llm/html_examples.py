@@ -7,7 +7,7 @@ parts with HTML's own tags, with telling class names, or not at all.
 import random
 from collections.abc import Iterator
 
-EXAMPLE_PAGES = 600
+EXAMPLE_PAGES = 900
 STYLES = ("tags", "classes", "bare")
 
 
@@ -45,7 +45,7 @@ class _Author:
         if has_lead:
             opening += self.kept("p", 1, 60)
         body = "".join(self.article_part() for _ in range(self.draws.randint(1, 14)))
-        body += self.kept("p", 1, 90)
+        body += self.kept("p", 1, 90) + self.some(0.15, self.comments(), self.related())
         is_wrapped = self.draws.random() < 0.4
         content = opening + (f"<div>{body}</div>" if is_wrapped else body)
         return self.part("article", "post", content)
@@ -58,8 +58,9 @@ class _Author:
             lambda: self.kept("h2", 1, 8) + self.kept("p", 1, 90): 2,
             lambda: f"<ul>{''.join(self.kept('li', 1, 15) for _ in range(3))}</ul>": 1,
             lambda: self.kept("blockquote", 3, 50): 1,
+            lambda: f"<div>{self.kept('h3', 1, 6)}{self.kept('p', 1, 90)}</div>": 1,
             self.links: 1,
-            self.links if self.style == "bare" else self.advert: 1,
+            self.advert: 1,
         }
         return self.draws.choices(list(makers), makers.values())[0]()
 
@@ -74,7 +75,8 @@ class _Author:
 
     def comments(self):
         entries = (
-            f"<div>{self.link(1, 2)} {self.words(1, 4)}</div><p>{self.words(2, 90)}</p>"
+            f"<div>{self.some(0.5, self.link(1, 2))} {self.words(1, 4)}</div>"
+            f"<p>{self.words(2, 90)}</p>{self.some(0.5, self.link(1, 1))}"
             for _ in range(self.draws.randint(1, 5))
         )
         listed = "".join(self.part("div", "comment", entry) for entry in entries)

@@ -14,7 +14,7 @@ from pixelmill.session import small_table
 from pixelmill.tasks import arrow_udf, map_in_arrow
 
 MAX_TRAINING_BLOCKS = 100_000
-MAX_DEPTH = 7
+MAX_DEPTH = 8
 MIN_LEAF_BLOCKS = 20
 
 
