@@ -13,12 +13,12 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 MAX_PIECES = 500_000
-MAX_WORD_BYTES = 1024
+MAX_WORD_BYTES = 512
 SPACE_MARK = "▁"
 # What the format takes off the lowest score for a character that has no piece.
 UNKNOWN_PENALTY = 10.0
-NEVER = 2**31 - 1
-STAGES = "ARRAY<STRUCT<n: INT, since: INT, hold: INT>>"
+NEVER = 2**30
+STAGES = "ARRAY<STRUCT<n: INT, since: INT, hold: INT, until: INT>>"
 PIECE_TABLE = f"piece STRING, id INT, score DOUBLE, rank INT, head {STAGES}, tail {STAGES}"
 
 _Kind = ModelProto.SentencePiece
@@ -62,7 +62,8 @@ class PieceModel:
 
         A BPE piece is built by merges. ``head`` and ``tail`` list the stages that its first and
         its last symbol go through: their length ``n``, the worst merge rank before the stage
-        (``since``) and the worst until it ends (``hold``). Unigram pieces have no stages.
+        (``since``), during it (``hold``) and up to its end (``until``). BPE pieces all score 0,
+        and unigram pieces have no stages.
         """
         proto = ModelProto.FromString(self.content)
         pieces = _pieces(proto)
@@ -71,9 +72,9 @@ class PieceModel:
             return
         _, places = np.unique([-score for _, score in pieces.values()], return_inverse=True)
         ranks = dict(zip(pieces, places.tolist()))
-        for piece, scored in pieces.items():
+        for piece, (piece_id, _) in pieces.items():
             if merges := _merges(piece, ranks):
-                yield piece, *scored, ranks[piece], _stages(merges, 0), _stages(merges, 1)
+                yield piece, piece_id, 0.0, ranks[piece], _stages(merges, 0), _stages(merges, 1)
 
     def normaliser(self) -> SentencePieceProcessor:
         """The model's own text normalisation, for ``words``."""
@@ -150,7 +151,7 @@ def _stages(merges, side):
     stages, since = [], -1
     for n, during in groupby(merges, lambda merge: merge[side]):
         hold = max(rank for *_, rank in during)
-        stages.append((n, since, hold))
+        stages.append((n, since, hold, max(since, hold)))
         since = max(since, hold)
     return stages
 

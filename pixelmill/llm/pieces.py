@@ -1,64 +1,65 @@
-"""SentencePiece encoding as a relational lattice, and decoding.
+"""SentencePiece encoding and decoding of whole texts.
 
-Each distinct word of a corpus is encoded once. Its substrings up to the longest piece are exploded
-and equi-joined to the piece table; the matches are the edges of its lattice. They are grouped by
-word, and ``aggregate`` folds Viterbi's recurrence over the word's positions.
-
-For a unigram model the best-scoring path is the encoding. A BPE model merges greedily instead, and
-its encoding is the one path in which no merge would fire across two neighbouring pieces (Berglund
-and van der Merwe, 2023). The fold forbids those transitions, so both kinds come out exactly as the
-``sentencepiece`` library has them.
-
-Texts then look their words up: the most frequent in a broadcast of bounded size, the rest by joins.
+Texts are cut into words, and ``lattice`` encodes every word. The corpus's frequent words go through
+it once and make a lexicon of bounded size, which is broadcast. Texts are then packed into blocks
+that hold numbers in place of words, and each block lists the rare words that the lexicon lacks.
+One shuffle deals the blocks out; their rare words pass through the lattice where they land, and the
+numbers are replaced by ids.
 """
 
+import math
 from functools import lru_cache, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from pixelmill.llm.frames import (
-    SLICE_BYTES,
-    row_hash,
-    shuffle_partitions,
-    slices_by_size,
-    stored,
-    text_or_empty,
-    text_slices,
-)
-from pixelmill.llm.piece_model import NEVER, PIECE_TABLE, STAGES, PieceModel
-from pixelmill.session import small_table
+from pixelmill.llm import lattice
+from pixelmill.llm.frames import SLICE_BYTES, slices_by_size, stored, text_or_empty, text_slices
+from pixelmill.llm.piece_model import PieceModel
+from pixelmill.session import parallelism
+from pixelmill.sources.folders import Scratch
 from pixelmill.tasks import arrow_udf, map_in_arrow
 
-MAX_LEXICON_BYTES = 32 * 2**20
+MAX_LEXICON_BYTES = 128 * 2**20
 MAX_HELD_WORDS = 500_000
-# The lexicon is hashed once per slice of texts, so these slices are larger than usual.
-LOOKUP_SLICE_BYTES = 4 * SLICE_BYTES
 IDS_PER_SLICE = SLICE_BYTES // 4
-
-# A merge ``c`` of the last symbol ``t`` on the left and the first symbol ``h`` on the right fires
-# if the two exist at the same time and it outranks what would end either.
-_CROSSED = """exists(edge.head, h -> exists(ending[edge.start + h.n - 1], c ->
-    c.start < edge.start AND exists(paths[edge.start].tail, t ->
-        t.n = edge.start - c.start AND c.rank < t.hold AND c.rank <= h.hold
-        AND t.since <= greatest(h.since, h.hold) AND h.since < greatest(t.since, t.hold))))"""
-# ``paths[i]`` is the best path through the first i characters; the longer last piece wins ties.
-_VITERBI = f"""aggregate(
-    ending,
-    array(named_struct(
-        'score', 0D, 'reach', 0, 'ids', array()::ARRAY<INT>, 'tail', array()::{STAGES})),
-    (paths, edges) -> array_append(paths, array_max(transform(
-        filter(edges, edge -> NOT {_CROSSED}),
-        edge -> named_struct(
-            'score', paths[edge.start].score + edge.score,
-            'reach', -edge.start,
-            'ids', concat(paths[edge.start].ids, edge.ids),
-            'tail', edge.tail)))),
-    paths -> element_at(paths, -1).ids)"""
+# A task sorts the edges of all its words, about ten kilobytes per word, and should not spill.
+LATTICES_PER_TASK = 15_000
+WORDS_PER_TASK = 5_000_000
+LANES = 16
+BLOCKS = "route BIGINT, block BIGINT, packed BINARY, rare ARRAY<STRING>"
+
+
+class Lexicon(NamedTuple):
+    """Words with their ids, most frequent first, and their places by rising hash."""
+
+    words: pa.Array
+    ids: pa.ListArray
+    hashes: np.ndarray
+    places: np.ndarray
+
+    @classmethod
+    def of(cls, entries: pa.Table) -> "Lexicon":
+        """From rows of ``word``, ``count`` and ``ids``."""
+        entries = entries.sort_by([("count", "descending")])
+        words, ids = entries["word"].combine_chunks(), entries["ids"].combine_chunks()
+        hashes = _hashes(words)
+        places = np.argsort(hashes).astype(np.int32)
+        return cls(words, ids.cast(pa.list_(pa.int32())), hashes[places], places)
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """Each word's place, or -1."""
+        if not len(self.words):
+            return np.full(len(words), -1, np.int32)
+        places = self.places.take(np.searchsorted(self.hashes, _hashes(words)), mode="clip")
+        return np.where(pc.equal(self.words.take(places), words), places, -1)
 
 
 def encode(
@@ -73,19 +74,25 @@ def encode(
     other columns stay. A stretch of over ``piece_model.MAX_WORD_BYTES`` that pieces could chain
     together throughout is encoded in parts; it still decodes to the same text.
     """
-    others = docs.drop(text_column, "token_ids")
-    text = text_or_empty(text_column)
-    lexicon = stored(encode_words(count_words(docs.select(text.alias("text")), model), model))
-    min_count, is_complete = _frequent_enough(lexicon, max_lexicon_bytes)
-    common = lexicon.where(F.col("count") >= min_count).select("word", "ids").toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast((model, common.combine_chunks()))
-
+    spark, others = docs.sparkSession, docs.drop(text_column, "token_ids")
+    text, pieces = text_or_empty(text_column), lattice.piece_table(spark, model)
+    with Scratch(spark) as scratch:
+        counts = stored(count_words(docs.select(text.alias("text")), model), scratch)
+        shares = _divide(counts, max_lexicon_bytes)
+        common = counts.where(F.col("count") >= shares.min_count)
+        common = common.repartition(_tasks(spark, shares.n_common), "word")
+        lexicon = Lexicon.of(lattice.encode_words(common, pieces, model).toArrow())
+
+    # A row's route does not depend on the order of rows, so a retried task routes it alike.
+    route = F.spark_partition_id().cast("long") * LANES + F.pmod(F.xxhash64(text), LANES)
     carried = [others[at].alias(f"other{at}") for at in range(len(others.columns))]
-    rows = docs.select(*carried, text.alias("text"))
-    if not is_complete:
-        rows = _with_rare_words(rows, lexicon.where(F.col("count") < min_count), shared)
+    rows = docs.select(*carried, text.alias("text"), route.alias("route"))
+    finder = spark.sparkContext.broadcast(lexicon._replace(ids=None))
+    blocks = map_in_arrow(rows, partial(_pack, model, finder), BLOCKS)
+    dealt = blocks.repartition(_tasks(spark, shares.n_rare_uses, shares.n_uses), "route")
     fields = [*rows.schema[: len(carried)], StructField("token_ids", ArrayType(IntegerType()))]
-    encoded = map_in_arrow(rows, partial(_look_up, shared), StructType(fields))
+    unpack = partial(_unpack, spark.sparkContext.broadcast(lexicon.ids))
+    encoded = map_in_arrow(_with_rare_ids(dealt, pieces, model), unpack, StructType(fields))
     return encoded.toDF(*others.columns, "token_ids")
 
 
@@ -126,109 +133,105 @@ def token_count(text: Column | str, model: PieceModel) -> Column:
 def count_words(texts: DataFrame, model: PieceModel) -> DataFrame:
     """Each distinct ``word`` of a ``text`` column and its ``count``, tallied before the shuffle."""
     tallies = map_in_arrow(texts, partial(_tally, model), "word STRING, count BIGINT")
-    dealt = tallies.repartition(shuffle_partitions(texts.sparkSession), "word")
-    return dealt.groupBy("word").agg(F.sum("count").alias("count"))
-
-
-def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the ``ids`` of each distinct, non-empty ``word`` to it and its ``count``."""
-    pieces = stored(small_table(words.sparkSession, model.piece_rows(), PIECE_TABLE))
-    longest_stop = f"least(start + {model.longest}, length(word))"
-    substrings = (
-        words.selectExpr("word", "count", "explode(sequence(0, length(word) - 1)) AS start")
-        .selectExpr("*", f"explode(sequence(start + 1, {longest_stop})) AS stop")
-        .selectExpr("*", "substr(word, start + 1, stop - start) AS piece")
-    )
-    matches = substrings.join(F.broadcast(pieces), "piece", "left")
-    lone = f"array(named_struct('n', 1, 'since', -1, 'hold', {NEVER}))"
-    edge = f"""struct(
-        start, stop, if(id IS NULL, {_fallback_ids(model)}, array(id)) AS ids,
-        nvl(score, {model.unknown_score}D) AS score, nvl(rank, {NEVER}) AS rank,
-        nvl(head, {lone}) AS head, nvl(tail, {lone}) AS tail)"""
-    lattices = (
-        matches.where("id IS NOT NULL OR stop = start + 1")
-        .groupBy("word", "count")
-        .agg(F.collect_list(F.expr(edge)).alias("edges"))
-    )
-    ending = "transform(sequence(1, length(word)), at -> filter(edges, edge -> edge.stop = at))"
-    by_end = lattices.selectExpr("word", "count", f"{ending} AS ending")
-    return by_end.selectExpr("word", "count", f"{_VITERBI} AS ids")
+    return tallies.repartition("word").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _fallback_ids(model):
-    """The ids of a character without a piece: those of its bytes, if the model has any."""
-    if not model.byte_ids:
-        return f"array({model.unknown_id})"
-    byte_ids = f"array({', '.join(map(str, model.byte_ids))})"
-    hex_bytes = "regexp_extract_all(hex(piece), '..', 0)"
-    return f"transform({hex_bytes}, byte -> {byte_ids}[int(conv(byte, 16, 10))])"
+class _Shares(NamedTuple):
+    """From which count on a word is common, how many are, and the uses of rare and of all words."""
 
+    min_count: int
+    n_common: int
+    n_rare_uses: int
+    n_uses: int
 
-def _frequent_enough(lexicon, max_bytes):
-    """The lowest power of two such that words as frequent fit ``max_bytes``, and if that is all."""
-    weight = F.sum(F.octet_length("word") + 4 * F.size("ids") + 8)
-    by_magnitude = lexicon.groupBy(F.length(F.bin("count"))).agg(weight).collect()
-    for bits, n_bytes in sorted(by_magnitude, reverse=True):
-        max_bytes -= n_bytes
-        if max_bytes < 0:
-            return 2**bits, False
-    return 1, True
 
+def _divide(counts, max_bytes):
+    """Take as common the words from the lowest power of two on with which they surely fit."""
+    most_bytes = 5 * F.octet_length("word") + 20  # the word, an id per byte, offsets and its hash
+    magnitudes = counts.groupBy(F.length(F.bin("count")).alias("bits")).agg(
+        F.sum(most_bytes).alias("n_bytes"), F.count("*").alias("n"), F.sum("count").alias("uses")
+    )
+    rare, n_common = sorted(magnitudes.collect()), 0
+    n_uses = sum(each.uses for each in rare)
+    while rare and rare[-1].n_bytes <= max_bytes:
+        taken = rare.pop()
+        max_bytes, n_common = max_bytes - taken.n_bytes, n_common + taken.n
+    min_count = 2 ** rare[-1].bits if rare else 1
+    return _Shares(min_count, n_common, sum(each.uses for each in rare), n_uses)
 
-def _with_rare_words(rows, rare, shared):
-    """Add each text's ``rare`` words with their ids. No rare word is a hot key, by its definition.
 
-    Rows whose keys collide merely share a longer list.
-    """
-    keyed = rows.withColumn("key", row_hash(rows))
-    wanted = map_in_arrow(
-        keyed.select("key", "text"), partial(_missing_words, shared), "key BIGINT, word STRING"
-    )
-    found = wanted.join(rare, "word").groupBy("key")
-    lists = found.agg(F.collect_set(F.struct("word", "ids")).alias("rare"))
-    return keyed.join(lists, "key", "left").select(*rows.columns, "rare")
+def _tasks(spark, n_lattices, n_words=0):
+    needed = max(n_lattices / LATTICES_PER_TASK, n_words / WORDS_PER_TASK)
+    return max(parallelism(spark), math.ceil(needed))
+
+
+def _with_rare_ids(blocks, pieces, model):
+    """Per block, its content and the ids of its rare words; the content rides on one extra word."""
+    words = blocks.selectExpr("*", "posexplode(array_prepend(rare, ' ')) AS (place, word)")
+    content = "if(place = 0, packed, NULL) AS packed"
+    words = words.selectExpr("block", "route", "place", "word", content)
+    by_block = lattice.encode_words(words, pieces, model).groupBy("route", "block")
+    in_order = F.sort_array(F.collect_list(F.when(F.col("place") > 0, F.struct("place", "ids"))))
+    joined = by_block.agg(F.any_value("packed", True).alias("packed"), in_order["ids"].alias("ids"))
+    return joined.select("packed", "ids")
 
 
 def _tally(model, batches):
     normaliser, tallies = model.normaliser(), []
     for batch in text_slices(batches, "text"):
-        counts = pc.value_counts(model.words(batch["text"], normaliser).flatten())
+        counts = pc.value_counts(model.words(batch["text"], normaliser).values)
         tallies.append(pa.table(counts.flatten(), names=["word", "count"]))
-        if sum(map(len, tallies)) > MAX_HELD_WORDS:
-            yield from _summed(tallies)
-            tallies = []
+        if sum(map(len, tallies)) > 2 * MAX_HELD_WORDS:
+            tallies = [_summed(tallies)]
+            if len(tallies[0]) > MAX_HELD_WORDS:
+                yield from tallies.pop().to_batches()
     if tallies:
-        yield from _summed(tallies)
+        yield from _summed(tallies).to_batches()
 
 
 def _summed(tallies):
     by_word = pa.concat_tables(tallies).group_by("word", use_threads=False)
-    return by_word.aggregate([("count", "sum")]).rename_columns(["word", "count"]).to_batches()
+    return by_word.aggregate([("count", "sum")]).rename_columns(["word", "count"])
 
 
-def _missing_words(shared, batches):
-    model, common = shared.value
+def _pack(model, lexicon, batches):
+    """Rows of ``BLOCKS``. Common words become their places, rare ones count down from -1."""
     normaliser = model.normaliser()
-    for batch in text_slices(batches, "text", LOOKUP_SLICE_BYTES):
+    by_route = (
+        batch.filter(pc.equal(batch["route"], route))
+        for batch in batches
+        for route in batch["route"].unique()
+    )
+    for block, batch in enumerate(text_slices(by_route, "text")):
         words = model.words(batch["text"], normaliser)
-        keys = batch["key"].take(words.value_parent_indices())
-        uses = pa.table({"key": keys, "word": words.values})
-        missing = uses.filter(pc.invert(pc.is_in(uses["word"], common["word"])))
-        yield from missing.group_by(["key", "word"], use_threads=False).aggregate([]).to_batches()
-
-
-def _look_up(shared, batches):
-    model, common = shared.value
-    normaliser = model.normaliser()
-    for batch in text_slices(batches, "text", LOOKUP_SLICE_BYTES):
-        words, known = model.words(batch["text"], normaliser), common
-        if "rare" in batch.schema.names:
-            rare = pa.Table.from_struct_array(batch["rare"].flatten())
-            known = pa.concat_tables([common, rare.cast(common.schema)])
-        ids = known["ids"].combine_chunks().take(pc.index_in(words.values, known["word"]))
-        offsets = np.asarray(ids.offsets)[np.asarray(words.offsets)]
-        others = batch.select([name for name in batch.schema.names if name not in ("text", "rare")])
-        yield others.append_column("token_ids", pa.ListArray.from_arrays(offsets, ids.values))
+        distinct = pc.dictionary_encode(words.values)
+        places = lexicon.value.find(distinct.dictionary)
+        rare = distinct.dictionary.filter(places < 0)
+        places[places < 0] = -1 - np.arange(len(rare))
+        numbers = pa.ListArray.from_arrays(words.offsets, places[distinct.indices.to_numpy()])
+        content = pa.table(batch).append_column("words", numbers).drop_columns(["text", "route"])
+        packed = pa.BufferOutputStream()
+        options = {"use_dictionary": False, "use_byte_stream_split": ["words.list.element"]}
+        pq.write_table(content, packed, compression="zstd", **options)
+        listed = pa.ListArray.from_arrays([0, len(rare)], rare)
+        columns = [batch["route"][:1], [block], [packed.getvalue().to_pybytes()], listed]
+        yield pa.record_batch(columns, names=["route", "block", "packed", "rare"])
+
+
+def _unpack(common_ids, batches):
+    for packed, rare_ids in (pair for batch in batches for pair in zip(*batch.columns)):
+        content = pq.ParquetFile(packed.as_buffer()).read(use_threads=False)
+        words = content["words"].combine_chunks()
+        numbers = words.values.to_numpy()
+        common = common_ids.value.take(numbers[numbers >= 0])
+        known = pa.concat_arrays([common, rare_ids.values.cast(common.type)])
+        ids = known.take(np.where(numbers < 0, len(common) - numbers, np.cumsum(numbers >= 0)) - 1)
+        token_ids = pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+        yield from content.append_column("token_ids", token_ids).drop_columns("words").to_batches()
+
+
+def _hashes(words):
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, _objects(words.cast(pa.binary()))), np.uint64)
 
 
 def _objects(strings):
