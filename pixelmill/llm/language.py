@@ -45,7 +45,7 @@ def fit_dictionaries(
 
     The bound is ``passages_per_language`` distinct passages of ``PASSAGE_CHARS``, each from a
     random place in a random document, for at most ``MAX_LANGUAGES``; more labels raise an error.
-    Rows without a label and passages without a letter teach nothing.
+    Rows without a label and passages without a letter teach nothing. Common languages come first.
     """
     labelled = docs.where(F.col(label_column).isNotNull() & (F.col(text_column) != "")).select(
         F.col(label_column).alias("lang"),
@@ -70,7 +70,8 @@ def fit_dictionaries(
         .where(F.col("place") <= passages_per_language)
     )
     contents = chosen.groupBy("lang").agg(F.concat_ws(" ", F.sort_array(F.collect_list("passage"))))
-    return {lang: _folded(content) for lang, content in sorted(contents.collect())}
+    found, by_frequency = dict(contents.collect()), sorted((-n, lang) for lang, n in counts)
+    return {lang: _folded(found[lang]) for _, lang in by_frequency if lang in found}
 
 
 def language_of(
@@ -80,7 +81,7 @@ def language_of(
 
     The margin, in 0..1, is the share of bytes saved against the runner-up, or against no
     dictionary if only one language is known. A text under ``min_margin`` is rejected but still
-    names its best language, the alphabetically first on ties. A text that is null or has no
+    names its best language, the first of ``dictionaries`` on ties. A text that is null or has no
     letter, and any text if no language is known, is ``und`` with margin 0, and rejected.
     """
     shared = SparkSession.active().sparkContext.broadcast(dict(dictionaries))
@@ -118,7 +119,7 @@ class _Classifier:
     """Prepared compressors, by level and language."""
 
     def __init__(self, dictionaries):
-        self.languages = sorted(dictionaries)
+        self.languages = list(dictionaries)
         contents = [dictionaries[lang] for lang in self.languages]
         if len(contents) == 1:
             contents.append(b"")
