@@ -46,7 +46,9 @@ class PieceModel:
         self.unknown_id = trainer.unk_id
         self.unknown_score = min(score for _, score in pieces.values()) - UNKNOWN_PENALTY
         self.byte_ids = [at for at, each in enumerate(proto.pieces) if each.type == _Kind.BYTE]
-        self._adds_space = proto.normalizer_spec.add_dummy_prefix
+        spec = proto.normalizer_spec
+        self._adds_space = spec.add_dummy_prefix
+        self._rewrites = bool(spec.precompiled_charsmap or spec.remove_extra_whitespaces)
         self._surfaces = pa.array([_surface(each, trainer) for each in proto.pieces], pa.binary())
         self._joins = np.zeros(2**16, bool)
         self._joins[[a << 8 | b for piece in pieces for a, b in pairwise(piece.encode())]] = True
@@ -94,8 +96,7 @@ class PieceModel:
         No piece can span such a cut, so words can be encoded by themselves. Only a stretch of over
         ``MAX_WORD_BYTES`` without one is also cut by force.
         """
-        normalised = map(normaliser.normalize, texts.to_pylist())
-        encoded = [text.replace(SPACE_MARK, " ").encode() for text in normalised]
+        encoded = [self._normalised(text, normaliser).encode() for text in texts.to_pylist()]
         data = np.frombuffer(b"".join(encoded), np.uint8)
         text_ends = np.cumsum([0, *map(len, encoded)])
         is_cut = np.ones(len(data) + 1, bool)
@@ -119,6 +120,13 @@ class PieceModel:
         ]
         return pa.array(decoded, pa.string())
 
+    def _normalised(self, text, normaliser):
+        if self._rewrites:
+            text = normaliser.normalize(text)
+        elif text and self._adds_space:
+            text = f" {text}"
+        return text.replace(SPACE_MARK, " ")
+
 
 def _pieces(proto):
     return {

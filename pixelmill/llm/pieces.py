@@ -8,7 +8,7 @@ numbers are replaced by ids.
 """
 
 import math
-from functools import lru_cache, partial
+from functools import cached_property, lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +18,7 @@ import pyarrow.parquet as pq
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from pixelmill.llm import lattice
 from pixelmill.llm.frames import SLICE_BYTES, slices_by_size, stored, text_or_empty, text_slices
@@ -33,39 +33,47 @@ IDS_PER_SLICE = SLICE_BYTES // 4
 # A task sorts the edges of all its words, about ten kilobytes per word, and should not spill.
 LATTICES_PER_TASK = 15_000
 WORDS_PER_TASK = 5_000_000
-LANES = 16
+ROUTES_PER_TASK = 8
+BLOCK_BYTES = 4 * SLICE_BYTES
 BLOCKS = "route BIGINT, block BIGINT, packed BINARY, rare ARRAY<STRING>"
 
+_IDS = pa.list_(pa.int32())
 
-class Lexicon(NamedTuple):
-    """Words with their ids, most frequent first, and their places by rising hash."""
 
-    words: pa.Array
-    ids: pa.ListArray
-    hashes: np.ndarray
-    places: np.ndarray
+class Lexicon:
+    """Words with their ids, most frequent first. It travels compressed and unpacks on first use."""
 
-    @classmethod
-    def of(cls, entries: pa.Table) -> "Lexicon":
-        """From rows of ``word``, ``count`` and ``ids``."""
-        entries = entries.sort_by([("count", "descending")])
-        words, ids = entries["word"].combine_chunks(), entries["ids"].combine_chunks()
-        hashes = _hashes(words)
-        places = np.argsort(hashes).astype(np.int32)
-        return cls(words, ids.cast(pa.list_(pa.int32())), hashes[places], places)
+    def __init__(self, entries: pa.Table):
+        ordered = entries.sort_by([("count", "descending"), ("word", "ascending")])
+        self._packed = _to_parquet(ordered.select(["word", "ids"]))
+
+    @cached_property
+    def ids(self) -> pa.ListArray:
+        """The ids of the word in each place."""
+        return _from_parquet(self._packed, ["ids"])["ids"].combine_chunks().cast(_IDS)
 
     def find(self, words: pa.Array) -> np.ndarray:
         """Each word's place, or -1."""
-        if not len(self.words):
+        known, hashes, places = self._index
+        if not len(known):
             return np.full(len(words), -1, np.int32)
-        places = self.places.take(np.searchsorted(self.hashes, _hashes(words)), mode="clip")
-        return np.where(pc.equal(self.words.take(places), words), places, -1)
+        places = places.take(np.searchsorted(hashes, _hashes(words)), mode="clip")
+        return np.where(pc.equal(known.take(places), words), places, -1)
+
+    @cached_property
+    def _index(self):
+        known = _from_parquet(self._packed, ["word"])["word"].combine_chunks()
+        parts = (known[at : at + 2**16] for at in range(0, len(known) + 1, 2**16))
+        hashes = np.concatenate([_hashes(part) for part in parts])
+        places = np.argsort(hashes).astype(np.int32)
+        return known, hashes[places], places
 
 
 def encode(
     docs: DataFrame,
     model: PieceModel,
     text_column: str = "text",
+    verify: bool = False,
     max_lexicon_bytes: int = MAX_LEXICON_BYTES,
 ) -> DataFrame:
     """Replace the text column, and any ``token_ids``, by the ``token_ids`` of the whole text.
@@ -73,27 +81,31 @@ def encode(
     Null and empty texts have no tokens. Every row is encoded by itself, repeated ones too, and its
     other columns stay. A stretch of over ``piece_model.MAX_WORD_BYTES`` that pieces could chain
     together throughout is encoded in parts; it still decodes to the same text.
+
+    ``verify`` decodes every row again, and adds whether that ``round_trip`` gave back its text.
     """
-    spark, others = docs.sparkSession, docs.drop(text_column, "token_ids")
+    added = StructType.fromDDL("token_ids ARRAY<INT>" + (", round_trip BOOLEAN" if verify else ""))
+    spark, others = docs.sparkSession, docs.drop(text_column, *added.names)
     text, pieces = text_or_empty(text_column), lattice.piece_table(spark, model)
     with Scratch(spark) as scratch:
         counts = stored(count_words(docs.select(text.alias("text")), model), scratch)
         shares = _divide(counts, max_lexicon_bytes)
         common = counts.where(F.col("count") >= shares.min_count)
         common = common.repartition(_tasks(spark, shares.n_common), "word")
-        lexicon = Lexicon.of(lattice.encode_words(common, pieces, model).toArrow())
+        lexicon = Lexicon(lattice.encode_words(common, pieces, model).toArrow())
 
     # A row's route does not depend on the order of rows, so a retried task routes it alike.
-    route = F.spark_partition_id().cast("long") * LANES + F.pmod(F.xxhash64(text), LANES)
+    first_route = F.spark_partition_id().cast("long") * ROUTES_PER_TASK
+    route = first_route + F.pmod(F.xxhash64(text), ROUTES_PER_TASK)
     carried = [others[at].alias(f"other{at}") for at in range(len(others.columns))]
     rows = docs.select(*carried, text.alias("text"), route.alias("route"))
-    finder = spark.sparkContext.broadcast(lexicon._replace(ids=None))
-    blocks = map_in_arrow(rows, partial(_pack, model, finder), BLOCKS)
+    shared = spark.sparkContext.broadcast((model, lexicon))
+    blocks = map_in_arrow(rows, partial(_pack, shared), BLOCKS)
     dealt = blocks.repartition(_tasks(spark, shares.n_rare_uses, shares.n_uses), "route")
-    fields = [*rows.schema[: len(carried)], StructField("token_ids", ArrayType(IntegerType()))]
-    unpack = partial(_unpack, spark.sparkContext.broadcast(lexicon.ids))
-    encoded = map_in_arrow(_with_rare_ids(dealt, pieces, model), unpack, StructType(fields))
-    return encoded.toDF(*others.columns, "token_ids")
+    schema = StructType([*rows.schema[: len(carried)], *added])
+    unpack = partial(_unpack, shared, verify)
+    encoded = map_in_arrow(_with_rare_ids(dealt, pieces, model), unpack, schema)
+    return encoded.toDF(*others.columns, *added.names)
 
 
 def decoded(token_ids: Column | str, model: PieceModel) -> Column:
@@ -194,40 +206,54 @@ def _summed(tallies):
     return by_word.aggregate([("count", "sum")]).rename_columns(["word", "count"])
 
 
-def _pack(model, lexicon, batches):
+def _pack(shared, batches):
     """Rows of ``BLOCKS``. Common words become their places, rare ones count down from -1."""
+    model, lexicon = shared.value
     normaliser = model.normaliser()
     by_route = (
         batch.filter(pc.equal(batch["route"], route))
         for batch in batches
         for route in batch["route"].unique()
     )
-    for block, batch in enumerate(text_slices(by_route, "text")):
+    for block, batch in enumerate(text_slices(by_route, "text", BLOCK_BYTES)):
         words = model.words(batch["text"], normaliser)
         distinct = pc.dictionary_encode(words.values)
-        places = lexicon.value.find(distinct.dictionary)
+        places = lexicon.find(distinct.dictionary)
         rare = distinct.dictionary.filter(places < 0)
         places[places < 0] = -1 - np.arange(len(rare))
         numbers = pa.ListArray.from_arrays(words.offsets, places[distinct.indices.to_numpy()])
-        content = pa.table(batch).append_column("words", numbers).drop_columns(["text", "route"])
-        packed = pa.BufferOutputStream()
-        options = {"use_dictionary": False, "use_byte_stream_split": ["words.list.element"]}
-        pq.write_table(content, packed, compression="zstd", **options)
+        content = pa.table(batch).append_column("text_hash", pa.array(_hashes(batch["text"])))
+        content = content.append_column("words", numbers).drop_columns(["text", "route"])
+        packed = _to_parquet(content, use_byte_stream_split=["words.list.element"])
         listed = pa.ListArray.from_arrays([0, len(rare)], rare)
-        columns = [batch["route"][:1], [block], [packed.getvalue().to_pybytes()], listed]
+        columns = [batch["route"][:1], [block], [packed], listed]
         yield pa.record_batch(columns, names=["route", "block", "packed", "rare"])
 
 
-def _unpack(common_ids, batches):
+def _unpack(shared, verify, batches):
+    model, lexicon = shared.value
     for packed, rare_ids in (pair for batch in batches for pair in zip(*batch.columns)):
-        content = pq.ParquetFile(packed.as_buffer()).read(use_threads=False)
-        words = content["words"].combine_chunks()
-        numbers = words.values.to_numpy()
-        common = common_ids.value.take(numbers[numbers >= 0])
-        known = pa.concat_arrays([common, rare_ids.values.cast(common.type)])
-        ids = known.take(np.where(numbers < 0, len(common) - numbers, np.cumsum(numbers >= 0)) - 1)
-        token_ids = pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
-        yield from content.append_column("token_ids", token_ids).drop_columns("words").to_batches()
+        known = pa.concat_arrays([lexicon.ids, rare_ids.values.cast(_IDS)])
+        (block,) = _from_parquet(packed.as_py()).combine_chunks().to_batches()
+        for rows in slices_by_size(block, block["words"].value_lengths(), IDS_PER_SLICE):
+            numbers, offsets = rows["words"].flatten().to_numpy(), rows["words"].offsets.to_numpy()
+            ids = known.take(np.where(numbers < 0, len(lexicon.ids) - 1 - numbers, numbers))
+            token_ids = pa.ListArray.from_arrays(ids.offsets.take(offsets - offsets[0]), ids.values)
+            rows = rows.append_column("token_ids", token_ids)
+            if verify:
+                is_same = _hashes(model.texts(token_ids)) == rows["text_hash"].to_numpy()
+                rows = rows.append_column("round_trip", pa.array(is_same))
+            yield rows.drop_columns(["words", "text_hash"])
+
+
+def _to_parquet(table, **options):
+    sink = pa.BufferOutputStream()
+    pq.write_table(table, sink, compression="zstd", use_dictionary=False, **options)
+    return sink.getvalue().to_pybytes()
+
+
+def _from_parquet(content, columns=None):
+    return pq.ParquetFile(pa.py_buffer(content)).read(columns, use_threads=False)
 
 
 def _hashes(words):

@@ -17,7 +17,6 @@ from pixelmill.llm import (
     sharding,
     warc,
 )
-from pixelmill.llm.frames import text_or_empty
 from pixelmill.llm.piece_model import PieceModel
 from pixelmill.sources.folders import new_folder
 from pixelmill.sources.tables import table_path
@@ -89,12 +88,9 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to its text again."""
-    docs, model = read_corpus(spark, tables_dir), PieceModel.load()
-    hashed = docs.select("doc_id", "text", F.xxhash64(text_or_empty("text")).alias("text_hash"))
-    round_trip = F.xxhash64(pieces.decoded("token_ids", model)) == F.col("text_hash")
-    return pieces.encode(hashed, model).select(
-        "doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", round_trip.alias("round_trip")
-    )
+    docs = read_corpus(spark, tables_dir).select("doc_id", "text")
+    encoded = pieces.encode(docs, PieceModel.load(), verify=True)
+    return encoded.selectExpr("doc_id", "size(token_ids) AS n_tokens", "token_ids", "round_trip")
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
