@@ -34,7 +34,7 @@ IDS_PER_SLICE = SLICE_BYTES // 4
 LATTICES_PER_TASK = 15_000
 WORDS_PER_TASK = 5_000_000
 ROUTES_PER_TASK = 8
-BLOCK_BYTES = 4 * SLICE_BYTES
+BLOCK_BYTES = 2 * SLICE_BYTES
 BLOCKS = "route BIGINT, block BIGINT, packed BINARY, rare ARRAY<STRING>"
 
 _IDS = pa.list_(pa.int32())
@@ -99,11 +99,12 @@ def encode(
     route = first_route + F.pmod(F.xxhash64(text), ROUTES_PER_TASK)
     carried = [others[at].alias(f"other{at}") for at in range(len(others.columns))]
     rows = docs.select(*carried, text.alias("text"), route.alias("route"))
-    shared = spark.sparkContext.broadcast((model, lexicon))
-    blocks = map_in_arrow(rows, partial(_pack, shared), BLOCKS)
+    # With a broadcast for each phase, workers drop the half that the other one unpacked.
+    for_packing, for_unpacking = (spark.sparkContext.broadcast((model, lexicon)) for _ in range(2))
+    blocks = map_in_arrow(rows, partial(_pack, for_packing), BLOCKS)
     dealt = blocks.repartition(_tasks(spark, shares.n_rare_uses, shares.n_uses), "route")
     schema = StructType([*rows.schema[: len(carried)], *added])
-    unpack = partial(_unpack, shared, verify)
+    unpack = partial(_unpack, for_unpacking, verify)
     encoded = map_in_arrow(_with_rare_ids(dealt, pieces, model), unpack, schema)
     return encoded.toDF(*others.columns, *added.names)
 
@@ -199,6 +200,8 @@ def _tally(model, batches):
                 yield from tallies.pop().to_batches()
     if tallies:
         yield from _summed(tallies).to_batches()
+    tallies.clear()
+    _release_memory()
 
 
 def _summed(tallies):
@@ -228,22 +231,35 @@ def _pack(shared, batches):
         listed = pa.ListArray.from_arrays([0, len(rare)], rare)
         columns = [batch["route"][:1], [block], [packed], listed]
         yield pa.record_batch(columns, names=["route", "block", "packed", "rare"])
+        _release_memory()
 
 
 def _unpack(shared, verify, batches):
     model, lexicon = shared.value
     for packed, rare_ids in (pair for batch in batches for pair in zip(*batch.columns)):
-        known = pa.concat_arrays([lexicon.ids, rare_ids.values.cast(_IDS)])
         (block,) = _from_parquet(packed.as_py()).combine_chunks().to_batches()
         for rows in slices_by_size(block, block["words"].value_lengths(), IDS_PER_SLICE):
-            numbers, offsets = rows["words"].flatten().to_numpy(), rows["words"].offsets.to_numpy()
-            ids = known.take(np.where(numbers < 0, len(lexicon.ids) - 1 - numbers, numbers))
-            token_ids = pa.ListArray.from_arrays(ids.offsets.take(offsets - offsets[0]), ids.values)
+            token_ids = _spelled_out(rows["words"], lexicon.ids, rare_ids.values.cast(_IDS))
             rows = rows.append_column("token_ids", token_ids)
             if verify:
                 is_same = _hashes(model.texts(token_ids)) == rows["text_hash"].to_numpy()
                 rows = rows.append_column("round_trip", pa.array(is_same))
             yield rows.drop_columns(["words", "text_hash"])
+        _release_memory()
+
+
+def _spelled_out(words, common_ids, rare_ids):
+    """Lists of word numbers as lists of those words' ids."""
+    numbers, offsets = words.flatten().to_numpy(), words.offsets.to_numpy()
+    common = common_ids.take(numbers[numbers >= 0])
+    places = np.where(numbers < 0, len(common) - numbers, np.cumsum(numbers >= 0)) - 1
+    ids = pa.concat_arrays([common, rare_ids]).take(places)
+    return pa.ListArray.from_arrays(ids.offsets.take(offsets - offsets[0]), ids.values)
+
+
+def _release_memory():
+    """Arrow keeps freed buffers, so a reused worker would hold the peaks of all phases at once."""
+    pa.default_memory_pool().release_unused()
 
 
 def _to_parquet(table, **options):
