@@ -31,11 +31,11 @@ MAX_LEXICON_BYTES = 128 * 2**20
 MAX_HELD_WORDS = 500_000
 IDS_PER_SLICE = SLICE_BYTES // 4
 # A task sorts the edges of all its words, about ten kilobytes per word, and should not spill.
-LATTICES_PER_TASK = 15_000
+LATTICES_PER_TASK = 10_000
 WORDS_PER_TASK = 5_000_000
 ROUTES_PER_TASK = 8
 BLOCK_BYTES = 2 * SLICE_BYTES
-BLOCKS = "route BIGINT, block BIGINT, packed BINARY, rare ARRAY<STRING>"
+BLOCKS = "route INT, block BIGINT, packed BINARY, rare ARRAY<STRING>"
 
 _IDS = pa.list_(pa.int32())
 
@@ -95,14 +95,14 @@ def encode(
         lexicon = Lexicon(lattice.encode_words(common, pieces, model).toArrow())
 
     # A row's route does not depend on the order of rows, so a retried task routes it alike.
-    first_route = F.spark_partition_id().cast("long") * ROUTES_PER_TASK
-    route = first_route + F.pmod(F.xxhash64(text), ROUTES_PER_TASK)
+    first_route = F.spark_partition_id() * ROUTES_PER_TASK
+    route = first_route + F.pmod(F.hash(text), ROUTES_PER_TASK)
     carried = [others[at].alias(f"other{at}") for at in range(len(others.columns))]
     rows = docs.select(*carried, text.alias("text"), route.alias("route"))
     # With a broadcast for each phase, workers drop the half that the other one unpacked.
     for_packing, for_unpacking = (spark.sparkContext.broadcast((model, lexicon)) for _ in range(2))
     blocks = map_in_arrow(rows, partial(_pack, for_packing), BLOCKS)
-    dealt = blocks.repartition(_tasks(spark, shares.n_rare_uses, shares.n_uses), "route")
+    dealt = blocks.repartitionById(_tasks(spark, shares.n_rare_uses, shares.n_uses), "route")
     schema = StructType([*rows.schema[: len(carried)], *added])
     unpack = partial(_unpack, for_unpacking, verify)
     encoded = map_in_arrow(_with_rare_ids(dealt, pieces, model), unpack, schema)
@@ -159,14 +159,17 @@ class _Shares(NamedTuple):
 
 
 def _divide(counts, max_bytes):
-    """Take as common the words from the lowest power of two on with which they surely fit."""
+    """Take as common the words from the lowest power of two on with which they surely fit.
+
+    A word that occurs once is never common: it would be broadcast to save nothing.
+    """
     most_bytes = 5 * F.octet_length("word") + 20  # the word, an id per byte, offsets and its hash
     magnitudes = counts.groupBy(F.length(F.bin("count")).alias("bits")).agg(
         F.sum(most_bytes).alias("n_bytes"), F.count("*").alias("n"), F.sum("count").alias("uses")
     )
     rare, n_common = sorted(magnitudes.collect()), 0
     n_uses = sum(each.uses for each in rare)
-    while rare and rare[-1].n_bytes <= max_bytes:
+    while rare and rare[-1].bits > 1 and rare[-1].n_bytes <= max_bytes:
         taken = rare.pop()
         max_bytes, n_common = max_bytes - taken.n_bytes, n_common + taken.n
     min_count = 2 ** rare[-1].bits if rare else 1
