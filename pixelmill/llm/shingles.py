@@ -52,7 +52,7 @@ def band_keys(texts: pa.Array, n: int, bands: int, rows: int, seed: int) -> np.n
 
 
 def similarities(texts: pa.Array, n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The exact Jaccard similarity of each text marked in ``left`` to each marked in ``right``."""
+    """The exact Jaccard similarity of each text in ``left`` to each other text in ``right``."""
     ngram, text = _distinct_ngrams(split_words(texts, n), n)
     sizes = np.bincount(text, minlength=len(texts))
     holders = np.bincount(ngram)
