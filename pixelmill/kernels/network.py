@@ -101,6 +101,8 @@ class _Block:
         self.means = maps.mean(axis=(0, 1))
         scores = self.means @ weights[f"{self.name}.gate.weight"].T
         self.gates = np.exp(-np.logaddexp(0, -scores - weights[f"{self.name}.gate.bias"]))
+        # A gate that is all but shut would breed subnormal numbers, which are ten times slower.
+        self.gates[self.gates < np.finfo(maps.dtype).eps ** 1.5] = 0
         self.branches = [f"{self.name}.branch{i}" for i in range(self.gates.shape[1])]
         self.filters = np.ascontiguousarray(self.joined("conv.weight").transpose(2, 3, 1, 0))
         self.bias = self.joined("conv.bias")
