@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator, Mapping
+from functools import cached_property
 from itertools import groupby, pairwise
 from pathlib import Path
 
@@ -79,7 +80,7 @@ class PieceModel:
                 yield piece, piece_id, 0.0, ranks[piece], _stages(merges, 0), _stages(merges, 1)
 
     def normaliser(self) -> SentencePieceProcessor:
-        """The model's own text normalisation, for ``words``."""
+        """The library's processor, with the model's own text normalisation."""
         return SentencePieceProcessor(model_proto=self.content)
 
     def word_encoder(self) -> SentencePieceProcessor:
@@ -90,19 +91,21 @@ class PieceModel:
         spec.add_dummy_prefix = spec.remove_extra_whitespaces = False
         return SentencePieceProcessor(model_proto=proto.SerializeToString())
 
-    def words(self, texts: pa.Array, normaliser: SentencePieceProcessor) -> pa.ListArray:
+    def words(self, texts: pa.Array) -> pa.ListArray:
         """Cut normalised texts wherever two bytes meet that are neighbours in no piece.
 
-        No piece can span such a cut, so words can be encoded by themselves. Only a stretch of over
-        ``MAX_WORD_BYTES`` without one is also cut by force.
+        No piece can span such a cut, so words can be encoded by themselves. To bound every lattice,
+        a stretch of over ``MAX_WORD_BYTES`` without one is also cut, between two of its pieces.
         """
-        encoded = [self._normalised(text, normaliser).encode() for text in texts.to_pylist()]
+        encoded = [self._normalised(text).encode() for text in texts.to_pylist()]
         data = np.frombuffer(b"".join(encoded), np.uint8)
         text_ends = np.cumsum([0, *map(len, encoded)])
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~self._joins.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[text_ends] = True
-        _force_cuts(is_cut, data)
+        cuts = np.flatnonzero(is_cut)
+        for long in np.flatnonzero(np.diff(cuts) > MAX_WORD_BYTES):
+            is_cut[cuts[long] + self._inner_cuts(data[cuts[long] : cuts[long + 1]])] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         return pa.ListArray.from_arrays(np.searchsorted(cuts, text_ends).astype(np.int32), words)
@@ -120,9 +123,30 @@ class PieceModel:
         ]
         return pa.array(decoded, pa.string())
 
-    def _normalised(self, text, normaliser):
+    @cached_property
+    def _normaliser(self):
+        return self.normaliser()
+
+    @cached_property
+    def _word_encoder(self):
+        return self.word_encoder()
+
+    def _inner_cuts(self, stretch):
+        """Places about ``MAX_WORD_BYTES`` apart at which the library starts a piece.
+
+        Neither a merge nor the best path crosses them, so the parts encode as the whole does.
+        """
+        pieces = self._word_encoder.encode(stretch.tobytes().decode(), out_type=str)
+        is_byte = np.isin(self._word_encoder.piece_to_id(pieces), self.byte_ids)
+        spelled = pc.binary_length(pc.replace_substring(pa.array(pieces), SPACE_MARK, " "))
+        lengths = np.where(is_byte, 1, spelled)
+        starts = np.cumsum(lengths) - lengths
+        starts = starts[stretch[starts] & 0xC0 != 0x80]  # not inside a character
+        return starts[np.diff(starts // MAX_WORD_BYTES, prepend=0) > 0]
+
+    def _normalised(self, text):
         if self._rewrites:
-            text = normaliser.normalize(text)
+            text = self._normaliser.normalize(text)
         elif text and self._adds_space:
             text = f" {text}"
         return text.replace(SPACE_MARK, " ")
@@ -162,12 +186,3 @@ def _stages(merges, side):
         stages.append((n, since, hold, max(since, hold)))
         since = max(since, hold)
     return stages
-
-
-def _force_cuts(is_cut, data):
-    cuts = np.flatnonzero(is_cut)
-    for long in np.flatnonzero(np.diff(cuts) > MAX_WORD_BYTES):
-        for at in range(cuts[long], cuts[long + 1], MAX_WORD_BYTES):
-            while data[at] & 0xC0 == 0x80:
-                at -= 1
-            is_cut[at] = True

@@ -79,8 +79,7 @@ def encode(
     """Replace the text column, and any ``token_ids``, by the ``token_ids`` of the whole text.
 
     Null and empty texts have no tokens. Every row is encoded by itself, repeated ones too, and its
-    other columns stay. A stretch of over ``piece_model.MAX_WORD_BYTES`` that pieces could chain
-    together throughout is encoded in parts; it still decodes to the same text.
+    other columns stay. Texts and words of any length get the ids that the library gives them.
 
     ``verify`` decodes every row again, and adds whether that ``round_trip`` gave back its text.
     """
@@ -130,10 +129,10 @@ def token_count(text: Column | str, model: PieceModel) -> Column:
 
     @arrow_udf("BIGINT")
     def count(texts: pa.Array) -> pa.Array:
-        normaliser, encoder, totals = model.normaliser(), model.word_encoder(), []
+        encoder, totals = model.word_encoder(), []
         n_ids = lru_cache(MAX_HELD_WORDS)(lambda word: len(encoder.encode(word)))
         for batch in text_slices([pa.record_batch({"text": texts})], "text"):
-            words = model.words(batch["text"], normaliser)
+            words = model.words(batch["text"])
             distinct = pc.dictionary_encode(words.values)
             lengths = np.fromiter(map(n_ids, _objects(distinct.dictionary)), np.int64)
             so_far = np.concatenate([[0], lengths[distinct.indices.to_numpy()].cumsum()])
@@ -193,9 +192,9 @@ def _with_rare_ids(blocks, pieces, model):
 
 
 def _tally(model, batches):
-    normaliser, tallies = model.normaliser(), []
+    tallies = []
     for batch in text_slices(batches, "text"):
-        counts = pc.value_counts(model.words(batch["text"], normaliser).values)
+        counts = pc.value_counts(model.words(batch["text"]).values)
         tallies.append(pa.table(counts.flatten(), names=["word", "count"]))
         if sum(map(len, tallies)) > 2 * MAX_HELD_WORDS:
             tallies = [_summed(tallies)]
@@ -215,14 +214,13 @@ def _summed(tallies):
 def _pack(shared, batches):
     """Rows of ``BLOCKS``. Common words become their places, rare ones count down from -1."""
     model, lexicon = shared.value
-    normaliser = model.normaliser()
     by_route = (
         batch.filter(pc.equal(batch["route"], route))
         for batch in batches
         for route in batch["route"].unique()
     )
     for block, batch in enumerate(text_slices(by_route, "text", BLOCK_BYTES)):
-        words = model.words(batch["text"], normaliser)
+        words = model.words(batch["text"])
         distinct = pc.dictionary_encode(words.values)
         places = lexicon.find(distinct.dictionary)
         rare = distinct.dictionary.filter(places < 0)

@@ -1,11 +1,12 @@
 import random
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from pixelmill.llm import pieces, queries
-from pixelmill.llm.piece_model import PieceModel
+from pixelmill.llm.piece_model import MAX_WORD_BYTES, PieceModel
 from tests.llm.corpora import DOCS, by_id, frame, numbered, prose, tuples
 from tests.support import stored_rows
 
@@ -14,6 +15,10 @@ ODD_TEXTS = [
     *("<s> <0x41> <unk>", "ﬁ Ａ é é", "😀𝄞 日本語のテキスト привет", "aaaaaaaaa ......... ======"),
     "Internationalisation's unquestionably self.assertEqual(x[0], 12345);\r\n",
 ]
+LONG_WORDS = [
+    *("a" * 100_000, "да" * 3000, " " * 5000, "=" * 2001, "ation" * 700, "日本語𝄞龘" * 300),
+    *("龘" * 400, "的" * 400, prose(1, 2000, "south").replace(" ", "")),
+]
 
 
 @pytest.fixture(scope="module")
@@ -66,16 +71,19 @@ def test_best_paths_equal_the_library_for_a_unigram_model(spark, model):
     ]
 
 
-def test_very_long_texts_and_words_survive_the_round_trip(spark, model):
-    texts = [prose(0, 400_000), "a" * 100_000, "да" * 3000, " " * 5000]
-    found = encoded(spark, texts, model)
-    assert [text for _, text in found] == texts
-    assert found[0][0] == model.normaliser().encode(texts[0])
+def test_very_long_texts_and_words_equal_the_library_and_decode_again(spark, model):
+    texts, library = [prose(0, 400_000), *LONG_WORDS], model.normaliser()
+    assert encoded(spark, texts, model) == [(library.encode(text), text) for text in texts]
+
+
+def test_no_word_is_much_longer_than_the_bound(model):
+    words = model.words(pa.array(LONG_WORDS)).values.to_pylist()
+    assert max(len(word.encode()) for word in words) <= MAX_WORD_BYTES + 4 * model.longest
 
 
 def test_token_counts_equal_the_library(spark, model):
     library = model.normaliser()
-    texts = ODD_TEXTS + jumbled(library, 50)
+    texts = ODD_TEXTS + LONG_WORDS + jumbled(library, 50)
     counts = numbered(spark, texts).select("doc_id", pieces.token_count("text", model))
     assert dict(tuples(counts)) == {at: len(library.encode(t or "")) for at, t in enumerate(texts)}
 
