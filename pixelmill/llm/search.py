@@ -28,8 +28,11 @@ PIVOT_SAMPLE_ROWS = 2048
 QUERY_BLOCK_ROWS = 4096
 CANDIDATE_BLOCK_ROWS = 4096
 FIRST_STEP_ROWS = 64
-# Bounds are computed in doubles and widened by this share, far more than rounding can cost.
-SLACK = 1e-9
+STEP_GROWTH = 4
+# Distances are compared in single precision, so bounds are widened by more than rounding can cost.
+SLACK = 1e-5
+# The fastest types that add whole numbers exactly, by the squared norms that they can bear.
+EXACT_TYPES = ((2.0**24, np.float32), (2.0**52, np.float64), (2.0**62, np.int64))
 LONG = np.iinfo(np.int64)
 HITS = "query_id BIGINT, vec_id BIGINT, score BIGINT"
 
@@ -114,7 +117,11 @@ def top_k(
 
 
 class Block(NamedTuple):
-    """Rows of a pivot table as arrays; ``distances`` has one row per pivot."""
+    """Rows of a pivot table as arrays; ``distances`` has one row per pivot.
+
+    No partial sum of a score exceeds the larger squared norm of its two vectors, so the norms
+    decide in which type the ``vectors`` can be multiplied without any rounding.
+    """
 
     ids: np.ndarray
     vectors: np.ndarray
@@ -127,14 +134,21 @@ class Block(NamedTuple):
         vectors = _matrix(rows["vector"], width)
         squared_norms = np.square(vectors, dtype=np.float64).sum(axis=1)
         distances = pc.list_flatten(rows["distances"]).to_numpy().reshape(len(rows), -1)
-        return cls(rows["vec_id"].to_numpy(), vectors, squared_norms, distances.T.copy())
+        by_pivot = distances.T.astype(np.float32, order="C")
+        return cls(rows["vec_id"].to_numpy(), vectors, squared_norms, by_pivot)
+
+    def typed_for(self, other: "Block") -> "Block":
+        """The same rows in the fastest type that scores them exactly against ``other``."""
+        largest = max(self.squared_norms.max(), other.squared_norms.max())
+        exact = next((kind for limit, kind in EXACT_TYPES if largest < limit), object)
+        return self._replace(vectors=self.vectors.astype(exact))
 
     def score_bounds(self, queries: "Block", at: int) -> np.ndarray:
         """For each row, a value that its score against one of the queries cannot exceed."""
         gaps = self.distances - queries.distances[:, at, None]
-        nearest = np.abs(gaps, out=gaps).max(axis=0)
+        nearest = np.abs(gaps, out=gaps).max(axis=0).astype(np.float64)
         norms = self.squared_norms + queries.squared_norms[at]
-        rounding = SLACK * (norms + queries.distances[:, at].max() ** 2)
+        rounding = SLACK * (norms + float(queries.distances[:, at].max()) ** 2)
         return np.maximum((norms - nearest**2) / 2 + rounding, LONG.min)
 
     def search(self, queries: "Block", at: int, k: int) -> tuple[np.ndarray, np.ndarray, int]:
@@ -150,14 +164,14 @@ class Block(NamedTuple):
             scores = np.concatenate([scores, self._scores(rows, queries, at)])
             ids, scores = _best(ids, scores, k)
             waiting = waiting[bounds[waiting] >= scores[-1]]  # an equal score may win by its id
-            step, n_scored = 2 * step, n_scored + len(rows)
+            step, n_scored = STEP_GROWTH * step, n_scored + len(rows)
         return ids, scores, n_scored
 
     def _scores(self, rows, queries, at):
-        vectors, query = self.vectors.take(rows, axis=0), queries.vectors[at]
-        if self.squared_norms[rows].max() * queries.squared_norms[at] < 2.0**124:
-            return vectors @ query
-        return (vectors.astype(object) @ query.astype(object)).clip(LONG.min, LONG.max).astype(int)
+        scores = self.vectors.take(rows, axis=0) @ queries.vectors[at]
+        if scores.dtype == object:
+            scores = scores.clip(LONG.min, LONG.max)
+        return scores.astype(np.int64)
 
 
 def _by_tile(table, blocks, own, other):
@@ -175,6 +189,7 @@ def _search_tile(asking, offered, k):
     if len(asking) and len(offered):
         block = partial(Block.of, width=max(_width(asking["vector"]), _width(offered["vector"])))
         queries, candidates = block(asking), block(offered)
+        queries, candidates = queries.typed_for(candidates), candidates.typed_for(queries)
         for at, query_id in enumerate(queries.ids):
             ids, scores, _ = candidates.search(queries, at, k)
             hits.append(np.stack([np.full(len(ids), query_id), ids, scores]))

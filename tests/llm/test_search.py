@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pixelmill.llm import search
@@ -45,9 +46,20 @@ def test_bounds_eliminate_most_of_a_clustered_table(spark):
     vectors = draws.normal(size=(20, 32)).repeat(100, axis=0) + draws.normal(0, 0.05, (2000, 32))
     block = search.Block.of(table_of(spark, enumerate(vectors.tolist())).toArrow(), width=32)
     assert np.mean([block.search(block, at, 5)[2] for at in range(50)]) < 200
-    assert all((
-        block.score_bounds(block, at) >= block.vectors @ block.vectors[at]
-    ).all() for at in range(50))
+    for at in range(50):
+        assert (block.score_bounds(block, at) >= block.vectors @ block.vectors[at]).all()
+
+
+@pytest.mark.parametrize("size", [2**10 - 2, 2**10, 2**13, 2**24 - 2, 2**27, 2**29])
+def test_scores_that_differ_by_one_are_told_apart_at_every_magnitude(size):
+    vectors = size + np.random.default_rng(size).integers(-1, 2, (200, 16))
+    vectors[:, 0] -= size
+    distances = np.linalg.norm((vectors[:, None] - vectors[:8]).astype(float), axis=2)
+    rows = pa.table({"vec_id": range(200), "vector": list(vectors), "distances": list(distances)})
+    scores = (vectors.astype(object) @ vectors[0].astype(object)).tolist()
+    best = sorted(range(1, 200), key=lambda at: (-scores[at], at))[:5]
+    found = search._search_tile(rows[:1], rows, 5).to_pydict()
+    assert (found["vec_id"], found["score"]) == (best, [scores[at] for at in best])
 
 
 def test_few_candidates_huge_scores_and_no_rows(spark):
