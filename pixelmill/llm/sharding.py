@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelmill.llm.frames import row_hash, shuffle_partitions, stored
+from pixelmill.llm.frames import row_hash, stored
 from pixelmill.sources.folders import Scratch
 
 MAX_SHARD_BYTES = 64 * 2**20
@@ -91,11 +91,13 @@ def write_shards(
 ) -> DataFrame:
     """Write one Parquet file per shard under ``rows`` and the plan under ``directory``.
 
-    Returns the rows as read back, with their ``shard``. Neither folder may exist yet.
+    Returns the rows as read back, with their ``shard``. Neither folder may exist yet. There are
+    more tasks than shards, so a task's work is bounded by ``max_bytes`` and not by the corpus.
     """
     spark, shards = docs.sparkSession, plan_shards(docs, max_bytes, keys, text_column)
     assigned, path = assign_shards(docs, shards, keys), f"{output_dir}/rows"
-    gathered = assigned.repartition(shuffle_partitions(spark), "shard")
+    bits = max(1, shards.count().bit_length())
+    gathered = assigned.repartitionById(2**bits, _writer(bits))
     gathered.write.partitionBy("shard").parquet(path, compression="zstd")
     shards.write.parquet(f"{output_dir}/directory")
     return spark.read.schema(assigned.schema).parquet(path)
@@ -108,6 +110,12 @@ def _hash(docs, keys):
     return (F.shiftleft(of_key, row_bits) + of_row).alias("hash")
 
 
+def _writer(bits):
+    """A shard's task is its prefix; a hot key's deep shards share theirs, so they are hashed."""
+    return F.expr(f"""int(if(length(shard) - 1 <= {bits},
+        conv(rpad(substr(shard, 2), {bits}, '0'), 2, 10), pmod(xxhash64(shard), {2**bits})))""")
+
+
 def _prefix(depth):
     return F.shiftright("hash", HASH_BITS - depth)
 

@@ -45,5 +45,12 @@ def test_written_shards_hold_every_row_and_fit_even_with_a_hot_key(spark, tmp_pa
     assert dict(tuples(directory.select("shard", "n_bytes"))) == sizes
 
 
+def test_shards_of_even_keys_are_each_written_by_a_task_of_their_own(spark, tmp_path):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "'0123456789' AS text")
+    sharding.write_shards(docs, str(tmp_path), max_bytes=1000)
+    tasks = [path.name.split("-")[1] for path in tmp_path.glob("rows/*/*.parquet")]
+    assert len(set(tasks)) == len(tasks) >= 30
+
+
 def test_an_empty_table_has_no_shards(spark, tmp_path):
     assert sharding.write_shards(frame(spark, []), str(tmp_path)).collect() == []
