@@ -9,6 +9,9 @@
    that it shares, so it counts once.
 4. Tiles hand on link counts and a spanning forest instead of pairs, which keeps the rows of a huge
    group of near copies in proportion to its members. The forest's components are the classes.
+
+Counting links needs every tile. Finding classes does not: all members of a neighbourhood first meet
+one block of it, and only those that this leaves outside its main class go on to meet the others.
 """
 
 import math
@@ -75,11 +78,14 @@ def similarity_classes(
     settings: JoinSettings = JoinSettings(),
     id_column: str = "doc_id",
     text_column: str = "text",
+    count_links: bool = True,
 ) -> DataFrame:
     """Per row: its id, ``class_id``, ``class_size``, ``n_links`` and whether it is ``kept``.
 
     ``n_links`` counts the other rows that are similar enough, exact copies included. A class is
     all that links connect; its id is its smallest, and that row is kept. No false link is possible.
+    Without ``count_links`` that column is left out. The classes are the same, but texts that are
+    already connected are not compared, so a tight group costs work in proportion to its size.
 
     Words are lower-cased and end at white space. A text of under ``n`` words is a single n-gram,
     and null, empty and blank texts equal each other. A repeated row is a copy like any other. A
@@ -91,14 +97,17 @@ def similarity_classes(
         signed = stored(_sign(texts, settings), scratch)
         nodes = stored(_distinct_nodes(signed), scratch)
         members = stored(_owners_by_node(nodes, settings, scratch), scratch)
-        tiles = _tiles(_with_texts(members, nodes, texts), members, settings, scratch)
-        verified = tiles.applyInArrow(
-            lambda tile: _verify(tile, settings), "node BINARY, root BINARY, n_links BIGINT"
-        )
-        classified = stored(_classify(nodes, stored(verified, scratch), scratch), scratch)
+        fetch = partial(_with_texts, members, nodes, texts)
+        if count_links:
+            seats = _seats(members).withColumn("is_open", F.lit(True))
+            verified = _compare(fetch(_places(seats, settings, scratch)), settings, scratch)
+        else:
+            verified = _connect(_seats(members), fetch, settings, scratch)
+        classified = stored(_classify(nodes, verified, scratch), scratch)
         rows = join_skewed(signed.select("id", "node"), classified, ["node"], "copies", "id")
         kept = F.expr("is_first_node AND id <=> class_id AS kept")
-        return stored(rows.select(F.col("id").alias(id_column), *RESULTS, kept, "node"))
+        results = rows.select(F.col("id").alias(id_column), *RESULTS, kept, "node")
+        return stored(results if count_links else results.drop("n_links"))
 
 
 def drop_near_copies(
@@ -108,9 +117,9 @@ def drop_near_copies(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows that ``similarity_classes`` keeps, with all their columns: exactly one per class."""
-    kept = similarity_classes(docs, settings, id_column, text_column).where("kept")
+    classes = similarity_classes(docs, settings, id_column, text_column, count_links=False)
     identity = F.struct(id_column, _node(text_or_empty(text_column)).alias("node"))
-    return keep_one_each(docs, identity, kept.select(F.struct(id_column, "node")))
+    return keep_one_each(docs, identity, classes.where("kept").select(F.struct(id_column, "node")))
 
 
 def _node(text):
@@ -153,34 +162,91 @@ def _owners_by_node(nodes, settings, scratch):
     return members.agg(by_band).selectExpr("node", "n_bytes", f"{owners} AS owners")
 
 
-def _with_texts(members, nodes, texts):
+def _seats(members):
+    """One row for each node and neighbourhood that it is in."""
+    return members.selectExpr(
+        "node",
+        f"n_bytes + {BYTES_PER_MEMBER}L AS weight",
+        f"explode(array_except(owners, array({NO_OWNER}L))) AS owner",
+    )
+
+
+def _connect(seats, fetch, settings, scratch):
+    """Enough verified links to connect all that comparing every pair of seats would."""
+    sized = _with_totals(seats, scratch, _n_blocks(F.lit(True), settings).alias("n_blocks"))
+    in_first_block = "pmod(xxhash64(node, owner), n_blocks) = 0 AS is_open"
+    probed = stored(sized.selectExpr(*seats.columns, in_first_block), scratch)
+    fetched = stored(fetch(_places(probed, settings, scratch)), scratch)
+    verified, waiting = _compare(fetched, settings, scratch), probed.where("NOT is_open")
+    if waiting.isEmpty():
+        return verified
+    labels = connected_components(verified.select("node", "root"), scratch)
+    labelled = waiting.join(labels.hint("merge"), "node", "left")
+    labelled = stored(labelled.withColumn("component", F.coalesce("component", "node")), scratch)
+    mains = labelled.groupBy("owner", "component").count().groupBy("owner").agg(
+        F.max(F.struct("count", "component"))["component"].alias("main"),
+        F.sum("count").alias("n_nodes"),
+        F.count("*").alias("n_components"),
+    )
+    divided = stored(mains.where("n_components > 1"), scratch)
+    if divided.isEmpty():
+        return verified
+    left = join_skewed(labelled, divided, ["owner"], "n_nodes", "node")
+    left = stored(left.selectExpr(*seats.columns, "component != main AS is_open"), scratch)
+    waiting_texts = fetched.where(F.array_contains("places.is_open", False)).drop("places")
+    placed_again = waiting_texts.join(_places(left, settings, scratch).hint("merge"), "node")
+    return verified.unionByName(_compare(placed_again, settings, scratch))
+
+
+def _compare(placed_texts, settings, scratch):
+    """Verify the pairs of seats in one neighbourhood of which at least one ``is_open``."""
+    verified = _tiles(placed_texts).applyInArrow(
+        lambda tile: _verify(tile, settings), "node BINARY, root BINARY, n_links BIGINT"
+    )
+    return stored(verified, scratch)
+
+
+def _places(seats, settings, scratch):
+    """Per node, its block under each owner and how many blocks it meets; open ones come first."""
+    is_open = F.col("is_open")
+    n_open, n_closed = _n_blocks(is_open, settings), _n_blocks(~is_open, settings)
+    sized = _with_totals(seats, scratch, n_open.alias("n_open"), n_closed.alias("n_closed"))
+    place = F.expr("""struct(
+        owner, is_open,
+        if(is_open, pmod(hash(node), n_open), n_open + pmod(hash(node), n_closed)) AS block,
+        if(is_open, n_open + n_closed, n_open) AS n_partners)""")
+    return sized.where("n_open > 0").groupBy("node").agg(F.collect_list(place).alias("places"))
+
+
+def _n_blocks(chosen, settings):
+    return F.ceil(F.sum(F.when(chosen, F.col("weight")).otherwise(0)) / settings.block_bytes)
+
+
+def _with_totals(seats, scratch, *totals):
+    by_owner = seats.groupBy("owner").agg(F.count("*").alias("n_nodes"), *totals)
+    return join_skewed(seats, stored(by_owner, scratch), ["owner"], "n_nodes", "node")
+
+
+def _with_texts(members, nodes, texts, places):
     """Fetch each member's text from its first row; the ids keep its copies spread out."""
-    wanted = members.join(nodes.select("node", "first_id", "copies").hint("merge"), "node")
+    placed = members.join(places.hint("merge"), "node")
+    wanted = placed.join(nodes.select("node", "first_id", "copies").hint("merge"), "node")
     wanted, row = wanted.withColumn("row", F.xxhash64("first_id")), ["node", "row"]
     found = texts.withColumn("row", F.xxhash64("id")).join(wanted.hint("merge"), row)
-    return found.select(*row, "copies", "owners", "text").dropDuplicates(row).drop("row")
+    return found.select(*row, "copies", "owners", "places", "text").dropDuplicates(row)
 
 
-def _tiles(with_texts, members, settings, scratch):
-    owner = F.explode(F.expr(f"array_except(owners, array({NO_OWNER}L))")).alias("owner")
-    weight = F.sum(F.col("n_bytes") + BYTES_PER_MEMBER)
-    neighbourhoods = (
-        members.select(owner, "n_bytes")
-        .groupBy("owner")
-        .agg(F.count("*").alias("n_nodes"), F.ceil(weight / settings.block_bytes).alias("n_blocks"))
-    )
-    sized = join_skewed(
-        with_texts.select("*", owner), stored(neighbourhoods, scratch), ["owner"], "n_nodes", "node"
-    )
-    paired = sized.selectExpr(
-        "*", "pmod(hash(node), n_blocks) AS block", "explode(sequence(0, n_blocks - 1)) AS partner"
+def _tiles(with_texts):
+    member = ("node", "copies", "owners", "text")
+    paired = with_texts.selectExpr(*member, "inline(places)").selectExpr(
+        "*", "explode(sequence(0, n_partners - 1)) AS partner"
     )
     tiled = paired.selectExpr(
-        *("node", "copies", "owners", "text", "block", "owner"),
+        *(*member, "block", "owner"),
         "least(block, partner) AS low",
         "greatest(block, partner) AS high",
     )
-    return tiled.repartition(shuffle_partitions(members.sparkSession), *TILE).groupBy(*TILE)
+    return tiled.repartition(shuffle_partitions(with_texts.sparkSession), *TILE).groupBy(*TILE)
 
 
 def _verify(tile, settings):

@@ -23,6 +23,11 @@ def similarity(first, second):
     return common / (len(first) + len(second) - common)
 
 
+def linked_pairs(texts):
+    sets, nodes = list(map(ngrams, texts)), range(len(texts))
+    return nodes, [(a, b) for a, b in combinations(nodes, 2) if similarity(sets[a], sets[b]) >= 0.8]
+
+
 def classes_of(nodes, links):
     classes = {node: {node} for node in nodes}
     for a, b in links:
@@ -42,17 +47,41 @@ def test_classes_and_link_counts_equal_brute_force(spark):
         jaccard.similarity_classes(numbered(spark, texts), JoinSettings(block_bytes=400_000))
     )
 
-    sets = list(map(ngrams, texts))
-    links = [
-        (a, b) for a, b in combinations(range(len(sets)), 2) if similarity(sets[a], sets[b]) >= 0.8
-    ]
-    n_links = np.bincount(np.ravel(links), minlength=len(sets))
+    nodes, links = linked_pairs(texts)
+    n_links = np.bincount(np.ravel(links), minlength=len(texts))
     assert len(rows) == len(texts) and (9, 10) in links
-    for at, members in classes_of(range(len(sets)), links).items():
+    for at, members in classes_of(nodes, links).items():
         expected = (at, min(members), len(members), n_links[at], at == min(members))
         assert tuple(rows[at].values())[:5] == expected
 
 
+def test_classes_without_link_counts_equal_brute_force(spark):
+    base, counted = prose("base", 150), [f"w{at}" for at in range(400)]
+    texts = [edited(base, at, at % 5) for at in range(200)]
+    texts += [edited(texts[at], "again", 1) for at in range(4, 200, 5)]  # linked to one outlier
+    texts += [" ".join(counted[start : start + 100]) for start in range(0, 300, 3)]  # a chain
+    small_blocks = JoinSettings(block_bytes=60_000)
+    found = jaccard.similarity_classes(numbered(spark, texts), small_blocks, count_links=False)
+    expected = {at: min(members) for at, members in classes_of(*linked_pairs(texts)).items()}
+    assert "n_links" not in found.columns
+    assert dict(tuples(found.select("doc_id", "class_id"))) == expected
+
+
+def test_dropping_a_huge_tight_group_does_not_compare_all_its_blocks(spark, monkeypatch):
+    places, journeys = jaccard._places, []
+
+    def counting(*arguments):
+        placed = places(*arguments)
+        journeys.extend(each.n_partners for row in placed.collect() for each in row.places)
+        return placed
+
+    monkeypatch.setattr(jaccard, "_places", counting)
+    docs = numbered(spark, [f"{prose('base', 200)} end{at}" for at in range(2000)])
+    kept = jaccard.drop_near_copies(docs, JoinSettings(block_bytes=200_000))  # over 50 blocks
+    assert tuples(kept.select("doc_id")) == [(0,)]
+    assert np.mean(journeys) < 4
+
+
 def test_one_whole_row_stays_per_class_despite_nulls_repeats_and_clashing_names(spark):
     first, second = prose(1, 200), prose(2, 200)
     rows = [(4, first, "a", 1)] * 2 + [(None, edited(first, 0, 1), "b", 2), (None, second, None, 3)]
@@ -62,9 +91,11 @@ def test_one_whole_row_stays_per_class_despite_nulls_repeats_and_clashing_names(
 
 
 @settings(deadline=None)
-@given(st.lists(
-    st.text("abA \n", max_size=30), min_size=2, max_size=8
-), st.integers(1, 4), st.booleans())
+@given(
+    st.lists(st.text("abA \n", max_size=30), min_size=2, max_size=8),
+    st.integers(1, 4),
+    st.booleans(),
+)
 def test_overlaps_equal_those_of_plain_sets(texts, n, is_diagonal):
     left = is_diagonal | (np.arange(len(texts)) % 2 == 0)
     right, sets = is_diagonal | ~left, np.array([ngrams(text, n) for text in texts])
@@ -87,9 +118,8 @@ def test_banding_reaches_its_recall_in_theory_and_on_pairs_at_the_threshold():
 
 
 def test_components_of_a_long_chain_and_a_hot_star(spark):
-    edges = [(at, at + 1) for at in range(20)] + [
-        (500, at) for at in range(100, 350)
-    ] + [(900, 900)]
+    chain, star = [(at, at + 1) for at in range(20)], [(500, at) for at in range(100, 350)]
+    edges = [*chain, *star, (900, 900)]
     with Scratch(spark) as scratch:
         labels = dict(tuples(connected_components(frame(spark, edges, "a INT, b INT"), scratch)))
     assert len(labels) == 21 + 251 and len(set(labels.values())) == 2
