@@ -148,11 +148,16 @@ def _distinct_nodes(signed):
     )
 
 
+def _as_owner(node):
+    """The number under which a node owns buckets; being odd, it is never ``NO_OWNER``."""
+    return F.xxhash64(node).bitwiseOR(1)
+
+
 def _owners_by_node(nodes, settings, scratch):
     """For each node that shares any bucket, the owner of its bucket in every band."""
     entries = nodes.select("node", "n_bytes", F.posexplode("keys").alias("band", "key"))
     buckets = entries.groupBy("key").agg(
-        F.min(F.xxhash64("node").bitwiseOR(1)).alias("owner"), F.count("*").alias("n_nodes")
+        F.min(_as_owner("node")).alias("owner"), F.count("*").alias("n_nodes")
     )
     shared = stored(buckets.where("n_nodes > 1"), scratch)
     by_band = F.map_from_entries(F.collect_list(F.struct("band", "owner"))).alias("by_band")
@@ -174,8 +179,11 @@ def _seats(members):
 def _connect(seats, fetch, settings, scratch):
     """Enough verified links to connect all that comparing every pair of seats would."""
     sized = _with_totals(seats, scratch, _n_blocks(F.lit(True), settings).alias("n_blocks"))
-    in_first_block = "pmod(xxhash64(node, owner), n_blocks) = 0 AS is_open"
-    probed = stored(sized.selectExpr(*seats.columns, in_first_block), scratch)
+    # The draw may pick nobody, and without an open seat none of a neighbourhood's texts would be
+    # fetched for either pass. Its owner always has a seat in it, so that one is open too.
+    is_drawn = F.expr("pmod(xxhash64(node, owner), n_blocks) = 0")
+    in_first_block = is_drawn | (_as_owner("node") == F.col("owner"))
+    probed = stored(sized.select(*seats.columns, in_first_block.alias("is_open")), scratch)
     fetched = stored(fetch(_places(probed, settings, scratch)), scratch)
     verified, waiting = _compare(fetched, settings, scratch), probed.where("NOT is_open")
     if waiting.isEmpty():

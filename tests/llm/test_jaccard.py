@@ -67,6 +67,18 @@ def test_classes_without_link_counts_equal_brute_force(spark):
     assert dict(tuples(found.select("doc_id", "class_id"))) == expected
 
 
+def test_dropping_near_copies_that_each_outweigh_a_block_equals_brute_force(spark):
+    texts = [edited(prose(pair, 800), pair, n_edits) for pair in range(40) for n_edits in (0, 2)]
+    for chain in range(10):  # only neighbours are linked, so no one member connects the rest
+        words = [f"c{chain}w{at}" for at in range(980)]
+        texts += [" ".join(words[start : start + 800]) for start in range(0, 240, 60)]
+    small_blocks = JoinSettings(block_bytes=4000)
+    assert min(map(len, texts)) > small_blocks.block_bytes
+    expected = sorted({min(members) for members in classes_of(*linked_pairs(texts)).values()})
+    kept = jaccard.drop_near_copies(numbered(spark, texts), small_blocks)
+    assert len(expected) == 50 and sorted(by_id(kept)) == expected
+
+
 def test_dropping_a_huge_tight_group_does_not_compare_all_its_blocks(spark, monkeypatch):
     places, journeys = jaccard._places, []
 
