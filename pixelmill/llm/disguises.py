@@ -27,25 +27,38 @@ DIGIT_NAMES = (
     "null eins zwei drei vier fünf sechs sieben acht neun".split(),
     "cero uno dos tres cuatro cinco seis siete ocho nueve".split(),
 )
-# Common top-level domains, which make the words after a bare "at" an address.
+# Common top-level domains, which make an address of words after a bare "at" that could be prose.
 TOP_LEVEL_DOMAINS = (
     "app biz com dev edu example gov info int mil name net org test "
     "ai ar at au be br ca ch cl cn co cz de dk es eu fi fr gr hk hu id ie il in io it jp kr me mx "
     "nl no nz pl pt ro ru se sg tr tv tw ua uk us vn za"
 ).split()
+# Words after which "dot" is a noun, as in "look at the dot on the map".
+DETERMINERS = "a another any each every her his its my one our that the their this your".split()
 
 _BRACKETED = re.compile(r"[\[({<] ?(at|@|dot|\.) ?[\])}>] ?", re.IGNORECASE)
 _SPELLED_DOT = re.compile(r"([ _-])(?<=[^\W_].)(?:dot|DOT|Dot)\1(?=[^\W_])")
 _ANY_DOT = r"\.| dot |_dot_| ?[\[({<] ?(?:dot|\.) ?[\])}>] ?"
-_SPELLED_AT = re.compile(
-    r"([ _-])(at|AT|At|@)\1"
-    rf"(?=((?:[A-Za-z0-9-]{{1,63}}+(?i:{_ANY_DOT})){{1,8}})"
-    rf"(?i:{'|'.join(TOP_LEVEL_DOMAINS)})(?![\w@-]|\.\w))"
+_MARKED_AT = r"@| ?[\[({<] ?(?:at|@) ?[\])}>] ?"
+_LABELS = rf"(?:[A-Za-z0-9-]{{1,63}}+(?i:{_ANY_DOT})){{1,8}}"
+_DOMAIN_END = r"(?![\w@-]|\.\w)"
+_SPELLED_AT = re.compile(rf"([ _-])(at|AT|At|@)\1(?=({_LABELS}(?i:[a-z]{{2,63}}+)){_DOMAIN_END})")
+_COMMON_DOMAIN = re.compile(rf"{_LABELS}(?i:{'|'.join(TOP_LEVEL_DOMAINS)}){_DOMAIN_END}")
+_DISGUISED_DOT = re.compile(r"[ _\[({<]")
+_MAILBOX_AND_AT = re.compile(
+    rf"((?>{_ANY_DOT}|[a-z0-9_%+-]){{1,64}}?)(?:({_MARKED_AT})|[ _-](?:at|@)[ _-]){_LABELS}\w",
+    re.IGNORECASE,
 )
 _MAILBOX_END = re.compile(r"[A-Za-z][._+0-9-][A-Za-z0-9._+-]*(?<=[A-Za-z0-9])$")
 _NAMES = sorted({name for names in DIGIT_NAMES for name in names})
 _NUMERAL = rf"(?:[0-9]++|(?:{'|'.join(_NAMES)})\b)"
 _NUMERALS = re.compile(rf"\b(?:plus ?)?{_NUMERAL}(?:[ ,.()-]{{1,3}}{_NUMERAL}){{2,}}+")
+_NOUN_OR_NUMBER = re.compile(
+    rf"(?:{'|'.join(DETERMINERS)}) dot [a-z]+"
+    rf"|(?:(?:{'|'.join(_NAMES)})(?: dot |$))+"
+    rf"|(?:{_NUMERAL}(?:{_ANY_DOT})){{3}}{_NUMERAL}",
+    re.IGNORECASE,
+)
 _WORD_AND_GAP = re.compile(r"([^\W\d_]+)([ ,-]*)")
 
 
@@ -87,13 +100,13 @@ def spelled_at(text: str) -> Iterator[Edit]:
     """A bare "at" before a domain becomes "@".
 
     "Find us at example.com" is prose, so there must be a second sign of an address: capitals, a
-    disguised dot, or a word before it that is built like a mailbox.
+    disguised dot, or a word before it that is built like a mailbox. With a disguised dot the domain
+    may have any alphabetic ending. What could still be prose, such as "at setup.py" or "at the dot
+    on", needs one of ``TOP_LEVEL_DOMAINS``.
     """
     for match in _SPELLED_AT.finditer(text):
-        start, has_disguised_dot = match.start(), re.search(r"[^A-Za-z0-9.-]", match[3])
-        is_mailbox = _MAILBOX_END.search(text, max(0, start - 64), start)
-        if match[2] in ("AT", "@") or has_disguised_dot or is_mailbox:
-            yield start, match.end(), "@"
+        if _has_common_domain(match) or (_has_disguised_domain(match) and not _introduces(match)):
+            yield *match.span(), "@"
 
 
 def bracketed_marks(text: str) -> Iterator[Edit]:
@@ -153,6 +166,30 @@ class Unmasked:
         return start, end
 
 
+def _has_common_domain(at):
+    """Whether a common ending follows this "at", along with a second sign of an address."""
+    text, start = at.string, at.start()
+    domain = _COMMON_DOMAIN.match(text, at.end())
+    return domain and (
+        at[2] in ("AT", "@")
+        or _DISGUISED_DOT.search(domain[0])
+        or _MAILBOX_END.search(text, max(0, start - 64), start)
+    )
+
+
+def _has_disguised_domain(at):
+    return _DISGUISED_DOT.search(at[3]) and not _NOUN_OR_NUMBER.fullmatch(at[3])
+
+
+def _introduces(at):
+    """Whether a whole address follows this "at", as in "me at jo dot lind at example dot com"."""
+    mailbox = _MAILBOX_AND_AT.match(at.string, at.end())
+    if not mailbox:
+        return False
+    bare = _SPELLED_AT.match(at.string, mailbox.end(1))
+    return mailbox[2] or (bare and (_has_common_domain(bare) or _has_disguised_domain(bare)))
+
+
 @cache
 def _plain(character):
     category, compatible = unicodedata.category(character), unicodedata.normalize("NFKC", character)

@@ -97,6 +97,34 @@ def test_prose_is_left_alone(text):
     assert (pii.find_spans(text), pii.redact(text)) == ([], text)
 
 
+# Made-up addresses; all but the last two have endings outside the list of common ones.
+@pytest.mark.parametrize(
+    "written",
+    [
+        "jo AT example DOT xyz",
+        "jo dot lind at firma dot sk",
+        "jo at firma dot sk",
+        "jo @ example dot photography",
+        "jo_at_example_dot_xyz",
+        "jo at mail.example [dot] xyz",
+        "jo at a dot firma dot xyz",
+        "jo at 163 dot one",
+        "jo dot van dot lind+news at example dot com",
+        "jo dot lind [at] example.com",
+    ],
+)
+def test_an_address_with_disguised_at_and_dot_is_found_whatever_its_ending(written):
+    before, after = "Write to me at ", " at noon.Thanks"
+    text = f"{before}{written}{after}"
+    assert pii.find_spans(text) == [("email", len(before), len(before) + len(written), True)]
+    assert pii.redact(text) == f"{before}[EMAIL]{after}"
+
+
+def test_a_noun_a_number_or_a_file_name_after_at_is_no_domain():
+    text = "LOOK AT THIS DOT ON v1.2 at setup.py; it grew at two dot five percent. Ping it at "
+    assert pii.redact(f"{text}192 dot zero dot two dot one") == f"{text}[IP]"
+
+
 def test_masking_separates_numbers_that_were_run_together():
     text = "+1 (555) 010-4477 4111111111111111 4111111111111111, +1 555 010 4477 192.0.2.17"
     assert [span.kind for span in pii.find_spans(text)] == ["ip"]
@@ -108,7 +136,7 @@ def test_words_around_a_plain_address_do_not_join_it():
 
 
 @pytest.mark.parametrize(
-    "unit", ["a", "7", "1.", "@a", " at ", "one ", "+1 (", "[at]", "а", "a.b at "]
+    "unit", ["a", "7", "1.", "@a", " at ", "one ", "+1 (", "[at]", "а", "a.b at ", "a dot bc at "]
 )
 def test_very_long_runs_take_linear_time_and_their_end_is_read(unit):
     text = unit * 100_000 + "; jo@example.com"
