@@ -1,5 +1,6 @@
 """The task-side arithmetic, against hand-sized cases and brute force."""
 
+import tracemalloc
 from fractions import Fraction
 
 import numpy as np
@@ -182,3 +183,15 @@ def test_mixed_shapes_and_nulls_survive_the_trip_through_stacks(monkeypatch):
     for part in (column, column[2:], column[2:3], column[:0]):
         rebuilt = arrow.map_column(arrow.stacks(part), len(part), "int64")
         assert rebuilt.to_pylist() == part.to_pylist()
+
+
+def test_a_full_width_pass_does_not_keep_its_unpooled_maps():
+    weights = awkward.used_model("m", (128, 64, 32)).weights_as("float32")
+    pixels = np.random.default_rng(0).integers(0, 256, (50, 3, 32, 32))
+    tracemalloc.start()
+    try:
+        network.train_pass(weights, pixels, np.arange(50) % 10)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 250 * 2**20
