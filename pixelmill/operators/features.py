@@ -20,11 +20,12 @@ ENOUGH_SPLITS_PER_CORE = 4
 def spread_for(models: Sequence[Model], scan: DataFrame) -> DataFrame:
     """Even out a scan whose few file splits would leave cores idle while costly models run.
 
-    A large table has splits enough and is not shuffled.
+    A table whose rows fill many splits is not shuffled. Their number alone does not tell, because
+    a Parquet row group goes whole to one of the splits that it spans.
     """
     cores = parallelism(scan.sparkSession)
     is_costly = sum(model.size for model in models) >= COSTLY_MODEL_SIZE
-    if is_costly and scan.rdd.getNumPartitions() < ENOUGH_SPLITS_PER_CORE * cores:
+    if is_costly and not _keeps_busy(scan, cores):
         return scan.repartition(cores, "image_id")
     return scan
 
@@ -98,3 +99,12 @@ def named_predictions(scored: DataFrame, classes: DataFrame) -> DataFrame:
     )
     named = with_class_names(predicted, classes, label="prediction")
     return named.select("image_id", "prediction", "class_name", "probability")
+
+
+def _keeps_busy(scan, cores):
+    """Whether the splits are many, and none holds more than half of a core's share of the rows."""
+    if scan.rdd.getNumPartitions() < ENOUGH_SPLITS_PER_CORE * cores:
+        return False
+    by_split = scan.select(F.spark_partition_id().alias("split_no")).groupBy("split_no").count()
+    largest, total = by_split.agg(F.max("count"), F.sum("count")).first()
+    return not total or 2 * cores * largest <= total

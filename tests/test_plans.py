@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from pixelmill.operators import batching, relational, staging
+from pixelmill.model import Model
+from pixelmill.operators import batching, features, relational, staging
 from pixelmill.operators.dataset import packed_examples
 from pixelmill.queries.catalog import all_queries
 from pixelmill.sources import records
@@ -110,3 +111,19 @@ def test_reports_on_labels_and_sizes_read_no_pixels(plan_of, with_settings):
 def test_top_k_reports_select_before_they_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of("worst_predictions"))
     assert "TakeOrderedAndProject" in plan_of("first_batch")
+
+
+@pytest.mark.parametrize(("n_files", "is_spread"), [(1, True), (20, False)])
+def test_costly_scoring_is_spread_if_few_of_many_splits_have_rows(
+    spark, tmp_path, with_settings, monkeypatch, n_files, is_spread
+):
+    monkeypatch.setattr(features, "parallelism", lambda _: 4)
+    spark.range(0, 2000, 1, n_files).toDF("image_id").write.parquet(f"{tmp_path}/ids")
+    with with_settings({"spark.sql.files.maxPartitionBytes": "400"}):
+        scan = spark.read.parquet(f"{tmp_path}/ids")
+        assert scan.rdd.getNumPartitions() >= 4 * features.ENOUGH_SPLITS_PER_CORE
+        rows = features.spread_for([Model.initial("m", (128, 64, 32), 0)], scan)
+        by_task = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        sizes = [row["count"] for row in by_task.collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 600
+    assert (rows is not scan) == is_spread
