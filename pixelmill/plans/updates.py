@@ -17,7 +17,7 @@ from pixelmill.operators.gradients import PassOptions, PassTotals, apply_update,
 from pixelmill.operators.normalization import norm_layers
 from pixelmill.operators.relational import materialize
 from pixelmill.schemas import TEST, TRAIN
-from pixelmill.session import small_table
+from pixelmill.session import SMALL_BATCHES, small_table, temporary_defaults
 from pixelmill.sources.folders import Scratch
 from pixelmill.sources.models import save_model
 from pixelmill.sources.tables import read_table
@@ -27,14 +27,15 @@ def full_pass(
     images: DataFrame, model: Model, batch_size: int = BATCH_SIZE, backward: bool = True
 ) -> PassTotals | None:
     """All train batches through the model in train mode, at once; None without train examples."""
-    ids = materialize(examples(images, TRAIN, model.n_classes).select("split", "image_id"))
-    data = staging.StagedExamples.of(packed_examples(images, TRAIN, model.n_classes), ids)
-    n_batches = data.batch_count(batch_size)
-    if not n_batches:
-        return None
-    plan = staging.rounds_of(n_batches, n_batches)
-    batches = staging.stack_batches(data, batch_size, source_order(), plan)
-    return run_round(batches, n_batches, [Learner(model)], PassOptions(backward=backward))[0][0]
+    with temporary_defaults(images.sparkSession, SMALL_BATCHES):
+        ids = materialize(examples(images, TRAIN, model.n_classes).select("split", "image_id"))
+        data = staging.StagedExamples.of(packed_examples(images, TRAIN, model.n_classes), ids)
+        n_batches = data.batch_count(batch_size)
+        if not n_batches:
+            return None
+        plan = staging.rounds_of(n_batches, n_batches)
+        batches = staging.stack_batches(data, batch_size, source_order(), plan)
+        return run_round(batches, n_batches, [Learner(model)], PassOptions(backward=backward))[0][0]
 
 
 def network_gradients(images: DataFrame, model: Model, batch_size: int = BATCH_SIZE) -> DataFrame:

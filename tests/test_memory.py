@@ -6,6 +6,10 @@ from numpy.testing import assert_allclose
 
 from pixelmill.functions import inference
 from pixelmill.kernels import arrow
+from pixelmill.operators import gradients
+from pixelmill.plans import updates
+from pixelmill.session import WIDE_ROW_SETTINGS
+from pixelmill.tasks import map_in_arrow
 from tests import awkward, brute_force
 
 
@@ -30,3 +34,23 @@ def test_feature_maps_are_handed_back_a_few_at_a_time(spark, monkeypatch):
         else:
             plain = brute_force.convolve(np.reshape(image["data"], (1, 3, *size)) / 255, weight)
             assert_allclose(maps["data"], (plain + bias[:, None, None]).ravel(), atol=1e-12)
+
+
+def test_a_pass_over_all_batches_gets_them_a_few_at_a_time(spark, monkeypatch):
+    def with_size_check(rows, task, schema):
+        def checked(batch):
+            if batch.nbytes > 4 * 2**20:
+                raise MemoryError(f"{batch.nbytes} bytes at once")
+            return batch
+
+        return map_in_arrow(rows, lambda batches: task(map(checked, batches)), schema)
+
+    monkeypatch.setattr(gradients, "map_in_arrow", with_size_check)
+    monkeypatch.setattr(gradients, "task_count", lambda *_: 1)
+    session = spark.newSession()
+    fields = "3 AS channels, 32 AS height, 32 AS width, array_repeat(int(id % 256), 3072) AS data"
+    images = session.range(2000).selectExpr(
+        "id AS image_id", "'train' AS split", "int(id % 10) AS label", f"struct({fields}) AS image"
+    )
+    assert updates.full_pass(images, awkward.used_model("m", ())).n == 2000
+    assert not any(session.conf.get(key, None) for key in WIDE_ROW_SETTINGS)
