@@ -5,7 +5,7 @@ interprets array lambdas value by value, which is several times slower for whole
 chains consecutive changes inside one Python call, so the pixels leave the JVM only once.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import pyarrow as pa
@@ -128,8 +128,9 @@ def unpack(pixels: Column) -> Column:
     """The picture struct of a packed example."""
 
     @arrow_udf(IMAGE)
-    def unpack_pixels(column: pa.Array) -> pa.Array:
-        return arrow.map_column(arrow.stacks(column), len(column), "int32")
+    def unpack_pixels(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in arrow.slices(columns):
+            yield arrow.map_column(arrow.stacks(column), len(column), "int32")
 
     return unpack_pixels(pixels)
 

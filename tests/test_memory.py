@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.testing import assert_allclose
 
-from pixelmill.functions import inference
+from pixelmill.functions import inference, pictures
 from pixelmill.kernels import arrow
 from pixelmill.operators import gradients
 from pixelmill.plans import updates
@@ -54,3 +54,11 @@ def test_a_pass_over_all_batches_gets_them_a_few_at_a_time(spark, monkeypatch):
     )
     assert updates.full_pass(images, awkward.used_model("m", ())).n == 2000
     assert not any(session.conf.get(key, None) for key in WIDE_ROW_SETTINGS)
+
+
+def test_records_are_unpacked_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(pictures, "arrow_udf", as_plain_function)
+    pixels = np.random.default_rng(0).integers(0, 256, (150, 3072), np.uint8)
+    parts = list(pictures.unpack([pa.array([row.tobytes() for row in pixels])]))
+    assert [len(part) for part in parts] == [64, 64, 22]
+    assert pa.concat_arrays(parts).field("data").to_pylist() == pixels.tolist()
