@@ -16,8 +16,10 @@ SMALL_BATCHES = {
     "spark.sql.parquet.columnarReaderBatchSize": "128",
     "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
 }
-WIDE_ROW_SETTINGS = SMALL_BATCHES | {
-    "spark.sql.files.openCostInBytes": "256k",
+SMALL_FILES = {"spark.sql.files.openCostInBytes": "256k"}
+WIDE_ROW_SETTINGS = {
+    **SMALL_BATCHES,
+    **SMALL_FILES,
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 

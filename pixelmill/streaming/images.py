@@ -7,6 +7,8 @@ from pixelmill.model import Model
 from pixelmill.operators.dataset import valid_images
 from pixelmill.operators.features import named_predictions, score
 from pixelmill.plans import ingest
+from pixelmill.session import SMALL_FILES, parallelism, temporary_defaults
+from pixelmill.sources.records import follow_record_folder
 from pixelmill.streaming.runner import start
 
 PREDICTIONS = "image_id BIGINT, prediction INT, class_name STRING, probability DOUBLE"
@@ -36,6 +38,20 @@ def classify_records(
     return start(files.writeStream.foreachBatch(append), output_dir, every)
 
 
+def classify_folder(
+    spark: SparkSession, folder: str, model: Model, output_dir: str, root: str | None = None
+) -> None:
+    """Follow a folder with ``classify_records`` until the files that are there now are done.
+
+    By default Spark lists each new file in a task of its own, and reads at most 32 files in a task,
+    however small they are. It looks up both settings while the stream runs, not when it starts.
+    """
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))}
+    with temporary_defaults(spark, SMALL_FILES | listing):
+        arriving = follow_record_folder(spark, folder, root)
+        classify_records(arriving, model, output_dir).awaitTermination()
+
+
 def score_images(
     images: DataFrame, model: Model, classes: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
