@@ -207,3 +207,30 @@ def test_fixed_weights_transform_their_filters_once_per_size():
         (spectra,) = fixed.spectra[2].values()
         kept.append(spectra)
     assert kept[1] is kept[0] and kept[2] is not kept[0]
+
+
+@pytest.mark.parametrize("window", [(3, 2, 1), (2, 1, 1), (5, 3, 2)])
+@pytest.mark.parametrize("size", [(2, 2), (8, 8), (7, 10), (9, 5)])
+@pytest.mark.parametrize(("images", "channels", "outputs"), [(3, 5, 7), (2, 3, 64), (12, 32, 6)])
+def test_convolving_and_pooling_in_pieces(images, channels, outputs, size, window):
+    random = np.random.default_rng(0)
+    x = random.normal(size=(images, channels, *size))
+    weight = random.normal(size=(outputs, channels, 6, 6))
+    gains = random.normal(size=(images, outputs))
+    result = layers.convolve_and_pool(
+        swap(x), weight.transpose(2, 3, 1, 0), 2, window, lambda piece, some: piece * gains[some]
+    )
+    expected = brute_force.max_pool(brute_force.convolve(x, weight), *window)
+    assert_allclose(swap(result), expected * gains[..., None, None], atol=1e-10)
+
+
+def test_scoring_never_holds_a_whole_unpooled_map_of_a_wide_block():
+    weights = awkward.used_model("m", (128,)).weights
+    pixels = np.random.default_rng(0).integers(0, 256, (1, 3, 32, 32))
+    tracemalloc.start()
+    try:
+        network.predict(weights, pixels)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < np.empty((31, 31, 3 * 128)).nbytes
